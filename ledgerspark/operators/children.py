@@ -1,0 +1,39 @@
+"""Child installments: one unpaged request per staged payable or receivable."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerspark.feeds import LEDGER_FEEDS, PagingRules
+from ledgerspark.functions.documents import FLAT_ID_MEMBERS, with_members
+from ledgerspark.operators.frames import compute_once, lookup
+from ledgerspark.operators.staging import identify_documents
+from ledgerspark.sources.pages import PagedReader
+from ledgerspark.tables import TENANT
+
+
+def parent_entries(staging: DataFrame) -> DataFrame:
+    """The staged payables and receivables. An id on both sides counts as a receivable."""
+    return (
+        staging.where(F.col("endpoint").isin(*LEDGER_FEEDS))
+        .groupBy(TENANT, F.col("id_externo").alias("evento_id"))
+        .agg(F.max("endpoint").alias("evento_tipo"))
+    )
+
+
+def child_versions(
+    parents: DataFrame, child_tries: DataFrame, rules: PagingRules = PagingRules()
+) -> DataFrame:
+    """The children of known parents as versions for staging; failed requests are skipped.
+
+    Each payload is tagged with its parent before it is hashed, so a child that moves to another
+    parent counts as changed.
+    """
+    reader = PagedReader(child_tries.where(F.col("page_no") == rules.first_page), rules)
+    answers = reader.records_of(reader.pages).withColumnRenamed("document", "as_sent")
+    children = lookup(answers, parents, [TENANT, "evento_id"], "inner")
+    tagged = with_members(
+        F.col("as_sent"), _evento_id=F.col("evento_id"), _evento_tipo=F.col("evento_tipo")
+    )
+    return identify_documents(compute_once(children, document=tagged), FLAT_ID_MEMBERS)
