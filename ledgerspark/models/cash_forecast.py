@@ -163,3 +163,25 @@ def cash_forecast(installments: DataFrame, as_of: date, weeks: int = 13) -> Data
         )
         .withColumn("saldo_acumulado", as_total(F.sum("saldo").over(so_far)))
     )
+
+
+def backtest(installments: DataFrame, made_on: date, weeks: int = 13) -> DataFrame:
+    """The forecast of an earlier day, with the ``*_realizada`` amounts that followed.
+
+    Payments after ``made_on`` are hidden from the forecast by opening their installments again.
+    """
+    paid_later = F.col("data_pagamento") > made_on
+    hidden = ("data_pagamento", "valor_pago", "status")
+    as_it_stood = installments.withColumns(
+        {column: F.when(paid_later, None).otherwise(F.col(column)) for column in hidden}
+    )
+    realized = (
+        installments.where(paid_later & F.col("data_vencimento").isNotNull())
+        .groupBy(TENANT, _week_of(F.datediff("data_pagamento", F.lit(made_on))).alias("week_no"))
+        .agg(
+            total("valor_pago", on_side(RECEIVABLE)).alias("entrada_realizada"),
+            total("valor_pago", on_side(PAYABLE)).alias("saida_realizada"),
+        )
+    )
+    forecast = cash_forecast(as_it_stood, made_on, weeks).drop("saldo", "saldo_acumulado")
+    return forecast.join(realized, [TENANT, "week_no"], "left").fillna(0)

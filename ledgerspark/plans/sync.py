@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerspark.feeds import CHILD_FEED, PagingRules
 from ledgerspark.functions.documents import FLAT_ID_MEMBERS, ID_MEMBERS
 from ledgerspark.operators.children import child_versions, parent_entries
-from ledgerspark.operators.frames import union_all
+from ledgerspark.operators.frames import lookup, union_all
 from ledgerspark.operators.registry import ACCEPTED, is_due, judge_sync_requests, set_columns
 from ledgerspark.operators.staging import identify_documents, identify_payloads, merge_staging
 from ledgerspark.operators.tenancy import TenantSet, rows_per_tenant
@@ -192,10 +192,14 @@ class Sync:
             raise UnknownTenantError(f"tenant {tenant!r} is not registered")
         return self.tenants(tenants, now)
 
-    def requested(self, requests: DataFrame, now: datetime) -> tuple[DataFrame, SyncResult]:
-        """The tenants of a batch of manual requests, once each. Also gives each request's outcome."""
+    def requested(self, requests: DataFrame, now: datetime) -> DataFrame:
+        """The tenants of a batch of manual requests, once each.
+
+        Returns each request with its outcome and, if it was accepted, its tenant's summary.
+        """
         judged = judge_sync_requests(requests, self.warehouse.read(REGISTRY))
-        return judged, self.tenants(TenantSet(judged.where(F.col("outcome") == ACCEPTED)), now)
+        result = self.tenants(TenantSet(judged.where(F.col("outcome") == ACCEPTED)), now)
+        return lookup(judged, result.summary(), [TENANT])
 
     def tenants(self, wanted: TenantSet, now: datetime) -> SyncResult:
         """Any set of tenants.

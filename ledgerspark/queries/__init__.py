@@ -1,6 +1,38 @@
-"""Ready-to-run queries over a folder of exported tables: each is ``f(spark, data_dir)``.
+"""Ready-to-run queries over a folder of tables: each is ``f(spark, data)``.
 
-Reports read the export directly. Jobs run for real, against a new warehouse in the shared scratch
-folder that is seeded from the export, and return what they wrote; the export is never changed.
-``sql/`` states most results again in plain DuckDB SQL, which the tests compare them with.
+Reports read the tables directly. Jobs run for real, against a new warehouse in the shared scratch
+folder that is seeded from those tables, and return what they wrote. The input is never changed, so
+they also serve as trial runs on a live warehouse. ``sql/`` states most results again in plain
+DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_TOPICS = (
+    "syncs",
+    "ingestion",
+    "mart",
+    "registry",
+    "finance",
+    "monitoring",
+    "exports",
+    "streams",
+    "estimates",
+)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query under its function's name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,15 +1,16 @@
-"""What the queries share: the default clock and access to the export."""
+"""What the queries share: the default clock and access to the tables."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.tenancy import rows_per_tenant
 from ledgerspark.session import scratch_folder
-from ledgerspark.sources.snapshot import Snapshot
+from ledgerspark.sources.snapshot import Snapshot, Tables
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import TENANT, Table
 
@@ -17,22 +18,33 @@ from ledgerspark.tables import TENANT, Table
 NOW = datetime(2024, 3, 31, 12, tzinfo=UTC)
 TODAY = NOW.date()
 
+# The folder of an export or of a warehouse, or tables that are open already.
+Data = str | Tables
 
-def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """One table of the export."""
-    return Snapshot(spark, data_dir).read(table)
 
+def open_tables(spark: SparkSession, data: Data) -> Tables:
+    """The tables in a folder, whichever way they are kept."""
+    if not isinstance(data, str | PathLike):
+        return data
+    warehouse = Warehouse(spark, data)
+    return warehouse if warehouse.revision().number else Snapshot(spark, data)
 
-def read_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of the export."""
-    return list(map(Snapshot(spark, data_dir).read, tables))
 
+def read(spark: SparkSession, data: Data, table: Table) -> DataFrame:
+    """One table."""
+    return open_tables(spark, data).read(table)
 
-def trial_warehouse(spark: SparkSession, data_dir: str, seeded: bool = True) -> Warehouse:
-    """A new warehouse sized for the export, which starts with the export's tables or empty."""
-    export = Snapshot(spark, data_dir)
+
+def read_all(spark: SparkSession, data: Data, *tables: Table) -> list[DataFrame]:
+    """Several tables."""
+    return list(map(open_tables(spark, data).read, tables))
+
+
+def trial_warehouse(spark: SparkSession, data: Data, seeded: bool = True) -> Warehouse:
+    """A new warehouse sized for the given tables, which starts with their rows or empty."""
+    source = open_tables(spark, data)
     root = scratch_folder(spark, "warehouse")
-    return Warehouse(spark, root, export if seeded else None, Warehouse.buckets_for(export))
+    return Warehouse(spark, root, source if seeded else None, Warehouse.buckets_for(source))
 
 
 def largest_tenant(staging: DataFrame, registry: DataFrame | None = None) -> str | None:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.models import cash_forecast as forecast
 from ledgerspark.models import categorizer, counterparties, late_payment
-from ledgerspark.queries.context import TODAY, read, read_all
+from ledgerspark.queries.context import TODAY, Data, read, read_all
 from ledgerspark.tables import INSTALLMENTS, SALES
 
 
@@ -17,28 +17,33 @@ def _month_start(as_of: date, months_back: int) -> date:
     return date(year, month + 1, 1)
 
 
-def late_payment_risk(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def late_payment_risk(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """The risk of lateness of receivables due in the last three full months or later."""
-    ledger = read(spark, data_dir, INSTALLMENTS)
+    ledger = read(spark, data, INSTALLMENTS)
     return late_payment.late_payment_risk(ledger, _month_start(as_of, 3), as_of)
 
 
-def category_suggestion(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def category_suggestion(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """A category for installments without one, or due in the last two full months or later."""
-    ledger = read(spark, data_dir, INSTALLMENTS)
+    ledger = read(spark, data, INSTALLMENTS)
     return categorizer.category_suggestions(ledger, _month_start(as_of, 2))
 
 
-def cash_forecast(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def cash_forecast(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """Expected inflow and outflow for each of the next 13 weeks."""
-    return forecast.cash_forecast(read(spark, data_dir, INSTALLMENTS), as_of)
+    return forecast.cash_forecast(read(spark, data, INSTALLMENTS), as_of)
 
 
-def counterparty_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_forecast_backtest(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
+    """The forecast as it would have been made 13 weeks ago, next to what was really paid."""
+    return forecast.backtest(read(spark, data, INSTALLMENTS), as_of - timedelta(weeks=13))
+
+
+def counterparty_matching(spark: SparkSession, data: Data) -> DataFrame:
     """Every spelling of a name in installments and sales, with the counterparty it stands for."""
-    return counterparties.match_counterparties(*read_all(spark, data_dir, INSTALLMENTS, SALES))
+    return counterparties.match_counterparties(*read_all(spark, data, INSTALLMENTS, SALES))
 
 
-def counterparty_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterparty_balances(spark: SparkSession, data: Data) -> DataFrame:
     """Open balances and revenue per real counterparty, whatever its spellings."""
-    return counterparties.counterparty_balances(counterparty_matching(spark, data_dir))
+    return counterparties.counterparty_balances(counterparty_matching(spark, data))

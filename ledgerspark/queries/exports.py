@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.queries.context import TODAY, read_all
+from ledgerspark.queries.context import TODAY, Data, read_all
 from ledgerspark.session import scratch_folder
 from ledgerspark.sinks import catalog, dashboard, extract
 from ledgerspark.tables import (
@@ -32,10 +32,10 @@ _CONTROL_AMOUNTS = {
 
 
 def publish_mart(
-    spark: SparkSession, data_dir: str, database: str = "mart_trial", as_of: date = TODAY
+    spark: SparkSession, data: Data, database: str = "mart_trial", as_of: date = TODAY
 ) -> DataFrame:
     """Publish the mart and its views; returns control totals per object and tenant, read in SQL."""
-    mart = dict(zip(MART_TABLES, read_all(spark, data_dir, *MART_TABLES)))
+    mart = dict(zip(MART_TABLES, read_all(spark, data, *MART_TABLES)))
     catalog.publish_mart(spark, mart, scratch_folder(spark, "published"), database, as_of)
     control_totals = (
         f"""
@@ -48,17 +48,17 @@ def publish_mart(
     return spark.sql("UNION ALL".join(control_totals))
 
 
-def export_dashboard(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def export_dashboard(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """Write each active tenant's dashboard document; returns the entries in the files."""
     folder = scratch_folder(spark, "dashboards")
-    mart = read_all(spark, data_dir, REGISTRY, INSTALLMENTS, CATEGORIES)
+    mart = read_all(spark, data, REGISTRY, INSTALLMENTS, CATEGORIES)
     dashboard.write_documents(dashboard.dashboard_documents(*mart, as_of), folder)
     return dashboard.document_entries(dashboard.read_documents(spark, folder))
 
 
-def ledger_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_extract(spark: SparkSession, data: Data) -> DataFrame:
     """Write the ledger as CSV; returns the rows in the files."""
     folder = scratch_folder(spark, "extract")
-    mart = read_all(spark, data_dir, INSTALLMENTS, REGISTRY, CATEGORIES, COST_CENTERS, ACCOUNTS)
+    mart = read_all(spark, data, INSTALLMENTS, REGISTRY, CATEGORIES, COST_CENTERS, ACCOUNTS)
     extract.write_extract(extract.ledger_extract(*mart), folder)
     return extract.read_extract(spark, folder)

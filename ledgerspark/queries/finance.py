@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.queries.context import TODAY, read, read_all
+from ledgerspark.queries.context import TODAY, Data, read, read_all
 from ledgerspark.reports import aging, cash_flow, categories, income, installments, sales
 from ledgerspark.tables import (
     ACCOUNTS,
@@ -19,146 +19,146 @@ from ledgerspark.tables import (
 )
 
 
-def cash_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_flow_daily(spark: SparkSession, data: Data) -> DataFrame:
     """Realized and planned inflow and outflow per tenant and day."""
-    return cash_flow.cash_flow_daily(read(spark, data_dir, INSTALLMENTS))
+    return cash_flow.cash_flow_daily(read(spark, data, INSTALLMENTS))
 
 
-def cash_projection(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def cash_projection(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """The daily flows and net amounts of the next 30 days."""
-    return cash_flow.cash_projection(read(spark, data_dir, INSTALLMENTS), as_of)
+    return cash_flow.cash_projection(read(spark, data, INSTALLMENTS), as_of)
 
 
-def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_balance(spark: SparkSession, data: Data) -> DataFrame:
     """The daily flows with the cumulative realized balance."""
-    return cash_flow.running_balance(read(spark, data_dir, INSTALLMENTS))
+    return cash_flow.running_balance(read(spark, data, INSTALLMENTS))
 
 
-def cash_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_flow_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Each tenant's flows and net amounts over all dates."""
-    return cash_flow.cash_flow_totals(read(spark, data_dir, INSTALLMENTS))
+    return cash_flow.cash_flow_totals(read(spark, data, INSTALLMENTS))
 
 
-def account_balances(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def account_balances(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """The balance of every bank and cash account."""
-    return cash_flow.account_balances(*read_all(spark, data_dir, ACCOUNTS, INSTALLMENTS), as_of)
+    return cash_flow.account_balances(*read_all(spark, data, ACCOUNTS, INSTALLMENTS), as_of)
 
 
-def cash_shortfall(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def cash_shortfall(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """Whether and when each tenant runs out of cash in the next 90 days."""
-    return cash_flow.cash_shortfall(*read_all(spark, data_dir, INSTALLMENTS, ACCOUNTS), as_of)
+    return cash_flow.cash_shortfall(*read_all(spark, data, INSTALLMENTS, ACCOUNTS), as_of)
 
 
-def aging_receivables(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def aging_receivables(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """Open receivables by days past due."""
-    return aging.aging_receivables(read(spark, data_dir, INSTALLMENTS), as_of)
+    return aging.aging_receivables(read(spark, data, INSTALLMENTS), as_of)
 
 
-def staging_to_aging(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def staging_to_aging(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """Open receivables by days past due, read from the staged JSON."""
-    return aging.aging_from_staging(read(spark, data_dir, STAGING), as_of)
+    return aging.aging_from_staging(read(spark, data, STAGING), as_of)
 
 
-def aging_detail(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def aging_detail(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """Aging of both ledger sides, in display order."""
-    return aging.aging_detail(read(spark, data_dir, INSTALLMENTS), as_of)
+    return aging.aging_detail(read(spark, data, INSTALLMENTS), as_of)
 
 
-def aging_month_ends(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def aging_month_ends(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """Overdue receivables at each of the last twelve month ends."""
-    return aging.aging_month_ends(read(spark, data_dir, INSTALLMENTS), as_of)
+    return aging.aging_month_ends(read(spark, data, INSTALLMENTS), as_of)
 
 
-def delinquency_rate(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def delinquency_rate(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """The unpaid share of each month's receivables."""
-    return aging.delinquency_rate(read(spark, data_dir, INSTALLMENTS), as_of)
+    return aging.delinquency_rate(read(spark, data, INSTALLMENTS), as_of)
 
 
-def top_debtors(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def top_debtors(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """Each tenant's ten largest overdue debtors."""
-    return aging.top_debtors(read(spark, data_dir, INSTALLMENTS), as_of)
+    return aging.top_debtors(read(spark, data, INSTALLMENTS), as_of)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def kpi_summary(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """Each tenant's headline figures and projected balance."""
-    return installments.kpi_summary(*read_all(spark, data_dir, REGISTRY, INSTALLMENTS), as_of)
+    return installments.kpi_summary(*read_all(spark, data, REGISTRY, INSTALLMENTS), as_of)
 
 
-def installment_detail(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def installment_detail(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """All installments with open balance, situation and days late."""
-    return installments.installment_detail(read(spark, data_dir, INSTALLMENTS), as_of)
+    return installments.installment_detail(read(spark, data, INSTALLMENTS), as_of)
 
 
-def installments_recent(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def installments_recent(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """The dashboard's listing: each tenant's 500 installments that are due last."""
-    return installments.installments_recent(read(spark, data_dir, INSTALLMENTS), as_of)
+    return installments.installments_recent(read(spark, data, INSTALLMENTS), as_of)
 
 
-def installment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def installment_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Totals per ledger side, of all installments and of the listed ones."""
-    return installments.installment_totals(read(spark, data_dir, INSTALLMENTS))
+    return installments.installment_totals(read(spark, data, INSTALLMENTS))
 
 
-def settlement_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_period(spark: SparkSession, data: Data) -> DataFrame:
     """How many days each tenant takes to collect and to pay."""
-    return installments.settlement_period(read(spark, data_dir, STAGING))
+    return installments.settlement_period(read(spark, data, STAGING))
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated quantiles of payment delay, per tenant and over all tenants."""
-    return installments.delay_quantiles(read(spark, data_dir, INSTALLMENTS))
+    return installments.delay_quantiles(read(spark, data, INSTALLMENTS))
 
 
-def income_trailing(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+def income_trailing(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """What was paid in the last 30 days, by category."""
-    return income.income_trailing(*read_all(spark, data_dir, INSTALLMENTS, CATEGORIES), as_of)
+    return income.income_trailing(*read_all(spark, data, INSTALLMENTS, CATEGORIES), as_of)
 
 
-def income_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_monthly(spark: SparkSession, data: Data) -> DataFrame:
     """Planned and realized amounts by due month and category."""
-    return income.income_monthly(*read_all(spark, data_dir, INSTALLMENTS, CATEGORIES))
+    return income.income_monthly(*read_all(spark, data, INSTALLMENTS, CATEGORIES))
 
 
-def report_format(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_format(spark: SparkSession, data: Data) -> DataFrame:
     """The monthly income report in Brazilian display formats."""
-    return income.format_income(income_monthly(spark, data_dir))
+    return income.format_income(income_monthly(spark, data))
 
 
-def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """Each tenant's top ten revenue and top ten expense categories."""
-    return income.category_ranking(*read_all(spark, data_dir, INSTALLMENTS, CATEGORIES))
+    return income.category_ranking(*read_all(spark, data, INSTALLMENTS, CATEGORIES))
 
 
-def income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_statement(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue, cost, expense and result by month."""
-    return income.income_statement(*read_all(spark, data_dir, INSTALLMENTS, CATEGORIES))
+    return income.income_statement(*read_all(spark, data, INSTALLMENTS, CATEGORIES))
 
 
-def cost_center_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_center_monthly(spark: SparkSession, data: Data) -> DataFrame:
     """Plan against actuals by cost center, side and month."""
-    return income.cost_center_monthly(*read_all(spark, data_dir, INSTALLMENTS, COST_CENTERS))
+    return income.cost_center_monthly(*read_all(spark, data, INSTALLMENTS, COST_CENTERS))
 
 
-def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_tree(spark: SparkSession, data: Data) -> DataFrame:
     """Each category's top ancestor and depth, and whether its chain is broken or circular."""
-    return categories.category_tree(read(spark, data_dir, CATEGORIES))
+    return categories.category_tree(read(spark, data, CATEGORIES))
 
 
-def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Each category with the totals of its whole subtree."""
-    return categories.category_rollup(*read_all(spark, data_dir, CATEGORIES, INSTALLMENTS))
+    return categories.category_rollup(*read_all(spark, data, CATEGORIES, INSTALLMENTS))
 
 
-def sales_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_recent(spark: SparkSession, data: Data) -> DataFrame:
     """The dashboard's listing: each tenant's last 500 sales."""
-    return sales.sales_recent(read(spark, data_dir, SALES))
+    return sales.sales_recent(read(spark, data, SALES))
 
 
-def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_kpis(spark: SparkSession, data: Data) -> DataFrame:
     """Each tenant's sales figures, of all sales and of the listed ones."""
-    return sales.sales_kpis(*read_all(spark, data_dir, REGISTRY, SALES))
+    return sales.sales_kpis(*read_all(spark, data, REGISTRY, SALES))
 
 
-def approx_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_customer_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated distinct customers by tenant and month, and over all of either."""
-    return sales.customer_counts(read(spark, data_dir, SALES))
+    return sales.customer_counts(read(spark, data, SALES))

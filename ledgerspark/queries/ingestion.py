@@ -8,13 +8,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.feeds import CHILD_FEED, LEDGER_FEEDS, PagingRules
+from ledgerspark.feeds import CHILD_FEED, FEEDS, LEDGER_FEEDS, PagingRules
 from ledgerspark.functions.documents import field, record_id
 from ledgerspark.operators import staging
 from ledgerspark.operators.merge import latest_per_key
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.plans import run_log, sync
-from ledgerspark.queries.context import NOW, TODAY, largest_tenant, read, trial_warehouse
+from ledgerspark.queries.context import NOW, TODAY, Data, largest_tenant, read, trial_warehouse
 from ledgerspark.session import scratch_folder
 from ledgerspark.sources import landing
 from ledgerspark.sources.pages import PagedReader, RecordedSource, page_records
@@ -33,20 +33,20 @@ from ledgerspark.tables import (
 _STAGED = (*RECORD_KEY, "payload", "sincronizado_em")
 
 
-def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.identify_payloads(read(spark, data_dir, FEED_RECORDS))
+def _versions(spark: SparkSession, data: Data) -> DataFrame:
+    return staging.identify_payloads(read(spark, data, FEED_RECORDS))
 
 
-def paged_scan(spark: SparkSession, data_dir: str, rules: PagingRules = PagingRules()) -> DataFrame:
+def paged_scan(spark: SparkSession, data: Data, rules: PagingRules = PagingRules()) -> DataFrame:
     """The outcome of every recorded scan under the paging and retry rules."""
-    tries = read(spark, data_dir, API_PAGES).where(F.col("endpoint") != CHILD_FEED)
+    tries = read(spark, data, API_PAGES).where(F.col("endpoint") != CHILD_FEED)
     scans = PagedReader(tries, rules).scans()
     return scans.select(*SCAN_KEY, "status", "requests", "pages_read", "records_read")
 
 
-def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+def unwrap_envelope(spark: SparkSession, data: Data) -> DataFrame:
     """Every record in every answered page, with its id."""
-    answered = read(spark, data_dir, API_PAGES).where(F.col("http_status") < 400)
+    answered = read(spark, data, API_PAGES).where(F.col("http_status") < 400)
     return page_records(latest_per_key(answered, API_PAGES.key, ["fetched_at"])).select(
         TENANT,
         "endpoint",
@@ -60,11 +60,19 @@ def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sync_log(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def feed_union(spark: SparkSession, data: Data, endpoints: Sequence[str] = FEEDS) -> DataFrame:
+    """The records of the successful feeds in one table, tagged with endpoint and position."""
+    tries = read(spark, data, API_PAGES).where(F.col("endpoint").isin(*endpoints))
+    records = PagedReader(latest_per_key(tries, API_PAGES.key, ["fetched_at"])).feed_records()
+    sent = {"landed_at": F.col("fetched_at"), "payload": F.to_json("document")}
+    return FEED_RECORDS.conform(records.withColumns(sent))
+
+
+def sync_log(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Log the outcome of every recorded feed; returns the log."""
-    warehouse = trial_warehouse(spark, data_dir, seeded=False)
+    warehouse = trial_warehouse(spark, data, seeded=False)
     change = warehouse.begin()
-    feeds = PagedReader(read(spark, data_dir, API_PAGES)).feeds
+    feeds = PagedReader(read(spark, data, API_PAGES)).feeds
     run_log.append_entries(warehouse, change, feeds, now)
     change.commit()
     return warehouse.read(RUN_LOG).select(*FEED_KEY, "status", "registros", "mensagem_erro")
@@ -72,64 +80,64 @@ def sync_log(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFra
 
 def scan_ledger_window(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     as_of: date = TODAY,
     due_from: date | None = None,
     due_to: date | None = None,
 ) -> DataFrame:
     """Land the feed records as JSON files; returns the ledger entries in a range of due dates."""
     folder = scratch_folder(spark, "landing")
-    landing.land_records(read(spark, data_dir, FEED_RECORDS), folder)
+    landing.land_records(read(spark, data, FEED_RECORDS), folder)
     landed = landing.read_landed(spark, folder, LEDGER_FEEDS)
     return landing.ledger_window(landed, as_of, due_from, due_to).distinct()
 
 
 def scan_staging(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     tenant: str | None = None,
     endpoints: Sequence[str] = LEDGER_FEEDS,
 ) -> DataFrame:
     """Store staging in buckets; returns some endpoints of one tenant, by default the largest."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     warehouse.rewrite(STAGING)
     if tenant is None:
         tenant = largest_tenant(warehouse.read(STAGING))
     return warehouse.read(STAGING, tenant).where(F.col("endpoint").isin(*endpoints)).select(*_STAGED)
 
 
-def payload_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_hash(spark: SparkSession, data: Data) -> DataFrame:
     """Every feed record with its id, its content hash and the number of its copies."""
-    return staging.count_copies(_versions(spark, data_dir))
+    return staging.count_copies(_versions(spark, data))
 
 
-def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_changes(spark: SparkSession, data: Data) -> DataFrame:
     """What the feed records would change in staging."""
-    return staging.detect_changes(read(spark, data_dir, STAGING), _versions(spark, data_dir))
+    return staging.detect_changes(read(spark, data, STAGING), _versions(spark, data))
 
 
-def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_history(spark: SparkSession, data: Data) -> DataFrame:
     """All versions of every feed record."""
-    return staging.record_history(_versions(spark, data_dir))
+    return staging.record_history(_versions(spark, data))
 
 
-def stage_upsert(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def stage_upsert(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Merge the feed records into staging; returns the written table."""
-    warehouse = trial_warehouse(spark, data_dir)
-    sync.stage_records(warehouse, read(spark, data_dir, FEED_RECORDS), now)
+    warehouse = trial_warehouse(spark, data)
+    sync.stage_records(warehouse, read(spark, data, FEED_RECORDS), now)
     return warehouse.read(STAGING).select(*_STAGED)
 
 
-def stage_feeds(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def stage_feeds(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Merge every successful recorded feed into staging; returns the written table."""
-    warehouse, tries = trial_warehouse(spark, data_dir), read(spark, data_dir, API_PAGES)
+    warehouse, tries = trial_warehouse(spark, data), read(spark, data, API_PAGES)
     sync.stage_pages(warehouse, TenantSet(tries), tries, now)
     return warehouse.read(STAGING).select(*_STAGED, *POSITION)
 
 
-def expand_installments(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def expand_installments(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Stage the recorded children of staged payables and receivables; returns the last of each."""
-    warehouse, tries = trial_warehouse(spark, data_dir), read(spark, data_dir, API_PAGES)
+    warehouse, tries = trial_warehouse(spark, data), read(spark, data, API_PAGES)
     children = sync.stage_children(warehouse, TenantSet(tries), RecordedSource(tries), now)
     document = F.parse_json("payload")
     return staging.latest_versions(children).select(

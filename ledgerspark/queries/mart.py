@@ -11,95 +11,95 @@ from ledgerspark.feeds import ACCOUNT_FEED, CATEGORY_FEED
 from ledgerspark.operators import mart_mappings as mappings
 from ledgerspark.operators.frames import union_all
 from ledgerspark.plans import mart
-from ledgerspark.queries.context import read, trial_warehouse
+from ledgerspark.queries.context import Data, read, trial_warehouse
 from ledgerspark.tables import INSTALLMENTS, PAYLOAD_REJECTS, RECORD_KEY, SALES, STAGING
 
 
-def _refreshed(spark: SparkSession, data_dir: str, loads: Sequence[mart.Load]) -> DataFrame:
-    warehouse = trial_warehouse(spark, data_dir)
+def _refreshed(spark: SparkSession, data: Data, loads: Sequence[mart.Load]) -> DataFrame:
+    warehouse = trial_warehouse(spark, data)
     outcome = mart.refresh_mart(warehouse, loads=loads)
     return mart.mart_summary(warehouse, outcome.statuses()).drop("valor_pago")
 
 
-def _upserted(spark: SparkSession, data_dir: str, load: mart.Load) -> DataFrame:
-    warehouse = trial_warehouse(spark, data_dir)
+def _upserted(spark: SparkSession, data: Data, load: mart.Load) -> DataFrame:
+    warehouse = trial_warehouse(spark, data)
     mart.upsert_table(warehouse, load)
     return warehouse.read(load.table)
 
 
-def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_mart(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert the dimensions and replace the facts; returns each tenant's status and totals."""
-    return _refreshed(spark, data_dir, mart.FULL_REFRESH)
+    return _refreshed(spark, data, mart.FULL_REFRESH)
 
 
-def build_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_mart_incremental(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert dimensions and facts, deleting nothing; returns each tenant's status and totals."""
-    return _refreshed(spark, data_dir, mart.INCREMENTAL_REFRESH)
+    return _refreshed(spark, data, mart.INCREMENTAL_REFRESH)
 
 
-def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_rejects(spark: SparkSession, data: Data) -> DataFrame:
     """Quarantine the staged values and keys that would hold a tenant back; returns them."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     warehouse.replace(PAYLOAD_REJECTS, mart.find_rejects(warehouse.read(STAGING)))
     return warehouse.read(PAYLOAD_REJECTS)
 
 
-def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_category(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert the staged categories; returns the written dimension."""
-    return _upserted(spark, data_dir, mart.CATEGORY_UPSERT)
+    return _upserted(spark, data, mart.CATEGORY_UPSERT)
 
 
-def dim_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_cost_center(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert the staged cost centers; returns the written dimension."""
-    return _upserted(spark, data_dir, mart.COST_CENTER_UPSERT)
+    return _upserted(spark, data, mart.COST_CENTER_UPSERT)
 
 
-def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_account(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert the staged accounts; returns the written dimension."""
-    return _upserted(spark, data_dir, mart.ACCOUNT_UPSERT)
+    return _upserted(spark, data, mart.ACCOUNT_UPSERT)
 
 
-def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert the staged payables and receivables; returns the written fact."""
-    return _upserted(spark, data_dir, mart.INSTALLMENT_UPSERT)
+    return _upserted(spark, data, mart.INSTALLMENT_UPSERT)
 
 
-def fact_sale_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sale_accrual(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert the staged sales, read like receivables; returns the written fact."""
-    return _upserted(spark, data_dir, mart.ACCRUAL_SALE_UPSERT)
+    return _upserted(spark, data, mart.ACCRUAL_SALE_UPSERT)
 
 
-def fact_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_replace(spark: SparkSession, data: Data) -> DataFrame:
     """Replace tenants' installments in a written copy of the fact; returns that table."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     warehouse.rewrite(INSTALLMENTS)
     mart.refresh_mart(warehouse, loads=[mart.INSTALLMENT_REPLACE])
     return warehouse.read(INSTALLMENTS)
 
 
-def fact_installment(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_installment(spark: SparkSession, data: Data) -> DataFrame:
     """The staged payables and receivables as typed installments."""
-    return INSTALLMENTS.conform(mappings.INSTALLMENT.rows(read(spark, data_dir, STAGING)))
+    return INSTALLMENTS.conform(mappings.INSTALLMENT.rows(read(spark, data, STAGING)))
 
 
-def fact_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sale(spark: SparkSession, data: Data) -> DataFrame:
     """The staged sales as typed rows."""
-    return SALES.conform(mappings.SALE.rows(read(spark, data_dir, STAGING)))
+    return SALES.conform(mappings.SALE.rows(read(spark, data, STAGING)))
 
 
-def fact_installment_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_installment_flat(spark: SparkSession, data: Data) -> DataFrame:
     """The staged child installments as typed rows."""
-    return INSTALLMENTS.conform(mappings.FLAT_INSTALLMENT.rows(read(spark, data_dir, STAGING)))
+    return INSTALLMENTS.conform(mappings.FLAT_INSTALLMENT.rows(read(spark, data, STAGING)))
 
 
-def fact_sale_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sale_flat(spark: SparkSession, data: Data) -> DataFrame:
     """The staged sales, read by their flat members."""
-    return mappings.FLAT_SALE.rows(read(spark, data_dir, STAGING))
+    return mappings.FLAT_SALE.rows(read(spark, data, STAGING))
 
 
-def dim_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_flat(spark: SparkSession, data: Data) -> DataFrame:
     """The staged categories and accounts, read by their flat members."""
-    staging = read(spark, data_dir, STAGING)
+    staging = read(spark, data, STAGING)
     categories = mappings.FLAT_CATEGORY.rows(staging).withColumns(
         {"endpoint": F.lit(CATEGORY_FEED), "id_externo": F.col("categoria_id")}
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.queries.context import read, read_all
+from ledgerspark.queries.context import Data, read, read_all
 from ledgerspark.reports import quality, runs
 from ledgerspark.tables import (
     INSTALLMENTS,
@@ -16,38 +16,38 @@ from ledgerspark.tables import (
 )
 
 
-def sync_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_history(spark: SparkSession, data: Data) -> DataFrame:
     """The last 20 log entries of each tenant."""
-    return runs.sync_history(read(spark, data_dir, RUN_LOG))
+    return runs.sync_history(read(spark, data, RUN_LOG))
 
 
-def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The latest outcome of each feed, one row per tenant."""
-    return runs.sync_summary(read(spark, data_dir, RUN_LOG))
+    return runs.sync_summary(read(spark, data, RUN_LOG))
 
 
-def sync_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_failure_streaks(spark: SparkSession, data: Data) -> DataFrame:
     """Every series of two or more failures of a feed, and when it recovered."""
-    return runs.failure_streaks(read(spark, data_dir, RUN_LOG))
+    return runs.failure_streaks(read(spark, data, RUN_LOG))
 
 
-def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_constraints(spark: SparkSession, data: Data) -> DataFrame:
     """Pending records and requests that break a key, uniqueness or not-null rule."""
-    pending = read_all(spark, data_dir, STAGING, REGISTRY, TENANT_REQUESTS)
+    pending = read_all(spark, data, STAGING, REGISTRY, TENANT_REQUESTS)
     return quality.constraint_violations(*pending)
 
 
-def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_orphans(spark: SparkSession, data: Data) -> DataFrame:
     """Unregistered tenants that have rows in the log, staging or the mart."""
-    tables = {table.name: read(spark, data_dir, table) for table in TENANT_DATA}
-    return quality.orphans(read(spark, data_dir, REGISTRY), tables)
+    tables = {table.name: read(spark, data, table) for table in TENANT_DATA}
+    return quality.orphans(read(spark, data, REGISTRY), tables)
 
 
-def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Per tenant, how many installments differ between staging and the mart."""
-    return quality.mart_reconciliation(*read_all(spark, data_dir, STAGING, INSTALLMENTS))
+    return quality.mart_reconciliation(*read_all(spark, data, STAGING, INSTALLMENTS))
 
 
-def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_profile(spark: SparkSession, data: Data) -> DataFrame:
     """The members and JSON types that occur in each feed."""
-    return quality.payload_field_profile(read(spark, data_dir, STAGING))
+    return quality.payload_field_profile(read(spark, data, STAGING))

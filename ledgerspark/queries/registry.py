@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.crypto import MasterKey
 from ledgerspark.functions.money import or_zero
 from ledgerspark.operators.frames import union_all
-from ledgerspark.operators.registry import ACCEPTED, CREATED
+from ledgerspark.operators.registry import ACCEPTED, CREATED, judge_sync_requests
 from ledgerspark.operators.tenancy import rows_per_tenant
 from ledgerspark.plans import credentials, tenants
-from ledgerspark.queries.context import NOW, read, read_all, trial_warehouse
+from ledgerspark.queries.context import NOW, Data, read, read_all, trial_warehouse
 from ledgerspark.reports import tenants as reports
 from ledgerspark.tables import (
     INSTALLMENTS,
@@ -28,32 +28,37 @@ _CONTACT = ("nome", "cnpj", "email_contato")
 _SCHEDULE = ("sync_ativo", "sync_frequencia_min")
 
 
-def tenants_due(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def tenants_due(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """The tenants that the scheduled sync would take, in the order they have waited."""
-    return reports.tenants_due(read(spark, data_dir, REGISTRY), now)
+    return reports.tenants_due(read(spark, data, REGISTRY), now)
 
 
-def credential_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def credential_status(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """The state of each tenant's access token."""
-    return reports.credential_status(read(spark, data_dir, REGISTRY), now)
+    return reports.credential_status(read(spark, data, REGISTRY), now)
+
+
+def sync_eligibility(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether each manual sync request would be accepted, without running any."""
+    return judge_sync_requests(*read_all(spark, data, TENANT_REQUESTS, REGISTRY))
 
 
 def tenant_list(
-    spark: SparkSession, data_dir: str, active_only: bool = False, tenant: str | None = None
+    spark: SparkSession, data: Data, active_only: bool = False, tenant: str | None = None
 ) -> DataFrame:
     """The registry by name, without secrets."""
-    return reports.tenant_list(read(spark, data_dir, REGISTRY), active_only, tenant)
+    return reports.tenant_list(read(spark, data, REGISTRY), active_only, tenant)
 
 
-def tenant_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_overview(spark: SparkSession, data: Data) -> DataFrame:
     """The active tenants by name, with the size of their ledger."""
-    return reports.tenant_overview(*read_all(spark, data_dir, REGISTRY, INSTALLMENTS))
+    return reports.tenant_overview(*read_all(spark, data, REGISTRY, INSTALLMENTS))
 
 
-def tenant_insert(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def tenant_insert(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Apply the create requests; returns each with its outcome and the tenant as it was written."""
-    warehouse = trial_warehouse(spark, data_dir)
-    judged = tenants.create_tenants(warehouse, read(spark, data_dir, TENANT_REQUESTS), now)
+    warehouse = trial_warehouse(spark, data)
+    judged = tenants.create_tenants(warehouse, read(spark, data, TENANT_REQUESTS), now)
     outcomes = judged.select("request_id", "outcome", F.col(TENANT).alias("id"))
     created = outcomes.join(warehouse.read(REGISTRY), "id")
     return union_all([created, outcomes.where(F.col("outcome") != CREATED)]).select(
@@ -61,10 +66,10 @@ def tenant_insert(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Da
     )
 
 
-def tenant_update(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def tenant_update(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Apply the update requests; returns the registry, and how many each tenant had accepted."""
-    warehouse = trial_warehouse(spark, data_dir)
-    judged = tenants.update_tenants(warehouse, read(spark, data_dir, TENANT_REQUESTS), now)
+    warehouse = trial_warehouse(spark, data)
+    judged = tenants.update_tenants(warehouse, read(spark, data, TENANT_REQUESTS), now)
     accepted = rows_per_tenant(judged.where(F.col("outcome") == ACCEPTED), "accepted")
     return (
         warehouse.read(REGISTRY)
@@ -73,16 +78,16 @@ def tenant_update(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Da
     )
 
 
-def tenant_deactivate(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def tenant_deactivate(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Apply the deactivate requests; returns the registry."""
-    warehouse = trial_warehouse(spark, data_dir)
-    tenants.deactivate_tenants(warehouse, read(spark, data_dir, TENANT_REQUESTS), now)
+    warehouse = trial_warehouse(spark, data)
+    tenants.deactivate_tenants(warehouse, read(spark, data, TENANT_REQUESTS), now)
     return warehouse.read(REGISTRY).select("id", "nome", "ativo", "sync_ativo", "atualizado_em")
 
 
-def tenant_purge(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def tenant_purge(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Apply the purge requests; returns each table's size before and after."""
-    warehouse, purged = trial_warehouse(spark, data_dir), (REGISTRY, *TENANT_DATA)
+    warehouse, purged = trial_warehouse(spark, data), (REGISTRY, *TENANT_DATA)
 
     def census(moment: str) -> list[DataFrame]:
         return [
@@ -91,7 +96,7 @@ def tenant_purge(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
         ]
 
     before = census("before")
-    tenants.purge_tenants(warehouse, read(spark, data_dir, TENANT_REQUESTS), now)
+    tenants.purge_tenants(warehouse, read(spark, data, TENANT_REQUESTS), now)
     names = spark.range(1).select(F.explode(F.lit([t.name for t in purged])).alias("table_name"))
     return (
         union_all([names, *before, *census("after")])
@@ -105,14 +110,14 @@ def tenant_purge(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
     )
 
 
-def store_tokens(spark: SparkSession, data_dir: str, master_key: str | None = None) -> DataFrame:
+def store_tokens(spark: SparkSession, data: Data, master_key: str | None = None) -> DataFrame:
     """Store the granted tokens encrypted; returns digests of what the written registry decrypts to.
 
     Without a ``master_key`` the trial uses a random one.
     """
     key = MasterKey(spark, master_key) if master_key else MasterKey.random(spark)
-    warehouse = trial_warehouse(spark, data_dir)
-    sealed = credentials.seal_grants(read(spark, data_dir, TOKEN_GRANTS), key)
+    warehouse = trial_warehouse(spark, data)
+    sealed = credentials.seal_grants(read(spark, data, TOKEN_GRANTS), key)
     granted = credentials.store_tokens(warehouse, sealed)
     refresh = F.when(F.col("new_refresh_token"), key.fingerprint("refresh_token_enc"))
     return granted.join(warehouse.read(REGISTRY), "id").select(

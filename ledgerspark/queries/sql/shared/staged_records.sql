@@ -1,10 +1,11 @@
 -- Each staged record with its document and, in f, every top-level member under all typed readings.
--- Decimal numbers are put in quotes first, because DuckDB would read them as doubles.
+-- DuckDB would read decimal numbers as doubles, so they are quoted first, without trailing zeros.
 WITH documents AS (
     SELECT empresa_id, endpoint, id_externo,
            try_cast(replace(replace(
-               regexp_replace(payload, '("(?:[^"\\]|\\.)*"|-?[\d.]+[eE])|(-?\d+\.\d+)',
-                              '\1' || chr(1) || '\2' || chr(1), 'g'),
+               regexp_replace(payload,
+                              '("(?:[^"\\]|\\.)*"|-?[\d.]+[eE])|(-?\d+\.\d*[1-9])0*|(-?\d+)\.0+',
+                              '\1' || chr(1) || '\2\3' || chr(1), 'g'),
                chr(1) || chr(1), ''), chr(1), '"') AS JSON) AS doc
     FROM raw_eventos
 ),

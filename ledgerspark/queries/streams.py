@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.plans.mart import MartOutcome, mart_summary
-from ledgerspark.queries.context import NOW, read, trial_warehouse
+from ledgerspark.queries.context import NOW, Data, read, trial_warehouse
 from ledgerspark.session import scratch_folder
 from ledgerspark.sources.pages import SUCCESS
 from ledgerspark.sources.warehouse import Warehouse
@@ -32,30 +32,30 @@ from ledgerspark.tables import (
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, job: type[StreamJob], seeded: bool, now: datetime = NOW
+    spark: SparkSession, data: Data, job: type[StreamJob], seeded: bool, now: datetime = NOW
 ) -> Warehouse:
-    warehouse = trial_warehouse(spark, data_dir, seeded)
-    recorded = read(spark, data_dir, job.landed_table)
+    warehouse = trial_warehouse(spark, data, seeded)
+    recorded = read(spark, data, job.landed_table)
     job(warehouse, lambda: now).replay(recorded, scratch_folder(spark, "stream"))
     return warehouse
 
 
-def stream_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pages(spark: SparkSession, data: Data) -> DataFrame:
     """Stage the recorded pages as they land; returns the feeds that were committed."""
-    feeds = _replayed(spark, data_dir, PageStream, seeded=False).read(CLOSED_FEEDS)
+    feeds = _replayed(spark, data, PageStream, seeded=False).read(CLOSED_FEEDS)
     return feeds.where(F.col("status") == SUCCESS).drop("status")
 
 
-def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_staging(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the feed records into staging as they land; returns the final table."""
-    staging = _replayed(spark, data_dir, StagingStream, seeded=True).read(STAGING)
+    staging = _replayed(spark, data, StagingStream, seeded=True).read(STAGING)
     return staging.select(*RECORD_KEY, "payload", *POSITION)
 
 
-def stream_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mart(spark: SparkSession, data: Data) -> DataFrame:
     """Refresh the mart as records land; returns the totals of the tenants that are not held back."""
-    warehouse = _replayed(spark, data_dir, MartStream, seeded=True)
-    streamed = TenantSet(read(spark, data_dir, FEED_RECORDS))
+    warehouse = _replayed(spark, data, MartStream, seeded=True)
+    streamed = TenantSet(read(spark, data, FEED_RECORDS))
     outcome = MartOutcome(streamed, streamed.without(warehouse.read(PAYLOAD_REJECTS)))
     counts = ("qtd_categorias", "qtd_parcelas", "qtd_vendas")
     figures = (*counts, "valor_previsto", "valor_pago", "valor_total")
@@ -65,11 +65,11 @@ def stream_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cash_flow(spark: SparkSession, data: Data) -> DataFrame:
     """Keep daily cash flow current as records land; returns the final table."""
-    return _replayed(spark, data_dir, CashFlowStream, seeded=False).read(CASH_FLOW)
+    return _replayed(spark, data, CashFlowStream, seeded=False).read(CASH_FLOW)
 
 
-def stream_sync_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sync_health(spark: SparkSession, data: Data) -> DataFrame:
     """Keep hourly feed health current as log entries land; returns the final table."""
-    return _replayed(spark, data_dir, HealthStream, seeded=False).read(SYNC_HEALTH)
+    return _replayed(spark, data, HealthStream, seeded=False).read(SYNC_HEALTH)

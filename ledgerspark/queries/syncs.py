@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.feeds import CHILD_FEED
-from ledgerspark.operators.frames import lookup
 from ledgerspark.operators.tenancy import TenantSet, rows_per_tenant
 from ledgerspark.plans.sync import FLAT, STANDARD, Step, Sync, SyncProfile, SyncStopped
-from ledgerspark.queries.context import NOW, largest_tenant, read, trial_warehouse
+from ledgerspark.queries.context import NOW, Data, largest_tenant, read, trial_warehouse
 from ledgerspark.sources.pages import RecordedSource
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import (
@@ -29,14 +28,14 @@ from ledgerspark.tables import (
 )
 
 
-def _sync(spark: SparkSession, data_dir: str, profile: SyncProfile = STANDARD) -> Sync:
-    source = RecordedSource(read(spark, data_dir, API_PAGES))
-    return Sync(trial_warehouse(spark, data_dir), source, profile)
+def _sync(spark: SparkSession, data: Data, profile: SyncProfile = STANDARD) -> Sync:
+    source = RecordedSource(read(spark, data, API_PAGES))
+    return Sync(trial_warehouse(spark, data), source, profile)
 
 
-def sync_due_tenants(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def sync_due_tenants(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Run the scheduled sync; returns what it did for each due tenant."""
-    summary = _sync(spark, data_dir).due_tenants(now).summary()
+    summary = _sync(spark, data).due_tenants(now).summary()
     return summary.select(
         TENANT,
         "feeds_ok",
@@ -52,28 +51,28 @@ def sync_due_tenants(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 
 def sync_one_tenant(
-    spark: SparkSession, data_dir: str, tenant: str | None = None, now: datetime = NOW
+    spark: SparkSession, data: Data, tenant: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """Sync one tenant, by default the largest registered one; returns its installments."""
-    sync = _sync(spark, data_dir)
+    sync = _sync(spark, data)
     if tenant is None:
         tenant = largest_tenant(sync.warehouse.read(STAGING), sync.warehouse.read(REGISTRY))
     sync.one_tenant(tenant, now)
     return sync.warehouse.read(INSTALLMENTS, tenant)
 
 
-def sync_on_demand(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def sync_on_demand(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Sync the tenants of the manual requests; returns each request with what came of it."""
-    judged, result = _sync(spark, data_dir).requested(read(spark, data_dir, TENANT_REQUESTS), now)
-    return lookup(judged, result.summary(), [TENANT]).select(
-        *judged.columns, "feeds_failed", "mart", "qtd_parcelas", "qtd_vendas"
+    answered = _sync(spark, data).requested(read(spark, data, TENANT_REQUESTS), now)
+    return answered.select(
+        "request_id", TENANT, "outcome", "feeds_failed", "mart", "qtd_parcelas", "qtd_vendas"
     )
 
 
-def sync_child_installments(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def sync_child_installments(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Sync every recorded tenant from flat payloads, children included; returns its totals."""
-    sync = _sync(spark, data_dir, FLAT)
-    summary = sync.tenants(TenantSet(read(spark, data_dir, API_PAGES)), now).summary()
+    sync = _sync(spark, data, FLAT)
+    summary = sync.tenants(TenantSet(read(spark, data, API_PAGES)), now).summary()
     children = sync.warehouse.read(STAGING).where(F.col("endpoint") == CHILD_FEED)
     return _with_counts(summary, staged_children=children).select(
         TENANT,
@@ -86,15 +85,15 @@ def sync_child_installments(spark: SparkSession, data_dir: str, now: datetime =
     )
 
 
-def sync_restart(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def sync_restart(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """A recovery drill: stop the scheduled sync after staging, then after the mart, then finish.
 
     Every start opens the warehouse anew and knows only what is written there. Returns each
     registered tenant's final row counts and stamp.
     """
-    copy = trial_warehouse(spark, data_dir)
+    copy = trial_warehouse(spark, data)
     copy.rewrite(REGISTRY, *TENANT_DATA)
-    source = RecordedSource(read(spark, data_dir, API_PAGES))
+    source = RecordedSource(read(spark, data, API_PAGES))
     for last_step in Step:
         with suppress(SyncStopped):
             Sync(Warehouse(spark, copy.root), source, stop_after=last_step).due_tenants(now)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.sources.files import Folder
@@ -11,6 +14,36 @@ from ledgerspark.tables import Table
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
+class Tables(Protocol):
+    """Somewhere that tables can be read from: a ``Snapshot`` or a warehouse."""
+
+    def has(self, table: Table) -> bool:
+        """Whether the table is there."""
+
+    def size(self, table: Table) -> int:
+        """The table's size on disk in bytes."""
+
+    def read(self, table: Table, tenant: str | None = None) -> DataFrame:
+        """The rows of the table, or those of one tenant."""
+
+
+@dataclass(frozen=True)
+class OneTenant:
+    """The same tables with the rows of a single tenant, which restricts any report to it."""
+
+    tables: Tables
+    tenant: str
+
+    def has(self, table: Table) -> bool:
+        return self.tables.has(table)
+
+    def size(self, table: Table) -> int:
+        return self.tables.size(table)
+
+    def read(self, table: Table, tenant: str | None = None) -> DataFrame:
+        return table.of_tenant(self.tables.read(table, self.tenant), tenant)
+
+
 class Snapshot:
     """Reads exported tables with their declared schemas.
 
@@ -22,22 +55,19 @@ class Snapshot:
         self._folder = Folder(spark, folder)
 
     def has(self, table: Table) -> bool:
-        """Whether the table is part of the export."""
         return self._folder.has(f"{table.name}.parquet")
 
     def size(self, table: Table) -> int:
-        """The table's size on disk in bytes."""
         return self._folder.size(f"{table.name}.parquet")
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of the table.
+    def read(self, table: Table, tenant: str | None = None) -> DataFrame:
+        """The rows of the table, or those of one tenant.
 
         JSON compresses so well that a table worth seconds of parsing can fit one input split.
         A table too small to give every core a split is spread over the cores by its key.
         """
-        rows = self.spark.read.schema(table.ddl).parquet(
-            f"{self._folder.path}/{table.name}.parquet"
-        )
+        path = f"{self._folder.path}/{table.name}.parquet"
+        rows = table.of_tenant(self.spark.read.schema(table.ddl).parquet(path), tenant)
         if table.holds_json:
             cores = self.spark.sparkContext.defaultParallelism
             if self.size(table) < cores * _SMALLEST_SPLIT_BYTES:

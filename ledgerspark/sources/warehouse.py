@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import in_parallel
 from ledgerspark.sources.files import Folder
-from ledgerspark.sources.snapshot import Snapshot
+from ledgerspark.sources.snapshot import Tables
 from ledgerspark.tables import STAGING, TENANT, Table
 
 DEFAULT_BUCKETS = 64
@@ -75,7 +75,7 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        seed: Snapshot | None = None,
+        seed: Tables | None = None,
         buckets: int | None = None,
     ) -> None:
         self.spark = spark
@@ -85,9 +85,9 @@ class Warehouse:
         self._revisions = Folder(spark, f"{self.root}/_revisions")
 
     @staticmethod
-    def buckets_for(export: Snapshot) -> int:
-        """A number of buckets that suits the size of an export's staging table."""
-        return min(max(export.size(STAGING) // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
+    def buckets_for(source: Tables) -> int:
+        """A number of buckets that suits the size of a source's staging table."""
+        return min(max(source.size(STAGING) // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
 
     def revision(self) -> Revision:
         """The current revision."""
@@ -100,13 +100,16 @@ class Warehouse:
         """Whether the table was ever written or comes with the seed."""
         return table.name in self.revision().tables or bool(self._seed and self._seed.has(table))
 
+    def size(self, table: Table) -> int:
+        """The size in bytes of what is written of the table."""
+        return sum(map(Folder(self.spark, self.root).size, self.revision().folders(table.name)))
+
     def read(self, table: Table, tenant: str | None = None) -> DataFrame:
         """The table as it is now. With ``tenant``, that tenant's rows, from its bucket alone."""
         revision = self.revision()
-        if tenant is None:
-            return self.read_at(revision, table)
-        bucket = self.read_at(revision, table, {revision.bucket_of_value(tenant)})
-        return bucket.where(F.col(table.bucket_by) == tenant)
+        by_tenant = tenant is not None and table.bucket_by in (TENANT, "id")
+        buckets = {revision.bucket_of_value(tenant)} if by_tenant else None
+        return table.of_tenant(self.read_at(revision, table, buckets), tenant)
 
     def read_at(
         self, revision: Revision, table: Table, buckets: Collection[str] | None = None

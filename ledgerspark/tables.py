@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TENANT = "empresa_id"
 MONEY = "decimal(18,2)"
@@ -44,6 +45,12 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def of_tenant(self, rows: DataFrame, tenant: str | None) -> DataFrame:
+        """One tenant's rows of this table; all of them if no tenant is given."""
+        if tenant is None:
+            return rows
+        return rows.where(F.col(TENANT if TENANT in self.columns else "id") == tenant)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly this table's columns and types; missing columns become null."""
         present = set(rows.columns)

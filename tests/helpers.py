@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerspark.tables import Table
 
@@ -50,6 +50,12 @@ def values(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable) -> list:
+    """What an expression gives for each of some texts, in their order."""
+    inputs = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return inputs.select(expression(inputs.text)).toArrow().column(0).to_pylist()
+
+
 def _comparable(row: Mapping) -> tuple:
     return tuple(
         (name, f"{value + 0.0:.10g}" if isinstance(value, float) else value)

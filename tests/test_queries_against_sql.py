@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from pathlib import Path
 
 import duckdb
@@ -17,14 +15,6 @@ STATEMENTS = all_statements()
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
-def query_named(name: str):
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        query = getattr(importlib.import_module(found.name), name, None)
-        if callable(query):
-            return query
-    raise LookupError(name)
-
-
 @pytest.fixture(scope="session")
 def database(export):
     with duckdb.connect() as connection:
@@ -35,7 +25,7 @@ def database(export):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, export, database, name):
-    actual, expected = query_named(name)(spark, export), database.sql(STATEMENTS[name])
+    actual, expected = queries.by_name()[name](spark, export), database.sql(STATEMENTS[name])
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types))
     assert_same_rows(rows(actual), (dict(zip(expected.columns, row)) for row in expected.fetchall()))
