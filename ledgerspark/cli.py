@@ -109,13 +109,13 @@ class Commands:
     def refresh_mart(self) -> DataFrame:
         """Rebuild the mart from staging alone."""
         outcome = mart.refresh_mart(self.warehouse, loads=PROFILES[self.options.profile].loads)
-        return mart.mart_summary(self.warehouse, outcome.statuses())
+        return mart.mart_summary(self.warehouse.read, outcome.statuses())
 
     def registry(self) -> DataFrame:
         """Apply the requests for one action to the tenant registry."""
         requests = self._input(self.options.requests, tables.TENANT_REQUESTS)
-        judged = REGISTRY_JOBS[self.options.action](self.warehouse, requests, self.now)
-        return judged.select("request_id", tables.TENANT, "outcome")
+        decided = REGISTRY_JOBS[self.options.action](self.warehouse, requests, self.now)
+        return decided.select("request_id", tables.TENANT, "outcome")
 
     def store_tokens(self) -> DataFrame:
         """Store granted tokens, encrypted."""
@@ -224,13 +224,15 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.unused_folders)
 
     query = command(Commands.query)
-    query.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="%(choices)s")
+    query.add_argument(
+        "name", choices=sorted(queries.by_name()), metavar="name", help="%(choices)s"
+    )
     query.add_argument("--tenant")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if the job failed; tenants that failed are in its rows."""
+    """Run one command. Exits with 1 if the job failed; tenants that failed are in its rows."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

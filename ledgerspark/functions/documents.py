@@ -7,6 +7,7 @@ keeps numbers as decimals, so amounts of up to 38 digits stay exact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ _STRING_NUMBER_OR_OTHER = r'(?s)"(?:[^"\\]++|\\.)*+"|[0-9][-+.0-9eE]*+|.'
 _SCIENTIFIC = r"\A(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([-+]?0*[0-9]{1,2})\z"
 
 
-def parse_strictly(text: Column) -> Column:
+def parse_whole(text: Column) -> Column:
     """Parse text as it came from the API; null unless all of it is one JSON value.
 
     Spark's parser stops after the first value and ignores whatever follows, so the text is parsed
@@ -33,16 +34,20 @@ def parse_strictly(text: Column) -> Column:
         whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
         return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
-    wrapped = F.concat(F.lit("["), _plain_numbers(text), F.lit(f',"{_END_MARK}"]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     # Passing the parsed pair as a lambda argument lets it be read twice but parsed once.
     return F.transform(F.array(F.try_parse_json(wrapped)), first_if_whole)[0]
 
 
-def _plain_numbers(text: Column) -> Column:
-    """Respell numbers such as ``1.5e3`` as ``1500``, which Spark would otherwise read as doubles."""
-    tokens = F.regexp_extract_all(text, F.lit(_STRING_NUMBER_OR_OTHER), 0)
+@cache
+def plain_numbers(column: str) -> Column:
+    """The JSON text in a column with numbers such as ``1.5e3`` respelled as ``1500``.
+
+    Spark would read those as doubles, so text is respelled before it is hashed or written again.
+    """
+    tokens = F.regexp_extract_all(column, F.lit(_STRING_NUMBER_OR_OTHER), 0)
     respelled = F.array_join(F.transform(tokens, _without_exponent), "")
-    return F.when(text.rlike(_MAY_HAVE_EXPONENT), respelled).otherwise(text)
+    return F.when(F.col(column).rlike(_MAY_HAVE_EXPONENT), respelled).otherwise(F.col(column))
 
 
 def _without_exponent(token: Column) -> Column:
@@ -84,24 +89,26 @@ def with_members(document: Column, **texts: Column) -> Column:
     return F.to_variant_object(F.map_concat(others, added))
 
 
-def envelope_records(document: Column, text: Column) -> Column:
+def envelope_records(document: Column, text: Column, record_type: str = "variant") -> Column:
     """The list of records in a page body, given parsed and as text; null if it is not JSON.
 
     A bare array is the list. In an object it is the first array among ``LIST_MEMBERS``, even an
     empty one, or else the first array member in document order. A variant sorts its members, so
-    only that last case has to go back to the text.
+    only that last case has to go back to the text. A struct as ``record_type`` reads just those
+    members of each record.
     """
+    list_type = f"array<{record_type}>"
 
     def as_list(value: Column, path: str = "$") -> Column:
-        return F.try_variant_get(value, path, "array<variant>")
+        return F.try_variant_get(value, path, list_type)
 
-    in_document_order = F.map_values(F.from_json(_plain_numbers(text), "map<string,variant>"))
+    in_document_order = F.map_values(F.from_json(text, "map<string,variant>"))
     lists = F.array_compact(F.transform(in_document_order, lambda value: as_list(value)))
     found = F.coalesce(
         as_list(document),
         *(as_list(document, f"$.{member}") for member in LIST_MEMBERS),
         F.get(lists, 0),
-        F.array().cast("array<variant>"),
+        F.array().cast(list_type),
     )
     return F.when(document.isNotNull(), found)
 

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 # Brazilian company forms as they end a folded name.
 LEGAL_FORMS = ("ltda", "sa", "me", "mei", "epp", "eireli", "cia")
 
-_ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", letter) != letter
-)
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+_LATIN_LETTERS = map(chr, range(0xC0, 0x250))
+_ACCENTED = "".join(c for c in _LATIN_LETTERS if not unicodedata.is_normalized("NFD", c))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
 
 def fold(text: Column | str) -> Column:

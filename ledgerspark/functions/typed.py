@@ -26,9 +26,9 @@ def as_amount(text: Column) -> Column:
     return F.when(text.rlike(_AMOUNT), text.try_cast(MONEY))
 
 
-def as_unrounded_amount(text: Column) -> Column:
-    """The same number with its fractions of a cent, for comparisons made before rounding."""
-    return F.when(as_amount(text).isNotNull(), text.try_cast("decimal(38,22)"))
+def as_unrounded(text: Column) -> Column:
+    """Text that is an amount, with its fractions of a cent, for comparisons before rounding."""
+    return text.try_cast("decimal(38,22)")
 
 
 def as_integer(text: Column) -> Column:

@@ -55,8 +55,9 @@ def _curve_day(delay: Column) -> Column:
 
 def _read_curve(curves: dict[str, np.ndarray], day: Column) -> Column:
     """The value on ``day`` of the curve of the row's side."""
-    entries = (f"'{side}', array({', '.join(f'{v!r}D' for v in c.tolist())})" for side, c in curves.items())
-    return F.get(F.expr(f"map({', '.join(entries)})[tipo]"), day)
+    literals = {side: ", ".join(f"{value:.17e}" for value in curves[side]) for side in curves}
+    entries = ", ".join(f"'{side}', array({values})" for side, values in literals.items())
+    return F.get(F.expr(f"map({entries})[tipo]"), day)
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ class DelayModel:
         )
 
     def expected_payments(self, balances: DataFrame, weeks: int) -> DataFrame:
-        """Spread balances over the weeks, given as tenant, ``tipo``, days ``waited`` and ``due``."""
+        """Spread over the weeks rows of tenant, ``tipo``, days ``waited`` and ``due``."""
 
         def unpaid_after(days: Column) -> Column:
             common = _read_curve(self.unpaid, _curve_day(F.col("waited") + days))
@@ -119,8 +120,8 @@ def _each_week(weeks: int) -> Column:
     return F.explode(F.sequence(F.lit(1), F.lit(weeks)))
 
 
-def _week_of(days_ahead: Column) -> Column:
-    return F.ceil(days_ahead / 7)
+def _week_of(date_column: str, as_of: date) -> Column:
+    return F.ceil(F.datediff(date_column, F.lit(as_of)) / 7)
 
 
 def cash_forecast(installments: DataFrame, as_of: date, weeks: int = 13) -> DataFrame:
@@ -133,18 +134,18 @@ def cash_forecast(installments: DataFrame, as_of: date, weeks: int = 13) -> Data
     ledger = installments.where(F.col("tipo").isin(*_SIDES))
     balances = (
         ledger.where(_is_outstanding() & F.col("data_vencimento").isNotNull())
-        .groupBy(TENANT, "tipo", days_past_due(as_of).alias("waited"))
+        .groupBy(TENANT, "tipo", "data_vencimento", days_past_due(as_of).alias("waited"))
         .agg(total(open_balance()).alias("due"))
     )
     week = F.col("week_no")
     uncertain = (
         DelayModel.fit(ledger, as_of)
         .expected_payments(balances, weeks)
-        .withColumn("due", F.when(_week_of(-F.col("waited")) == week, F.col("due")))
+        .withColumn("due", F.when(_week_of("data_vencimento", as_of) == week, F.col("due")))
     )
     booked = (
         ledger.where(F.col("data_pagamento") > as_of)
-        .groupBy(TENANT, "tipo", _week_of(F.datediff("data_pagamento", F.lit(as_of))).alias("paid_in"))
+        .groupBy(TENANT, "tipo", _week_of("data_pagamento", as_of).alias("paid_in"))
         .agg(total("valor_pago").alias("amount"))
         .withColumn("week_no", _each_week(weeks))
         .withColumn("expected", F.when(F.col("paid_in") == week, F.col("amount")))
@@ -177,7 +178,7 @@ def backtest(installments: DataFrame, made_on: date, weeks: int = 13) -> DataFra
     )
     realized = (
         installments.where(paid_later & F.col("data_vencimento").isNotNull())
-        .groupBy(TENANT, _week_of(F.datediff("data_pagamento", F.lit(made_on))).alias("week_no"))
+        .groupBy(TENANT, _week_of("data_pagamento", made_on).alias("week_no"))
         .agg(
             total("valor_pago", on_side(RECEIVABLE)).alias("entrada_realizada"),
             total("valor_pago", on_side(PAYABLE)).alias("saida_realizada"),

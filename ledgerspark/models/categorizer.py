@@ -36,7 +36,7 @@ def _clues(installments: DataFrame, *carried: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Categorizer:
-    """Rules of tenant, ``clue``, ``suggested_id`` and ``vote``; they can be stored like any table."""
+    """Rules of tenant, ``clue``, ``suggested_id`` and ``vote``, storable like any table."""
 
     rules: DataFrame
 

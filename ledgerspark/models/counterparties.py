@@ -52,7 +52,7 @@ def match_counterparties(installments: DataFrame, sales: DataFrame) -> DataFrame
 
 
 def counterparty_balances(matches: DataFrame) -> DataFrame:
-    """Open balances and revenue per real counterparty, from the rows of ``match_counterparties``."""
+    """Open balances and revenue per real counterparty, from ``match_counterparties``."""
     return matches.groupBy(TENANT, "counterparty_id", "counterparty").agg(
         F.count("nome").alias("spellings"), *_totals()
     )

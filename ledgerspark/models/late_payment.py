@@ -54,10 +54,10 @@ class LatePaymentModel:
         per_tenant = counts.groupBy(TENANT).agg(
             F.count("*").alias("seen"), F.sum(F.col("late") / F.col("seen")).alias("late")
         )
-        tenants = _pulled_rates(per_tenant.withColumn("prior", F.lit(overall))).select(TENANT, "rate")
+        tenants = _pulled_rates(per_tenant.withColumn("prior", F.lit(overall)))
         known = counts.where(F.col("counterparty").isNotNull())
         counterparties = _pulled_rates(lookup(known, tenants.toDF(TENANT, "prior"), [TENANT]))
-        return cls(overall, tenants, counterparties.select(TENANT, "counterparty", "rate"))
+        return cls(overall, tenants, counterparties)
 
     def score(self, receivables: DataFrame) -> DataFrame:
         """Add ``risk`` from the finest level that knows the row. Only tenant and name are read."""
@@ -69,7 +69,7 @@ class LatePaymentModel:
 
 
 def _pulled_rates(groups: DataFrame) -> DataFrame:
-    """Add each group's ``rate``: its ``late`` of ``seen``, pulled toward its ``prior``.
+    """Turn each group's ``late`` of ``seen`` into a ``rate`` that is pulled toward its ``prior``.
 
     The pull is the beta-binomial moment estimate: the more the groups scatter beyond what chance
     explains, the less the prior weighs.
@@ -80,13 +80,14 @@ def _pulled_rates(groups: DataFrame) -> DataFrame:
     correlation = groups.agg(F.try_divide(excess, F.sum((seen - 1) * chance))).first()[0] or 0.0
     pull = 1 / correlation - 1 if correlation > 0 else _STRONGEST_PULL
     pull = min(max(pull, _WEAKEST_PULL), _STRONGEST_PULL)
-    return groups.withColumn("rate", (late + pull * prior) / (seen + pull))
+    rate = (late + pull * prior) / (seen + pull)
+    return groups.withColumn("rate", rate).drop("seen", "late", "prior")
 
 
 def late_payment_risk(installments: DataFrame, train_before: date, as_of: date) -> DataFrame:
     """Score the receivables due from ``train_before`` on, having learned from the earlier ones.
 
-    ``late`` is the real outcome of those that were due before ``as_of``, to judge the model by.
+    ``late`` is the real outcome of those that were due before ``as_of``, to measure the model by.
     """
     not_cancelled = ~F.col("status").eqNullSafe(CANCELLED)
     receivables = installments.where(on_side(RECEIVABLE) & not_cancelled)

@@ -8,7 +8,7 @@ the mapping uses.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import or_
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import typed
 from ledgerspark.functions.documents import field
 from ledgerspark.operators.frames import compute_once, named
+from ledgerspark.session import checkpoint
 from ledgerspark.tables import RECORD_KEY, TENANT
 
 MALFORMED = "malformed"
@@ -25,36 +26,33 @@ MISSING = "missing"
 BOTH_SIDES = "both_sides"
 
 
-@dataclass(frozen=True)
-class _Check:
-    field_name: str
-    reason: str
-    raw_value: Column
-    failed: Column
-
-
 class Payload:
-    """The fields of a staged payload, as a mapping sees them."""
+    """The fields of a staged payload, as a mapping sees them.
+
+    ``texts`` and ``values`` collect the members that are checked, as sent and as typed, and
+    ``checks`` holds for each its reason for rejection and the condition under which that applies.
+    """
 
     def __init__(self) -> None:
-        self.checked_texts: dict[str, Column] = {}
-        self.checks: dict[str, _Check] = {}
+        self.texts: dict[str, Column] = {}
+        self.values: dict[str, Column] = {}
+        self.checks: dict[str, tuple[str, Column]] = {}
 
     def text(self, path: str) -> Column:
         """A member such as ``cliente.nome`` as it was sent; null if it is missing."""
-        return field(F.col("_document"), path)
+        return field(F.col("document"), path)
 
     def required_text(self, member: str) -> Column:
         """A member without which the record is rejected."""
-        text = self._checked_text(member)
-        self.checks[member] = _Check(member, MISSING, text, text.isNull())
-        return text
+        self.texts[member] = field(F.col("_parsed"), member)
+        self.checks[member] = MISSING, F.col(f"texts.{member}").isNull()
+        return F.col(f"texts.{member}")
 
     def amount(self, member: str) -> Column:
         return self._typed(member, typed.as_amount)
 
     def unrounded_amount(self, member: str) -> Column:
-        return self._typed(member, typed.as_unrounded_amount)
+        return F.when(self.amount(member).isNotNull(), self._typed(member, typed.as_unrounded))
 
     def integer(self, member: str) -> Column:
         return self._typed(member, typed.as_integer)
@@ -63,24 +61,24 @@ class Payload:
         return F.coalesce(self._typed(member, typed.as_flag), F.lit(default))
 
     def date(self, member: str, only_if: Column | None = None) -> Column:
-        """A date. Where ``only_if`` does not hold, the member is neither read nor checked."""
-        return self._typed(member, typed.as_date, only_if)
-
-    def _typed(
-        self, member: str, read: Callable[[Column], Column], only_if: Column | None = None
-    ) -> Column:
-        text = self._checked_text(member)
-        if only_if is not None:
-            text = F.when(only_if, text)
-        value = read(text)
+        """A date. Where ``only_if`` does not hold, it is null and the member is not checked."""
+        day = self._typed(member, typed.as_date)
+        if only_if is None:
+            return day
+        reason, failed = self.checks[member]
+        self.checks[member] = reason, failed & only_if.eqNullSafe(True)
+        return F.when(only_if, day)
+
+    def _typed(self, member: str, read: Callable[[Column], Column]) -> Column:
+        name = f"{member}_{read.__name__}"
+        value = F.col(name)
+        if name not in self.values:
+            self.values[name] = read(F.col(f"_texts.{member}"))
         if member not in self.checks:
-            self.checks[member] = _Check(member, MALFORMED, text, typed.is_malformed(text, value))
+            self.texts[member] = field(F.col("_parsed"), member)
+            self.checks[member] = MALFORMED, typed.is_malformed(F.col(f"texts.{member}"), value)
         return value
 
-    def _checked_text(self, member: str) -> Column:
-        self.checked_texts[f"_{member}_text"] = self.text(member)
-        return F.col(f"_{member}_text")
-
 
 class PayloadMapping:
     """Typed rows from the staged records of some endpoints."""
@@ -92,59 +90,93 @@ class PayloadMapping:
         self._read = read
 
     @cached_property
-    def _expressions(self) -> tuple[Payload, list[Column], Column]:
+    def _expressions(self) -> tuple[Payload, dict[str, Column], Column]:
         payload = Payload()
-        columns = named(self._read(payload))
-        rejected = reduce(or_, (check.failed for check in payload.checks.values()), F.lit(False))
-        return payload, columns, rejected
+        columns = self._read(payload)
+        findings = [
+            F.struct(
+                F.lit(member).alias("field_name"),
+                F.lit(reason).alias("reason"),
+                F.col(f"texts.{member}").alias("raw_value"),
+                failed.alias("failed"),
+            )
+            for member, (reason, failed) in payload.checks.items()
+        ]
+        rejected = reduce(or_, (failed for _, failed in payload.checks.values()))
+        return payload, columns, F.when(rejected, F.array(*findings))
 
-    def _parsed(self, staging: DataFrame) -> DataFrame:
-        payload, _, _ = self._expressions
-        own = staging.where(F.col("endpoint").isin(*self.endpoints))
-        parsed = own.withColumn("_document", F.try_parse_json("payload"))
-        return compute_once(parsed, **payload.checked_texts)
+    def apply(self, staging: DataFrame, *carried: str) -> MappedRecords:
+        """Map the records of this mapping's endpoints, keeping their key and ``carried`` columns.
+
+        Each payload is parsed once, and each checked member is extracted and converted once.
+        """
+        payload, columns, findings = self._expressions
+        parsed = (
+            staging.where(F.col("endpoint").isin(*self.endpoints))
+            .withColumn("_parsed", F.try_parse_json("payload"))
+            .withColumn("_texts", F.struct(*named(payload.texts)))
+        )
+        read = compute_once(
+            parsed, document=F.col("_parsed"), texts=F.col("_texts"), **payload.values
+        )
+        records = read.select(*RECORD_KEY, *carried, *named(columns), findings.alias("findings"))
+        collisions = shared_ids(staging, self.endpoints) if len(self.endpoints) > 1 else None
+        return MappedRecords(records, tuple(columns), collisions)
 
     def rows(self, staging: DataFrame) -> DataFrame:
-        """The tenant and the mapped columns of each record; rejected records are left out."""
-        _, columns, rejected = self._expressions
-        return self._parsed(staging).where(~rejected).select(TENANT, *columns)
+        """The tenant and the mapped columns of each record that is well formed."""
+        return self.apply(staging).rows()
 
-    def flagged_rows(self, staging: DataFrame, *carried: str) -> DataFrame:
-        """The ``carried`` and mapped columns of every record, and whether it is ``well_formed``."""
-        _, columns, rejected = self._expressions
-        return self._parsed(staging).select(*carried, *columns, (~rejected).alias("well_formed"))
 
-    def rejects(self, staging: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class MappedRecords:
+    """Staged records with their mapped ``columns``, and ``findings`` unless they are well formed.
+
+    If two endpoints feed one table, ``collisions`` has the ids that they share.
+    """
+
+    records: DataFrame
+    columns: tuple[str, ...]
+    collisions: DataFrame | None
+
+    def checkpointed(self) -> MappedRecords:
+        """The same, saved so that reading both rows and rejects does not parse the JSON twice."""
+        return replace(self, records=checkpoint(self.records))
+
+    def rows(self) -> DataFrame:
+        """The tenant and the mapped columns of each record that is well formed."""
+        return self.records.where(F.col("findings").isNull()).selectExpr(TENANT, *self.columns)
+
+    def unambiguous(self) -> MappedRecords:
+        """Without the records whose id comes under both endpoints."""
+        if self.collisions is None:
+            return self
+        others = self.records.join(self.collisions, [TENANT, "id_externo"], "left_anti")
+        return replace(self, records=others, collisions=None)
+
+    def rejects(self) -> DataFrame:
         """One row per record and field that cannot be loaded, with the reason and the raw value."""
-        payload, _, rejected = self._expressions
-        findings = [
-            F.struct(
-                F.lit(check.field_name).alias("field_name"),
-                F.lit(check.reason).alias("reason"),
-                check.raw_value.alias("raw_value"),
-                check.failed.alias("failed"),
-            )
-            for check in payload.checks.values()
-        ]
-        faulty = self._parsed(staging).where(rejected)
-        found = faulty.select(*RECORD_KEY, F.inline(F.array(*findings))).where("failed")
-        if len(self.endpoints) == 1:
-            return found.drop("failed")
-        collisions = self.shared_ids(staging).select(
+        findings = self.records.selectExpr(*RECORD_KEY, "inline(findings)")
+        faults = findings.where("failed").drop("failed")
+        if self.collisions is None:
+            return faults
+        collisions = self.collisions.selectExpr(
             TENANT,
-            F.explode(F.lit(list(self.endpoints))).alias("endpoint"),
+            "explode(endpoints) AS endpoint",
             "id_externo",
-            F.lit("id_externo").alias("field_name"),
-            F.lit(BOTH_SIDES).alias("reason"),
-            F.col("id_externo").alias("raw_value"),
-        )
-        return found.drop("failed").unionByName(collisions)
-
-    def shared_ids(self, staging: DataFrame) -> DataFrame:
-        """The ids that a tenant has under both of the endpoints, which would collide in one table."""
-        return (
-            staging.where(F.col("endpoint").isin(*self.endpoints))
-            .groupBy(TENANT, "id_externo")
-            .agg(F.count("*").alias("row_count"))
-            .where(F.col("row_count") > 1)
+            "'id_externo' AS field_name",
+            f"'{BOTH_SIDES}' AS reason",
+            "id_externo AS raw_value",
         )
+        return faults.unionByName(collisions)
+
+
+def shared_ids(staging: DataFrame, endpoints: tuple[str, ...]) -> DataFrame:
+    """The ids that a tenant has under all of the endpoints, which would collide in one table."""
+    return (
+        staging.where(F.col("endpoint").isin(*endpoints))
+        .groupBy(TENANT, "id_externo")
+        .agg(F.count("*").alias("row_count"))
+        .where(F.col("row_count") == len(endpoints))
+        .withColumn("endpoints", F.lit(list(endpoints)))
+    )

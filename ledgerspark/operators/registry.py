@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.frames import lookup, named
+from ledgerspark.operators.frames import lookup
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.tables import TENANT
 
@@ -68,9 +68,9 @@ def requests_to(requests: DataFrame, *actions: str) -> DataFrame:
 
 def editable_fields() -> list[Column]:
     """The fields that a create or update request sets. An omitted one gets its default."""
-    frequency = F.coalesce("sync_frequencia_min", F.lit(DEFAULT_FREQUENCY_MINUTES))
-    defaulted = {"sync_ativo": F.coalesce("sync_ativo", F.lit(True)), "sync_frequencia_min": frequency}
-    return [F.col("nome"), F.col("cnpj"), F.col("email_contato"), *named(defaulted)]
+    defaults = {"sync_ativo": True, "sync_frequencia_min": DEFAULT_FREQUENCY_MINUTES}
+    fields = ("nome", "cnpj", "email_contato", *defaults)
+    return [F.coalesce(name, F.lit(defaults.get(name))).alias(name) for name in fields]
 
 
 def _is_invalid() -> Column:
@@ -90,7 +90,7 @@ def _first_claims(requests: DataFrame, claimant: str) -> DataFrame:
     return requests.where(F.col("cnpj").isNotNull()).groupBy("cnpj").agg(first)
 
 
-def judge_creations(requests: DataFrame, registry: DataFrame) -> DataFrame:
+def decide_creations(requests: DataFrame, registry: DataFrame) -> DataFrame:
     """The create requests with their ``outcome``. A free tax id goes to the first valid one."""
     creations = requests_to(requests, "create")
     claims = _first_claims(creations.where(~_is_invalid()), "request_id")
@@ -100,7 +100,7 @@ def judge_creations(requests: DataFrame, registry: DataFrame) -> DataFrame:
     return lookup(creations, free, ["cnpj"]).select(*requests.columns, outcome.alias("outcome"))
 
 
-def judge_updates(requests: DataFrame, registry: DataFrame) -> DataFrame:
+def decide_updates(requests: DataFrame, registry: DataFrame) -> DataFrame:
     """The update requests with their ``outcome``.
 
     A tax id is refused if another tenant holds it in the registry, even one that gives it up in
@@ -125,14 +125,14 @@ def judge_updates(requests: DataFrame, registry: DataFrame) -> DataFrame:
     return lookup(checked, claims, ["cnpj"]).select(*requests.columns, outcome.alias("outcome"))
 
 
-def judge_removals(requests: DataFrame, registry: DataFrame, action: str) -> DataFrame:
+def decide_removals(requests: DataFrame, registry: DataFrame, action: str) -> DataFrame:
     """The deactivate or purge requests with their ``outcome``: any registered tenant will do."""
     outcome = F.when(F.col("tenant").isNull(), UNKNOWN).otherwise(ACCEPTED)
     named_tenants = _with_tenant(requests_to(requests, action), registry)
     return named_tenants.select(*requests.columns, outcome.alias("outcome"))
 
 
-def judge_sync_requests(requests: DataFrame, registry: DataFrame) -> DataFrame:
+def decide_sync_requests(requests: DataFrame, registry: DataFrame) -> DataFrame:
     """The manual sync requests with their ``outcome``. The tenant's schedule does not matter."""
     outcome = (
         F.when(F.col("tenant").isNull(), UNKNOWN)

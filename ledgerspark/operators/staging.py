@@ -8,7 +8,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.documents import ID_MEMBERS, content_hash, parse_strictly, record_id
+from ledgerspark.functions.documents import (
+    ID_MEMBERS,
+    content_hash,
+    parse_whole,
+    plain_numbers,
+    record_id,
+)
 from ledgerspark.operators.frames import compute_once, lookup
 from ledgerspark.operators.merge import latest_per_key, pair_by_key
 from ledgerspark.operators.ordering import stretches
@@ -34,7 +40,7 @@ def identify_documents(records: DataFrame, id_members: Sequence[str] = ID_MEMBER
 
 def identify_payloads(records: DataFrame, id_members: Sequence[str] = ID_MEMBERS) -> DataFrame:
     """The same for records given as ``payload`` text, which is kept as it was sent."""
-    parsed = compute_once(records, document=parse_strictly(F.col("payload")))
+    parsed = compute_once(records, document=parse_whole(plain_numbers("payload")))
     return (
         parsed.withColumn("id_externo", record_id(F.col("document"), id_members))
         .where(F.col("id_externo").isNotNull())
@@ -48,11 +54,16 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, RECORD_KEY, POSITION)
 
 
+def _stored_hash(prefix: str = "") -> Column:
+    """The content hash of a staged row, which is computed if it was imported without one."""
+    computed = content_hash(F.try_parse_json(plain_numbers(f"{prefix}payload")))
+    unparsable = F.sha2(f"{prefix}payload", 256)
+    return F.coalesce(f"{prefix}hash_payload", computed, unparsable)
+
+
 def with_hashes(staging: DataFrame) -> DataFrame:
     """Fill in the content hash of rows that were imported without one."""
-    computed = content_hash(parse_strictly(F.col("payload")))
-    unparsable = F.sha2("payload", 256)
-    return staging.withColumn("hash_payload", F.coalesce("hash_payload", computed, unparsable))
+    return staging.withColumn("hash_payload", _stored_hash())
 
 
 def is_later() -> Column:
@@ -71,15 +82,20 @@ def merge_staging(
     in the feed. A row with the same content keeps its text and time. With ``track_position`` it
     still takes the new position, which a stream needs to turn away versions that land late.
     """
-    pairs = pair_by_key(with_hashes(stored), latest_versions(versions), RECORD_KEY)
+    pairs = pair_by_key(stored, latest_versions(versions), RECORD_KEY)
     later = is_later()
-    written = later & ~F.col("new.hash_payload").eqNullSafe(F.col("old.hash_payload"))
-    decided = pairs.withColumns({"written": written, "moved": later if track_position else written})
-    return decided.select(
-        *RECORD_KEY,
-        *(F.expr(f"IF(written, new.{c}, old.{c}) AS {c}") for c in ("payload", "hash_payload")),
-        F.when(F.col("written"), now).otherwise(F.col("old.sincronizado_em")).alias("sincronizado_em"),
-        *(F.expr(f"IF(moved, new.{c}, old.{c}) AS {c}") for c in POSITION),
+    old_hash = F.when(later, _stored_hash("old.")).otherwise(F.col("old.hash_payload"))
+    moved = "later" if track_position else "written"
+    return (
+        pairs.withColumns({"later": later, "old_hash": old_hash, "now": F.lit(now)})
+        .withColumn("written", later & ~F.col("new.hash_payload").eqNullSafe(F.col("old_hash")))
+        .selectExpr(
+            *RECORD_KEY,
+            "IF(written, new.payload, old.payload) AS payload",
+            "IF(written, new.hash_payload, old_hash) AS hash_payload",
+            "IF(written, now, old.sincronizado_em) AS sincronizado_em",
+            *(f"IF({moved}, new.{column}, old.{column}) AS {column}" for column in POSITION),
+        )
     )
 
 
@@ -103,7 +119,7 @@ def detect_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def count_copies(versions: DataFrame) -> DataFrame:
-    """Each sighting of a record with its hash, and how many ``copies`` of that content were sent."""
+    """Each sighting of a record with its hash, and the number of ``copies`` of its content."""
     content = [*RECORD_KEY, "hash_payload"]
     sightings = checkpoint(versions.drop("payload").distinct())
     copies = sightings.groupBy(*content).agg(F.count("*").alias("copies"))

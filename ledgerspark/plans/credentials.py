@@ -21,7 +21,7 @@ class KeyRotationError(RuntimeError):
 
 
 def seal_grants(grants: DataFrame, key: MasterKey) -> DataFrame:
-    """Encrypt the tokens of grants. Do this first, so that no plain token reaches a shuffle file."""
+    """Encrypt the tokens of grants. Do this first, so no plain token reaches a shuffle file."""
     return grants.withColumns(
         {
             "access_token_enc": key.encrypt("access_token"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from ledgerspark.operators.frames import union_all
 from ledgerspark.operators.mapping import PayloadMapping
 from ledgerspark.operators.merge import upsert
 from ledgerspark.operators.tenancy import TenantSet
-from ledgerspark.session import checkpoint
+from ledgerspark.session import checkpoint, in_parallel
 from ledgerspark.sources.pages import ERROR, SUCCESS
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import PAYLOAD_REJECTS, STAGING, TENANT, Table
@@ -68,13 +68,13 @@ class MartOutcome:
 
     def statuses(self) -> DataFrame:
         """One row per covered tenant, with ``mart`` as ``success`` or ``error``."""
-        held_back = self.refreshed.drop(self.tenants.keys).withColumn("mart", F.lit(ERROR))
-        return held_back.unionByName(self.refreshed.keys.withColumn("mart", F.lit(SUCCESS)))
+        successes = self.refreshed.keys.withColumn("mart", F.lit(SUCCESS))
+        return self.tenants.keys.join(successes, TENANT, "left").fillna({"mart": ERROR})
 
 
 def find_rejects(staging: DataFrame, loads: Sequence[Load] = FULL_REFRESH) -> DataFrame:
     """Every staged value or key that the loads cannot take."""
-    return union_all(load.mapping.rejects(staging) for load in loads)
+    return union_all(load.mapping.apply(staging).rejects() for load in loads)
 
 
 def refresh_mart(
@@ -87,15 +87,16 @@ def refresh_mart(
     """
     if tenants is None:
         tenants = TenantSet(warehouse.read(STAGING))
-    change = warehouse.begin(tenants)
-    staging = change.read(STAGING)
-    rejects = checkpoint(find_rejects(tenants.keep(staging), loads))
+    change = warehouse.begin(tenants.keys)
+    staging = tenants.keep(change.read(STAGING))
+    mapping_jobs = (load.mapping.apply(staging).checkpointed for load in loads)
+    mapped = in_parallel(warehouse.spark, mapping_jobs)
+    rejects = checkpoint(union_all(records.rejects() for records in mapped))
     change.replace(PAYLOAD_REJECTS, tenants.drop(change.read(PAYLOAD_REJECTS)).unionByName(rejects))
 
     refreshed = tenants.without(rejects)
-    accepted = refreshed.keep(staging)
-    for load in loads:
-        stored, incoming = change.read(load.table), load.mapping.rows(accepted)
+    for load, records in zip(loads, mapped):
+        stored, incoming = change.read(load.table), refreshed.keep(records.rows())
         if load.replaced:
             rows = union_all([refreshed.drop(stored), incoming])
         else:
@@ -108,16 +109,12 @@ def refresh_mart(
 def upsert_table(warehouse: Warehouse, load: Load) -> None:
     """Upsert one mart table from all of staging, skipping bad records instead of their tenants."""
     change = warehouse.begin()
-    staging, key = change.read(STAGING), list(load.table.key)
-    incoming = load.mapping.rows(staging)
-    if len(load.mapping.endpoints) > 1:
-        ambiguous = load.mapping.shared_ids(staging).select(TENANT, "id_externo").toDF(*key)
-        incoming = incoming.join(ambiguous, key, "left_anti")
-    change.replace(load.table, upsert(change.read(load.table), incoming, key, load.on_insert))
-    change.commit()
+    incoming = load.mapping.apply(change.read(STAGING)).unambiguous().rows()
+    merged = upsert(change.read(load.table), incoming, load.table.key, load.on_insert)
+    change.replace(load.table, merged).commit()
 
 
-def mart_summary(warehouse: Warehouse, statuses: DataFrame) -> DataFrame:
+def mart_summary(read: Callable[[Table], DataFrame], statuses: DataFrame) -> DataFrame:
     """Control totals per tenant: its ``mart`` status, its rows in each table and its amounts."""
     measures = {
         tables.CATEGORIES: ("qtd_categorias",),
@@ -128,7 +125,7 @@ def mart_summary(warehouse: Warehouse, statuses: DataFrame) -> DataFrame:
     }
     rows, counts, sums = [statuses.select(TENANT)], [], []
     for table, (count, *amounts) in measures.items():
-        rows.append(warehouse.read(table).selectExpr(TENANT, f"1 AS {count}", *amounts))
+        rows.append(read(table).selectExpr(TENANT, f"1 AS {count}", *amounts))
         counts.append(F.count(count).alias(count))
         sums += [total(amount).alias(amount) for amount in amounts]
     summary = union_all(rows).groupBy(TENANT).agg(*counts, *sums)

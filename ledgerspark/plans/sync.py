@@ -21,8 +21,13 @@ from ledgerspark.feeds import CHILD_FEED, PagingRules
 from ledgerspark.functions.documents import FLAT_ID_MEMBERS, ID_MEMBERS
 from ledgerspark.operators.children import child_versions, parent_entries
 from ledgerspark.operators.frames import lookup, union_all
-from ledgerspark.operators.registry import ACCEPTED, is_due, judge_sync_requests, set_columns
-from ledgerspark.operators.staging import identify_documents, identify_payloads, merge_staging
+from ledgerspark.operators.registry import ACCEPTED, is_due, decide_sync_requests, set_columns
+from ledgerspark.operators.staging import (
+    identify_documents,
+    identify_payloads,
+    merge_staging,
+    with_hashes,
+)
 from ledgerspark.operators.tenancy import TenantSet, rows_per_tenant
 from ledgerspark.plans import run_log
 from ledgerspark.plans.mart import (
@@ -75,8 +80,8 @@ FLAT = SyncProfile(FLAT_REFRESH, FLAT_ID_MEMBERS, with_children=True)
 
 def stage_records(warehouse: Warehouse, records: DataFrame, now: datetime) -> None:
     """Merge records that are already out of their pages, as in ``FEED_RECORDS``, into staging."""
-    change = warehouse.begin(TenantSet(records))
-    merged = merge_staging(change.read(STAGING), identify_payloads(records), now)
+    change = warehouse.begin(records)
+    merged = merge_staging(with_hashes(change.read(STAGING)), identify_payloads(records), now)
     change.replace(STAGING, merged).commit()
 
 
@@ -86,18 +91,21 @@ def stage_pages(
     tries: DataFrame,
     now: datetime,
     profile: SyncProfile = STANDARD,
+    fill_hashes: bool = True,
 ) -> DataFrame:
     """Merge the successful feeds among the tenants' tries into staging, and log every feed.
 
-    Returns the outcomes of the feeds that were read.
+    With ``fill_hashes``, all imported rows that are rewritten along the way get a content hash,
+    not only those that are sent again. Returns the outcomes of the feeds that were read.
     """
-    change = warehouse.begin(tenants)
+    change = warehouse.begin(tenants.keys)
     fresh = run_log.without_logged_runs(tries, change.read(RUN_LOG))
     reader = PagedReader(fresh, profile.rules, profile.id_members)
     if reader.feeds.isEmpty():
         return reader.feeds
     versions = identify_documents(reader.feed_records(), profile.id_members)
-    change.replace(STAGING, merge_staging(change.read(STAGING), versions, now))
+    stored = with_hashes(change.read(STAGING)) if fill_hashes else change.read(STAGING)
+    change.replace(STAGING, merge_staging(stored, versions, now))
     run_log.append_entries(warehouse, change, reader.feeds, now)
     change.commit()
     return reader.feeds
@@ -115,7 +123,7 @@ def stage_children(
     Each run gets one log entry, which is a success even if some parents' requests failed. Returns
     every version of a child that was read.
     """
-    change = warehouse.begin(tenants)
+    change = warehouse.begin(tenants.keys)
     staging = change.read(STAGING)
     parents = parent_entries(tenants.keep(staging))
     children = checkpoint(child_versions(parents, source.child_tries(tenants, parents), rules))
@@ -135,7 +143,7 @@ def stage_children(
 
 def stamp_last_sync(warehouse: Warehouse, tenants: TenantSet, now: datetime) -> None:
     """Record in the registry that these tenants were synced at ``now``."""
-    change = warehouse.begin(tenants)
+    change = warehouse.begin(tenants.keys)
     change.replace(REGISTRY, set_columns(change.read(REGISTRY), tenants, ultimo_sync_em=now))
     change.commit()
 
@@ -156,12 +164,14 @@ class SyncResult:
             F.count_if(F.col("status") == SUCCESS).alias("feeds_ok"),
             F.count_if(F.col("status") == ERROR).alias("feeds_failed"),
         )
-        written = self.warehouse.read(STAGING).where(
+        read = self.warehouse.begin(self.tenants.keys).read
+        written = read(STAGING).where(
             (F.col("sincronizado_em") == self.now) & F.col("run_id").isNotNull()
         )
-        stamps = self.warehouse.read(REGISTRY).select(F.col("id").alias(TENANT), "ultimo_sync_em")
+        stamps = read(REGISTRY).select(F.col("id").alias(TENANT), "ultimo_sync_em")
+        statuses = self.tenants.keys.join(self.mart.statuses(), TENANT, "left")
         return (
-            self.tenants.keep(mart_summary(self.warehouse, self.mart.statuses()))
+            self.tenants.keep(mart_summary(read, statuses))
             .join(outcomes, TENANT, "left")
             .join(rows_per_tenant(written, "staged_written"), TENANT, "left")
             .join(stamps, TENANT, "left")
@@ -188,7 +198,7 @@ class Sync:
     def one_tenant(self, tenant: str, now: datetime) -> SyncResult:
         """One registered tenant, whatever its activity, schedule and tokens."""
         tenants = TenantSet(self.warehouse.read(REGISTRY, tenant), "id")
-        if not tenants:
+        if tenant is None or not tenants:
             raise UnknownTenantError(f"tenant {tenant!r} is not registered")
         return self.tenants(tenants, now)
 
@@ -197,9 +207,9 @@ class Sync:
 
         Returns each request with its outcome and, if it was accepted, its tenant's summary.
         """
-        judged = judge_sync_requests(requests, self.warehouse.read(REGISTRY))
-        result = self.tenants(TenantSet(judged.where(F.col("outcome") == ACCEPTED)), now)
-        return lookup(judged, result.summary(), [TENANT])
+        decided = decide_sync_requests(requests, self.warehouse.read(REGISTRY))
+        result = self.tenants(TenantSet(decided.where(F.col("outcome") == ACCEPTED)), now)
+        return lookup(decided, result.summary(), [TENANT])
 
     def tenants(self, wanted: TenantSet, now: datetime) -> SyncResult:
         """Any set of tenants.
@@ -209,7 +219,7 @@ class Sync:
         """
         tenants = self.source.authorize(wanted)
         tries = self.source.tries(tenants)
-        feeds = stage_pages(self.warehouse, tenants, tries, now, self.profile)
+        feeds = stage_pages(self.warehouse, tenants, tries, now, self.profile, fill_hashes=False)
         if self.profile.with_children:
             stage_children(self.warehouse, tenants, self.source, now, self.profile.rules)
         self._finished(Step.STAGING, tenants)

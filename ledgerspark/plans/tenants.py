@@ -30,10 +30,10 @@ def create_tenants(warehouse: Warehouse, requests: DataFrame, now: datetime) ->
     change = warehouse.begin()
     registry = change.read(REGISTRY)
     created = F.col("outcome") == rules.CREATED
-    judged = rules.judge_creations(_undecided(warehouse, requests), registry)
+    decided = rules.decide_creations(_undecided(warehouse, requests), registry)
     # The checkpoint draws each random id once, so the registry and the caller see the same one.
-    judged = checkpoint(judged.withColumn(TENANT, F.when(created, F.expr("uuid()"))))
-    new_tenants = judged.where(created).select(
+    decided = checkpoint(decided.withColumn(TENANT, F.when(created, F.expr("uuid()"))))
+    new_tenants = decided.where(created).select(
         F.col(TENANT).alias("id"),
         *rules.editable_fields(),
         F.lit(True).alias("ativo"),
@@ -41,53 +41,53 @@ def create_tenants(warehouse: Warehouse, requests: DataFrame, now: datetime) ->
         F.lit(now).alias("atualizado_em"),
     )
     change.replace(REGISTRY, registry.unionByName(REGISTRY.conform(new_tenants)))
-    _commit(change, judged, now)
-    return judged
+    _commit(change, decided, now)
+    return decided
 
 
 def update_tenants(warehouse: Warehouse, requests: DataFrame, now: datetime) -> DataFrame:
-    """Give each tenant the fields of its last accepted update. Returns the judged requests."""
+    """Give each tenant the fields of its last accepted update. Returns the decided requests."""
     change = warehouse.begin()
     registry = change.read(REGISTRY)
-    judged = checkpoint(rules.judge_updates(_undecided(warehouse, requests), registry))
-    edits = latest_per_key(_accepted(judged), [TENANT], rules.REQUEST_ORDER).select(
+    decided = checkpoint(rules.decide_updates(_undecided(warehouse, requests), registry))
+    edits = latest_per_key(_accepted(decided), [TENANT], rules.REQUEST_ORDER).select(
         F.col(TENANT).alias("id"), *rules.editable_fields(), F.lit(now).alias("atualizado_em")
     )
     change.replace(REGISTRY, upsert(registry, edits, REGISTRY.key))
-    _commit(change, judged, now)
-    return judged
+    _commit(change, decided, now)
+    return decided
 
 
 def deactivate_tenants(warehouse: Warehouse, requests: DataFrame, now: datetime) -> DataFrame:
-    """Stop tenants from syncing and keep their data. Returns the judged requests."""
+    """Stop tenants from syncing and keep their data. Returns the decided requests."""
     change = warehouse.begin()
     registry = change.read(REGISTRY)
-    judged = rules.judge_removals(_undecided(warehouse, requests), registry, "deactivate")
-    tenants = TenantSet(_accepted(judged))
+    decided = rules.decide_removals(_undecided(warehouse, requests), registry, "deactivate")
+    tenants = TenantSet(_accepted(decided))
     change.replace(REGISTRY, rules.set_columns(registry, tenants, ativo=False, atualizado_em=now))
-    _commit(change, judged, now)
-    return judged
+    _commit(change, decided, now)
+    return decided
 
 
 def purge_tenants(warehouse: Warehouse, requests: DataFrame, now: datetime) -> DataFrame:
-    """Remove tenants from the registry and from every table. Returns the judged requests."""
+    """Remove tenants from the registry and from every table. Returns the decided requests."""
     registry = warehouse.read(REGISTRY)
-    judged = rules.judge_removals(_undecided(warehouse, requests), registry, "purge")
-    tenants = TenantSet(_accepted(judged))
-    change = warehouse.begin(tenants)
+    decided = rules.decide_removals(_undecided(warehouse, requests), registry, "purge")
+    tenants = TenantSet(_accepted(decided))
+    change = warehouse.begin(tenants.keys)
     for table in (REGISTRY, *TENANT_DATA, *filter(warehouse.has, DERIVED_TENANT_DATA)):
         change.replace(table, tenants.drop(change.read(table), table.bucket_by))
-    _commit(change, judged, now)
-    return judged
+    _commit(change, decided, now)
+    return decided
 
 
 def _undecided(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return requests.join(warehouse.read(REQUEST_OUTCOMES), "request_id", "left_anti")
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") == rules.ACCEPTED)
+def _accepted(decided: DataFrame) -> DataFrame:
+    return decided.where(F.col("outcome") == rules.ACCEPTED)
 
 
-def _commit(change: Change, judged: DataFrame, now: datetime) -> None:
-    change.append(REQUEST_OUTCOMES, judged.withColumn("decided_at", F.lit(now))).commit()
+def _commit(change: Change, decided: DataFrame, now: datetime) -> None:
+    change.append(REQUEST_OUTCOMES, decided.withColumn("decided_at", F.lit(now))).commit()

@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerspark.functions.money import as_total, total
+from ledgerspark.operators.frames import union_all
 from ledgerspark.queries.context import TODAY, Data, read_all
 from ledgerspark.session import scratch_folder
 from ledgerspark.sinks import catalog, dashboard, extract
@@ -15,9 +18,9 @@ from ledgerspark.tables import (
     COST_CENTERS,
     INSTALLMENTS,
     MART_TABLES,
-    MONEY_TOTAL,
     REGISTRY,
     SALES,
+    TENANT,
 )
 
 _CONTROL_AMOUNTS = {
@@ -34,18 +37,18 @@ _CONTROL_AMOUNTS = {
 def publish_mart(
     spark: SparkSession, data: Data, database: str = "mart_trial", as_of: date = TODAY
 ) -> DataFrame:
-    """Publish the mart and its views; returns control totals per object and tenant, read in SQL."""
+    """Publish the mart and its views; returns control totals read through the new names."""
     mart = dict(zip(MART_TABLES, read_all(spark, data, *MART_TABLES)))
     catalog.publish_mart(spark, mart, scratch_folder(spark, "published"), database, as_of)
-    control_totals = (
-        f"""
-        SELECT '{name}' AS object_name, empresa_id, count(*) AS row_count,
-               CAST({f"coalesce(sum({amount}), 0)" if amount else "NULL"} AS {MONEY_TOTAL}) AS amount
-        FROM {database}.{name} GROUP BY empresa_id
-        """
+    return union_all(
+        spark.table(f"{database}.{name}")
+        .groupBy(F.lit(name).alias("object_name"), TENANT)
+        .agg(
+            F.count("*").alias("row_count"),
+            (total(amount) if amount else as_total(F.lit(None))).alias("amount"),
+        )
         for name, amount in _CONTROL_AMOUNTS.items()
     )
-    return spark.sql("UNION ALL".join(control_totals))
 
 
 def export_dashboard(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:

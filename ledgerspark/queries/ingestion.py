@@ -103,7 +103,8 @@ def scan_staging(
     warehouse.rewrite(STAGING)
     if tenant is None:
         tenant = largest_tenant(warehouse.read(STAGING))
-    return warehouse.read(STAGING, tenant).where(F.col("endpoint").isin(*endpoints)).select(*_STAGED)
+    own_rows = warehouse.read(STAGING, tenant)
+    return own_rows.where(F.col("endpoint").isin(*endpoints)).select(*_STAGED)
 
 
 def payload_hash(spark: SparkSession, data: Data) -> DataFrame:

@@ -18,7 +18,7 @@ from ledgerspark.tables import INSTALLMENTS, PAYLOAD_REJECTS, RECORD_KEY, SALES,
 def _refreshed(spark: SparkSession, data: Data, loads: Sequence[mart.Load]) -> DataFrame:
     warehouse = trial_warehouse(spark, data)
     outcome = mart.refresh_mart(warehouse, loads=loads)
-    return mart.mart_summary(warehouse, outcome.statuses()).drop("valor_pago")
+    return mart.mart_summary(warehouse.read, outcome.statuses()).drop("valor_pago")
 
 
 def _upserted(spark: SparkSession, data: Data, load: mart.Load) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.crypto import MasterKey
 from ledgerspark.functions.money import or_zero
 from ledgerspark.operators.frames import union_all
-from ledgerspark.operators.registry import ACCEPTED, CREATED, judge_sync_requests
+from ledgerspark.operators.registry import ACCEPTED, CREATED, decide_sync_requests
 from ledgerspark.operators.tenancy import rows_per_tenant
 from ledgerspark.plans import credentials, tenants
 from ledgerspark.queries.context import NOW, Data, read, read_all, trial_warehouse
@@ -40,7 +40,7 @@ def credential_status(spark: SparkSession, data: Data, now: datetime = NOW) -> D
 
 def sync_eligibility(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each manual sync request would be accepted, without running any."""
-    return judge_sync_requests(*read_all(spark, data, TENANT_REQUESTS, REGISTRY))
+    return decide_sync_requests(*read_all(spark, data, TENANT_REQUESTS, REGISTRY))
 
 
 def tenant_list(
@@ -58,8 +58,8 @@ def tenant_overview(spark: SparkSession, data: Data) -> DataFrame:
 def tenant_insert(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Apply the create requests; returns each with its outcome and the tenant as it was written."""
     warehouse = trial_warehouse(spark, data)
-    judged = tenants.create_tenants(warehouse, read(spark, data, TENANT_REQUESTS), now)
-    outcomes = judged.select("request_id", "outcome", F.col(TENANT).alias("id"))
+    decided = tenants.create_tenants(warehouse, read(spark, data, TENANT_REQUESTS), now)
+    outcomes = decided.select("request_id", "outcome", F.col(TENANT).alias("id"))
     created = outcomes.join(warehouse.read(REGISTRY), "id")
     return union_all([created, outcomes.where(F.col("outcome") != CREATED)]).select(
         *outcomes.columns, *_CONTACT, "ativo", *_SCHEDULE, "criado_em"
@@ -69,8 +69,8 @@ def tenant_insert(spark: SparkSession, data: Data, now: datetime = NOW) -> DataF
 def tenant_update(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Apply the update requests; returns the registry, and how many each tenant had accepted."""
     warehouse = trial_warehouse(spark, data)
-    judged = tenants.update_tenants(warehouse, read(spark, data, TENANT_REQUESTS), now)
-    accepted = rows_per_tenant(judged.where(F.col("outcome") == ACCEPTED), "accepted")
+    decided = tenants.update_tenants(warehouse, read(spark, data, TENANT_REQUESTS), now)
+    accepted = rows_per_tenant(decided.where(F.col("outcome") == ACCEPTED), "accepted")
     return (
         warehouse.read(REGISTRY)
         .join(accepted.withColumnRenamed(TENANT, "id"), "id", "left")

@@ -2,8 +2,8 @@ WITH figures AS (
     SELECT empresa_id, last_row,
            count(*) AS sales,
            coalesce(sum(valor_total), 0)::DECIMAL(28, 2) AS revenue,
-           (sign(revenue) * (((abs(revenue) * 200)::HUGEINT + sales) // (2 * sales)))::DECIMAL(28, 0)
-               * 0.01 AS ticket,
+           (((abs(revenue) * 200)::HUGEINT + sales) // (2 * sales))::DECIMAL(28, 0)
+               * sign(revenue) * 0.01 AS ticket,
            count(*) FILTER (upper(status) = 'APROVADO') AS approved
     FROM (SELECT *, unnest([500, NULL]) AS last_row FROM ranked_sales)
     WHERE last_row IS NULL OR row_no <= last_row

@@ -1,5 +1,6 @@
 SELECT empresa_id,
-       coalesce(sum(valor_previsto) FILTER (tipo = 'RECEBER'), 0)::DECIMAL(28, 2) AS total_a_receber,
+       coalesce(sum(valor_previsto) FILTER (tipo = 'RECEBER'), 0)::DECIMAL(28, 2)
+           AS total_a_receber,
        coalesce(sum(valor_pago) FILTER (tipo = 'RECEBER'), 0)::DECIMAL(28, 2) AS total_recebido,
        coalesce(sum(valor_previsto) FILTER (tipo = 'PAGAR'), 0)::DECIMAL(28, 2) AS total_a_pagar,
        coalesce(sum(valor_pago) FILTER (tipo = 'PAGAR'), 0)::DECIMAL(28, 2) AS total_pago,

@@ -15,7 +15,8 @@ texts AS (
                  unnest(['considera_custo_dre', 'ativo', 'numero', 'saldo_inicial', 'saldoInicial',
                          'total', 'pago', 'nao_pago', 'valor', 'valorPago', 'valorTotal',
                          'valorDesconto', 'data', 'data_vencimento', 'data_competencia',
-                         'data_alteracao', 'dataVencimento', 'dataPagamento', 'dataVenda']) AS member
+                         'data_alteracao', 'dataVencimento', 'dataPagamento', 'dataVenda'])
+                     AS member
           FROM documents)
 ),
 readings AS (
@@ -32,7 +33,8 @@ readings AS (
 SELECT empresa_id, endpoint, id_externo,
        any_value(doc) AS doc,
        map_from_entries(list((member, {
-           'amount': amount, 'unrounded': unrounded, 'whole': whole, 'day': written_day, 'flag': flag,
+           'amount': amount, 'unrounded': unrounded, 'whole': whole, 'day': written_day,
+           'flag': flag,
            'bad_amount': word IS NOT NULL AND amount IS NULL,
            'bad_whole': word IS NOT NULL AND whole IS NULL,
            'bad_day': word IS NOT NULL AND written_day IS NULL,

@@ -53,14 +53,14 @@ def stream_staging(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def stream_mart(spark: SparkSession, data: Data) -> DataFrame:
-    """Refresh the mart as records land; returns the totals of the tenants that are not held back."""
+    """Refresh the mart as records land; returns each tenant's totals, or null if held back."""
     warehouse = _replayed(spark, data, MartStream, seeded=True)
     streamed = TenantSet(read(spark, data, FEED_RECORDS))
     outcome = MartOutcome(streamed, streamed.without(warehouse.read(PAYLOAD_REJECTS)))
     counts = ("qtd_categorias", "qtd_parcelas", "qtd_vendas")
     figures = (*counts, "valor_previsto", "valor_pago", "valor_total")
     is_current = F.col("mart") == SUCCESS
-    return streamed.keep(mart_summary(warehouse, outcome.statuses())).select(
+    return streamed.keep(mart_summary(warehouse.read, outcome.statuses())).select(
         TENANT, "mart", *(F.when(is_current, F.col(name)).alias(name) for name in figures)
     )
 

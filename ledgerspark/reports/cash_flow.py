@@ -35,7 +35,8 @@ def cash_flow_daily(installments: DataFrame) -> DataFrame:
 def cash_projection(installments: DataFrame, as_of: date, days: int = 30) -> DataFrame:
     """The daily flows from ``as_of`` to ``days`` later, with each day's own net as ``saldo``."""
     ahead = installments.where(ledger.cash_date().between(as_of, as_of + timedelta(days=days)))
-    return cash_flow_daily(ahead).withColumn("saldo", as_total(_net("realizada") + _net("prevista")))
+    net = as_total(_net("realizada") + _net("prevista"))
+    return cash_flow_daily(ahead).withColumn("saldo", net)
 
 
 def cash_flow_series(installments: DataFrame) -> DataFrame:
@@ -92,6 +93,7 @@ def cash_shortfall(
     """
     balances = _projected_balances(_daily_movements(installments, accounts, as_of, days), days)
     negative = F.col("balance") < 0
+    days_negative = F.when(negative, F.col("days_held")).otherwise(0)
 
     def on_day(day: Column) -> Column:
         return F.date_add(F.lit(as_of), day)
@@ -101,7 +103,7 @@ def cash_shortfall(
         F.min("balance").alias("saldo_minimo"),
         on_day(F.min(F.struct("balance", "day"))["day"]).alias("data_minimo"),
         on_day(F.min(F.when(negative, F.col("day")))).alias("primeiro_negativo"),
-        F.sum(F.when(negative, F.col("days_held")).otherwise(0)).cast("int").alias("dias_negativos"),
+        F.sum(days_negative).cast("int").alias("dias_negativos"),
     )
 
 

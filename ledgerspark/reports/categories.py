@@ -12,7 +12,9 @@ from ledgerspark.tables import TENANT
 
 
 def _nodes(categories: DataFrame) -> DataFrame:
-    return categories.selectExpr(TENANT, "categoria_id AS node", "categoria_pai_id AS parent", "nome")
+    return categories.selectExpr(
+        TENANT, "categoria_id AS node", "categoria_pai_id AS parent", "nome"
+    )
 
 
 def category_tree(categories: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.feeds import CHILD_FEED
+from ledgerspark.feeds import CHILD_FEED, LEDGER_FEEDS
 from ledgerspark.functions.documents import field, json_type, members
 from ledgerspark.functions.money import share, total
 from ledgerspark.operators.frames import lookup, union_all
+from ledgerspark.operators.mapping import shared_ids
 from ledgerspark.operators.mart_mappings import INSTALLMENT
 from ledgerspark.operators.merge import pair_by_key
 from ledgerspark.operators.registry import requests_to
@@ -26,7 +27,9 @@ _RECONCILED = (
 )
 
 
-def constraint_violations(staging: DataFrame, registry: DataFrame, requests: DataFrame) -> DataFrame:
+def constraint_violations(
+    staging: DataFrame, registry: DataFrame, requests: DataFrame
+) -> DataFrame:
     """What would break a key, uniqueness or not-null rule if the pending data were loaded."""
     parent = field(F.try_parse_json("payload"), "_evento_id")
     parentless = staging.where(F.col("endpoint") == CHILD_FEED).where(parent.isNull())
@@ -39,7 +42,7 @@ def constraint_violations(staging: DataFrame, registry: DataFrame, requests: Dat
         .where(F.col("row_count") > 1)
     )
     violations = {
-        "installment_key": INSTALLMENT.shared_ids(staging),
+        "installment_key": shared_ids(staging, LEDGER_FEEDS).drop("endpoints"),
         "event_required": parentless.selectExpr(TENANT, "id_externo", "1"),
         "tax_id_unique": tax_ids.selectExpr("NULL", "cnpj", "row_count"),
         "name_required": nameless.selectExpr(TENANT, "string(request_id)", "1"),

@@ -38,8 +38,8 @@ def sales_kpis(registry: DataFrame, sales: DataFrame, limit: int = LISTING_LIMIT
     def figures(rows: DataFrame, *names: str) -> DataFrame:
         count, revenue = F.count("*"), total("valor_total")
         approved = F.count_if(F.upper("status") == APPROVED)
-        per_tenant = rows.groupBy(TENANT).agg(count, revenue, (revenue / count).cast(MONEY), approved)
-        return per_tenant.toDF(TENANT, *names)
+        ticket = (revenue / count).cast(MONEY)
+        return rows.groupBy(TENANT).agg(count, revenue, ticket, approved).toDF(TENANT, *names)
 
     overall = figures(sales, "qtd_vendas", "receita_bruta", "ticket_medio", "qtd_aprovadas")
     listed = figures(

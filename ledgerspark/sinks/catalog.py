@@ -35,10 +35,8 @@ def publish_mart(
         raise ValueError(f"not a database name: {database!r}")
     edition = f"{folder}/edition-{uuid.uuid4().hex}"
     locations = {table: f"{edition}/{table.name}" for table in mart}
-    in_parallel(
-        spark,
-        (partial(table.conform(rows).write.parquet, locations[table]) for table, rows in mart.items()),
-    )
+    writes = (partial(t.conform(mart[t]).write.parquet, path) for t, path in locations.items())
+    in_parallel(spark, writes)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(folder)}")
     for table, location in locations.items():
         name = f"{database}.{table.name}"
@@ -80,7 +78,8 @@ def _aging(installments: str, as_of: date | None) -> str:
     )
     return f"""
         SELECT empresa_id,
-               CASE {buckets} WHEN late IS NOT NULL THEN {_text(ledger.AGING_LABELS[-1])} END AS faixa,
+               CASE {buckets}
+                    WHEN late IS NOT NULL THEN {_text(ledger.AGING_LABELS[-1])} END AS faixa,
                count(*) AS qtd_parcelas,
                CAST(sum(valor_previsto - coalesce(valor_pago, 0)) AS {MONEY_TOTAL}) AS saldo_aberto
         FROM (SELECT *, datediff({today}, data_vencimento) AS late FROM {installments})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.ledger import PAYABLE, RECEIVABLE, REVENUE, on_side
@@ -40,7 +40,9 @@ def dashboard_documents(
         TENANT, "'kpis'", f"stack({len(HEADLINES)}, {headlines})"
     )
     side = F.when(on_side(RECEIVABLE), "aging_receber").when(on_side(PAYABLE), "aging_pagar")
-    aging = aging_detail(installments, as_of).select(TENANT, side, "row_no", "faixa", "saldo_aberto")
+    aging = aging_detail(installments, as_of).select(
+        TENANT, side, "row_no", "faixa", "saldo_aberto"
+    )
     revenue = category_ranking(installments, categories, [REVENUE]).selectExpr(
         TENANT, "'top_receitas'", "row_no", "categoria", "realizado"
     )
@@ -48,12 +50,12 @@ def dashboard_documents(
         part.toDF(TENANT, "section", "row_no", "label", "amount") for part in (kpis, aging, revenue)
     )
     placed = F.struct("row_no", F.struct("label", "amount").alias("entry"))
-    sections = entries.groupBy(TENANT).agg(
-        *(
-            F.sort_array(F.collect_list(F.when(F.col("section") == name, placed)))["entry"].alias(name)
-            for name in SECTIONS
-        )
-    )
+
+    def listed(section: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.when(F.col("section") == section, placed)))
+        return in_order["entry"].alias(section)
+
+    sections = entries.groupBy(TENANT).agg(*map(listed, SECTIONS))
     active = registry.where("ativo").select(
         F.col("id").alias(TENANT), "nome", F.lit(as_of).alias("data_base")
     )

@@ -33,11 +33,13 @@ EXTRACT = Table(
 # A spreadsheet holds about a million rows, and a file with line breaks in it is read by one task.
 ROWS_PER_FILE = 1_000_000
 
-# Quotes are doubled as in RFC 4180, and spaces are data.
+# Every field is quoted and quotes are doubled, as in RFC 4180; no other character is special.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
+    "quoteAll": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -73,7 +75,7 @@ def write_extract(extract: DataFrame, folder: str) -> None:
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an extract back. Spreadsheets know no null, so empty text outside the key reads as it."""
+    """Read an extract back. CSV has no null, so empty text outside the key is taken for one."""
     reader = spark.read.schema(EXTRACT.ddl).options(**_DIALECT, multiLine="true", mode="FAILFAST")
     texts = [name for name, kind in EXTRACT.columns.items() if kind == "string"]
     rows = reader.csv(folder).withColumns({name: F.nullif(name, F.lit("")) for name in texts})

@@ -55,4 +55,5 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+            failure = FileExistsError if self.has(name) else OSError
+            raise failure(f"cannot create {self.path}/{name}")

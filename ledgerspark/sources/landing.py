@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.feeds import LEDGER_FEEDS, due_window
-from ledgerspark.functions.documents import field, parse_strictly, record_id
+from ledgerspark.functions.documents import field, parse_whole, record_id
 from ledgerspark.functions.ledger import side_of_feed
 from ledgerspark.functions.typed import as_date
 from ledgerspark.operators.frames import compute_once
@@ -40,14 +40,15 @@ def ledger_window(
     first, last = due_window(as_of)
     document = F.col("document")
     parsed = records.where(F.col("endpoint").isin(*LEDGER_FEEDS)).withColumn(
-        "document", parse_strictly(F.col("payload"))
+        "document", parse_whole(F.col("payload"))
     )
     entries = compute_once(
         parsed,
         id_externo=record_id(document),
         data_vencimento=as_date(field(document, "data_vencimento")),
     )
-    return entries.where(F.col("data_vencimento").between(due_from or first, due_to or last)).select(
+    in_range = F.col("data_vencimento").between(due_from or first, due_to or last)
+    return entries.where(in_range).select(
         TENANT,
         side_of_feed(F.col("endpoint")).alias("tipo"),
         *POSITION,

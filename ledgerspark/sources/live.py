@@ -52,7 +52,7 @@ class Fetcher:
     max_parallel_ranges: int = 256
 
     def grants(self, tenants: DataFrame) -> DataFrame:
-        """New plain tokens for rows of tenant and ``refresh_token_enc``; none where it is refused."""
+        """New plain tokens for rows of tenant and ``refresh_token_enc``; none if refused."""
         ask = partial(_refresh, self.client)
         answers = self._fetch(tenants, "refresh_token_enc", ask, f"{TENANT} string, body string")
         grant = F.try_parse_json("body")
@@ -97,7 +97,8 @@ class Fetcher:
         schema = to_arrow_schema(StructType.fromDDL(ddl))
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            results = (result for batch in batches for row in batch.to_pylist() for result in ask(row))
+            rows = (row for batch in batches for row in batch.to_pylist())
+            results = itertools.chain.from_iterable(map(ask, rows))
             while some := list(itertools.islice(results, _ROWS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(some, schema)
 

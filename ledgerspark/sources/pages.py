@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.feeds import CHILD_FEED, SCANS, PagingRules
-from ledgerspark.functions.documents import ID_MEMBERS, envelope_records, parse_strictly, record_id
+from ledgerspark.functions.documents import ID_MEMBERS, envelope_records, parse_whole, plain_numbers
 from ledgerspark.functions.money import or_zero
-from ledgerspark.operators.frames import compute_once, lookup, union_all
+from ledgerspark.operators.frames import compute_once, lookup
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import checkpoint
 from ledgerspark.tables import API_PAGES, FEED_KEY, PAGE_KEY, SCAN_KEY, TENANT
@@ -64,22 +64,16 @@ def planned_scans(runs: DataFrame) -> DataFrame:
     return runs.select("*", F.inline(F.array(*scans)))
 
 
-def _with_record_list(tries: DataFrame) -> DataFrame:
-    body = F.when(F.col("http_status") < 400, F.col("body"))
-    parsed = tries.withColumn("_body", parse_strictly(body))
-    return parsed.withColumn("_list", envelope_records(F.col("_body"), F.col("body"))).drop("_body")
-
-
-def page_records(tries: DataFrame) -> DataFrame:
-    """One row per record in each body, with its place ``pos`` from 1 and its parsed ``document``."""
-    listed = _with_record_list(tries).drop("body")
-    # An outer explode keeps Catalyst from parsing each body again just to skip empty lists.
-    return (
-        listed.select("*", F.posexplode_outer("_list").alias("pos", "document"))
-        .where(F.col("pos").isNotNull())
-        .withColumn("pos", F.col("pos") + 1)
-        .drop("_list")
-    )
+def page_records(answers: DataFrame, known_whole: bool = False) -> DataFrame:
+    """One row per record in each body, with its place ``pos`` from 1 and its parsed ``document``.
+
+    ``known_whole`` skips the check that nothing follows the JSON, for bodies that have passed it.
+    """
+    text = plain_numbers("body")
+    parse = F.try_parse_json if known_whole else parse_whole
+    parsed = answers.withColumn("_body", parse(text))
+    records = F.posexplode(envelope_records(F.col("_body"), text)).alias("pos", "document")
+    return parsed.select("*", records).withColumn("pos", F.col("pos") + 1).drop("body", "_body")
 
 
 def count_records(tries: DataFrame, id_members: Sequence[str] = ID_MEMBERS) -> DataFrame:
@@ -87,9 +81,14 @@ def count_records(tries: DataFrame, id_members: Sequence[str] = ID_MEMBERS) -> D
 
     Both are null unless the try was answered with JSON.
     """
-    with_id = F.filter("_list", lambda record: record_id(record, id_members).isNotNull())
-    counts = {"records": F.array_size("_list"), "identified": F.array_size(with_id)}
-    return compute_once(_with_record_list(tries), **counts).drop("_list")
+    body = F.when(F.col("http_status") < 400, F.col("body"))
+    ids_only = f"struct<{', '.join(f'{member}: string' for member in id_members)}>"
+    listed = tries.withColumn("_body", parse_whole(body)).withColumn(
+        "_ids", envelope_records(F.col("_body"), body, ids_only)
+    )
+    with_id = F.filter("_ids", lambda ids: F.coalesce(*map(ids.getField, id_members)).isNotNull())
+    counts = {"records": F.array_size("_ids"), "identified": F.array_size(with_id)}
+    return compute_once(listed, **counts).drop("_body", "_ids")
 
 
 class PagedReader:
@@ -137,7 +136,7 @@ class PagedReader:
         return checkpoint(self._decide(grouped))
 
     def _decide(self, grouped: DataFrame) -> DataFrame:
-        """Judge each page by the first try that is not a transient failure."""
+        """Decide each page by the first try that is not a transient failure."""
         limit = self._rules.max_attempts
         attempts = F.sequence(F.lit(1), F.lit(limit + 1))
         needed = F.col("needed")
@@ -225,7 +224,8 @@ class PagedReader:
     def records_of(self, pages: DataFrame) -> DataFrame:
         """The records in the answers to some rows of ``pages``; repeated tries repeat them."""
         answers = pages.where(F.col("records") > 0).select(*API_PAGES.key)
-        return page_records(self._tries.join(answers, list(API_PAGES.key), "left_semi"))
+        bodies = self._tries.join(answers, list(API_PAGES.key), "left_semi")
+        return page_records(bodies, known_whole=True)
 
 
 def _status(failure: Column) -> Column:

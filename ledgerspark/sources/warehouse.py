@@ -14,16 +14,17 @@ Nothing is ever deleted; ``Warehouse.unused_folders`` lists what a retention job
 from __future__ import annotations
 
 import json
+import math
 import uuid
 import zlib
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import in_parallel
 from ledgerspark.sources.files import Folder
 from ledgerspark.sources.snapshot import Tables
@@ -32,22 +33,26 @@ from ledgerspark.tables import STAGING, TENANT, Table
 DEFAULT_BUCKETS = 64
 MAX_APPENDS_PER_BUCKET = 24
 
-_BUCKET_BYTES = 512 * 2**20
 _FEWEST_BUCKETS = 4
-_MOST_BUCKETS = 8192
+
+# For each table and bucket, the writes that hold its rows.
+TableFolders = dict[str, dict[str, list[str]]]
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job changed the warehouse first. Nothing was published; run the job again."""
+    """Another job changed the same tables first. Nothing was published; run the job again."""
 
 
 @dataclass(frozen=True)
 class Revision:
-    """One state of the warehouse: for each table and bucket, the writes that hold its rows."""
+    """One state of the warehouse."""
 
     number: int
     buckets: int
-    tables: dict[str, dict[str, list[str]]]
+    tables: TableFolders
+
+    def after(self, changed: TableFolders) -> Revision:
+        return Revision(self.number + 1, self.buckets, self.tables | changed)
 
     def bucket_of(self, column: str) -> Column:
         return F.crc32(F.col(column).cast("string").cast("binary")) % self.buckets
@@ -65,7 +70,7 @@ class Revision:
 
 
 class Warehouse:
-    """A folder of tables with one writer at a time and any number of readers.
+    """A folder of tables, each with one writer at a time and any number of readers.
 
     A table that was never written is read from ``seed`` if that has it, and is empty otherwise.
     The number of ``buckets`` is fixed by the first change; by default it follows the seed's size.
@@ -86,8 +91,12 @@ class Warehouse:
 
     @staticmethod
     def buckets_for(source: Tables) -> int:
-        """A number of buckets that suits the size of a source's staging table."""
-        return min(max(source.size(STAGING) // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        """A number of buckets that suits a source: 90 for 1 GB of staging, 9,000 for 10 TB.
+
+        More buckets mean more files, and larger ones more to rewrite for one tenant, so both grow
+        with the square root of the size.
+        """
+        return max(math.isqrt(source.size(STAGING) // 2**17), _FEWEST_BUCKETS)
 
     def revision(self) -> Revision:
         """The current revision."""
@@ -123,8 +132,8 @@ class Warehouse:
             return self._seed.read(table)
         return table.conform(self.spark.range(0).select()).limit(0)
 
-    def begin(self, tenants: TenantSet | None = None) -> Change:
-        """Start a change to the buckets of some tenants, or to whole tables."""
+    def begin(self, tenants: DataFrame | None = None) -> Change:
+        """Start a change to the buckets of the tenants that some rows have, or to whole tables."""
         return Change(self, self.revision(), tenants)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -138,12 +147,17 @@ class Warehouse:
             change.replace(table, change.read(table))
         change.commit()
 
-    def publish(self, revision: Revision) -> None:
-        """Make a revision current, unless another job has taken its number."""
-        try:
-            self._revisions.create_text(f"{revision.number:012}.json", json.dumps(asdict(revision)))
-        except FileExistsError as taken:
-            raise ConcurrentChangeError(f"revision {revision.number} exists already") from taken
+    def publish(self, base: Revision, changed: TableFolders, used: Collection[str]) -> None:
+        """Add a revision with the ``changed`` tables, if the ``used`` ones are as in ``base``."""
+        while True:
+            latest = self.revision()
+            stale = [name for name in used if latest.tables.get(name) != base.tables.get(name)]
+            if stale:
+                raise ConcurrentChangeError(f"another job has changed {', '.join(stale)}")
+            revision = latest.after(changed)
+            with suppress(FileExistsError):
+                name = f"{revision.number:012}.json"
+                return self._revisions.create_text(name, json.dumps(asdict(revision)))
 
     def unused_folders(self) -> list[str]:
         """The bucket folders that the current revision does not read.
@@ -166,11 +180,12 @@ class Warehouse:
 class Change:
     """New content for several tables, published together by ``commit``."""
 
-    def __init__(self, warehouse: Warehouse, base: Revision, tenants: TenantSet | None) -> None:
+    def __init__(self, warehouse: Warehouse, base: Revision, tenants: DataFrame | None) -> None:
         self._warehouse = warehouse
         self._base = base
         self._tenants = tenants
         self._write_id = f"{base.number + 1}-{uuid.uuid4().hex[:12]}"
+        self._used: set[str] = set()
         self._rows: dict[Table, DataFrame] = {}
         self._kept: dict[Table, dict[str, list[str]]] = {}
 
@@ -178,7 +193,7 @@ class Change:
     def _buckets(self) -> set[str]:
         if self._tenants is None:
             return {str(bucket) for bucket in range(self._base.buckets)}
-        touched = self._tenants.keys.agg(F.collect_set(self._base.bucket_of(TENANT))).first()[0]
+        touched = self._tenants.agg(F.collect_set(self._base.bucket_of(TENANT))).first()[0]
         return {str(bucket) for bucket in touched}
 
     def read(self, table: Table) -> DataFrame:
@@ -186,6 +201,7 @@ class Change:
 
         A table that is still in the seed has no buckets yet, and is read and replaced whole.
         """
+        self._used.add(table.name)
         buckets = self._buckets if table.name in self._base.tables else None
         return self._warehouse.read_at(self._base, table, buckets)
 
@@ -218,10 +234,9 @@ class Change:
         writes = [partial(self._write, table) for table in self._rows]
         written = in_parallel(self._warehouse.spark, writes)
         changed = {table.name: buckets for table, buckets in zip(self._rows, written)}
-        revision = Revision(self._base.number + 1, self._base.buckets, self._base.tables | changed)
         if verify:
-            verify(revision)
-        self._warehouse.publish(revision)
+            verify(self._base.after(changed))
+        self._warehouse.publish(self._base, changed, self._used | changed.keys())
 
     def _write(self, table: Table) -> dict[str, list[str]]:
         folder = f"{self._warehouse.root}/{table.name}/write={self._write_id}"

@@ -11,7 +11,6 @@ from ledgerspark.functions.money import total
 from ledgerspark.operators.mart_mappings import INSTALLMENT
 from ledgerspark.operators.merge import pair_by_key
 from ledgerspark.operators.staging import identify_payloads, is_later, latest_versions
-from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import checkpoint
 from ledgerspark.streaming.runner import StreamJob
 from ledgerspark.tables import CASH_ENTRIES, CASH_FLOW, FEED_RECORDS, POSITION, RECORD_KEY, TENANT
@@ -32,9 +31,10 @@ class CashFlowStream(StreamJob):
         return landed.where(F.col("endpoint").isin(*LEDGER_FEEDS))
 
     def apply(self, batch: DataFrame) -> None:
-        change = self.warehouse.begin(TenantSet(batch))
-        mapped = INSTALLMENT.flagged_rows(identify_payloads(batch), *RECORD_KEY, *POSITION)
-        arrived = latest_versions(CASH_ENTRIES.conform(mapped))
+        change = self.warehouse.begin(batch)
+        mapped = INSTALLMENT.apply(identify_payloads(batch), *POSITION).records
+        entries = mapped.withColumn("well_formed", F.col("findings").isNull())
+        arrived = latest_versions(CASH_ENTRIES.conform(entries))
         pairs = checkpoint(pair_by_key(change.read(CASH_ENTRIES), arrived, RECORD_KEY))
 
         current = F.when(is_later(), F.col("new")).otherwise(F.col("old")).alias("entry")

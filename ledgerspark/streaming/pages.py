@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ledgerspark.feeds import FEEDS, PagingRules
 from ledgerspark.operators.frames import lookup
 from ledgerspark.operators.staging import identify_documents, merge_staging
-from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import checkpoint
 from ledgerspark.sources.pages import PagedReader, count_records
 from ledgerspark.sources.warehouse import Warehouse
@@ -43,7 +42,7 @@ class PageStream(StreamJob):
         return landed.where(F.col("endpoint").isin(*FEEDS))
 
     def apply(self, batch: DataFrame) -> None:
-        change = self.warehouse.begin(TenantSet(batch))
+        change = self.warehouse.begin(batch)
         closed_before = change.read(CLOSED_FEEDS).select(*FEED_KEY)
         arrived = count_records(lookup(batch, closed_before, FEED_KEY, "left_anti"))
         tries = checkpoint(change.read(PENDING_PAGES).unionByName(arrived))

@@ -18,11 +18,7 @@ class StagingStream(StreamJob):
     arrival_column = "landed_at"
 
     def apply(self, batch: DataFrame) -> None:
-        self.stage(batch, TenantSet(batch))
-
-    def stage(self, batch: DataFrame, tenants: TenantSet) -> None:
-        """Merge a batch whose tenants are known."""
-        change = self.warehouse.begin(tenants)
+        change = self.warehouse.begin(batch)
         versions = identify_payloads(batch)
         merged = merge_staging(change.read(STAGING), versions, self.clock(), track_position=True)
         change.replace(STAGING, merged).commit()
@@ -35,6 +31,5 @@ class MartStream(StagingStream):
     """
 
     def apply(self, batch: DataFrame) -> None:
-        tenants = TenantSet(batch)
-        self.stage(batch, tenants)
-        refresh_mart(self.warehouse, tenants)
+        super().apply(batch)
+        refresh_mart(self.warehouse, TenantSet(batch))

@@ -344,7 +344,9 @@ class Books:
 
     def merge(self, versions) -> None:
         for key, version in winners(versions).items():
-            if key not in self.staging or content(self.staging[key].record) != content(version.record):
+            if key not in self.staging or content(
+                self.staging[key].record
+            ) != content(version.record):
                 self.staging[key] = version
 
     def stage_feeds(self, tenants, members=IDS) -> None:
@@ -368,7 +370,9 @@ class Books:
                 sides = [side for side in SIDES if (tenant, side, parent) in self.staging]
                 if sides and (child_id := first_text(child, *FLAT_IDS)) is not None:
                     tagged = child | {"_evento_id": parent, "_evento_tipo": sides[-1]}
-                    found.append(Version((tenant, "parcelas", child_id), (run, scan, 1, pos), tagged))
+                    found.append(
+                        Version((tenant, "parcelas", child_id), (run, scan, 1, pos), tagged)
+                    )
         return found
 
     def refresh(self, tenants, mappings=FULL) -> None:

@@ -68,7 +68,8 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
     have, want = Counter(map(_comparable, actual)), Counter(map(_comparable, expected))
     surplus, missing = sorted(have - want, key=repr), sorted(want - have, key=repr)
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus, such as {surplus[:2]}\n{len(missing)} missing, such as {missing[:2]}"
+        f"{len(surplus)} surplus, such as {surplus[:2]}\n"
+        f"{len(missing)} missing, such as {missing[:2]}"
     )
 
 

@@ -28,18 +28,19 @@ TEXTS = [
     "Acme Ltda",
     "ACME  LTDA ",
     "Águia S.A.",
-    "Águia SA",
+    "A\u0301guia SA",
     'say "hi", twice',
     "back\\slash\\",
     "two\nlines",
     "dos\r\nlines\r",
     "# not a comment",
-    "﻿marked\ttab",
+    "\ufeffmarked\ttab",
     "\U0001f600 ￥",
     "looks like 1e5, 2.50]",
     '""',
     "null",
 ]
+TAX_IDS = [None, None, "", "1", "2", "3", "01.000/1", "4", "5", "6", "7"]
 STATUSES = [None, "", "ABERTA", "ABERTA", "PARCIAL", "PAGA", "PAGA ", "Paga", "CANCELADA"]
 AMOUNTS = [None, "0", "0.01", "-12.50", "100", "100", "250.75", "1234567.89", "999999999999999.99"]
 DAYS_AWAY = [None, 0, 1, -1, -30, -31, -60, -61, -90, -91, 30, 31, 90, 91, -200, -400, 5, -150]
@@ -67,7 +68,9 @@ INTEGER_SPELLINGS = (
 
 class _Maker(random.Random):
     def moment(self, hours: int = 48):
-        return NOW - timedelta(minutes=30 * self.randrange(2 * hours), microseconds=self.randrange(2))
+        return NOW - timedelta(
+            minutes=30 * self.randrange(2 * hours), microseconds=self.randrange(2)
+        )
 
     def day(self):
         away = self.choice(DAYS_AWAY)
@@ -117,7 +120,9 @@ class _Maker(random.Random):
             **typed(INTEGER_SPELLINGS, "numero"),
             **typed(AMOUNT_SPELLINGS, "total", "pago", "nao_pago", "saldo_inicial", "saldoInicial"),
             **typed(AMOUNT_SPELLINGS, "valor", "valorPago", "valorTotal", "valorDesconto"),
-            **typed(DATE_SPELLINGS, "data", "data_vencimento", "data_competencia", "data_alteracao"),
+            **typed(
+                DATE_SPELLINGS, "data", "data_vencimento", "data_competencia", "data_alteracao"
+            ),
             **typed(DATE_SPELLINGS, "dataVenda", "dataVencimento", "dataPagamento"),
         }
         members = {name: value for name, value in members.items() if self.random() < 0.9}
@@ -150,7 +155,9 @@ class _Maker(random.Random):
         return self.choice(broken if self.random() < 0.04 else shapes) % listed
 
     def page_tries(self, page: dict, count: int) -> list[dict]:
-        statuses = self.choices([429, 500, 503, None], k=self.choices([0, 1, 2, 3], [30, 4, 3, 1])[0])
+        statuses = self.choices(
+            [429, 500, 503, None], k=self.choices([0, 1, 2, 3], [30, 4, 3, 1])[0]
+        )
         statuses += self.choices([200, 302, 404], [30, 1, 1], k=self.choice([1, 1, 1, 2]))
         return [
             {
@@ -166,26 +173,30 @@ class _Maker(random.Random):
         ]
 
 
-def _control(make: _Maker) -> dict:
-    tax_ids = [None, None, "", "1", "2", "3", "01.000/1", "4", "5", "6", "7"]
-    tokens = [None, "", "tok-a", " tok ção ", "x" * 500]
-    registry = [
+def _registry(make: _Maker) -> list[dict]:
+    last_syncs = {"": None, "zé": NOW - timedelta(minutes=60)}
+    expiries = [None, NOW + timedelta(seconds=60), NOW + timedelta(seconds=61)]
+    return [
         {
             "id": tenant,
             "nome": make.choice(TEXTS[1:]),
-            "cnpj": make.choice(tax_ids[:6]),
+            "cnpj": make.choice(TAX_IDS[:6]),
             "ativo": tenant != "t6",
             "sync_ativo": tenant != "t7",
             "refresh_token_enc": None if tenant == "t8" else make.choice([b"", b"\x00opaque"]),
             "access_token_enc": make.choice([None, b"opaque", b"opaque"]),
-            "access_token_expira": make.choice([None, *(NOW + timedelta(seconds=s) for s in (60, 61))]),
+            "access_token_expira": make.choice(expiries),
             "sync_frequencia_min": 60,
-            "ultimo_sync_em": NOW - timedelta(minutes=60 if tenant == "zé" else 61) if tenant else None,
+            "ultimo_sync_em": last_syncs.get(tenant, NOW - timedelta(minutes=61)),
             "criado_em": make.moment(),
             "atualizado_em": make.moment(),
         }
         for tenant in REGISTERED
     ]
+
+
+def _control(make: _Maker) -> dict:
+    tokens = [None, "", "tok-a", " tok ção ", "x" * 500]
     requests = [
         {
             "request_id": number,
@@ -195,7 +206,7 @@ def _control(make: _Maker) -> dict:
             )[0],
             "empresa_id": make.choice([None, "orphan", *REGISTERED]),
             "nome": make.choice(TEXTS[:6]),
-            "cnpj": make.choice(tax_ids),
+            "cnpj": make.choice(TAX_IDS),
             "email_contato": make.choice([None, "books@example.com"]),
             "sync_ativo": make.choice([None, True, False]),
             "sync_frequencia_min": make.choice([None, None, 4, 5, 90]),
@@ -227,7 +238,7 @@ def _control(make: _Maker) -> dict:
         for number in range(400)
     ]
     return {
-        tables.REGISTRY: registry,
+        tables.REGISTRY: _registry(make),
         tables.TENANT_REQUESTS: make.with_repeats(requests),
         tables.TOKEN_GRANTS: make.with_repeats(grants),
         tables.RUN_LOG: log,
@@ -238,14 +249,24 @@ def _pages(make: _Maker) -> list[dict]:
     tries = []
     for run_id, tenant in enumerate(WITH_DATA[2:], 2**40):
         run = {"empresa_id": tenant, "run_id": run_id}
-        for endpoint, scan_no in [*((s.endpoint, s.scan_no) for s in SCANS), ("vendas", 2), ("x", 1)]:
-            sizes = make.choices([[4], [0], [100, 3], [100, 101, 0], [99, 2], []], [20, 2, 2, 1, 1, 1])[0]
+        for endpoint, scan_no in [
+            *((s.endpoint, s.scan_no) for s in SCANS),
+            ("vendas", 2),
+            ("x", 1),
+        ]:
+            sizes = make.choices(
+                [[4], [0], [100, 3], [100, 101, 0], [99, 2], []], [20, 2, 2, 1, 1, 1]
+            )[0]
             for page_no, size in enumerate(sizes, make.choices([1, 0], [20, 1])[0]):
                 page = {**run, "endpoint": endpoint, "scan_no": scan_no, "page_no": page_no}
                 tries += make.page_tries(page, size)
         for scan_no in range(6):
             parent = make.record_id(tenant, make.choice(["contas_pagar", "contas_receber"]))
-            page = {"endpoint": "parcelas", "scan_no": scan_no, "page_no": make.choice([1, 1, 1, 2])}
+            page = {
+                "endpoint": "parcelas",
+                "scan_no": scan_no,
+                "page_no": make.choice([1, 1, 1, 2]),
+            }
             tries += make.page_tries({**run, **page, "evento_id": parent}, make.choice([0, 2, 3]))
     return make.with_repeats(tries)
 
@@ -321,7 +342,7 @@ def _mart(make: _Maker) -> dict:
             centro_custo_id=make.small_id,
             conta_id=make.small_id,
         )
-        + [{"empresa_id": "t9", "parcela_id": "", "evento_id": "", "tipo": "RECEBER", "status": ""}],
+        + [{"empresa_id": "t9", "parcela_id": "", "evento_id": "", "tipo": "RECEBER"}],
         tables.SALES: rows(
             tables.SALES,
             2200,

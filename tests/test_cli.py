@@ -26,7 +26,9 @@ def test_load_sync_and_report(spark, odd_export, tmp_path, capsys):
     assert "success" in capsys.readouterr().out
     assert values(Warehouse(spark, root).read(REGISTRY, "big"), "ultimo_sync_em") == [(NOW,)]
 
-    assert run("query", "kpi_summary", "--tenant", "big", "--output", report, "--format", "json") == 0
+    assert run(
+        "query", "kpi_summary", "--tenant", "big", "--output", report, "--format", "json"
+    ) == 0
     lines = [line for path in report.glob("*.json") for line in path.read_text().splitlines()]
     assert [json.loads(line)["empresa_id"] for line in lines] == ["big"]
 

@@ -16,8 +16,12 @@ from tests import brute_force as brute
 from tests.helpers import evaluate
 
 
-def compact(payload):
-    return F.to_json(documents.parse_strictly(payload))
+def parsed():
+    return documents.parse_whole(documents.plain_numbers("text"))
+
+
+def compact(_):
+    return F.to_json(parsed())
 
 
 def check(spark, expression, cases: dict) -> None:
@@ -32,7 +36,8 @@ def test_only_one_whole_json_value_is_accepted(spark):
 
 def test_numbers_keep_every_digit_and_strings_are_left_alone(spark):
     cases = {
-        "[1234567890123456.78, 1.23456789012345678e15]": "[1234567890123456.78,1234567890123456.78]",
+        "[1234567890123456.78]": "[1234567890123456.78]",
+        "[1.23456789012345678e15]": "[1234567890123456.78]",
         "[1.0, 10E-1, 0.001e+3, -25e-1, 0e0, -0.0]": "[1,1,1,-2.5,0,0]",
         '{"b": "1e2, \\" 3e1]", "a": 1e2}': '{"a":100,"b":"1e2, \\" 3e1]"}',
     }
@@ -48,12 +53,12 @@ def test_record_id(spark):
         '{"identificador": "x", "ID": 1}': None,
         '[{"id": 1}]': None,
     }
-    check(spark, lambda payload: documents.record_id(documents.parse_strictly(payload)), cases)
+    check(spark, lambda _: documents.record_id(parsed()), cases)
 
 
 def test_envelopes(spark):
-    def listed(body):
-        return F.to_json(documents.envelope_records(documents.parse_strictly(body), body))
+    def listed(_):
+        return F.to_json(documents.envelope_records(parsed(), documents.plain_numbers("text")))
 
     cases = {
         '[{"id": 1}, null]': '[{"id":1},null]',
@@ -80,7 +85,7 @@ JSON_VALUES = st.recursive(
 def test_hashes_are_equal_exactly_for_equal_content(spark, samples):
     spellings = [json.dumps(value) for value in samples]
     spellings += [json.dumps(v, sort_keys=True, indent=1, ensure_ascii=False) for v in samples]
-    hashes = evaluate(spark, lambda p: documents.content_hash(documents.parse_strictly(p)), spellings)
+    hashes = evaluate(spark, lambda _: documents.content_hash(parsed()), spellings)
     contents = [brute.content(brute.parse(spelling)) for spelling in spellings]
     assert len(set(zip(hashes, contents))) == len(set(hashes)) == len(set(contents))
 
@@ -104,11 +109,27 @@ def test_hashes_are_equal_exactly_for_equal_content(spark, samples):
             dict.fromkeys(
                 ["2024-03-15", "2024-03-15T23:30:00-03:00", " 2024-03-15 1"], date(2024, 3, 15)
             ),
-            ["2024", "2024-03", "15/03/2024", "2023-02-29", "2024-3-1", "2024-03-15Z", "0000-01-01"],
+            [
+                "2024",
+                "2024-03",
+                "15/03/2024",
+                "2023-02-29",
+                "2024-3-1",
+                "2024-03-15Z",
+                "0000-01-01",
+            ],
         ),
         (
             typed.as_flag,
-            {"true": True, " YES ": True, "On": True, "1": True, "off": False, "F": False, "0": False},
+            {
+                "true": True,
+                " YES ": True,
+                "On": True,
+                "1": True,
+                "off": False,
+                "F": False,
+                "0": False,
+            },
             ["talvez", "2", "tr"],
         ),
     ],
@@ -128,13 +149,15 @@ def test_typed_values(spark, read, good, malformed):
 def test_display_formats(spark):
     money = {"1234567.5": "R$\xa01.234.567,50", "-0.125": "-R$\xa00,13", "-0.001": "R$\xa00,00"}
     check(spark, lambda word: display.money_text(word.cast("decimal(20,3)")), money | {None: "—"})
-    check(spark, lambda word: display.integer_text(word.cast("int")), {"12345": "12.345", None: "—"})
+    check(
+        spark, lambda word: display.integer_text(word.cast("int")), {"12345": "12.345", None: "—"}
+    )
     check(spark, lambda word: display.date_text(word.cast("date")), {"2024-03-01": "01/03/2024"})
     check(spark, lambda word: display.month_text(word.cast("date")), {"2023-12-31": "dez. de 2023"})
 
 
 def test_folding(spark):
-    same = ["Águia & Cia S.A.", "ÁGUIA  & CIA SA ", "águia\xa0cia, s.a"]
+    same = ["Águia & Cia S.A.", "A\u0301GUIA  & CIA SA ", "águia\xa0cia, s.a"]
     check(spark, text.fold, dict.fromkeys(same, "aguia cia sa") | {" - ": "", None: None})
     check(spark, text.without_legal_form, {"aguia cia sa": "aguia", "sol mei": "sol", "me": "me"})
     check(spark, text.words, {"Locação ref 12": ["locacao", "ref"], None: []})

@@ -61,7 +61,9 @@ def test_delay_quantiles_are_close_in_rank(spark, export):
     for row in brute.load(export, "fato_parcela"):
         if row["data_pagamento"] and row["data_vencimento"]:
             for tenant in (row["empresa_id"], None):
-                groups[tenant, row["tipo"]].append((row["data_pagamento"] - row["data_vencimento"]).days)
+                groups[tenant, row["tipo"]].append(
+                    (row["data_pagamento"] - row["data_vencimento"]).days
+                )
     estimated = values(finance.approx_delay_quantiles(spark, export))
     assert len(estimated) == len(groups)
     for tenant, side, count, *quantiles, longest in estimated:
@@ -73,17 +75,19 @@ def test_delay_quantiles_are_close_in_rank(spark, export):
 
 
 def test_risk_ranks_and_is_calibrated_on_later_receivables(spark, sample):
-    judged = values(estimates.late_payment_risk(spark, sample).dropna(), "risk", "late")
-    on_time = [risk for risk, late in judged if not late]
-    beaten = [bisect_left(on_time, r) + bisect_right(on_time, r) for r, late in judged if late]
+    held_out = values(estimates.late_payment_risk(spark, sample).dropna(), "risk", "late")
+    on_time = [risk for risk, late in held_out if not late]
+    beaten = [bisect_left(on_time, r) + bisect_right(on_time, r) for r, late in held_out if late]
     assert mean(beaten) / 2 / len(on_time) > 0.7
-    assert mean(risk - late for risk, late in judged) == pytest.approx(0, abs=0.05)
+    assert mean(risk - late for risk, late in held_out) == pytest.approx(0, abs=0.05)
 
 
 def test_risk_is_a_probability_that_ignores_the_scored_rows_outcomes(spark, odd_export):
     known = read(spark, odd_export, INSTALLMENTS)
     past = F.col("data_vencimento") < CUTOFF
-    hidden = known.withColumns({c: F.when(past, F.col(c)) for c in ("data_pagamento", "valor_pago")})
+    hidden = known.withColumns(
+        {c: F.when(past, F.col(c)) for c in ("data_pagamento", "valor_pago")}
+    )
     with_outcomes, without = (
         rows(late_payment.late_payment_risk(facts, CUTOFF, TODAY).drop("late"))
         for facts in (known, hidden)
@@ -93,7 +97,9 @@ def test_risk_is_a_probability_that_ignores_the_scored_rows_outcomes(spark, odd_
 
 
 def test_risk_without_any_history_is_even(spark):
-    scored = late_payment.late_payment_risk(ledger(spark, [{"data_vencimento": TODAY}]), CUTOFF, TODAY)
+    scored = late_payment.late_payment_risk(
+        ledger(spark, [{"data_vencimento": TODAY}]), CUTOFF, TODAY
+    )
     assert values(scored, "risk", "late") == [(0.5, None)]
 
 
@@ -108,9 +114,9 @@ def test_suggestions_beat_the_most_frequent_category(spark, sample):
     for row in filter(teaches, facts.values()):
         uses[row["empresa_id"], row["tipo"]][row["categoria_id"]] += 1
     usual = {side: counts.most_common(1)[0][0] for side, counts in uses.items()}
-    judged = values(estimates.category_suggestion(spark, sample).dropna())
-    accuracy = mean(actual == suggested for _, _, actual, suggested in judged)
-    baseline = mean(actual == usual.get((t, facts[t, p]["tipo"])) for t, p, actual, _ in judged)
+    held_out = values(estimates.category_suggestion(spark, sample).dropna())
+    accuracy = mean(actual == suggested for _, _, actual, suggested in held_out)
+    baseline = mean(actual == usual.get((t, facts[t, p]["tipo"])) for t, p, actual, _ in held_out)
     assert accuracy > baseline + 0.25
 
 
@@ -120,7 +126,9 @@ def test_every_row_of_a_known_tenant_gets_one_of_its_categories(spark, odd_expor
         known[row["empresa_id"]].add(row["categoria_id"])
     suggested = values(estimates.category_suggestion(spark, odd_export).drop("categoria_id"))
     assert [(tenant, entry) for tenant, entry, _ in suggested] == sorted(
-        (r["empresa_id"], r["parcela_id"]) for r in facts if r["empresa_id"] in known and not teaches(r)
+        (
+            r["empresa_id"], r["parcela_id"]
+        ) for r in facts if r["empresa_id"] in known and not teaches(r)
     )
     assert all(category in known[tenant] for tenant, _, category in suggested)
 
@@ -128,7 +136,9 @@ def test_every_row_of_a_known_tenant_gets_one_of_its_categories(spark, odd_expor
     hidden = read(spark, odd_export, INSTALLMENTS).withColumns(
         {"categoria_id": past, "descricao": F.upper("descricao")}
     )
-    assert values(categorizer.category_suggestions(hidden, CUTOFF).drop("categoria_id")) == suggested
+    assert values(
+        categorizer.category_suggestions(hidden, CUTOFF).drop("categoria_id")
+    ) == suggested
 
 
 def test_forecast_moves_money_by_the_learned_delay(spark):
@@ -142,7 +152,9 @@ def test_forecast_moves_money_by_the_learned_delay(spark):
     assert [week["semana"] for week in weeks] == [TODAY + n * days for n in (1, 8, 15, 22)]
     assert [week["entrada_a_vencer"] for week in weeks] == [1000, 0, 0, 0]
     assert [week["saida_esperada"] for week in weeks] == [50, 0, 0, 0]
-    assert [float(week["entrada_esperada"]) for week in weeks] == pytest.approx([0, 0, 800, 0], abs=5)
+    assert [
+        float(week["entrada_esperada"]) for week in weeks
+    ] == pytest.approx([0, 0, 800, 0], abs=5)
     assert weeks[-1]["saldo_acumulado"] == weeks[2]["entrada_esperada"] - 50
 
 
@@ -150,7 +162,9 @@ def test_forecast_beats_due_dates_on_a_held_out_quarter(spark, sample):
     ordinary = read(spark, sample, INSTALLMENTS).where("valor_previsto < 1e6")
     weekly = cash_forecast.backtest(ordinary, date(2023, 12, 31)).groupBy("week_no").sum()
     errors = {
-        kind: sum(abs(w[f"sum(entrada_{kind})"] - w["sum(entrada_realizada)"]) for w in rows(weekly))
+        kind: sum(
+            abs(w[f"sum(entrada_{kind})"] - w["sum(entrada_realizada)"]) for w in rows(weekly)
+        )
         for kind in ("esperada", "a_vencer")
     }
     assert errors["esperada"] < errors["a_vencer"]
@@ -167,7 +181,9 @@ def test_spellings_are_grouped_by_each_rule_and_no_further(spark):
     ]
     owed = [{"pessoa_nome": name} for name in [*sum(groups, []), groups[0][0], None, " "]]
     owed.append({"empresa_id": "other", "pessoa_nome": "AGUIA TEXTIL"})
-    sold = [{"cliente_nome": name} for name in ("Novo Nome Ltda", "Novo Nome Ltda", "Nome Antigo Ltda")]
+    sold = [
+        {"cliente_nome": name} for name in ("Novo Nome Ltda", "Novo Nome Ltda", "Nome Antigo Ltda")
+    ]
     matches = counterparties.match_counterparties(
         ledger(spark, owed, valor_previsto=10, status="ABERTA"),
         frame(spark, SALES, sold, empresa_id="T", cliente_id="7", valor_total=1),

@@ -61,7 +61,12 @@ def ledger(spark):
 
 @pytest.fixture(scope="module")
 def categories(spark):
-    known = ["T1 c1 Services RECEITA", "T1 c2 Goods RECEITA", "T1 c3 Rent DESPESA", "T2 c1 Other RECEITA"]
+    known = [
+        "T1 c1 Services RECEITA",
+        "T1 c2 Goods RECEITA",
+        "T1 c3 Rent DESPESA",
+        "T2 c1 Other RECEITA",
+    ]
     return frame(spark, CATEGORIES, (dict(zip(CATEGORIES.columns, row.split())) for row in known))
 
 
@@ -86,7 +91,9 @@ def test_settlement_compares_amounts_before_rounding(spark):
     staging = frame(spark, STAGING, records)
     mapped = values(INSTALLMENT.rows(staging), "parcela_id", "valor_pago", "data_pagamento")
     assert mapped == [("r1", 10, None)]
-    assert values(INSTALLMENT.rejects(staging), "id_externo", "field_name") == [("r2", "data_alteracao")]
+    assert values(
+        INSTALLMENT.apply(staging).rejects(), "id_externo", "field_name"
+    ) == [("r2", "data_alteracao")]
 
 
 def test_aging_bucket_edges(ledger):

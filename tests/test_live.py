@@ -89,7 +89,11 @@ def test_http_transport_turns_failures_into_answers(monkeypatch):
     assert CLIENT.refresh("r/1") == Answer(erro="TimeoutError: slow")
     assert [(r.full_url, r.data, r.get_header("Authorization")) for r in outgoing] == [
         (f"{API}/x?tipo=A+B&pagina=3&tamanho_pagina=100", None, "Bearer token"),
-        (CLIENT.token_url, b"grant_type=refresh_token&refresh_token=r%2F1", "Basic YXBwOnNlY3JldA=="),
+        (
+            CLIENT.token_url,
+            b"grant_type=refresh_token&refresh_token=r%2F1",
+            "Basic YXBwOnNlY3JldA==",
+        ),
     ]
 
 
@@ -98,11 +102,15 @@ def source(spark, warehouse, tmp_path) -> LiveSource:
     key = MasterKey.random(spark)
     registered = [
         tenant("usable", access_token_enc=b"stored", access_token_expira=LATER),
-        tenant("expired", access_token_enc=b"old", access_token_expira=NOW, refresh_token_enc=b"good"),
+        tenant(
+            "expired", access_token_enc=b"old", access_token_expira=NOW, refresh_token_enc=b"good"
+        ),
         tenant("revoked"),
         tenant("paused", sync_ativo=False, refresh_token_enc=b"good"),
     ]
-    sealed = {c: key.encrypt(F.col(c).cast("string")) for c in ("access_token_enc", "refresh_token_enc")}
+    sealed = {
+        c: key.encrypt(F.col(c).cast("string")) for c in ("access_token_enc", "refresh_token_enc")
+    }
     warehouse.replace(REGISTRY, frame(spark, REGISTRY, registered).withColumns(sealed))
     client = replace(CLIENT, transport=accounting_api, rules=RULES, sleep=lambda _: None)
     overrides = {"contas_receber": {"data_vencimento_de": "2024-01-01"}}
@@ -141,7 +149,9 @@ def test_due_feeds_are_fetched_with_their_filters_and_landed(spark, source):
 def test_live_source_can_take_the_place_of_a_recording(source):
     warehouse = source.warehouse
     summary = Sync(warehouse, source, replace(FLAT, rules=RULES)).due_tenants(NOW).summary()
-    assert values(summary, "empresa_id", "feeds_failed", "mart", "qtd_vendas", "ultimo_sync_em") == [
+    assert values(
+        summary, "empresa_id", "feeds_failed", "mart", "qtd_vendas", "ultimo_sync_em"
+    ) == [
         ("expired", 1, "success", SALES, NOW),
         ("revoked", 0, "untouched", 0, None),
         ("usable", 1, "success", SALES, NOW),

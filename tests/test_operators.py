@@ -63,7 +63,9 @@ def test_stretches_are_joined_across_slices(events):
     expected = []
     in_order = sorted(rows(events), key=lambda row: (row["group"], row["at"]))
     for group, members in groupby(in_order, lambda row: row["group"]):
-        runs = [(v, [row["at"] for row in run]) for v, run in groupby(members, lambda r: r["value"])]
+        runs = [
+            (v, [row["at"] for row in run]) for v, run in groupby(members, lambda r: r["value"])
+        ]
         starts = [ats[0] for _, ats in runs] + [None]
         expected += [
             (group, no, value, len(ats), ats[0], ats[-1], starts[no])
@@ -139,7 +141,9 @@ def test_roots(spark):
     assert Counter(values(found)) == Counter(expected)
 
 
-@pytest.mark.parametrize("maps", [parent_maps(), {"only a loop": {n: (n + 1) % 9 for n in range(9)}}])
+@pytest.mark.parametrize(
+    "maps", [parent_maps(), {"only a loop": {n: (n + 1) % 9 for n in range(9)}}]
+)
 def test_subtree_totals_count_each_node_once(spark, maps):
     expected = Counter()
     for tenant, parents in maps.items():

@@ -78,7 +78,9 @@ def test_listings_are_cut_before_the_shuffle(spark, odd_export, query):
 def test_lookup_splits_a_hot_key_between_two_aggregations(skewed):
     sizes = skewed.groupBy("empresa_id").count()
     joined = lookup(skewed, sizes, ["empresa_id"])
-    assert "skew=true" in executed_plan(joined.groupBy("empresa_id", "count").agg(F.max("centro_id")))
+    assert "skew=true" in executed_plan(
+        joined.groupBy("empresa_id", "count").agg(F.max("centro_id"))
+    )
 
 
 def test_tenant_set_is_broadcast_only_within_its_limit(skewed):

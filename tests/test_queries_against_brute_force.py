@@ -246,7 +246,9 @@ def test_sync_restart(spark, export, books):
     logged.update({tenant: feeds.total() for tenant, feeds in books.feed_outcomes.items()})
     actual = syncs.sync_restart(spark, export)
     expected = books.figures(books.registry, actual.columns)
-    assert_same_rows(rows(actual), (row | {"log_rows": logged[row["empresa_id"]]} for row in expected))
+    assert_same_rows(
+        rows(actual), (row | {"log_rows": logged[row["empresa_id"]]} for row in expected)
+    )
 
 
 def test_sync_child_installments(spark, export, books):
@@ -294,7 +296,9 @@ def test_stream_cash_flow(spark, export):
                 row = brute.installment(version.record, feed, record_id)
                 paid_on = row["data_pagamento"]
                 side = "entrada" if row["tipo"] == "RECEBER" else "saida"
-                kind, amount = ("realizada", "valor_pago") if paid_on else ("prevista", "valor_previsto")
+                kind, amount = ("realizada", "valor_pago") if paid_on else (
+                    "prevista", "valor_previsto"
+                )
                 totals = days[tenant, paid_on or row["data_vencimento"]]
                 totals[f"{side}_{kind}"] += row[amount] or 0
                 totals["qtd_parcelas"] += 1

@@ -28,4 +28,6 @@ def test_query_matches_its_statement(spark, export, database, name):
     actual, expected = queries.by_name()[name](spark, export), database.sql(STATEMENTS[name])
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(rows(actual), (dict(zip(expected.columns, row)) for row in expected.fetchall()))
+    assert_same_rows(
+        rows(actual), (dict(zip(expected.columns, row)) for row in expected.fetchall())
+    )

@@ -59,7 +59,7 @@ def test_ledger_extract_survives_the_round_trip(spark, export):
 
 
 def test_awkward_text_is_read_the_same_by_spark_and_by_another_csv_reader(spark, tmp_path):
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "﻿", "\x00", "é"]
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "\ufeff", "\x00", "é"]
     texts = [a + b + c for a in pieces for b in ["", *pieces] for c in ("", '"', "x")]
     records = ({"empresa_id": text, "parcela_id": text, "descricao": text} for text in texts)
     written = frame(spark, extract.EXTRACT, records)
@@ -80,7 +80,9 @@ def test_dashboard_is_one_document_per_active_tenant_without_secrets(spark, odd_
     lines = [line for path in folder.glob("*.json") for line in path.read_bytes().splitlines()]
     documents = [json.loads(line, parse_float=Decimal) for line in lines]
     assert sorted((d["empresa_id"],) for d in documents) == values(registry.where("ativo"), "id")
-    assert {tuple(d) for d in documents} == {("empresa_id", "nome", "data_base", *dashboard.SECTIONS)}
+    assert {tuple(d) for d in documents} == {
+        ("empresa_id", "nome", "data_base", *dashboard.SECTIONS)
+    }
     (idle,) = (document for document in documents if document["empresa_id"] == "idle")
     assert idle["kpis"] == [{"label": label, "amount": 0} for label in dashboard.HEADLINES]
     assert idle["aging_pagar"] == []

@@ -36,7 +36,9 @@ def deliver(spark, tmp_path, monkeypatch):
                 apply(batch)
                 raise ConnectionError("lost before progress was saved")
 
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="lost"
+            ):
                 patch.setattr(job, "apply", apply_and_die)
                 job.catch_up(landing, progress)
         job.catch_up(landing, progress)

@@ -73,10 +73,14 @@ def test_failed_feed_is_rolled_back_whole_and_logged_once(spark, warehouse):
     for now in (NOW, LATER):
         sync.stage_pages(warehouse, TenantSet(tries), tries, now)
 
-    assert values(warehouse.read(STAGING), "endpoint", "sincronizado_em") == [("centros_custo", NOW)]
+    assert values(
+        warehouse.read(STAGING), "endpoint", "sincronizado_em"
+    ) == [("centros_custo", NOW)]
     log = warehouse.read(RUN_LOG)
     assert values(log, "id") == [(number,) for number in range(40, 47)]
-    assert values(log.where("registros > 0"), "endpoint", "status", "registros", "mensagem_erro") == [
+    assert values(
+        log.where("registros > 0"), "endpoint", "status", "registros", "mensagem_erro"
+    ) == [
         ("centros_custo", "success", 1, None),
         ("vendas", "error", 100, "scan 1, page 2: HTTP 401"),
     ]
@@ -96,7 +100,9 @@ def job(spark, warehouse) -> Sync:
     recorded = [
         tried
         for name, total in amounts.items()
-        for tried in run(name, contas_receber=[{"id": "new", "total": total}], categorias=[{"id": 1}])
+        for tried in run(
+            name, contas_receber=[{"id": "new", "total": total}], categorias=[{"id": 1}]
+        )
     ]
     return Sync(fill(warehouse, content), RecordedSource(frame(spark, API_PAGES, recorded)))
 

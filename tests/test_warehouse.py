@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.sources import warehouse as storage
 from ledgerspark.sources.snapshot import Snapshot
 from ledgerspark.sources.warehouse import ConcurrentChangeError, Warehouse
@@ -20,7 +19,9 @@ TENANTS = ["a", "b", "d", "e"]
 
 
 def centers(spark, tenants, name="old"):
-    return frame(spark, COST_CENTERS, ({"empresa_id": t} for t in tenants), centro_id="1", nome=name)
+    return frame(
+        spark, COST_CENTERS, ({"empresa_id": t} for t in tenants), centro_id="1", nome=name
+    )
 
 
 def names(warehouse):
@@ -47,7 +48,7 @@ def test_one_tenant_is_read_from_its_bucket_alone(filled):
 
 def test_change_rewrites_only_its_buckets_even_to_nothing(spark, filled):
     earlier = filled.read(COST_CENTERS)
-    change = filled.begin(TenantSet(centers(spark, ["a", "b"])))
+    change = filled.begin(centers(spark, ["a", "b"]))
     assert values(change.read(COST_CENTERS), "empresa_id") == [("a",), ("b",)]
     change.replace(COST_CENTERS, centers(spark, ["a"], "new")).commit()
 
@@ -73,6 +74,14 @@ def test_second_of_two_changes_to_the_same_rows_is_refused(spark, filled):
     assert names(filled) == [("a", "faster")]
 
 
+def test_changes_to_different_tables_both_go_through(spark, filled):
+    slower = filled.begin().replace(ACCOUNTS, centers(spark, ["a"]))
+    filled.replace(COST_CENTERS, centers(spark, ["a"], "faster"))
+    slower.commit()
+    assert names(filled) == [("a", "faster")]
+    assert filled.read(ACCOUNTS).count() == 1
+
+
 def test_appends_are_compacted(spark, filled, monkeypatch):
     monkeypatch.setattr(storage, "MAX_APPENDS_PER_BUCKET", 2)
     files = []
@@ -87,5 +96,5 @@ def test_first_change_takes_over_the_whole_seed(spark, tmp_path):
     centers(spark, TENANTS).write.parquet(str(tmp_path / "export" / "dim_centro_custo.parquet"))
     seeded = Warehouse(spark, tmp_path / "warehouse", Snapshot(spark, tmp_path / "export"))
     added = centers(spark, ["a"], "new")
-    seeded.begin(TenantSet(added)).append(COST_CENTERS, added).commit()
+    seeded.begin(added).append(COST_CENTERS, added).commit()
     assert len(names(Warehouse(spark, seeded.root))) == 5
