@@ -16,6 +16,11 @@ CHILD_FEED = "parcelas"
 
 LEDGER_FEEDS = (PAYABLE_FEED, RECEIVABLE_FEED)
 
+# The states of a feed in the run log.
+RUNNING = "running"
+SUCCESS = "success"
+ERROR = "error"
+
 DUE_DAYS_BACK = 1095
 DUE_DAYS_AHEAD = 730
 

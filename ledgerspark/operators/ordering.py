@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.frames import union_all
@@ -16,22 +16,27 @@ from ledgerspark.session import checkpoint
 
 Order = Sequence[Column | str]
 
-_TOP_SALTS = 1024
+_ROWS_PER_GROUP = 250_000
+_TOP_SALTS = 512
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their place from 1 as ``row_no``.
 
-    Spark applies a small limit inside every task before the shuffle. For a limit above its
-    threshold, the groups are salted and cut down in a first pass instead.
+    Spark applies a small limit inside every task before the shuffle, so a group brings together
+    at most ``limit`` rows per task. If the limit is too large for that, or the session is sized
+    for so many tasks that this is still a lot, a first pass cuts down salted parts of each group.
     """
 
-    def first(candidates: DataFrame, *partition: Column | str) -> DataFrame:
+    def first(candidates: DataFrame, *partition: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn("row_no", place).where(F.col("row_no") <= limit)
 
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(_TOP_SALTS)))
+    setting = rows.sparkSession.conf.get
+    cut_in_tasks = limit <= int(setting("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if not cut_in_tasks or limit * int(setting("spark.sql.shuffle.partitions")) > _ROWS_PER_GROUP:
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _TOP_SALTS)
+        rows = first(salted, *group, "_salt").drop("_salt")
     return first(rows, *group)
 
 
@@ -128,6 +133,6 @@ def _slice(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     return rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
 
 
-def _slices_so_far(group: Sequence[str]):
+def _slices_so_far(group: Sequence[str]) -> WindowSpec:
     """A running window over one summary row per slice, of which there are few."""
     return Window.partitionBy(*group).orderBy("_slice")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import tables
+from ledgerspark.feeds import ERROR, SUCCESS
 from ledgerspark.functions.money import total
 from ledgerspark.operators import mart_mappings as mappings
 from ledgerspark.operators.frames import union_all
@@ -16,7 +17,6 @@ from ledgerspark.operators.mapping import PayloadMapping
 from ledgerspark.operators.merge import upsert
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import checkpoint, in_parallel
-from ledgerspark.sources.pages import ERROR, SUCCESS
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import PAYLOAD_REJECTS, STAGING, TENANT, Table
 

@@ -17,19 +17,11 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.feeds import CHILD_FEED, PagingRules
+from ledgerspark.feeds import ERROR, SUCCESS, PagingRules
 from ledgerspark.functions.documents import FLAT_ID_MEMBERS, ID_MEMBERS
-from ledgerspark.operators.children import child_versions, parent_entries
-from ledgerspark.operators.frames import lookup, union_all
-from ledgerspark.operators.registry import ACCEPTED, is_due, decide_sync_requests, set_columns
-from ledgerspark.operators.staging import (
-    identify_documents,
-    identify_payloads,
-    merge_staging,
-    with_hashes,
-)
+from ledgerspark.operators.frames import lookup
+from ledgerspark.operators.registry import ACCEPTED, decide_sync_requests, is_due, set_columns
 from ledgerspark.operators.tenancy import TenantSet, rows_per_tenant
-from ledgerspark.plans import run_log
 from ledgerspark.plans.mart import (
     FLAT_REFRESH,
     FULL_REFRESH,
@@ -39,10 +31,10 @@ from ledgerspark.plans.mart import (
     mart_summary,
     refresh_mart,
 )
-from ledgerspark.session import checkpoint
-from ledgerspark.sources.pages import ERROR, SUCCESS, PagedReader, PageSource
+from ledgerspark.plans.staging import stage_children, stage_pages
+from ledgerspark.sources.pages import PageSource
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import POSITION, REGISTRY, RUN_LOG, STAGING, TENANT
+from ledgerspark.tables import REGISTRY, STAGING, TENANT
 
 log = logging.getLogger(__name__)
 
@@ -78,69 +70,6 @@ INCREMENTAL = SyncProfile(INCREMENTAL_REFRESH)
 FLAT = SyncProfile(FLAT_REFRESH, FLAT_ID_MEMBERS, with_children=True)
 
 
-def stage_records(warehouse: Warehouse, records: DataFrame, now: datetime) -> None:
-    """Merge records that are already out of their pages, as in ``FEED_RECORDS``, into staging."""
-    change = warehouse.begin(records)
-    merged = merge_staging(with_hashes(change.read(STAGING)), identify_payloads(records), now)
-    change.replace(STAGING, merged).commit()
-
-
-def stage_pages(
-    warehouse: Warehouse,
-    tenants: TenantSet,
-    tries: DataFrame,
-    now: datetime,
-    profile: SyncProfile = STANDARD,
-    fill_hashes: bool = True,
-) -> DataFrame:
-    """Merge the successful feeds among the tenants' tries into staging, and log every feed.
-
-    With ``fill_hashes``, all imported rows that are rewritten along the way get a content hash,
-    not only those that are sent again. Returns the outcomes of the feeds that were read.
-    """
-    change = warehouse.begin(tenants.keys)
-    fresh = run_log.without_logged_runs(tries, change.read(RUN_LOG))
-    reader = PagedReader(fresh, profile.rules, profile.id_members)
-    if reader.feeds.isEmpty():
-        return reader.feeds
-    versions = identify_documents(reader.feed_records(), profile.id_members)
-    stored = with_hashes(change.read(STAGING)) if fill_hashes else change.read(STAGING)
-    change.replace(STAGING, merge_staging(stored, versions, now))
-    run_log.append_entries(warehouse, change, reader.feeds, now)
-    change.commit()
-    return reader.feeds
-
-
-def stage_children(
-    warehouse: Warehouse,
-    tenants: TenantSet,
-    source: PageSource,
-    now: datetime,
-    rules: PagingRules = PagingRules(),
-) -> DataFrame:
-    """Stage the child installments of the tenants' staged payables and receivables.
-
-    Each run gets one log entry, which is a success even if some parents' requests failed. Returns
-    every version of a child that was read.
-    """
-    change = warehouse.begin(tenants.keys)
-    staging = change.read(STAGING)
-    parents = parent_entries(tenants.keep(staging))
-    children = checkpoint(child_versions(parents, source.child_tries(tenants, parents), rules))
-    change.replace(STAGING, merge_staging(staging, children, now))
-
-    logged_runs = tenants.keep(change.read(RUN_LOG)).select(TENANT, "run_id").dropna()
-    entries = (
-        union_all([children.select(TENANT, *POSITION).distinct(), logged_runs])
-        .groupBy(TENANT, "run_id")
-        .agg(F.count("pos").alias("registros"))
-        .withColumns({"endpoint": F.lit(CHILD_FEED), "status": F.lit(SUCCESS)})
-    )
-    run_log.append_entries(warehouse, change, RUN_LOG.conform(entries), now)
-    change.commit()
-    return children
-
-
 def stamp_last_sync(warehouse: Warehouse, tenants: TenantSet, now: datetime) -> None:
     """Record in the registry that these tenants were synced at ``now``."""
     change = warehouse.begin(tenants.keys)
@@ -218,10 +147,7 @@ class Sync:
         which leaves the tenant untouched.
         """
         tenants = self.source.authorize(wanted)
-        tries = self.source.tries(tenants)
-        feeds = stage_pages(self.warehouse, tenants, tries, now, self.profile, fill_hashes=False)
-        if self.profile.with_children:
-            stage_children(self.warehouse, tenants, self.source, now, self.profile.rules)
+        feeds = self._stage(self.source.tries(tenants), now)
         self._finished(Step.STAGING, tenants)
         mart = refresh_mart(self.warehouse, tenants, self.profile.loads)
         self._finished(Step.MART, mart.refreshed)
@@ -229,6 +155,13 @@ class Sync:
         self._finished(Step.STAMPS, mart.refreshed)
         return SyncResult(self.warehouse, wanted, feeds, mart, now)
 
+    def _stage(self, tries: DataFrame, now: datetime) -> DataFrame:
+        rules, id_members = self.profile.rules, self.profile.id_members
+        feeds = stage_pages(self.warehouse, tries, now, rules, id_members, fill_hashes=False)
+        if self.profile.with_children:
+            stage_children(self.warehouse, tries, self.source, now, rules)
+        return feeds
+
     def _finished(self, step: Step, tenants: TenantSet) -> None:
         log.info("published %s of %d tenants", step, len(tenants))
         if step == self.stop_after and step != Step.STAMPS:

@@ -12,8 +12,8 @@ from ledgerspark.feeds import CHILD_FEED, FEEDS, LEDGER_FEEDS, PagingRules
 from ledgerspark.functions.documents import field, record_id
 from ledgerspark.operators import staging
 from ledgerspark.operators.merge import latest_per_key
-from ledgerspark.operators.tenancy import TenantSet
-from ledgerspark.plans import run_log, sync
+from ledgerspark.plans import run_log
+from ledgerspark.plans.staging import stage_children, stage_pages, stage_records
 from ledgerspark.queries.context import NOW, TODAY, Data, largest_tenant, read, trial_warehouse
 from ledgerspark.session import scratch_folder
 from ledgerspark.sources import landing
@@ -125,21 +125,21 @@ def record_history(spark: SparkSession, data: Data) -> DataFrame:
 def stage_upsert(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Merge the feed records into staging; returns the written table."""
     warehouse = trial_warehouse(spark, data)
-    sync.stage_records(warehouse, read(spark, data, FEED_RECORDS), now)
+    stage_records(warehouse, read(spark, data, FEED_RECORDS), now)
     return warehouse.read(STAGING).select(*_STAGED)
 
 
 def stage_feeds(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Merge every successful recorded feed into staging; returns the written table."""
     warehouse, tries = trial_warehouse(spark, data), read(spark, data, API_PAGES)
-    sync.stage_pages(warehouse, TenantSet(tries), tries, now)
+    stage_pages(warehouse, tries, now)
     return warehouse.read(STAGING).select(*_STAGED, *POSITION)
 
 
 def expand_installments(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
     """Stage the recorded children of staged payables and receivables; returns the last of each."""
     warehouse, tries = trial_warehouse(spark, data), read(spark, data, API_PAGES)
-    children = sync.stage_children(warehouse, TenantSet(tries), RecordedSource(tries), now)
+    children = stage_children(warehouse, tries, RecordedSource(tries), now)
     document = F.parse_json("payload")
     return staging.latest_versions(children).select(
         TENANT,

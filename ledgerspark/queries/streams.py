@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.feeds import SUCCESS
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.plans.mart import MartOutcome, mart_summary
 from ledgerspark.queries.context import NOW, Data, read, trial_warehouse
 from ledgerspark.session import scratch_folder
-from ledgerspark.sources.pages import SUCCESS
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.cash_flow import CashFlowStream
 from ledgerspark.streaming.health import HealthStream

@@ -63,11 +63,11 @@ def income_trailing(
     )
 
 
-def income_monthly(
+def income_by_month(
     installments: DataFrame, categories: DataFrame, date_column: str = "data_vencimento"
 ) -> DataFrame:
     """Planned and realized amounts by month and category name; each installment counts once."""
-    report = (
+    return (
         category_totals(installments, categories, _month(date_column))
         .groupBy(TENANT, "mes", "tipo_categoria", "categoria")
         .agg(
@@ -76,8 +76,14 @@ def income_monthly(
             F.sum("qtd_lancamentos").alias("qtd_lancamentos"),
         )
     )
+
+
+def income_monthly(
+    installments: DataFrame, categories: DataFrame, date_column: str = "data_vencimento"
+) -> DataFrame:
+    """The same rows numbered in display order, the latest month first."""
     return _in_order(
-        report,
+        income_by_month(installments, categories, date_column),
         F.desc_nulls_first("mes"),
         F.asc_nulls_last("tipo_categoria"),
         F.asc_nulls_last("categoria"),

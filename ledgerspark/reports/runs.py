@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.feeds import FEEDS
+from ledgerspark.feeds import ERROR, FEEDS, RUNNING, SUCCESS
 from ledgerspark.functions.money import or_zero, share
 from ledgerspark.operators.merge import latest_per_key
 from ledgerspark.operators.ordering import stretches, top_per_group
-from ledgerspark.sources.pages import ERROR, RUNNING, SUCCESS
 from ledgerspark.tables import TENANT
 
 _LOG_ORDER = ("iniciado_em", "id")

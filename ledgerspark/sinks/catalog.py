@@ -11,6 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.functions import ledger
+from ledgerspark.reports.aging import aging_detail
+from ledgerspark.reports.cash_flow import cash_flow_series
+from ledgerspark.reports.income import income_by_month
+from ledgerspark.reports.installments import installment_detail, kpi_summary
 from ledgerspark.session import in_parallel
 from ledgerspark.tables import INSTALLMENTS, MONEY_TOTAL, Table
 
@@ -50,6 +54,21 @@ def publish_mart(
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {query}")
 
 
+def register_dashboard_views(
+    registry: DataFrame, installments: DataFrame, categories: DataFrame, as_of: date
+) -> None:
+    """Make the reports behind the dashboard available to SQL in this session."""
+    views = {
+        "vw_resumo_financeiro": kpi_summary(registry, installments, as_of),
+        "vw_fluxo_caixa": cash_flow_series(installments),
+        "vw_aging_detalhado": aging_detail(installments, as_of),
+        "vw_dre_categoria": income_by_month(installments, categories),
+        "vw_fato_parcela": installment_detail(installments, as_of),
+    }
+    for name, report in views.items():
+        report.createOrReplaceTempView(name)
+
+
 def _text(value: str) -> str:
     escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -16,7 +16,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.feeds import CHILD_FEED, SCANS, PagingRules
+from ledgerspark.feeds import CHILD_FEED, ERROR, SCANS, SUCCESS, PagingRules
 from ledgerspark.functions.documents import ID_MEMBERS, envelope_records, parse_whole, plain_numbers
 from ledgerspark.functions.money import or_zero
 from ledgerspark.operators.frames import compute_once, lookup
@@ -24,10 +24,6 @@ from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import checkpoint
 from ledgerspark.tables import API_PAGES, FEED_KEY, PAGE_KEY, SCAN_KEY, TENANT
 
-SUCCESS = "success"
-ERROR = "error"
-RUNNING = "running"
-
 
 class PageSource(Protocol):
     """Where a sync gets its answers: ``RecordedSource`` or ``plans.fetch.LiveSource``."""

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
+from ledgerspark import queries
 from ledgerspark.session import build_session
 from ledgerspark.sources.warehouse import Warehouse
+from tests.helpers import rows
 from tests.odd_export import write_odd_export
 
 GENERATED = "generated"
 
 
+class QueryResult(NamedTuple):
+    columns: list[str]
+    dtypes: list[tuple[str, str]]
+    rows: list[dict]
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--exports",
@@ -67,6 +77,29 @@ def export(request) -> str:
     return str(request.getfixturevalue("data_root") / request.param)
 
 
+def _query_name(test: pytest.Item) -> str:
+    return test.callspec.params.get("name") or test.originalname.removeprefix("test_")
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark, export) -> dict[str, Future]:
+    """The queries of all selected tests, run side by side: on small data each mostly waits."""
+
+    def run(name: str) -> QueryResult:
+        result = queries.by_name()[name](spark, export)
+        return QueryResult(result.columns, result.dtypes, rows(result))
+
+    names = [_query_name(test) for test in request.session.items if "result" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+
+
+@pytest.fixture
+def result(request, query_runs) -> QueryResult:
+    """The result of the query that the test, or its ``name`` parameter, is named after."""
+    return query_runs[_query_name(request.node)].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""

@@ -11,11 +11,10 @@ from itertools import groupby
 import pytest
 
 from ledgerspark.functions.ledger import FLOWS
-from ledgerspark.queries import ingestion, mart, monitoring, streams, syncs
 from ledgerspark.queries.context import TODAY
 from ledgerspark.tables import FEED_KEY, POSITION, RECORD_KEY, SCAN_KEY
 from tests import brute_force as brute
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows
 
 
 @pytest.fixture
@@ -32,7 +31,7 @@ def placed(version: brute.Version) -> dict:
 
 
 def by_content(result) -> list[dict]:
-    return [row | {"payload": brute.content(brute.parse(row["payload"]))} for row in rows(result)]
+    return [row | {"payload": brute.content(brute.parse(row["payload"]))} for row in result.rows]
 
 
 def recorded_tenants(books: brute.Books) -> set[str]:
@@ -44,17 +43,17 @@ def largest(books: brute.Books, among) -> str:
     return min(among or sizes, key=lambda tenant: (-sizes[tenant], tenant))
 
 
-def test_paged_scan(spark, export, books):
+def test_paged_scan(result, books):
     expected = []
     for scan in {key[:4] for key in books.recording.tries if key[2] != "parcelas"}:
         seen = books.recording.read(*scan[:3], scans=scan[3:])
         outcome = ("success" if seen.ok else "error", seen.requests, seen.pages, len(seen.records))
         columns = (*SCAN_KEY, "status", "requests", "pages_read", "records_read")
         expected.append(named(columns, scan + outcome))
-    assert_same_rows(rows(ingestion.paged_scan(spark, export)), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_unwrap_envelope(spark, export, books):
+def test_unwrap_envelope(result, books):
     expected = [
         named((*SCAN_KEY, "page_no", "attempt", "pos"), (*key, pos))
         | {"id_externo": brute.first_text(record, *brute.IDS), "payload": brute.content(record)}
@@ -62,12 +61,23 @@ def test_unwrap_envelope(spark, export, books):
         if row["http_status"] is not None and row["http_status"] < 400
         for pos, record in enumerate(brute.records_of(brute.parse(row["body"])), 1)
     ]
-    assert_same_rows(by_content(ingestion.unwrap_envelope(spark, export)), expected)
+    assert_same_rows(by_content(result), expected)
 
 
-def test_sync_log(spark, export, books):
-    actual = rows(ingestion.sync_log(spark, export))
-    for entry in actual:
+def test_feed_union(result, books):
+    expected = [
+        {"empresa_id": tenant, "endpoint": feed, "payload": brute.content(record)}
+        | named(POSITION, position)
+        for (tenant, _, feed), seen in books.recording.feeds().items()
+        if seen.ok
+        for position, record in seen.records.items()
+    ]
+    assert all([row.pop("landed_at") for row in result.rows])
+    assert_same_rows(by_content(result), expected)
+
+
+def test_sync_log(result, books):
+    for entry in result.rows:
         message = entry.pop("mensagem_erro")
         assert message if entry["status"] == "error" else message is None
     expected = [
@@ -75,10 +85,10 @@ def test_sync_log(spark, export, books):
         | {"status": "success" if seen.ok else "error", "registros": len(seen.ids())}
         for feed, seen in books.recording.feeds().items()
     ]
-    assert_same_rows(actual, expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_scan_ledger_window(spark, export):
+def test_scan_ledger_window(result, export):
     expected = {}
     for row in brute.load(export, "feed_records"):
         record = brute.parse(row["payload"])
@@ -88,34 +98,36 @@ def test_scan_ledger_window(spark, export):
             if within and row["endpoint"] in brute.SIDES:
                 key = (row["empresa_id"], brute.SIDES[row["endpoint"]], *map(row.get, POSITION))
                 expected[key] = (*key, brute.first_text(record, *brute.IDS), due)
-    actual = ingestion.scan_ledger_window(spark, export)
-    assert_same_rows(rows(actual), (named(actual.columns, row) for row in expected.values()))
+    assert_same_rows(result.rows, (named(result.columns, row) for row in expected.values()))
 
 
-def test_scan_staging(spark, export, books):
+def test_scan_staging(result, export, books):
     tenant = largest(books, None)
     expected = [
         row
         for row in brute.load(export, "raw_eventos")
         if row["empresa_id"] == tenant and row["endpoint"] in brute.SIDES
     ]
-    assert_same_rows(rows(ingestion.scan_staging(spark, export)), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_payload_hash_is_equal_exactly_for_equal_content(spark, export):
+def test_payload_hash(result, export):
     versions = brute.sent_versions(export)
-    actual = rows(ingestion.payload_hash(spark, export))
-    hashes = {tuple(map(row.get, RECORD_KEY + POSITION)): row.pop("hash_payload") for row in actual}
+    hashes = {
+        tuple(map(row.get, RECORD_KEY + POSITION)): row.pop("hash_payload") for row in result.rows
+    }
     copies = Counter((v.key, brute.content(v.record)) for v in versions)
     assert_same_rows(
-        actual, (placed(v) | {"copies": copies[v.key, brute.content(v.record)]} for v in versions)
+        result.rows, (
+            placed(v) | {"copies": copies[v.key, brute.content(v.record)]} for v in versions
+        )
     )
     pairs = {(hashes[v.key + v.position], brute.content(v.record)) for v in versions}
     assert len(pairs) == len({digest for digest, _ in pairs}) == len({same for _, same in pairs})
     assert all(re.fullmatch("[0-9a-f]{64}", digest) for digest in hashes.values())
 
 
-def test_detect_changes(spark, export, books):
+def test_detect_changes(result, export, books):
     batch = brute.winners(brute.sent_versions(export))
     sent_feeds = {key[:2] for key in batch}
     expected = {key: ("absent", None) for key in books.staging if key[:2] in sent_feeds}
@@ -125,11 +137,10 @@ def test_detect_changes(spark, export, books):
             same = brute.content(books.staging[key].record) == brute.content(version.record)
             kind = "unchanged" if same else "changed"
         expected[key] = (kind, version.position[0])
-    actual = ingestion.detect_changes(spark, export)
-    assert_same_rows(rows(actual), (named(actual.columns, k + v) for k, v in expected.items()))
+    assert_same_rows(result.rows, (named(result.columns, k + v) for k, v in expected.items()))
 
 
-def test_record_history(spark, export):
+def test_record_history(result, export):
     expected = []
     by_key = sorted(brute.sent_versions(export), key=lambda version: version.key)
     for key, sightings in groupby(by_key, lambda version: version.key):
@@ -139,29 +150,28 @@ def test_record_history(spark, export):
             (*key, no, starts[no - 1], same[-1].position[0], len(same), starts[no], same[0].payload)
             for no, same in enumerate(held, 1)
         ]
-    actual = ingestion.record_history(spark, export)
-    assert_same_rows(rows(actual), (named(actual.columns, row) for row in expected))
+    assert_same_rows(result.rows, (named(result.columns, row) for row in expected))
 
 
-def test_stage_upsert(spark, export, books):
+def test_stage_upsert(result, export, books):
     books.merge(brute.sent_versions(export))
     expected = [
         named(RECORD_KEY, key) | {"payload": version.payload, "sincronizado_em": version.written_at}
         for key, version in books.staging.items()
     ]
-    assert_same_rows(rows(ingestion.stage_upsert(spark, export)), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_stage_feeds(spark, export, books):
+def test_stage_feeds(result, books):
     books.stage_feeds(recorded_tenants(books))
     expected = [
         placed(v) | {"payload": brute.content(v.record), "sincronizado_em": v.written_at}
         for v in books.staging.values()
     ]
-    assert_same_rows(by_content(ingestion.stage_feeds(spark, export)), expected)
+    assert_same_rows(by_content(result), expected)
 
 
-def test_expand_installments(spark, export, books):
+def test_expand_installments(result, books):
     expected = [
         {
             "empresa_id": tenant,
@@ -173,10 +183,10 @@ def test_expand_installments(spark, export, books):
         }
         for (tenant, _, child), version in brute.winners(books.children()).items()
     ]
-    assert_same_rows(by_content(ingestion.expand_installments(spark, export)), expected)
+    assert_same_rows(by_content(result), expected)
 
 
-def test_payload_field_profile(spark, export, books):
+def test_payload_field_profile(result, books):
     kinds = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
     seen, sizes = defaultdict(list), Counter(feed for _, feed, _ in books.staging)
     for (tenant, feed, _), version in books.staging.items():
@@ -187,38 +197,35 @@ def test_payload_field_profile(spark, export, books):
         (*key, len(uses), len(dict(uses)), sum(e for _, e in uses), len(uses) / sizes[key[0]])
         for key, uses in seen.items()
     ]
-    actual = monitoring.payload_field_profile(spark, export)
-    assert_same_rows(rows(actual), (named(actual.columns, row) for row in expected))
+    assert_same_rows(result.rows, (named(result.columns, row) for row in expected))
 
 
 @pytest.mark.parametrize(
-    ("query", "mappings"),
-    [(mart.build_mart, brute.FULL), (mart.build_mart_incremental, brute.INCREMENTAL)],
+    ("name", "mappings"),
+    [("build_mart", brute.FULL), ("build_mart_incremental", brute.INCREMENTAL)],
     ids=["full", "incremental"],
 )
-def test_build_mart(spark, export, books, query, mappings):
+def test_build_mart(result, books, name, mappings):
     staged = {tenant for tenant, _, _ in books.staging}
     everyone = staged | {tenant for table in books.mart.values() for tenant, _ in table}
     books.refresh(staged, mappings)
-    actual = query(spark, export)
-    assert_same_rows(rows(actual), books.figures(everyone, actual.columns))
+    assert_same_rows(result.rows, books.figures(everyone, result.columns))
 
 
-def test_sync_due_tenants(spark, export, books):
+def test_sync_due_tenants(result, books):
     due = books.due()
     books.sync(due)
-    actual = syncs.sync_due_tenants(spark, export)
-    assert_same_rows(rows(actual), books.figures(due, actual.columns))
+    assert_same_rows(result.rows, books.figures(due, result.columns))
 
 
-def test_sync_one_tenant(spark, export, books):
+def test_sync_one_tenant(result, books):
     tenant = largest(books, books.registry)
     books.sync({tenant})
     expected = [row for key, row in books.mart["fato_parcela"].items() if key[0] == tenant]
-    assert_same_rows(rows(syncs.sync_one_tenant(spark, export)), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_sync_on_demand(spark, export, books):
+def test_sync_on_demand(result, export, books):
     def outcome(tenant):
         if tenant not in books.registry:
             return "unknown"
@@ -237,58 +244,54 @@ def test_sync_on_demand(spark, export, books):
         | figures.get(tenant, dict.fromkeys(columns))
         for request, tenant in asked.items()
     ]
-    assert_same_rows(rows(syncs.sync_on_demand(spark, export)), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_sync_restart(spark, export, books):
+def test_sync_restart(result, export, books):
     books.sync(books.due())
     logged = Counter(row["empresa_id"] for row in brute.load(export, "sync_control"))
     logged.update({tenant: feeds.total() for tenant, feeds in books.feed_outcomes.items()})
-    actual = syncs.sync_restart(spark, export)
-    expected = books.figures(books.registry, actual.columns)
+    expected = books.figures(books.registry, result.columns)
     assert_same_rows(
-        rows(actual), (row | {"log_rows": logged[row["empresa_id"]]} for row in expected)
+        result.rows, (row | {"log_rows": logged[row["empresa_id"]]} for row in expected)
     )
 
 
-def test_sync_child_installments(spark, export, books):
+def test_sync_child_installments(result, books):
     tenants = recorded_tenants(books)
     books.stage_feeds(tenants, brute.FLAT_IDS)
     books.merge(books.children())
     books.refresh(tenants, brute.FLAT)
-    actual = syncs.sync_child_installments(spark, export)
-    assert_same_rows(rows(actual), books.figures(tenants, actual.columns))
+    assert_same_rows(result.rows, books.figures(tenants, result.columns))
 
 
-def test_stream_pages(spark, export, books):
+def test_stream_pages(result, books):
     expected = [
         (*feed, seen.pages, len(seen.ids()), len(set(seen.ids())))
         for feed, seen in books.recording.feeds().items()
         if seen.ok
     ]
-    actual = streams.stream_pages(spark, export)
-    assert_same_rows(rows(actual), (named(actual.columns, row) for row in expected))
+    assert_same_rows(result.rows, (named(result.columns, row) for row in expected))
 
 
-def test_stream_staging(spark, export, books):
+def test_stream_staging(result, export, books):
     final = books.staging | brute.winners(brute.sent_versions(export))
     expected = [placed(v) | {"payload": brute.content(v.record)} for v in final.values()]
-    assert_same_rows(by_content(streams.stream_staging(spark, export)), expected)
+    assert_same_rows(by_content(result), expected)
 
 
-def test_stream_mart(spark, export, books):
+def test_stream_mart(result, export, books):
     tenants = {row["empresa_id"] for row in brute.load(export, "feed_records")}
     books.merge(brute.sent_versions(export))
     books.refresh(tenants)
-    actual = streams.stream_mart(spark, export)
     expected = [
-        row if row["mart"] == "success" else row | dict.fromkeys(actual.columns[2:])
-        for row in books.figures(tenants, actual.columns)
+        row if row["mart"] == "success" else row | dict.fromkeys(result.columns[2:])
+        for row in books.figures(tenants, result.columns)
     ]
-    assert_same_rows(rows(actual), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_stream_cash_flow(spark, export):
+def test_stream_cash_flow(result, export):
     days = defaultdict(lambda: dict.fromkeys((*FLOWS, "qtd_parcelas"), 0))
     for (tenant, feed, record_id), version in brute.winners(brute.sent_versions(export)).items():
         with suppress(brute.Malformed):
@@ -303,4 +306,4 @@ def test_stream_cash_flow(spark, export):
                 totals[f"{side}_{kind}"] += row[amount] or 0
                 totals["qtd_parcelas"] += 1
     expected = [named(("empresa_id", "data_ref"), key) | totals for key, totals in days.items()]
-    assert_same_rows(rows(streams.stream_cash_flow(spark, export)), expected)
+    assert_same_rows(result.rows, expected)

@@ -7,9 +7,8 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from ledgerspark import queries
 from ledgerspark.queries.statements import all_statements
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows
 
 STATEMENTS = all_statements()
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
@@ -24,10 +23,8 @@ def database(export):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, export, database, name):
-    actual, expected = queries.by_name()[name](spark, export), database.sql(STATEMENTS[name])
+def test_query_matches_its_statement(result, database, name):
+    expected = database.sql(STATEMENTS[name])
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(
-        rows(actual), (dict(zip(expected.columns, row)) for row in expected.fetchall())
-    )
+    assert result.dtypes == list(zip(expected.columns, types))
+    assert_same_rows(result.rows, (dict(zip(result.columns, row)) for row in expected.fetchall()))

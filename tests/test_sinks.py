@@ -35,6 +35,22 @@ def test_views_equal_the_reports_and_follow_a_new_publication(spark, odd_export,
             assert_same_rows(rows(spark.table(f"bi.{name}")), rows(report))
 
 
+def test_dashboard_views_agree_with_each_other(spark, odd_export):
+    mart = read_all(spark, odd_export, REGISTRY, INSTALLMENTS, CATEGORIES)
+    catalog.register_dashboard_views(*mart, TODAY)
+
+    def summed(measure, view):
+        return spark.sql(f"SELECT sum({measure}) FROM {view} WHERE empresa_id = 'big'").first()[0]
+
+    overdue = "if(tipo = 'RECEBER' AND faixa <> 'A_Vencer', saldo_aberto, 0)"
+    received = "if(tipo = 'RECEBER' AND situacao_calculada = 'LIQUIDADO', valor_pago, 0)"
+    assert summed(overdue, "vw_aging_detalhado") == summed(
+        "receber_vencido", "vw_resumo_financeiro"
+    )
+    assert summed(received, "vw_fato_parcela") == summed("entrada_realizada", "vw_fluxo_caixa")
+    assert summed("valor_pago", "vw_fato_parcela") == summed("valor_realizado", "vw_dre_categoria")
+
+
 def test_database_name_is_checked(spark, tmp_path):
     with pytest.raises(ValueError, match="database name"):
         catalog.publish_mart(spark, {}, str(tmp_path), "bi; SELECT 1")

@@ -8,8 +8,7 @@ import pytest
 
 from ledgerspark import tables
 from ledgerspark.feeds import PagingRules
-from ledgerspark.operators.tenancy import TenantSet
-from ledgerspark.plans import sync
+from ledgerspark.plans.staging import stage_children, stage_pages, stage_records
 from ledgerspark.plans.sync import Step, Sync, SyncStopped, UnknownTenantError
 from ledgerspark.queries.context import NOW
 from ledgerspark.sources.pages import PagedReader, RecordedSource
@@ -51,7 +50,7 @@ def test_only_changed_records_are_rewritten(spark, warehouse):
     fill(warehouse, {STAGING: [staged("T", "vendas", id=name, v=1) for name in "abc"]})
     batch = [("a", 2), ("a", 1.0), ("b", 2), ("d", 1), ("d", 2), (None, 1)]
     records = [sent("T", "vendas", 1, pos, v=v, id=name) for pos, (name, v) in enumerate(batch)]
-    sync.stage_records(warehouse, frame(spark, FEED_RECORDS, records), NOW)
+    stage_records(warehouse, frame(spark, FEED_RECORDS, records), NOW)
     assert values(warehouse.read(STAGING), "id_externo", "payload", "sincronizado_em") == [
         ("a", '{"id": "a", "v": 1}', EARLIER),
         ("b", '{"v": 2, "id": "b"}', NOW),
@@ -61,7 +60,7 @@ def test_only_changed_records_are_rewritten(spark, warehouse):
     assert warehouse.read(STAGING).where("hash_payload IS NULL").isEmpty()
 
     once = state(warehouse, STAGING)
-    sync.stage_records(warehouse, frame(spark, FEED_RECORDS, records), LATER)
+    stage_records(warehouse, frame(spark, FEED_RECORDS, records), LATER)
     assert state(warehouse, STAGING) == once
 
 
@@ -71,7 +70,7 @@ def test_failed_feed_is_rolled_back_whole_and_logged_once(spark, warehouse):
     tries = frame(spark, API_PAGES, [*run("T", vendas=full, centros_custo=[{"id": 1}, {}]), broken])
     fill(warehouse, {RUN_LOG: [{"id": 40, "empresa_id": "other"}]})
     for now in (NOW, LATER):
-        sync.stage_pages(warehouse, TenantSet(tries), tries, now)
+        stage_pages(warehouse, tries, now)
 
     assert values(
         warehouse.read(STAGING), "endpoint", "sincronizado_em"
@@ -109,8 +108,7 @@ def job(spark, warehouse) -> Sync:
 
 def test_sync_resumes_after_each_step_and_isolates_tenants(job):
     warehouse = job.warehouse
-    unchanged = (REGISTRY, RUN_LOG, *tables.MART_TABLES)
-    resting = state(warehouse, *unchanged, tenant_id="resting")
+    resting = state(warehouse, *EVERYTHING, tenant_id="resting")
     before = state(warehouse, REGISTRY, INSTALLMENTS)
 
     with pytest.raises(SyncStopped):
@@ -128,8 +126,7 @@ def test_sync_resumes_after_each_step_and_isolates_tenants(job):
         ("good", "success", NOW),
     ]
     assert state(warehouse, STAGING, RUN_LOG) == staged_once
-    assert state(warehouse, *unchanged, tenant_id="resting") == resting
-    assert values(warehouse.read(STAGING, "resting"), "sincronizado_em") == [(EARLIER,)]
+    assert state(warehouse, *EVERYTHING, tenant_id="resting") == resting
     assert values(warehouse.read(INSTALLMENTS), "empresa_id", "parcela_id") == [
         ("faulty", "old"),
         ("good", "kept"),
@@ -166,7 +163,7 @@ def test_child_that_moves_to_another_parent_counts_as_changed(spark, warehouse):
             page("T", "parcelas", [{"id": "lost"}], run_id=run_id, scan_no=3, evento_id="unknown"),
         ]
         tries = frame(spark, API_PAGES, answers * 2)
-        sync.stage_children(warehouse, TenantSet(tries), RecordedSource(tries), now)
+        stage_children(warehouse, tries, RecordedSource(tries), now)
     children = warehouse.read(STAGING).where("endpoint = 'parcelas'")
     assert values(children, "id_externo", "sincronizado_em") == [("moves", LATER), ("stays", NOW)]
     assert values(warehouse.read(RUN_LOG), "run_id", "endpoint", "registros") == [
