@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.feeds import PAYABLE_FEED, RECEIVABLE_FEED
 from ledgerspark.functions.money import or_zero
+from ledgerspark.functions.text import fold
 
 PAYABLE = "PAGAR"
 RECEIVABLE = "RECEBER"
@@ -37,6 +38,11 @@ def on_side(side: str) -> Column:
     return F.col("tipo") == side
 
 
+def counterparty_key() -> Column:
+    """The folded name of who pays or is paid, as ``counterparty``; null if there is none."""
+    return F.nullif(fold("pessoa_nome"), F.lit("")).alias("counterparty")
+
+
 def signed(amount: Column) -> Column:
     """The amount as it moves cash: in for receivables, out for payables, null otherwise."""
     return F.when(on_side(RECEIVABLE), amount).when(on_side(PAYABLE), -amount)

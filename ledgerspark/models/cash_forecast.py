@@ -1,18 +1,20 @@
 """Weekly cash inflow and outflow to expect from the open installments.
 
-Installments are rarely paid on their due date, and some never are. The chance of still being
-unpaid so many days after the due date is learned per ledger side as a Kaplan-Meier curve, in which
-open installments count as "unpaid so far". Each tenant pays or collects at its own pace relative
-to that curve (proportional hazards). An open balance is then spread over the coming weeks, given
-how long it has been waiting already.
+Installments are rarely paid on their due date, and some never are. How late they are paid depends
+mostly on who pays, so counterparties are sorted into habits by the share of their past installments
+that were late. For each ledger side and habit, the chance of still being unpaid so many days after
+the due date is learned as a Kaplan-Meier curve, in which open installments count as "unpaid so
+far". An open balance is then spread over the coming weeks, given how long it has waited already.
 """
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +22,13 @@ from ledgerspark.functions.ledger import (
     PAID,
     PAYABLE,
     RECEIVABLE,
+    counterparty_key,
     days_past_due,
     on_side,
     open_balance,
 )
 from ledgerspark.functions.money import as_total, or_zero, total
-from ledgerspark.operators.frames import union_all
+from ledgerspark.operators.frames import lookup, named, union_all
 from ledgerspark.session import checkpoint
 from ledgerspark.tables import TENANT
 
@@ -34,11 +37,12 @@ from ledgerspark.tables import TENANT
 EARLIEST_DELAY = -30
 LATEST_DELAY = 365
 
+HABITS = 6
+
 _SIDES = (RECEIVABLE, PAYABLE)
+_PARTY = (TENANT, "tipo", "counterparty")
 _DAYS = LATEST_DELAY - EARLIEST_DELAY + 2
-
-# A tenant's pace starts out as if it had made this many payments exactly on the common curve.
-_PRIOR_PAYMENTS = 20
+_ASSUMED_PUNCTUAL_PAYMENTS = 9
 
 
 def _is_outstanding() -> Column:
@@ -53,67 +57,83 @@ def _curve_day(delay: Column) -> Column:
     return F.least(F.greatest(delay - EARLIEST_DELAY + 1, F.lit(0)), F.lit(_DAYS - 1))
 
 
-def _read_curve(curves: dict[str, np.ndarray], day: Column) -> Column:
-    """The value on ``day`` of the curve of the row's side."""
-    literals = {side: ", ".join(f"{value:.17e}" for value in curves[side]) for side in curves}
-    entries = ", ".join(f"'{side}', array({values})" for side, values in literals.items())
-    return F.get(F.expr(f"map({entries})[tipo]"), day)
+def _habit(seen: Column, late: Column) -> Column:
+    """From 0 for always on time up to always late; a party without a record is in the middle."""
+    return F.floor(HABITS * (or_zero(late) + 1) / (or_zero(seen) + 2)).alias("habit")
 
 
 @dataclass(frozen=True)
 class DelayModel:
-    """Per side, the share that is still ``unpaid`` by day; per tenant and side, its ``pace``."""
+    """Each party's ``records`` of lateness, and the ``curves`` of each side and habit."""
 
-    unpaid: dict[str, np.ndarray]
-    paces: DataFrame
+    records: DataFrame
+    curves: DataFrame
 
     @classmethod
     def fit(cls, installments: DataFrame, as_of: date) -> DelayModel:
         """Learn from the payments up to ``as_of``, and from how long the rest have waited."""
         settled = F.col("data_pagamento") <= as_of
         waited = days_past_due(F.when(settled, F.col("data_pagamento")).otherwise(as_of))
-        paid = (settled & (waited <= LATEST_DELAY)).eqNullSafe(True)
-        exits = checkpoint(
-            installments.where(F.col("tipo").isin(*_SIDES) & F.col("data_vencimento").isNotNull())
-            .where(F.col("data_pagamento").isNotNull() | _is_outstanding())
-            .groupBy(TENANT, "tipo", _curve_day(waited).alias("day"))
-            .agg(F.count("*").alias("left"), F.count_if(paid).alias("paid"))
+        outcome = {
+            "day": _curve_day(waited),
+            "paid": (settled & (waited <= LATEST_DELAY)).eqNullSafe(True),
+            "is_late": (waited > 0).cast("int"),
+            "is_known": (settled | (waited > 0)).eqNullSafe(True).cast("int"),
+        }
+        waits = checkpoint(
+            installments.where(F.col("data_pagamento").isNotNull() | _is_outstanding())
+            .groupBy(TENANT, "tipo", counterparty_key(), *named(outcome))
+            .count()
         )
-        hazards = _daily_hazards(exits)
-        exposure = _read_curve({side: h.cumsum() for side, h in hazards.items()}, F.col("day"))
-        expected = F.sum(F.col("left") * exposure)
-        pace = (F.sum("paid") + _PRIOR_PAYMENTS) / (expected + _PRIOR_PAYMENTS)
-        return cls(
-            {side: (1 - hazard).cumprod() for side, hazard in hazards.items()},
-            exits.groupBy(TENANT, "tipo").agg(pace.alias("pace")),
+        records = waits.groupBy(*_PARTY).agg(
+            F.expr("sum(is_known * count) AS seen"), F.expr("sum(is_late * count) AS late")
+        )
+        # An installment must not shape the habit that it is filed under, or curves look too sure.
+        habit = _habit(F.expr("seen - is_known"), F.expr("late - is_late"))
+        filed = lookup(waits, records, _PARTY).groupBy("tipo", habit, "day", "paid").sum("count")
+        return cls(records, _unpaid_curves(filed))
+
+    def expected_payments(self, outstanding: DataFrame, as_of: date, weeks: int) -> DataFrame:
+        """The balances ``due`` per tenant, side and due date, and each week's ``expected`` part."""
+        habit = _habit(F.col("seen"), F.col("late"))
+        balances = (
+            lookup(outstanding.select("*", counterparty_key()), self.records, _PARTY)
+            .groupBy(TENANT, "tipo", habit, "data_vencimento")
+            .agg(total(open_balance()).alias("due"))
         )
 
-    def expected_payments(self, balances: DataFrame, weeks: int) -> DataFrame:
-        """Spread over the weeks rows of tenant, ``tipo``, days ``waited`` and ``due``."""
-
-        def unpaid_after(days: Column) -> Column:
-            common = _read_curve(self.unpaid, _curve_day(F.col("waited") + days))
-            return F.pow(common, F.coalesce("pace", F.lit(1.0)))
+        def unpaid_after(week: Column | int) -> Column:
+            return F.get("unpaid", _curve_day(days_past_due(as_of) + 7 * week))
 
         week = F.col("week_no")
-        chance = F.try_divide(
-            unpaid_after(7 * (week - 1)) - unpaid_after(7 * week), unpaid_after(F.lit(0))
-        )
+        chance = (unpaid_after(week - 1) - unpaid_after(week)) / unpaid_after(0)
         return (
-            balances.join(self.paces, [TENANT, "tipo"], "left")
+            balances.join(F.broadcast(self.curves), ["tipo", "habit"])
             .withColumn("week_no", _each_week(weeks))
-            .withColumn("expected", (F.col("due") * or_zero(chance)).cast("decimal(32,6)"))
+            .withColumn("expected", (F.col("due") * chance).cast("decimal(32,6)"))
+            .drop("unpaid")
         )
 
 
-def _daily_hazards(exits: DataFrame) -> dict[str, np.ndarray]:
-    """Per side and day, the share of the installments still waiting that are paid on it."""
-    left, paid = ({side: np.zeros(_DAYS) for side in _SIDES} for _ in range(2))
-    # At most two sides times the days of the curve come back, whatever the size of the ledger.
-    for side, day, *counts in exits.groupBy("tipo", "day").sum("left", "paid").collect():
-        left[side][day], paid[side][day] = counts
-    # One more installment waiting keeps the curve above zero where the history is thin.
-    return {side: paid[side] / (left[side][::-1].cumsum()[::-1] + 1) for side in _SIDES}
+def _unpaid_curves(filed: DataFrame) -> DataFrame:
+    """One row per side and habit, with the share that is ``unpaid`` after each day.
+
+    ``filed`` has at most two rows per side, habit and day, whatever the size of the ledger.
+    """
+    kinds = list(itertools.product(_SIDES, range(HABITS)))
+    left, paid = np.zeros((2, len(kinds), _DAYS))
+    for side, habit, day, was_paid, count in filed.collect():
+        left[kinds.index((side, habit)), day] += count
+        paid[kinds.index((side, habit)), day] += count * was_paid
+    # Where the history is thin, a few payments on the due date make the forecast follow the books,
+    # and one more installment waiting keeps the curve above zero.
+    for counts in (left, paid):
+        counts[:, 1 - EARLIEST_DELAY] += _ASSUMED_PUNCTUAL_PAYMENTS
+    waiting = left[:, ::-1].cumsum(axis=1)[:, ::-1] + 1
+    unpaid = (1 - paid / waiting).cumprod(axis=1)
+    sides, habits = zip(*kinds)
+    curves = pa.table({"tipo": sides, "habit": habits, "unpaid": unpaid.tolist()})
+    return filed.sparkSession.createDataFrame(curves)
 
 
 def _each_week(weeks: int) -> Column:
@@ -132,15 +152,11 @@ def cash_forecast(installments: DataFrame, as_of: date, weeks: int = 13) -> Data
     be placed and are left out.
     """
     ledger = installments.where(F.col("tipo").isin(*_SIDES))
-    balances = (
-        ledger.where(_is_outstanding() & F.col("data_vencimento").isNotNull())
-        .groupBy(TENANT, "tipo", "data_vencimento", days_past_due(as_of).alias("waited"))
-        .agg(total(open_balance()).alias("due"))
-    )
+    dated = ledger.where(F.col("data_vencimento").isNotNull())
     week = F.col("week_no")
     uncertain = (
-        DelayModel.fit(ledger, as_of)
-        .expected_payments(balances, weeks)
+        DelayModel.fit(dated, as_of)
+        .expected_payments(dated.where(_is_outstanding()), as_of, weeks)
         .withColumn("due", F.when(_week_of("data_vencimento", as_of) == week, F.col("due")))
     )
     booked = (

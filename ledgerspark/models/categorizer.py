@@ -1,9 +1,9 @@
 """Suggesting a category for an installment, from each tenant's own past choices.
 
-The model is a set of rules, one per tenant and clue. A clue is a word or word pair of the
-description, the counterparty, or just the ledger side; its rule names the category that it went
-with most often. An installment's rules then vote, the more reliable ones much louder. As a clue
-has a single rule, scoring joins one row per clue however many categories a tenant has.
+The model is a set of rules, one per tenant and clue. A clue is a word of the description, the
+counterparty, or just the ledger side; its rule names the category that it went with most often. An
+installment's rules then vote, the more reliable ones much louder. As a clue has a single rule,
+scoring joins one row per clue however many categories a tenant has.
 """
 
 from __future__ import annotations
@@ -16,22 +16,24 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.ledger import is_past_due
 from ledgerspark.functions.text import fold, words
-from ledgerspark.operators.frames import compute_once, lookup
+from ledgerspark.operators.frames import lookup
 from ledgerspark.tables import TENANT
 
 # A rule's vote is its reliability to this power, so many vague clues cannot outvote a telling one.
 _SHARPNESS = 4
 
+# How many contrary uses a rule is assumed to have besides those seen, so that a clue that was seen
+# once does not look certain. A counterparty has to prove more, as most buy many kinds of things.
+_WORD_DOUBT = 1
+_COUNTERPARTY_DOUBT = 4
+
 
 def _clues(installments: DataFrame, *carried: str) -> DataFrame:
     """One row per installment and distinct ``clue``. The empty clue is one that every row has."""
-    tokens = F.col("words")
-    pairs = F.transform(tokens, lambda word, at: F.concat(word, F.lit(" "), F.get(tokens, at + 1)))
-    counterparty = F.concat(F.lit("@"), F.nullif(fold("pessoa_nome"), F.lit("")))
-    of_side = F.array_compact(F.concat(tokens, pairs, F.array(counterparty, F.lit(""))))
-    clues = F.transform(F.array_distinct(of_side), lambda clue: F.concat_ws(":", "tipo", clue))
-    worded = compute_once(installments, words=words("descricao"))
-    return worded.select(TENANT, *carried, F.explode(F.array_append(clues, "")).alias("clue"))
+    counterparty = F.concat_ws("", F.lit("@"), fold("pessoa_nome"))
+    of_side = F.array_union(words("descricao"), F.array(counterparty, F.lit("")))
+    clues = F.transform(of_side, lambda clue: F.concat_ws(":", clue, "tipo"))
+    return installments.select(TENANT, *carried, F.explode(F.array_append(clues, "")).alias("clue"))
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,8 @@ class Categorizer:
     def fit(cls, categorized: DataFrame) -> Categorizer:
         """Learn from installments that have a category."""
         uses = _clues(categorized, "categoria_id").groupBy(TENANT, "clue", "categoria_id").count()
-        # One extra use in the denominator keeps a clue that was seen once from looking certain.
-        reliability = F.max("count") / (F.sum("count") + 1)
+        doubt = F.when(F.col("clue").startswith("@"), _COUNTERPARTY_DOUBT).otherwise(_WORD_DOUBT)
+        reliability = F.max("count") / (F.sum("count") + doubt)
         most_used = F.min_by("categoria_id", F.struct(-F.col("count"), "categoria_id"))
         return cls(
             uses.groupBy(TENANT, "clue").agg(

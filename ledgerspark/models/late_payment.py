@@ -14,8 +14,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.ledger import CANCELLED, RECEIVABLE, is_past_due, on_side
-from ledgerspark.functions.text import fold
+from ledgerspark.functions.ledger import (
+    CANCELLED,
+    RECEIVABLE,
+    counterparty_key,
+    is_past_due,
+    on_side,
+)
 from ledgerspark.operators.frames import lookup
 from ledgerspark.session import checkpoint
 from ledgerspark.tables import TENANT
@@ -28,10 +33,6 @@ def _is_late() -> Column:
     return F.col("data_pagamento").isNull() | (F.col("data_pagamento") > F.col("data_vencimento"))
 
 
-def _counterparty() -> Column:
-    return F.nullif(fold("pessoa_nome"), F.lit("")).alias("counterparty")
-
-
 @dataclass(frozen=True)
 class LatePaymentModel:
     """Late rates at three levels. The two frames can be written and read back like any table."""
@@ -44,7 +45,7 @@ class LatePaymentModel:
     def fit(cls, history: DataFrame) -> LatePaymentModel:
         """Learn from receivables whose due date has passed."""
         counts = checkpoint(
-            history.groupBy(TENANT, _counterparty()).agg(
+            history.groupBy(TENANT, counterparty_key()).agg(
                 F.count("*").alias("seen"), F.count_if(_is_late()).alias("late")
             )
         )
@@ -61,7 +62,7 @@ class LatePaymentModel:
 
     def score(self, receivables: DataFrame) -> DataFrame:
         """Add ``risk`` from the finest level that knows the row. Only tenant and name are read."""
-        rows = receivables.select("*", _counterparty())
+        rows = receivables.select("*", counterparty_key())
         own = self.counterparty_rates.withColumnRenamed("rate", "own_rate")
         rows = lookup(lookup(rows, own, [TENANT, "counterparty"]), self.tenant_rates, [TENANT])
         risk = F.coalesce("own_rate", "rate", F.lit(self.overall_rate))

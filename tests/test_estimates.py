@@ -141,21 +141,21 @@ def test_every_row_of_a_known_tenant_gets_one_of_its_categories(spark, odd_expor
     ) == suggested
 
 
-def test_forecast_moves_money_by_the_learned_delay(spark):
+def test_forecast_moves_money_by_each_counterpartys_delay(spark):
     due, days = date(2023, 1, 1), timedelta(days=1)
-    history = [{"data_vencimento": due, "data_pagamento": due + 14 * days}] * 160
-    history += [{"data_vencimento": due, "valor_previsto": 1}] * 39
-    upcoming = {"data_vencimento": TODAY + days, "valor_previsto": 1200, "valor_pago": 200}
+    history = [{"data_vencimento": due, "data_pagamento": due + 14 * days}] * 1600
+    history += [{"data_vencimento": due, "valor_previsto": 1}] * 390
+    upcoming = {"data_vencimento": TODAY + days, "valor_previsto": 2200, "valor_pago": 200}
+    stranger = {"pessoa_nome": "New", "data_vencimento": TODAY + 22 * days, "valor_previsto": 100}
     booked = {"tipo": "PAGAR", "data_pagamento": TODAY + 7 * days, "valor_pago": 50}
-    facts = ledger(spark, [*history, upcoming, upcoming | {"status": "Cancelado "}, booked])
+    ahead = [upcoming, upcoming | {"status": "Cancelado "}, stranger, booked]
+    facts = ledger(spark, history + ahead, pessoa_nome="Slow")
     weeks = rows(cash_forecast.cash_forecast(facts, TODAY, weeks=4).orderBy("week_no"))
     assert [week["semana"] for week in weeks] == [TODAY + n * days for n in (1, 8, 15, 22)]
-    assert [week["entrada_a_vencer"] for week in weeks] == [1000, 0, 0, 0]
+    assert [week["entrada_a_vencer"] for week in weeks] == [2000, 0, 0, 100]
+    assert [week["entrada_esperada"] for week in weeks] == [9, 0, 1600, 90]
     assert [week["saida_esperada"] for week in weeks] == [50, 0, 0, 0]
-    assert [
-        float(week["entrada_esperada"]) for week in weeks
-    ] == pytest.approx([0, 0, 800, 0], abs=5)
-    assert weeks[-1]["saldo_acumulado"] == weeks[2]["entrada_esperada"] - 50
+    assert [week["saldo_acumulado"] for week in weeks] == [-41, -41, 1559, 1649]
 
 
 def test_forecast_beats_due_dates_on_a_held_out_quarter(spark, sample):
