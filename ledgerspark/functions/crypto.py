@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import secrets
 
-import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ class MasterKey:
         key = hashlib.pbkdf2_hmac(
             "sha256", passphrase.encode(), _DERIVATION_SALT, _DERIVATION_STEPS
         )
-        self._key = spark.createDataFrame(pa.table({"master_key": [key]}))
+        self._key = spark.sql("VALUES (:key) AS keys(master_key)", {"key": key})
 
     @classmethod
     def random(cls, spark: SparkSession) -> MasterKey:

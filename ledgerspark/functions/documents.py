@@ -7,11 +7,12 @@ keeps numbers as decimals, so amounts of up to 38 digits stay exact.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerspark.session import built_once
+
 # The members that may hold a record's id, and those that may hold a page's list, by priority.
 ID_MEMBERS = ("id", "uuid", "codigo")
 FLAT_ID_MEMBERS = (*ID_MEMBERS, "identificador")
@@ -39,7 +40,7 @@ def parse_whole(text: Column) -> Column:
     return F.transform(F.array(F.try_parse_json(wrapped)), first_if_whole)[0]
 
 
-@cache
+@built_once
 def plain_numbers(column: str) -> Column:
     """The JSON text in a column with numbers such as ``1.5e3`` respelled as ``1500``.
 

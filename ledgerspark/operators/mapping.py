@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import typed
 from ledgerspark.functions.documents import field
 from ledgerspark.operators.frames import compute_once, named
-from ledgerspark.session import checkpoint
+from ledgerspark.session import built_once, checkpoint
 from ledgerspark.tables import RECORD_KEY, TENANT
 
 MALFORMED = "malformed"
@@ -89,7 +89,7 @@ class PayloadMapping:
         self.endpoints = endpoints
         self._read = read
 
-    @cached_property
+    @built_once
     def _expressions(self) -> tuple[Payload, dict[str, Column], Column]:
         payload = Payload()
         columns = self._read(payload)
@@ -110,7 +110,7 @@ class PayloadMapping:
 
         Each payload is parsed once, and each checked member is extracted and converted once.
         """
-        payload, columns, findings = self._expressions
+        payload, columns, findings = self._expressions()
         parsed = (
             staging.where(F.col("endpoint").isin(*self.endpoints))
             .withColumn("_parsed", F.try_parse_json("payload"))

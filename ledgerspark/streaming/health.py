@@ -13,12 +13,13 @@ from ledgerspark.tables import RUN_LOG, SYNC_HEALTH
 class HealthStream(StreamJob):
     """Aggregates in Spark's state store and upserts the hours that changed into ``SYNC_HEALTH``.
 
-    The state has one row per endpoint and hour whatever the number of tenants, so it can do
-    without a watermark. Each batch carries whole totals, which makes the upsert repeatable.
+    The state has one row per endpoint and hour whatever the number of tenants, so it needs few
+    partitions and no watermark. Each batch carries whole totals, so the upsert can be repeated.
     """
 
     landed_table = RUN_LOG
     arrival_column = "id"
+    stream_settings = {"spark.sql.shuffle.partitions": 4}
 
     def transform(self, landed: DataFrame) -> DataFrame:
         return hourly_health(landed)

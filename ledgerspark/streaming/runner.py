@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from typing import ClassVar
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerspark.session import settings
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import Table
 
@@ -30,6 +31,7 @@ class StreamJob(ABC):
 
     landed_table: ClassVar[Table]
     arrival_column: ClassVar[str]
+    stream_settings: ClassVar[Mapping[str, object]] = {}
 
     def __init__(self, warehouse: Warehouse, clock: Callable[[], datetime] = utc_now) -> None:
         self.warehouse = warehouse
@@ -59,14 +61,16 @@ class StreamJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         landed = reader.option("recursiveFileLookup", "true").parquet(landing)
-        return (
+        writer = (
             self.transform(landed)
             .writeStream.outputMode("update")
             .foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", progress)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        # A stream keeps a copy of the settings that it was started with.
+        with settings(self.warehouse.spark, self.stream_settings):
+            return writer.start()
 
     def catch_up(self, landing: str, progress: str, files_per_batch: int | None = None) -> None:
         """Process everything that has landed since the last run, then stop."""

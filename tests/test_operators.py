@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import hierarchy, ordering
 from ledgerspark.operators.merge import upsert
 from ledgerspark.operators.tenancy import TenantSet
+from ledgerspark.session import settings
 from ledgerspark.tables import COST_CENTERS
-from tests.helpers import assert_same_rows, frame, rows, settings, values
+from tests.helpers import assert_same_rows, frame, rows, values
 
 
 @pytest.fixture

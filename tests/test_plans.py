@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark import session
 from ledgerspark.operators.frames import lookup
 from ledgerspark.operators.staging import identify_payloads
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.queries import finance, ingestion, mart, monitoring
 from ledgerspark.queries.context import read
+from ledgerspark.session import scratch_folder, settings, shared_folder
 from ledgerspark.tables import COST_CENTERS, FEED_RECORDS
-from tests.helpers import executed_plan, settings
+from tests.helpers import executed_plan
 
 # Makes a few megabytes behave as terabytes would: nothing is broadcast, and skew is noticed.
 AT_SCALE = {
@@ -98,4 +99,10 @@ def test_hot_tenant_is_written_by_many_tasks(warehouse, skewed):
 def test_scratch_space_follows_the_session_setting(spark):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {"spark.checkpoint.dir": "hdfs://shared/space/"}):
-            assert session.scratch_folder(spark, "job").startswith("hdfs://shared/space/job-")
+            assert scratch_folder(spark, "job").startswith("hdfs://shared/space/job-")
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
