@@ -16,6 +16,7 @@ from ledgerspark.reports.cash_flow import cash_flow_series
 from ledgerspark.reports.income import income_by_month
 from ledgerspark.reports.installments import installment_detail, kpi_summary
 from ledgerspark.session import in_parallel
+from ledgerspark.sources.files import Folder
 from ledgerspark.tables import INSTALLMENTS, MONEY_TOTAL, Table
 
 CASH_FLOW_VIEW = "vw_fluxo_caixa_diario"
@@ -37,6 +38,7 @@ def publish_mart(
     """
     if not re.fullmatch(r"\w+", database):
         raise ValueError(f"not a database name: {database!r}")
+    folder = Folder(spark, folder).qualified()
     edition = f"{folder}/edition-{uuid.uuid4().hex}"
     locations = {table: f"{edition}/{table.name}" for table in mart}
     writes = (partial(t.conform(mart[t]).write.parquet, path) for t, path in locations.items())

@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same wherever it is stored."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def has(self, name: str = "") -> bool:
         """Whether the named entry, or the folder itself, exists."""
         return self._files.exists(self._at(name))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 
 from ledgerspark import cli
+from ledgerspark.functions.crypto import MasterKey
 from ledgerspark.queries.context import NOW
+from ledgerspark.sinks.dashboard import read_documents
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import REGISTRY
-from tests.helpers import values
+from ledgerspark.tables import REGISTRY, TENANT_REQUESTS, TOKEN_GRANTS
+from tests.helpers import frame, values
 
 
 def test_load_sync_and_report(spark, odd_export, tmp_path, capsys):
@@ -40,3 +42,28 @@ def test_missing_secret_fails_the_job(spark, tmp_path, monkeypatch, caplog):
     monkeypatch.delenv(cli.MASTER_KEY, raising=False)
     assert cli.main(["rotate-key", str(tmp_path)]) == 1
     assert cli.MASTER_KEY in caplog.text
+
+
+def test_onboarding_from_an_empty_warehouse(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+
+    def run(command, *options):
+        assert cli.main([command, warehouse.root, *map(str, options)]) == 0
+
+    # The keys and the token are made up.
+    monkeypatch.setenv(cli.MASTER_KEY, "first key")
+    monkeypatch.setenv(cli.NEW_MASTER_KEY, "second key")
+    request = {"request_id": 1, "requested_at": NOW, "acao": "create", "nome": "Acme"}
+    frame(spark, TENANT_REQUESTS, [request]).write.parquet(str(tmp_path / "requests"))
+    run("registry", "create", "--requests", tmp_path / "requests")
+
+    ((tenant,),) = values(warehouse.read(REGISTRY), "id")
+    grant = {"grant_id": 1, "granted_at": NOW, "empresa_id": tenant, "refresh_token": "token"}
+    frame(spark, TOKEN_GRANTS, [grant]).write.parquet(str(tmp_path / "grants"))
+    run("store-tokens", "--grants", tmp_path / "grants")
+    run("rotate-key")
+    opened = MasterKey(spark, "second key").decrypt("refresh_token_enc")
+    assert values(warehouse.read(REGISTRY).select(opened)) == [("token",)]
+
+    run("export-dashboards", "--to", tmp_path / "dashboards")
+    assert values(read_documents(spark, str(tmp_path / "dashboards")), "nome") == [("Acme",)]

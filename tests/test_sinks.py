@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -23,8 +24,9 @@ from tests.helpers import assert_same_rows, frame, rows, values
 
 def test_views_equal_the_reports_and_follow_a_new_publication(spark, odd_export, tmp_path):
     everything = read(spark, odd_export, INSTALLMENTS)
+    relative_folder = os.path.relpath(tmp_path / "the team's mart")
     for published in (everything, everything.where("empresa_id = 'big'")):
-        catalog.publish_mart(spark, {INSTALLMENTS: published}, str(tmp_path), "bi", TODAY)
+        catalog.publish_mart(spark, {INSTALLMENTS: published}, relative_folder, "bi", TODAY)
         expected = {
             INSTALLMENTS.name: published,
             catalog.CASH_FLOW_VIEW: cash_flow_daily(published),
