@@ -181,56 +181,53 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerspark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(method: Callable) -> argparse.ArgumentParser:
+    def command(method: Callable, *required_paths: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__)
         sub.set_defaults(method=method)
-        sub.add_argument("folder", help="the warehouse")
-        sub.add_argument("--now", type=_moment, help="an ISO time to use as the clock")
-        sub.add_argument("--output", help="a new folder for all rows of the result")
-        sub.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
+        _add_common_options(sub)
+        for option in required_paths:
+            sub.add_argument(option, required=True, metavar="PATH")
         return sub
 
-    load = command(Commands.load)
-    load.add_argument("--export", required=True)
-    load.add_argument("--buckets", type=int)
-
-    syncing = command(Commands.sync)
-    source = syncing.add_mutually_exclusive_group(required=True)
-    source.add_argument("--landing", help="call the API and keep its answers here")
-    source.add_argument("--pages", help="replay recorded answers instead")
-    chosen = syncing.add_mutually_exclusive_group()
-    chosen.add_argument("--tenant")
-    chosen.add_argument("--requests")
-    for profiled in (syncing, command(Commands.refresh_mart)):
-        profiled.add_argument("--profile", choices=PROFILES, default="standard")
-    command(Commands.fetch).add_argument("--landing", required=True)
-
-    registry = command(Commands.registry)
-    registry.add_argument("action", choices=REGISTRY_JOBS)
-    registry.add_argument("--requests", required=True)
-    command(Commands.store_tokens).add_argument("--grants", required=True)
+    command(Commands.load, "--export").add_argument("--buckets", type=int)
+    _add_sync_options(command(Commands.sync))
+    command(Commands.refresh_mart).add_argument("--profile", choices=PROFILES, default="standard")
+    command(Commands.fetch, "--landing")
+    command(Commands.registry, "--requests").add_argument("action", choices=REGISTRY_JOBS)
+    command(Commands.store_tokens, "--grants")
     command(Commands.rotate_key)
+    command(Commands.publish, "--to").add_argument("--database", default="mart")
+    command(Commands.export_ledger, "--to")
+    command(Commands.export_dashboards, "--to")
+    command(Commands.unused_folders)
 
-    stream = command(Commands.stream)
+    stream = command(Commands.stream, "--landing", "--progress")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--landing", required=True)
-    stream.add_argument("--progress", required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    publish = command(Commands.publish)
-    publish.add_argument("--database", default="mart")
-    for sink in (publish, command(Commands.export_ledger), command(Commands.export_dashboards)):
-        sink.add_argument("--to", required=True)
-    command(Commands.unused_folders)
-
-    query = command(Commands.query)
-    query.add_argument(
-        "name", choices=sorted(queries.by_name()), metavar="name", help="%(choices)s"
-    )
-    query.add_argument("--tenant")
+    query, names = command(Commands.query), sorted(queries.by_name())
+    query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
+    query.add_argument("--tenant", help="read only this tenant's rows")
     return parser
 
 
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("folder", help="the warehouse")
+    command.add_argument("--now", type=_moment, help="an ISO time to use as the clock")
+    command.add_argument("--output", help="a new folder for all rows of the result")
+    command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
+
+
+def _add_sync_options(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="call the API and keep its answers here")
+    source.add_argument("--pages", help="replay recorded answers instead")
+    chosen = command.add_mutually_exclusive_group()
+    chosen.add_argument("--tenant", help="sync this tenant instead of the due ones")
+    chosen.add_argument("--requests", help="sync the tenants of these manual requests")
+    command.add_argument("--profile", choices=PROFILES, default="standard")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Exits with 1 if the job failed; tenants that failed are in its rows."""
     options = _parser().parse_args(arguments)

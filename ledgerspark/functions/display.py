@@ -16,7 +16,7 @@ def text_or(text: Column | str, placeholder: str = DASH) -> Column:
 
 
 def _grouped(number: Column, decimals: int) -> Column:
-    # format_number alone rounds half to even.
+    # On its own, format_number would take a half to the even digit.
     return F.translate(F.format_number(F.round(number, decimals), decimals), ",.", ".,")
 
 

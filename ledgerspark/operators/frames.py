@@ -20,12 +20,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns, such as parsed JSON, so that they are evaluated once per row.
+    """Add or replace costly columns, such as parsed JSON, evaluating them once per row.
 
     Catalyst pushes a later filter below a plain projection by copying the expressions into it,
     which would parse a document again for every test. It does not look through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
+    others = [name for name in rows.columns if name not in columns]
+    packed = rows.withColumn("_once", F.struct(*named(columns)))
+    return packed.selectExpr(*others, "inline(array(_once))")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

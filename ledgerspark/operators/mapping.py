@@ -44,7 +44,7 @@ class Payload:
 
     def required_text(self, member: str) -> Column:
         """A member without which the record is rejected."""
-        self.texts[member] = field(F.col("_parsed"), member)
+        self.texts[member] = self.text(member)
         self.checks[member] = MISSING, F.col(f"texts.{member}").isNull()
         return F.col(f"texts.{member}")
 
@@ -73,9 +73,9 @@ class Payload:
         name = f"{member}_{read.__name__}"
         value = F.col(name)
         if name not in self.values:
-            self.values[name] = read(F.col(f"_texts.{member}"))
+            self.values[name] = read(F.col(f"texts.{member}"))
         if member not in self.checks:
-            self.texts[member] = field(F.col("_parsed"), member)
+            self.texts[member] = self.text(member)
             self.checks[member] = MALFORMED, typed.is_malformed(F.col(f"texts.{member}"), value)
         return value
 
@@ -113,11 +113,11 @@ class PayloadMapping:
         payload, columns, findings = self._expressions()
         parsed = (
             staging.where(F.col("endpoint").isin(*self.endpoints))
-            .withColumn("_parsed", F.try_parse_json("payload"))
-            .withColumn("_texts", F.struct(*named(payload.texts)))
+            .withColumn("document", F.try_parse_json("payload"))
+            .withColumn("texts", F.struct(*named(payload.texts)))
         )
         read = compute_once(
-            parsed, document=F.col("_parsed"), texts=F.col("_texts"), **payload.values
+            parsed, document=F.col("document"), texts=F.col("texts"), **payload.values
         )
         records = read.select(*RECORD_KEY, *carried, *named(columns), findings.alias("findings"))
         collisions = shared_ids(staging, self.endpoints) if len(self.endpoints) > 1 else None

@@ -38,7 +38,11 @@ def _versions(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def paged_scan(spark: SparkSession, data: Data, rules: PagingRules = PagingRules()) -> DataFrame:
-    """The outcome of every recorded scan under the paging and retry rules."""
+    """The outcome of every recorded scan: its status, and the tries, pages and records it used.
+
+    ``rules`` sets the first page, the page size and the attempt limit. The recording stands in for
+    ``sources.live.Fetcher``, which lands the same rows from the API and waits between its tries.
+    """
     tries = read(spark, data, API_PAGES).where(F.col("endpoint") != CHILD_FEED)
     scans = PagedReader(tries, rules).scans()
     return scans.select(*SCAN_KEY, "status", "requests", "pages_read", "records_read")
@@ -130,7 +134,10 @@ def stage_upsert(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFr
 
 
 def stage_feeds(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
-    """Merge every successful recorded feed into staging; returns the written table."""
+    """Merge every successful recorded feed into staging, and log all feeds.
+
+    Returns the written table. Rows that this load wrote carry their record's position in the feed.
+    """
     warehouse, tries = trial_warehouse(spark, data), read(spark, data, API_PAGES)
     stage_pages(warehouse, tries, now)
     return warehouse.read(STAGING).select(*_STAGED, *POSITION)

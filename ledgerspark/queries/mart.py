@@ -28,7 +28,10 @@ def _upserted(spark: SparkSession, data: Data, load: mart.Load) -> DataFrame:
 
 
 def build_mart(spark: SparkSession, data: Data) -> DataFrame:
-    """Upsert the dimensions and replace the facts; returns each tenant's status and totals."""
+    """Upsert the dimensions and replace the facts; returns each tenant's status and totals.
+
+    A tenant with rejects keeps its stored mart as ``error``, and one without staging ``untouched``.
+    """
     return _refreshed(spark, data, mart.FULL_REFRESH)
 
 

@@ -34,7 +34,10 @@ def _sync(spark: SparkSession, data: Data, profile: SyncProfile = STANDARD) -> S
 
 
 def sync_due_tenants(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
-    """Run the scheduled sync; returns what it did for each due tenant."""
+    """Run the scheduled sync: stage and log the due tenants' feeds, refresh their mart, stamp them.
+
+    Returns what it did for each due tenant, read from the written tables.
+    """
     summary = _sync(spark, data).due_tenants(now).summary()
     return summary.select(
         TENANT,

@@ -31,9 +31,8 @@ def child_versions(
     parent counts as changed.
     """
     reader = PagedReader(child_tries.where(F.col("page_no") == rules.first_page), rules)
-    answers = reader.records_of(reader.pages).withColumnRenamed("document", "as_sent")
-    children = lookup(answers, parents, [TENANT, "evento_id"], "inner")
+    children = lookup(reader.records_of(reader.pages), parents, [TENANT, "evento_id"], "inner")
     tagged = with_members(
-        F.col("as_sent"), _evento_id=F.col("evento_id"), _evento_tipo=F.col("evento_tipo")
+        F.col("document"), _evento_id=F.col("evento_id"), _evento_tipo=F.col("evento_tipo")
     )
     return identify_documents(compute_once(children, document=tagged), FLAT_ID_MEMBERS)
