@@ -17,7 +17,8 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
 def fold(text: Column | str) -> Column:
     """Lower case without accents or punctuation, words one space apart: ``S.A.`` becomes ``sa``."""
-    plain = F.translate(F.lower(text), _ACCENTED, _UNACCENTED)
+    # Going through upper case also equates letters that have no single capital, such as ß and ss.
+    plain = F.translate(F.lower(F.upper(text)), _ACCENTED, _UNACCENTED)
     joined = F.regexp_replace(plain, r"[\x{0300}-\x{036F}\p{Cf}.']", "")
     return F.trim(F.regexp_replace(joined, r"[\p{P}\p{Z}\s]+", " "))
 

@@ -153,6 +153,8 @@ class Sync:
         self._finished(Step.MART, mart.refreshed)
         stamp_last_sync(self.warehouse, mart.refreshed, now)
         self._finished(Step.STAMPS, mart.refreshed)
+        if left_out := len(wanted) - len(mart.refreshed):
+            log.warning("%d tenants were held back or have no valid token", left_out)
         return SyncResult(self.warehouse, wanted, feeds, mart, now)
 
     def _stage(self, tries: DataFrame, now: datetime) -> DataFrame:

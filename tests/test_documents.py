@@ -44,6 +44,10 @@ def test_numbers_keep_every_digit_and_strings_are_left_alone(spark):
     check(spark, compact, cases)
 
 
+def test_last_of_two_equally_named_members_counts(spark):
+    check(spark, compact, {'{"a": 1, "a": 2}': '{"a":2}'})
+
+
 def test_record_id(spark):
     cases = {
         '{"id": null, "uuid": "u", "codigo": 3}': "u",

@@ -68,13 +68,16 @@ def test_failed_feed_is_rolled_back_whole_and_logged_once(spark, warehouse):
     full = [{"id": number} for number in range(100)]
     broken = page("T", "vendas", [], page_no=2, http_status=401)
     tries = frame(spark, API_PAGES, [*run("T", vendas=full, centros_custo=[{"id": 1}, {}]), broken])
-    fill(warehouse, {RUN_LOG: [{"id": 40, "empresa_id": "other"}]})
+    imported = staged("T", "vendas", id=1, imported=True)
+    fill(warehouse, {RUN_LOG: [{"id": 40, "empresa_id": "other"}], STAGING: [imported]})
     for now in (NOW, LATER):
         stage_pages(warehouse, tries, now)
 
-    assert values(
-        warehouse.read(STAGING), "endpoint", "sincronizado_em"
-    ) == [("centros_custo", NOW)]
+    hashed = warehouse.read(STAGING).where("hash_payload IS NOT NULL")
+    assert values(hashed, "endpoint", "sincronizado_em") == [
+        ("centros_custo", NOW),
+        ("vendas", EARLIER),
+    ]
     log = warehouse.read(RUN_LOG)
     assert values(log, "id") == [(number,) for number in range(40, 47)]
     assert values(
