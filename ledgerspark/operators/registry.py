@@ -35,12 +35,21 @@ def has_refresh_token() -> Column:
     return F.col("refresh_token_enc").isNotNull()
 
 
+def is_scheduled() -> Column:
+    """Whether the tenant is active, authorized and set to sync on a schedule."""
+    return F.col("ativo") & F.col("sync_ativo") & has_refresh_token()
+
+
+def periods_have_passed(since: str, now: datetime, periods: int = 1) -> Column:
+    """Whether the time in a column is null or more than some of the tenant's sync periods ago."""
+    waited = F.unix_micros(F.lit(now)) - F.unix_micros(since)
+    allowed = F.col("sync_frequencia_min").cast("bigint") * (periods * 60_000_000)
+    return F.col(since).isNull() | (waited > allowed)
+
+
 def is_due(now: datetime) -> Column:
-    """Whether the tenant syncs on a schedule, and more than its own period has passed."""
-    waited = F.unix_micros(F.lit(now)) - F.unix_micros("ultimo_sync_em")
-    period = F.col("sync_frequencia_min").cast("bigint") * 60_000_000
-    stale = F.col("ultimo_sync_em").isNull() | (waited > period)
-    return F.col("ativo") & F.col("sync_ativo") & has_refresh_token() & stale
+    """Whether the scheduled sync should take the tenant."""
+    return is_scheduled() & periods_have_passed("ultimo_sync_em", now)
 
 
 def credential(now: datetime) -> Column:

@@ -29,6 +29,11 @@ def cash_projection(spark: SparkSession, data: Data, as_of: date = TODAY) -> Dat
     return cash_flow.cash_projection(read(spark, data, INSTALLMENTS), as_of)
 
 
+def cash_flow_series(spark: SparkSession, data: Data) -> DataFrame:
+    """The daily flows for a chart, with zero for null."""
+    return cash_flow.cash_flow_series(read(spark, data, INSTALLMENTS))
+
+
 def running_balance(spark: SparkSession, data: Data) -> DataFrame:
     """The daily flows with the cumulative realized balance."""
     return cash_flow.running_balance(read(spark, data, INSTALLMENTS))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.queries.context import Data, read, read_all
+from ledgerspark.queries.context import NOW, Data, read, read_all
 from ledgerspark.reports import quality, runs
 from ledgerspark.tables import (
+    ACCOUNTS,
+    CATEGORIES,
+    COST_CENTERS,
     INSTALLMENTS,
     REGISTRY,
     RUN_LOG,
@@ -31,6 +36,11 @@ def sync_failure_streaks(spark: SparkSession, data: Data) -> DataFrame:
     return runs.failure_streaks(read(spark, data, RUN_LOG))
 
 
+def feed_freshness(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
+    """The last success of every scheduled feed, and whether that is too long ago."""
+    return runs.feed_freshness(*read_all(spark, data, REGISTRY, RUN_LOG), now)
+
+
 def check_constraints(spark: SparkSession, data: Data) -> DataFrame:
     """Pending records and requests that break a key, uniqueness or not-null rule."""
     pending = read_all(spark, data, STAGING, REGISTRY, TENANT_REQUESTS)
@@ -43,6 +53,12 @@ def check_orphans(spark: SparkSession, data: Data) -> DataFrame:
     return quality.orphans(read(spark, data, REGISTRY), tables)
 
 
+def check_dimensions(spark: SparkSession, data: Data) -> DataFrame:
+    """Categories, cost centers and accounts that installments name and the dimensions lack."""
+    mart = read_all(spark, data, INSTALLMENTS, CATEGORIES, COST_CENTERS, ACCOUNTS)
+    return quality.missing_dimensions(*mart)
+
+
 def mart_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Per tenant, how many installments differ between staging and the mart."""
     return quality.mart_reconciliation(*read_all(spark, data, STAGING, INSTALLMENTS))

@@ -2,12 +2,4 @@ SELECT *,
        (sum(entrada_realizada - saida_realizada)
             OVER (PARTITION BY empresa_id ORDER BY data NULLS LAST))::DECIMAL(28, 2)
            AS saldo_acumulado
-FROM (
-    SELECT empresa_id,
-           data_ref AS data,
-           coalesce(entrada_realizada, 0) AS entrada_realizada,
-           coalesce(saida_realizada, 0) AS saida_realizada,
-           coalesce(entrada_prevista, 0) AS entrada_prevista,
-           coalesce(saida_prevista, 0) AS saida_prevista
-    FROM daily_flows
-)
+FROM flow_series

@@ -62,6 +62,32 @@ def orphans(registry: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.join(registry, F.col(TENANT) == F.col("id"), "left_anti")
 
 
+def missing_dimensions(
+    installments: DataFrame, categories: DataFrame, cost_centers: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """The category, cost center and account ids that installments use and no dimension row has.
+
+    Reports leave these amounts out or show them without a name.
+    """
+    known_ids = {
+        "categoria_id": categories.select(TENANT, "categoria_id"),
+        "centro_custo_id": cost_centers.select(TENANT, "centro_id"),
+        "conta_id": accounts.select(TENANT, "conta_id"),
+    }
+    link = [TENANT, "column_name", "missing_id"]
+    known = union_all(
+        ids.toDF(TENANT, "missing_id").withColumn("column_name", F.lit(column))
+        for column, ids in known_ids.items()
+    )
+    return (
+        installments.unpivot([TENANT, "valor_previsto"], list(known_ids), *link[1:])
+        .where(F.col("missing_id").isNotNull())
+        .groupBy(*link)
+        .agg(F.count("*").alias("qtd_parcelas"), total("valor_previsto").alias("valor_previsto"))
+        .join(known, link, "left_anti")
+    )
+
+
 def mart_reconciliation(staging: DataFrame, installments: DataFrame) -> DataFrame:
     """How far each tenant's stored installments have drifted from what staging would give."""
     key = [TENANT, "tipo", "parcela_id"]

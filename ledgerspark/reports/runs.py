@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ledgerspark.feeds import ERROR, FEEDS, RUNNING, SUCCESS
 from ledgerspark.functions.money import or_zero, share
 from ledgerspark.operators.merge import latest_per_key
 from ledgerspark.operators.ordering import stretches, top_per_group
+from ledgerspark.operators.registry import is_scheduled, periods_have_passed
 from ledgerspark.tables import TENANT
 
 _LOG_ORDER = ("iniciado_em", "id")
@@ -63,6 +66,29 @@ def failure_streaks(log: DataFrame, min_failures: int = 2) -> DataFrame:
     )
 
 
+def feed_freshness(
+    registry: DataFrame, log: DataFrame, now: datetime, missed_periods: int = 3
+) -> DataFrame:
+    """When each feed of each scheduled tenant was last tried and last succeeded.
+
+    The last-sync stamp advances even if feeds fail, so it cannot tell how old the data is. A feed
+    is ``stale`` if it has not succeeded within ``missed_periods`` of its tenant's own periods.
+    """
+    feed = [TENANT, "endpoint"]
+    started = F.col("iniciado_em")
+    latest = log.groupBy(*feed).agg(
+        F.max(started).alias("last_try_at"),
+        F.max(F.when(F.col("status") == SUCCESS, started)).alias("last_success_at"),
+    )
+    expected = registry.where(is_scheduled()).select(
+        F.col("id").alias(TENANT),
+        F.explode(F.lit(list(FEEDS))).alias("endpoint"),
+        "sync_frequencia_min",
+    )
+    stale = periods_have_passed("last_success_at", now, missed_periods)
+    return expected.join(latest, feed, "left").withColumn("stale", stale)
+
+
 def hourly_health(log: DataFrame) -> DataFrame:
     """Runs, failures, records and the slowest run per endpoint and UTC hour; also for a stream."""
     status = F.col("status")
