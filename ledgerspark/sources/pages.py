@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from ledgerspark.feeds import CHILD_FEED, ERROR, SCANS, SUCCESS, PagingRules
 from ledgerspark.functions.documents import ID_MEMBERS, envelope_records, parse_whole, plain_numbers
 from ledgerspark.functions.money import or_zero
-from ledgerspark.operators.frames import compute_once, lookup
+from ledgerspark.operators.frames import compute_once
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import checkpoint
 from ledgerspark.tables import API_PAGES, FEED_KEY, PAGE_KEY, SCAN_KEY, TENANT
 
+_PAGES_PER_PART = 256
+
 
 class PageSource(Protocol):
     """Where a sync gets its answers: ``RecordedSource`` or ``plans.fetch.LiveSource``."""
@@ -163,9 +165,9 @@ class PagedReader:
         """One row per scan that has tries, with its status and what it read before it ended."""
         full = or_zero("records") >= self._rules.page_size
         ends = self.pages.where(~full).groupBy(*SCAN_KEY).agg(F.min("page_no").alias("last_page"))
-        reached = lookup(self.pages, ends, SCAN_KEY).where(F.col("page_no") <= F.col("last_page"))
         return (
-            reached.groupBy(*SCAN_KEY, "last_page")
+            self._pages_up_to(ends)
+            .groupBy(*SCAN_KEY, "last_page")
             .agg(
                 F.sum("requests").alias("requests"),
                 F.count("attempt").alias("pages_read"),
@@ -211,11 +213,19 @@ class PagedReader:
 
     def feed_records(self) -> DataFrame:
         """The records of the successful feeds. A failed feed gives none, not even of good pages."""
-        complete = self.feeds.where(F.col("status") == SUCCESS).select(*FEED_KEY, "last_pages")
-        pages = lookup(self.pages, complete, FEED_KEY, "inner")
-        return self.records_of(
-            pages.where(F.col("page_no") <= F.try_element_at("last_pages", "scan_no"))
-        )
+        complete = self.feeds.where(F.col("status") == SUCCESS)
+        ends = complete.select(*FEED_KEY, F.explode("last_pages").alias("scan_no", "last_page"))
+        return self.records_of(self._pages_up_to(ends))
+
+    def _pages_up_to(self, ends: DataFrame) -> DataFrame:
+        """The pages of some scans up to their ``last_page``. A long scan is joined in parts."""
+
+        def part(column: str) -> Column:
+            return F.floor((F.col(column) - self._rules.first_page) / _PAGES_PER_PART)
+
+        parts = ends.withColumn("part", F.explode(F.sequence(F.lit(0), part("last_page"))))
+        pages = self.pages.withColumn("part", part("page_no")).join(parts, [*SCAN_KEY, "part"])
+        return pages.where(F.col("page_no") <= F.col("last_page"))
 
     def records_of(self, pages: DataFrame) -> DataFrame:
         """The records in the answers to some rows of ``pages``; repeated tries repeat them."""

@@ -46,6 +46,14 @@ def test_paging_rules_are_options_and_failures_say_why(spark):
     ]
 
 
+def test_long_feed_is_read_to_its_first_short_page_and_no_further(spark):
+    recorded = [page("T", "vendas", [{"id": n}] * (n != 513), page_no=n) for n in range(900)]
+    reader = PagedReader(frame(spark, API_PAGES, recorded), PagingRules(page_size=1))
+    complete = reader.feeds.where("status = 'success'")
+    assert values(complete, "endpoint", "pages_read", "registros") == [("vendas", 513, 512)]
+    assert values(reader.feed_records(), "page_no") == [(n,) for n in range(1, 513)]
+
+
 def test_only_changed_records_are_rewritten(spark, warehouse):
     fill(warehouse, {STAGING: [staged("T", "vendas", id=name, v=1) for name in "abc"]})
     batch = [("a", 2), ("a", 1.0), ("b", 2), ("d", 1), ("d", 2), (None, 1)]
