@@ -2,7 +2,7 @@
 
 Rows are spread over buckets by the hash of their tenant::
 
-    <root>/<table>/write=<id>/bucket=<n>/part-*.parquet
+    <root>/<table>/write=<revision>-<id>/bucket=<n>/part-*.parquet
     <root>/_revisions/<number>.json        which writes make up each bucket
 
 A job rewrites only the buckets of the tenants it touches, always into a new folder, and then adds
@@ -45,14 +45,17 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Revision:
-    """One state of the warehouse."""
+    """One state of the warehouse. ``changed_in`` has the last revision to change each table."""
 
     number: int
     buckets: int
     tables: TableFolders
+    changed_in: dict[str, int]
 
     def after(self, changed: TableFolders) -> Revision:
-        return Revision(self.number + 1, self.buckets, self.tables | changed)
+        number = self.number + 1
+        changed_in = self.changed_in | dict.fromkeys(changed, number)
+        return Revision(number, self.buckets, self.tables | changed, changed_in)
 
     def bucket_of(self, column: str) -> Column:
         return F.crc32(F.col(column).cast("string").cast("binary")) % self.buckets
@@ -102,7 +105,7 @@ class Warehouse:
         """The current revision."""
         name = self._revisions.last_name("*.json")
         if name is None:
-            return Revision(0, self._first_buckets, {})
+            return Revision(0, self._first_buckets, {}, {})
         return Revision(**json.loads(self._revisions.read_text(name)))
 
     def has(self, table: Table) -> bool:
@@ -151,9 +154,11 @@ class Warehouse:
         """Add a revision with the ``changed`` tables, if the ``used`` ones are as in ``base``."""
         while True:
             latest = self.revision()
-            stale = [name for name in used if latest.tables.get(name) != base.tables.get(name)]
+            stale = [name for name in used if latest.changed_in.get(name, 0) > base.number]
             if stale:
                 raise ConcurrentChangeError(f"another job has changed {', '.join(stale)}")
+            if latest.buckets != base.buckets:
+                raise ConcurrentChangeError("another job has chosen a different number of buckets")
             revision = latest.after(changed)
             with suppress(FileExistsError):
                 name = f"{revision.number:012}.json"
@@ -163,7 +168,7 @@ class Warehouse:
         """The bucket folders that the current revision does not read.
 
         They hold superseded rows, including those of purged tenants, and can be removed once no
-        job that started earlier is still running.
+        job that started earlier is still running. A write that may yet be published is not listed.
         """
         revision = self.revision()
         root = Folder(self.spark, self.root)
@@ -172,6 +177,7 @@ class Warehouse:
             f"{name}/{write}/{bucket}"
             for name in revision.tables
             for write in root.names(f"{name}/write=*")
+            if int(write.removeprefix("write=").partition("-")[0]) <= revision.changed_in[name]
             for bucket in root.names(f"{name}/{write}/bucket=*")
         )
         return [f"{self.root}/{folder}" for folder in on_disk if folder not in in_use]

@@ -58,6 +58,14 @@ def test_change_rewrites_only_its_buckets_even_to_nothing(spark, filled):
     assert [Path(folder).is_dir() for folder in filled.unused_folders()] == [True, True]
 
 
+def test_write_that_is_not_yet_published_is_not_offered_for_removal(spark, filled):
+    offered = []
+    change = filled.begin().replace(COST_CENTERS, centers(spark, TENANTS, "new"))
+    change.commit(verify=lambda _: offered.extend(filled.unused_folders()))
+    assert offered == []
+    assert len(filled.unused_folders()) == 4
+
+
 def test_failed_write_publishes_no_table(spark, filled):
     failing = filled.read(COST_CENTERS).withColumn("nome", F.raise_error("disk full"))
     change = filled.begin().replace(COST_CENTERS, centers(spark, [])).replace(ACCOUNTS, failing)
