@@ -8,6 +8,8 @@ import numpy as np
 
 from ledgerspark.llm.union_find import UnionFind
 
+_NEARLY_FULL = 0.98
+
 
 def partition(sizes: np.ndarray, ways: int) -> np.ndarray:
     """For each size, which of at most ``ways`` subsets of nearly equal sum it is in.
@@ -44,13 +46,18 @@ def partition(sizes: np.ndarray, ways: int) -> np.ndarray:
 def fit_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """A window for each size from 1 to ``capacity``, such that no window holds more than that.
 
-    It starts with the fewest windows that could hold the total, and adds windows for as long as
-    differencing leaves one too full.
+    It starts with the fewest windows that could hold the total. Whenever differencing leaves some
+    too full, it adds enough windows for the excess and differences again. Windows that fit and are
+    nearly full by then stay as they are.
     """
-    count = -(-sizes.sum() // capacity)
-    while True:
-        windows = partition(sizes, count)
-        excess = int(np.maximum(np.bincount(windows, sizes) - capacity, 0).sum())
-        if not excess:
-            return windows
+    windows, settled = np.empty(len(sizes), np.int64), 0
+    waiting, count = np.arange(len(sizes)), -(-sizes.sum() // capacity)
+    while len(waiting):
+        subsets = partition(sizes[waiting], count - settled)
+        loads = np.bincount(subsets, sizes[waiting])
+        excess = int(np.maximum(loads - capacity, 0).sum())
+        stays = (loads <= capacity) & (loads >= (_NEARLY_FULL * capacity if excess else 0))
+        windows[waiting] = settled + np.cumsum(stays)[subsets] - 1
+        waiting, settled = waiting[~stays[subsets]], settled + stays.sum()
         count += -(-excess // capacity)
+    return windows
