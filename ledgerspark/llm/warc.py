@@ -49,9 +49,10 @@ def convert_arc(
     ``precedence`` keeps its payload, and the others become ``revisit`` records that refer to it. By
     default it is the earliest; ties go by record id. An empty payload is a payload like any other.
     """
-    described = records.withColumns(_synthesised_fields())
-    order = F.col("warc_date") if precedence is None else precedence
-    original = F.struct(order.alias("order"), "record_id", "target_uri", "warc_date")
+    fields = _synthesised_fields()
+    fields["order"] = fields["warc_date"] if precedence is None else precedence
+    described = records.withColumns(fields).drop("original")
+    original = F.struct("order", "record_id", "target_uri", "warc_date")
     revisitable = (F.length("http_head") > 0) & (F.length("payload") >= revisit_bytes)
     index = materialize(
         described.select(
