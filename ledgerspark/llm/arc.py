@@ -69,13 +69,18 @@ def parse_arc(stream: io.BufferedIOBase) -> Iterator[dict]:
             lost = True
             continue
 
-        fields = {name: None if value in ("", "-") else value for name, value in header.groupdict().items()}
+        fields = {
+            name: None if value in ("", "-") else value
+            for name, value in header.groupdict().items()
+        }
         length = int(fields.pop("length"))
         block = stream.read(length)
         # Writers disagree on whether the length of the description counts its last line feed.
         lost = len(block) < length or not (describes_file or stream.read(1) in b"\r\n")
         if lost:
-            yield place | fields | {"error": f"the content does not have the declared {length} bytes"}
+            yield place | fields | {
+                "error": f"the content does not have the declared {length} bytes"
+            }
             stream.seek(start)
         else:
             head, payload = split_http(block)

@@ -42,7 +42,9 @@ def read_records(spark: SparkSession, path: str, parse: Parser, fields: pa.Schem
     return files.mapInArrow(parse_files, from_arrow_schema(schema))
 
 
-def write_records(rows: DataFrame, record: Column, ending: str, folder: str, compress: bool) -> None:
+def write_records(
+    rows: DataFrame, record: Column, ending: str, folder: str, compress: bool
+) -> None:
     """Write the bytes of each row's ``record`` and then ``ending``, as a file for each task.
 
     The text writer copies bytes as they are, and commits only the files of tasks that succeed. The
@@ -54,7 +56,7 @@ def write_records(rows: DataFrame, record: Column, ending: str, folder: str, com
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
-    """The head of an HTTP response, with its blank line, and the payload; other data has no head."""
+    """An HTTP response's head, with its blank line, and payload; other data has no head."""
     if not block.startswith(b"HTTP/"):
         return b"", block
     end = _END_OF_HTTP_HEAD.search(block)

@@ -132,7 +132,9 @@ class SuffixSorter:
         first_heads, head_counts = runs(opens_group[heads])
         mixed = head_counts > 1
         inserted = ranges(first_heads[mixed], head_counts[mixed])
-        ranks = self._trie_ranks(starts[heads[inserted]], lengths[heads[inserted]], head_counts[mixed])
+        ranks = self._trie_ranks(
+            starts[heads[inserted]], lengths[heads[inserted]], head_counts[mixed]
+        )
         places[inserted] = np.repeat(first_heads[mixed], head_counts[mixed]) + ranks
 
         places = np.repeat(places, copies)

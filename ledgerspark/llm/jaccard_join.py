@@ -115,7 +115,9 @@ def _shingle_sets(texts: DataFrame, width: int, similarity: Fraction) -> DataFra
             sizes = sets.lengths
             linkable = (sizes - private) * similarity.denominator >= sizes * similarity.numerator
             kept = sets.where(np.repeat(linkable, sizes)).to_binaries()
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "shingles": kept})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_shingles": sizes, "shingles": kept}
+            )
 
     expected = total(texts, F.octet_length("text")) / _BYTES_PER_WORD * share
     repeated = repeated_keys(texts, probes, KEY_OF_ID, expected)
@@ -129,7 +131,7 @@ def _shingle_sets(texts: DataFrame, width: int, similarity: Fraction) -> DataFra
 
 
 def _join(classes: DataFrame, similarity: Fraction, region_weight: int) -> DataFrame:
-    """For each class and region in which it has links: their number, and a class that it reaches."""
+    """For each class and region: its number of links there, and a class that it reaches."""
     shingles = total(classes, F.length("shingles")) // 8
     emit = partial(_part_signatures, similarity=similarity)
     signatures = repeated_keys(
@@ -167,7 +169,9 @@ def _part_signatures(batch: pa.RecordBatch, similarity: Fraction) -> tuple[np.nd
     parts = offsets_of(part_counts)[owners]
     parts += (shingles >> 32).view(np.int64) * part_counts[owners] >> 32
     numbers = ranges(0, part_counts)
-    hashes = scramble((numbers * 64 + np.repeat(size_classes, part_counts)).view(np.uint64) * GOLDEN)
+    hashes = scramble(
+        (numbers * 64 + np.repeat(size_classes, part_counts)).view(np.uint64) * GOLDEN
+    )
     np.add.at(hashes, parts, shingles)
 
     part_owners = np.repeat(np.arange(len(signers)), part_counts)

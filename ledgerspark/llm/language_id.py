@@ -57,7 +57,7 @@ class LanguageModel:
 
 
 def ngram_counts(texts: pa.Array) -> SparseRows:
-    """How often each hashed n-gram occurs in each text of a slice, lower-cased and between spaces."""
+    """The hashed n-grams of each text in a slice, read in lower case and between spaces."""
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
     characters = Ragged.of_code_points(pc.binary_join_element_wise(" ", lowered, " ", ""))
     first_keys = np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS
@@ -142,7 +142,7 @@ def _inverse_frequencies(examples: DataFrame, documents: int) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """At most ``limit`` distinct texts for each ``label``, of which every fifth is ``held_back``."""
+    """At most ``limit`` distinct texts for each ``label``; every fifth is ``held_back``."""
     label = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
     # Thinning out by hash first leaves each language few enough rows to rank in one task.
     rates = F.lit([1.25 * limit / size for size in sizes.values()])
@@ -170,7 +170,9 @@ def _train_epoch(
     shuffled = examples.withColumn("draw", F.xxhash64("text", "label", F.lit(epoch)))
     shards = shuffled.withColumn("shard", bucket_of("draw", training.shards)).groupBy("shard")
     changes = shards.applyInArrow(one_pass, "cell long, change float")
-    mean = changes.groupBy("cell").agg((F.sum("change") / training.shards).alias("change")).toArrow()
+    mean = changes.groupBy("cell").agg(
+        (F.sum("change") / training.shards).alias("change")
+    ).toArrow()
     mixed = state.copy()
     mixed.flat[mean["cell"].to_numpy()] += mean["change"].to_numpy()
     return mixed

@@ -95,7 +95,9 @@ def duplicate_lines(
     links = _similar_lines(lines.select("id", "text"), places.count(), matcher, region_weight)
     roots = components(links).toDF("id", "root")
     place = F.struct("doc_id", "line_no").alias("place")
-    grouped = join_side(places, roots, "id", "left", 40).select(F.nvl("root", "id").alias("id"), place)
+    grouped = join_side(places, roots, "id", "left", 40).select(
+        F.nvl("root", "id").alias("id"), place
+    )
     repeated = (
         grouped.groupBy("id")
         .agg(F.min("place").alias("kept"), F.count("*").alias("lines"))

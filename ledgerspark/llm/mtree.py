@@ -32,7 +32,7 @@ class Page(NamedTuple):
 
 
 class Neighbours(NamedTuple):
-    """A row of ``ids`` and ``scores`` for each query, best first and filled up with ``NO_SCORE``."""
+    """A row of ``ids`` and ``scores`` for each query, best first, padded with ``NO_SCORE``."""
 
     ids: np.ndarray
     scores: np.ndarray
@@ -85,7 +85,9 @@ class _Search:
     Pages wait in a queue by the least distance that anything in them can have to such a query.
     """
 
-    def __init__(self, tree: MTree, queries: np.ndarray, k: int, excluded: np.ndarray | None) -> None:
+    def __init__(
+        self, tree: MTree, queries: np.ndarray, k: int, excluded: np.ndarray | None
+    ) -> None:
         self._tree, self._excluded, self._k = tree, excluded, k
         squares = (queries**2).sum(axis=1)
         exact = np.float64 if max(tree.longest_square, squares.max()) < 2**53 else np.int64
@@ -116,7 +118,9 @@ class _Search:
                 child, radius = page.children[entry], page.radii[entry]
                 if (near := distances - radius <= self._bounds[askers]).any():
                     least = distances[near].min() - radius
-                    heappush(queue, (least, next(turn), child, askers[near], distances[near], radius))
+                    heappush(
+                        queue, (least, next(turn), child, askers[near], distances[near], radius)
+                    )
         return Neighbours(self._ids, self._scores, self._computed)
 
     def _distances(self, askers: np.ndarray, scores: np.ndarray) -> np.ndarray:

@@ -21,7 +21,8 @@ from ledgerspark.llm.tokenizing import TextEncoder
 # The text that is packed together: enough for thousands of sequences, so more would gain nothing.
 BATCH_BYTES = 2**24
 _PIECE = (
-    "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    "doc_id long, start long, length long, ids binary, doc_tokens long,"
+    " sequence_id long, offset long"
 )
 
 
@@ -35,8 +36,8 @@ def pack_documents(
     whole. A longer one fills sequences of its own, and its remainder is packed like a short one, by
     multiway differencing. Every task packs the documents that it reads, so no text is shuffled.
 
-    Returns for each piece: ``doc_id``, its ``start`` in the document, its ``length``, its ``ids`` as
-    little-endian unsigned 32-bit numbers, ``doc_tokens``, and its ``sequence_id`` and ``offset``
+    Returns for each piece: ``doc_id``, its ``start`` in the document, its ``length``, its ``ids``
+    as little-endian unsigned 32-bit numbers, ``doc_tokens``, and its ``sequence_id`` and ``offset``
     there. Sequence ids are unique but not consecutive.
     """
     if capacity < 1:
@@ -50,7 +51,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """Each sequence's ``ids``, padded to ``capacity``, with the ``doc_ids`` and ``lengths`` in it."""
+    """Each sequence's ``ids``, padded to ``capacity``, with its ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
@@ -74,7 +75,8 @@ def _pack_partition(
         ids, sizes = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.lengths + 1
 
         piece_counts = -(-sizes // capacity)
-        doc, start = np.repeat(np.arange(len(sizes)), piece_counts), ranges(0, piece_counts) * capacity
+        doc = np.repeat(np.arange(len(sizes)), piece_counts)
+        start = ranges(0, piece_counts) * capacity
         length = np.minimum(sizes[doc] - start, capacity)
         sequence, offset = _place(length, capacity)
         yield pa.record_batch(

@@ -132,7 +132,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 def measure_sketches(counts: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """A sketch for each ``lang``, ``source`` and ``measure``; those of batches can be stacked."""
-    values = (F.struct(F.lit(m.name).alias("measure"), m.value.alias("value")) for m in rules.measures)
+    values = (
+        F.struct(F.lit(m.name).alias("measure"), m.value.alias("value")) for m in rules.measures
+    )
     measured = counts.where("NOT base_failed").select("lang", "source", F.inline(F.array(*values)))
     return sketches.sketch(measured, ["lang", "source", "measure"], "value")
 
@@ -154,7 +156,9 @@ def thresholds(by_source: DataFrame, rules: Rules = Rules()) -> DataFrame:
         levels = lookup(levels.withColumn("key", key), wider, ["key"])
 
     chosen = F.coalesce("of_source", "of_language", "of_corpus")
-    least_spreads = F.create_map(*(F.lit(x) for m in rules.measures for x in (m.name, m.least_spread)))
+    least_spreads = F.create_map(
+        *(F.lit(x) for m in rules.measures for x in (m.name, m.least_spread))
+    )
     margin = rules.reach * F.greatest(chosen["q3"] - chosen["q1"], least_spreads[F.col("measure")])
     two_sided = F.col("measure").isin([m.name for m in rules.measures if m.two_sided])
     low = F.when(two_sided, chosen["q1"] - margin).otherwise(0.0)
@@ -169,11 +173,15 @@ def _null_safe_key(*columns: str) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    phrases = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    phrases = F.transform(
+        starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+    )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            return entry["phrase"].isin(*(F.get(ordered, index + step)["phrase"] for step in (-1, 1)))
+            return entry["phrase"].isin(
+                *(F.get(ordered, index + step)["phrase"] for step in (-1, 1))
+            )
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

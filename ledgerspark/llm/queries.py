@@ -60,7 +60,8 @@ WITH quantized AS (
     FROM quantized q JOIN quantized v ON q.vec_id <> v.vec_id AND len(q.vector) = len(v.vector)
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 20
 """
@@ -78,12 +79,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 100 bytes of earlier text, and a digest of what is left."""
+    lengths = F.transform("spans", lambda span: span["stop"] - span["start"])
     return cut_repeats(read_table(spark, folder), window=100).select(
         "doc_id",
         "n_bytes",
-        F.aggregate(
-            "spans", F.lit(0).cast("long"), lambda removed, span: removed + span["stop"] - span["start"]
-        ).alias("n_removed"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -100,7 +100,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = language_id.identify("text", language_id.train(docs.where(~held_out)))
     identified = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
-    return identified.select("doc_id", "held_out", "found.*").withColumnRenamed("language", "lang_pred")
+    return identified.select("doc_id", "held_out", "found.*").withColumnRenamed(
+        "language", "lang_pred"
+    )
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +117,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A manifest of 16 shards whose numbers of documents are at most one apart."""
     docs = one_row_per_id(read_table(spark, folder).select("doc_id", "text"))
     size = F.octet_length("text").cast("long") + 1
-    manifest = texts_of(docs).select("doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"))
+    manifest = texts_of(docs).select(
+        "doc_id", size.alias("size"), F.crc32("text").alias("text_crc32")
+    )
     return manifest.join(assign_shards(docs, shards=16), "doc_id").select(
         *manifest.columns,
         F.lit("rows").alias("law"),
@@ -135,7 +139,9 @@ def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame
     vocabulary = tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizers)
     pieces = pack_documents(docs, vocabulary, END_OF_DOCUMENT, capacity=2048)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def sentence_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

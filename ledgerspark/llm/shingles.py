@@ -73,4 +73,6 @@ def _word_hashes(texts: pa.Array) -> Ragged:
     left = np.repeat(stops - starts, pieces) - skipped
     contents = ByteWords(data).read(np.repeat(starts, pieces) + skipped, left)
     hashes = scramble(contents + left.view(np.uint64) * GOLDEN)
-    return Ragged(np.add.reduceat(hashes, offsets_of(pieces)[:-1]), np.searchsorted(starts, offsets))
+    return Ragged(
+        np.add.reduceat(hashes, offsets_of(pieces)[:-1]), np.searchsorted(starts, offsets)
+    )

@@ -20,7 +20,8 @@ _ZERO_BUCKET = -(2**31)
 
 def sketch(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """A sketch of a column for each group. Nulls are skipped, and negative values count as zero."""
-    bucket = F.when(F.col(value) > 0, F.ceil(F.ln(value) / math.log(_GROWTH))).otherwise(_ZERO_BUCKET)
+    power = F.ceil(F.ln(value) / math.log(_GROWTH))
+    bucket = F.when(F.col(value) > 0, power).otherwise(_ZERO_BUCKET)
     known = rows.where(F.col(value).isNotNull())
     return known.groupBy(*by, bucket.alias("bucket")).agg(F.count("*").alias("n"))
 
@@ -36,6 +37,7 @@ def quantiles(sketches: DataFrame, by: Sequence[str], shares: Mapping[str, float
     reached = F.sum("n").over(group.orderBy("bucket")) / F.sum("n").over(group)
     value = 2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1)
     found = (
-        F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()
+        F.min(F.when(F.col("reached") >= share, value)).alias(name)
+        for name, share in shares.items()
     )
     return sketches.withColumn("reached", reached).groupBy(*by).agg(F.sum("n").alias("n"), *found)

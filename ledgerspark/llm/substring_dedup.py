@@ -69,7 +69,9 @@ def repeated_spans(docs: DataFrame, window: int = 100, anchor_runs: int = ANCHOR
     undecided = findings.where("bytes IS NOT NULL")
     spans = findings.where("bytes IS NULL")
     if count := total(undecided, F.length("bytes") - window + 1):
-        spans = spans.unionByName(_judge(_single_windows(undecided, window), count * window, window))
+        spans = spans.unionByName(
+            _judge(_single_windows(undecided, window), count * window, window)
+        )
     return _merge_spans(spans)
 
 
@@ -134,7 +136,9 @@ def _with_homes(repeated: DataFrame, anchor_runs: int) -> DataFrame:
 def _segments(texts: DataFrame, size: int, homed_runs: DataFrame, window: int) -> DataFrame:
     """The bytes of each stretch of consecutive runs that have the same home."""
     bucket = bucket_of("doc_id", bucket_count(texts, size, 2 * _BUCKET_BYTES))
-    wanted, held = (rows.withColumn("bucket", bucket).groupBy("bucket") for rows in (homed_runs, texts))
+    wanted, held = (
+        rows.withColumn("bucket", bucket).groupBy("bucket") for rows in (homed_runs, texts)
+    )
     return wanted.cogroup(held).applyInArrow(
         lambda some_runs, some_texts: _cut_segments(some_runs, some_texts, window), _SEGMENT
     )
@@ -187,13 +191,16 @@ def _judge_bucket(segments: pa.Table, window: int) -> pa.Table:
 
     def findings(starts_here: np.ndarray, with_bytes: bool) -> pa.Table:
         first, after = np.flatnonzero(np.diff(starts_here, prepend=False)).reshape(-1, 2).T
-        owner, length = np.searchsorted(buffer.offsets, first, "right") - 1, after - first + window - 1
+        owner = np.searchsorted(buffer.offsets, first, "right") - 1
+        length = after - first + window - 1
         start = segments["start"].to_numpy()[owner] + first - buffer.offsets[owner]
         content = pa.nulls(len(first), pa.binary())
         if with_bytes:
             content = Ragged.of_lengths(buffer.values[ranges(first, length)], length).to_binaries()
         doc_id = segments["doc_id"].to_numpy()[owner]
-        return pa.table({"doc_id": doc_id, "start": start, "stop": start + length, "bytes": content})
+        return pa.table(
+            {"doc_id": doc_id, "start": start, "stop": start + length, "bytes": content}
+        )
 
     return pa.concat_tables([findings(repeats, False), findings(undecided & ~repeats, True)])
 

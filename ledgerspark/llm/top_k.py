@@ -73,9 +73,7 @@ def top_inner_products(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector")
-    )
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return one_row_per_id(typed, "vec_id", "vector")
 
 
@@ -99,5 +97,7 @@ def _search_block(queries: pa.Table, vectors: pa.Table, k: int, exclude_own_id:
         ids, matrix = asked[dimension]
         found = MTree(*held[dimension]).search(matrix, k, ids if exclude_own_id else None)
         real = found.scores != NO_SCORE
-        hits.append(pa.table([ids[real.nonzero()[0]], found.ids[real], found.scores[real]], schema=_HIT))
+        hits.append(
+            pa.table([ids[real.nonzero()[0]], found.ids[real], found.scores[real]], schema=_HIT)
+        )
     return pa.concat_tables(hits)

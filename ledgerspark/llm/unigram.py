@@ -96,8 +96,9 @@ class UnigramModel:
         as the replacement character.
         """
         lengths, texts = pc.list_value_length(id_lists).fill_null(0).to_numpy(), []
+        unknown = len(self._surfaces) - 1
         for part in slices(lengths, _DECODE_IDS):
-            ids, unknown = pc.list_flatten(id_lists[part]).fill_null(-1).to_numpy(), len(self._scores) - 1
+            ids = pc.list_flatten(id_lists[part]).fill_null(-1).to_numpy()
             surfaces = self._surfaces.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
             data, offsets = Ragged.of_bytes(surfaces)
             joined = Ragged(data, offsets[np.append(0, lengths[part].cumsum())]).split()
@@ -184,7 +185,9 @@ def read_pieces(model_file: str | Path) -> list[Piece]:
     def kind(id: int) -> Kind:
         if model.is_control(id) or model.is_unused(id):
             return Kind.CONTROL
-        return Kind.BYTE if model.is_byte(id) else Kind.UNKNOWN if model.is_unknown(id) else Kind.TEXT
+        if model.is_unknown(id):
+            return Kind.UNKNOWN
+        return Kind.BYTE if model.is_byte(id) else Kind.TEXT
 
     return [Piece(model.id_to_piece(id), float(scores[id]), kind(id)) for id in ids]
 

@@ -17,7 +17,7 @@ TASK_LINKS = 1_000_000
 
 
 class UnionFind:
-    """Disjoint sets of the numbers below ``count``; ``roots`` has the least member of each's set."""
+    """Disjoint sets of the numbers below ``count``; the root of a set is its least member."""
 
     def __init__(self, count: int) -> None:
         self.roots = np.arange(count)

@@ -107,8 +107,12 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     That is the record itself, or for a revisit the one that it refers to; null if that is missing.
     """
     own, is_revisit = F.struct(*columns), F.col("record_type") == "revisit"
-    holders = records.where(~is_revisit).select(F.col("record_id").alias("refers_to"), own.alias("original"))
-    resolved = lookup(records.where(is_revisit), holders.dropDuplicates(["refers_to"]), ["refers_to"])
+    holders = records.where(~is_revisit).select(
+        F.col("record_id").alias("refers_to"), own.alias("original")
+    )
+    resolved = lookup(
+        records.where(is_revisit), holders.dropDuplicates(["refers_to"]), ["refers_to"]
+    )
     others = records.where(~is_revisit.eqNullSafe(True)).withColumn("original", own)
     return others.unionByName(resolved)
 
@@ -167,14 +171,18 @@ def _synthesised_fields() -> dict[str, Column]:
     local = F.to_timestamp_ntz(F.rpad("date", 14, "0"), F.lit("yyyyMMddHHmmss"))
     is_date = F.try_to_timestamp(F.rpad("date", 14, "0"), F.lit("yyyyMMddHHmmss")).isNotNull()
     return {
-        "record_id": F.format_string("<urn:uuid:%s>", _uuid5(F.concat_ws("#", "archive", "offset"))),
+        "record_id": F.format_string(
+            "<urn:uuid:%s>", _uuid5(F.concat_ws("#", "archive", "offset"))
+        ),
         "warc_date": F.when(is_date, F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss'Z'")).otherwise(
             "1970-01-01T00:00:00Z"
         ),
         "record_type": F.when(url.startswith(FILE_DESCRIPTION), "warcinfo")
         .when((F.length("http_head") > 0) | url.startswith("dns:"), "response")
         .otherwise("resource"),
-        "target_uri": F.replace(F.replace(url, F.lit(" "), F.lit("%20")), F.lit("\r"), F.lit("%0D")),
+        "target_uri": F.replace(
+            F.replace(url, F.lit(" "), F.lit("%20")), F.lit("\r"), F.lit("%0D")
+        ),
         "digest": _digest(F.col("payload")),
     }
 

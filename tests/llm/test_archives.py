@@ -15,7 +15,8 @@ from tests.helpers import rows, values
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: made up\r\n\r\n"
 # Every byte value, and what looks like the start of a record in either format.
-TRICKY = bytes(range(256)) + b"\nhttp://x.invalid/ 1.2.3.4 19990101000000 a/b 3\n\r\n\r\nWARC/1.1\r\n"
+TRICKY = bytes(range(256)) + b"\nhttp://x.invalid/ 1.2.3.4 19990101000000 a/b 3\n"
+TRICKY += b"\r\n\r\nWARC/1.1\r\n"
 
 
 def record(version: int, url: str, block: bytes, date="19961104142103", kind="text/html") -> bytes:
@@ -24,14 +25,20 @@ def record(version: int, url: str, block: bytes, date="19961104142103", kind="te
 
 
 def description(version: int) -> bytes:
-    return record(version, "filedesc://old.arc", b"%d 0 test\nURL ...\n" % version, kind="text/plain")
+    return record(
+        version, "filedesc://old.arc", b"%d 0 test\nURL ...\n" % version, kind="text/plain"
+    )
 
 
 def test_header_lines_follow_the_version_of_their_file():
     first = record(1, "http://a.invalid/with space", b"", kind="text/html; charset=x")
-    content = description(1) + first + description(2) + record(2, "http://b.invalid/", HEAD + TRICKY)
+    content = description(1) + first + description(2) + record(
+        2, "http://b.invalid/", HEAD + TRICKY
+    )
     _, one, _, two = parse_arc(io.BytesIO(content))
-    assert (one["url"], one["content_type"]) == ("http://a.invalid/with space", "text/html; charset=x")
+    assert (one["url"], one["content_type"]) == (
+        "http://a.invalid/with space", "text/html; charset=x"
+    )
     assert (one["version"], one["offset"], one["payload"]) == (1, len(description(1)), b"")
     assert (two["version"], two["status"], two["location"]) == (2, "200", None)
     assert (two["http_head"], two["payload"]) == (HEAD, TRICKY)
@@ -44,7 +51,9 @@ def test_wrong_length_costs_only_its_own_record(declared):
     assert [each.get("payload", "error" in each) for each in found] == [True, b"whole"]
 
     warc = b"WARC/1.0\r\nContent-Length: %s\r\nNote: a\r\n b\r\n\r\n%s\r\n\r\n"
-    found = list(parse_warc(io.BytesIO(warc % (declared, b"first\nsecond") + warc % (b"5", b"whole"))))
+    found = list(
+        parse_warc(io.BytesIO(warc % (declared, b"first\nsecond") + warc % (b"5", b"whole")))
+    )
     assert [each.get("payload", "error" in each) for each in found] == [True, b"whole"]
     assert found[1]["headers"]["note"] == "a b"
 
@@ -65,7 +74,9 @@ def test_conversion_keeps_every_byte_and_synthesises_the_rest(spark, tmp_path, c
     for version, pack in ((1, bytes), (2, gzip.compress)):
         own = list(captures.items())[version - 1 :: 2]
         records = [record(version, url, head + body, date) for url, (head, body, date, _) in own]
-        (source / f"{version}.arc").write_bytes(b"".join(map(pack, [description(version), *records])))
+        (source / f"{version}.arc").write_bytes(
+            b"".join(map(pack, [description(version), *records]))
+        )
     (source / "cut.arc.gz").write_bytes(gzip.compress(description(1))[:20])
 
     target = str(tmp_path / "warc")
@@ -93,7 +104,9 @@ def test_conversion_keeps_every_byte_and_synthesises_the_rest(spark, tmp_path, c
 
 def test_of_identical_records_one_is_the_response_and_alterations_show(spark, tmp_path):
     (tmp_path / "same.arc").write_bytes(record(1, "http://a.invalid/", HEAD + TRICKY) * 3)
-    records = read_arc(spark, str(tmp_path / "same.arc")).selectExpr("*", "1 AS original", "2 AS digest")
+    records = read_arc(spark, str(tmp_path / "same.arc")).selectExpr(
+        "*", "1 AS original", "2 AS digest"
+    )
     convert_arc(records, str(tmp_path / "warc"), compress=False)
     (path,) = (tmp_path / "warc").glob("part-*")
     (tmp_path / "altered.warc").write_bytes(path.read_bytes().replace(b"ABC", b"CBA"))
@@ -106,5 +119,7 @@ def test_of_identical_records_one_is_the_response_and_alterations_show(spark, tm
 
 def test_empty_archive_has_no_records(spark, tmp_path):
     (tmp_path / "empty.arc").touch()
-    assert convert_arc(read_arc(spark, str(tmp_path / "empty.arc")), str(tmp_path / "warc")).isEmpty()
+    assert convert_arc(
+        read_arc(spark, str(tmp_path / "empty.arc")), str(tmp_path / "warc")
+    ).isEmpty()
     assert read_warc(spark, str(tmp_path / "warc")).isEmpty()

@@ -64,7 +64,9 @@ def test_elastic_net_leaves_a_feature_that_tells_nothing_at_zero():
     examples = SparseRows(np.array([0, 2, 4]), np.array([0, 2, 1, 2]), np.ones(4))
     optimizer, state = Ftrl(alpha=1, beta=1, l1=0.1, l2=0.5), np.zeros((2, 2, 4))
     optimizer.update(state, examples, np.array([0, 1]))
-    assert optimizer.weights(state) == pytest.approx(np.array([[0.2, -0.2, 0, 0], [-0.2, 0.2, 0, 0]]))
+    assert optimizer.weights(state) == pytest.approx(
+        np.array([[0.2, -0.2, 0, 0], [-0.2, 0.2, 0, 0]])
+    )
 
 
 def test_temperature_undoes_overconfidence():

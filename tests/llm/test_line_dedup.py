@@ -37,7 +37,9 @@ def texts() -> dict:
 
     def line() -> str:
         near_copy = mutated(rng, rng.choice(originals), rng.randrange(5))
-        return rng.choice([near_copy, near_copy, f" {near_copy}\r", prose(rng, 20), "", "Home", "Hom"])
+        return rng.choice(
+            [near_copy, near_copy, f" {near_copy}\r", prose(rng, 20), "", "Home", "Hom"]
+        )
 
     made = ["\n".join(line() for _ in range(rng.randrange(1, 9))) for _ in range(90)]
     return corpora.numbered([*made, long, mutated(rng, long, 99), *corpora.ODD_TEXTS * 2], rng)

@@ -72,7 +72,8 @@ def test_sequences_hold_every_id_once_with_little_padding(spark):
     for piece in rows(pieces.orderBy("start")):
         assert piece["start"] == len(rebuilt[piece["doc_id"]])
         assert piece["length"] == min(256, piece["doc_tokens"] - piece["start"])
-        rebuilt[piece["doc_id"]] += sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        sequence, offset = sequences[piece["sequence_id"]], piece["offset"]
+        rebuilt[piece["doc_id"]] += sequence[offset : offset + piece["length"]]
 
     library = Tokenizer.from_file(str(path))
     assert rebuilt == {n: [*library.encode(text or "").ids, 1] for n, text in texts.items()}

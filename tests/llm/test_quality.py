@@ -19,7 +19,9 @@ def plain_counts(text: str | None) -> tuple:
     lines = list(filter(WORD.search, (text or "").split("\n")))
     phrases = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(phrases)
-    repeated = len({at + n for at, phrase in enumerate(phrases) if seen[phrase] > 1 for n in range(5)})
+    repeated = len(
+        {at + n for at, phrase in enumerate(phrases) if seen[phrase] > 1 for n in range(5)}
+    )
     return (
         len(words),
         len("".join(words)),
@@ -39,12 +41,16 @@ def test_counts_match_plain_python_and_stay_in_the_jvm(spark):
     texts = dict(enumerate([*made, *corpora.ODD_TEXTS, at_the_limit, prose(rng, 50_000) * 2]))
     unknown = [None] * len(texts)
     counts = quality.text_counts(documents(spark, texts, lang=unknown, source=unknown))
-    assert values(counts.drop("lang", "source")) == [(n, *plain_counts(t)) for n, t in texts.items()]
+    assert values(counts.drop("lang", "source")) == [
+        (n, *plain_counts(t)) for n, t in texts.items()
+    ]
     assert "Python" not in executed_plan(counts)
 
 
 def test_merged_sketches_equal_one_sketch_and_are_accurate(spark):
-    numbers = spark.range(10_000).selectExpr("'all' AS name", "id % 7 AS batch", "id * id / 50 AS x")
+    numbers = spark.range(10_000).selectExpr(
+        "'all' AS name", "id % 7 AS batch", "id * id / 50 AS x"
+    )
     merged = sketches.merge(sketches.sketch(numbers, ["name", "batch"], "x"), ["name"])
     assert values(merged) == values(sketches.sketch(numbers, ["name"], "x"))
     ((_, count, *found),) = values(sketches.quantiles(merged, ["name"], {"a": 0, "b": 0.5, "c": 1}))
@@ -73,7 +79,12 @@ def test_same_text_is_normal_in_one_group_and_an_outlier_in_another(spark):
         (compounds(), "de", "tiny source", []),
         (prose(rng, 60), "de", "news", ["word_length"]),
         (prose(rng, 60) + " & co", "en", "news", []),
-        ("\n".join(prose(rng, 9) + "\nMenu\nHome" for _ in range(9)), "en", "news", ["duplicate_lines"]),
+        (
+            "\n".join(prose(rng, 9) + "\nMenu\nHome" for _ in range(9)),
+            "en",
+            "news",
+            ["duplicate_lines"],
+        ),
     ]
     texts, languages, sources, failures = zip(*crowd, *probes, (None, "xx", "news", []))
     docs = corpora.untidy(documents(spark, dict(enumerate(texts)), lang=languages, source=sources))
@@ -82,4 +93,6 @@ def test_same_text_is_normal_in_one_group_and_an_outlier_in_another(spark):
 
     kept = quality.drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert values(kept.where(F.col("kept") == "extra"), "doc_id") == [(n,) for n, ok, _ in verdicts if ok]
+    assert values(kept.where(F.col("kept") == "extra"), "doc_id") == [
+        (n,) for n, ok, _ in verdicts if ok
+    ]

@@ -108,7 +108,9 @@ def test_shards_are_level_and_their_slots_have_no_gaps(results, docs):
 def test_every_document_is_packed_and_every_text_comes_back(results, docs):
     pieces = results[queries.packed_sequences]
     assert {row["doc_id"] for row in pieces} == docs.keys()
-    assert sum(row["length"] for row in pieces) > 0.96 * 2048 * len({r["sequence_id"] for r in pieces})
+    assert sum(row["length"] for row in pieces) > 0.96 * 2048 * len(
+        {r["sequence_id"] for r in pieces}
+    )
     assert [row["round_trip"] for row in results[queries.sentence_pieces]] == [True] * len(docs)
 
 
@@ -138,4 +140,6 @@ def test_each_stage_catches_its_planted_case_and_leaves_clean_documents_alone(sp
         texts = {n: text for n, text in (texts | effect).items() if text}
         columns, docs = docs.dtypes, checkpoint(stage(spark, docs, ""))
         assert docs.dtypes == columns
-        assert values(docs, "doc_id", "text", "n_chars") == [(n, t, len(t)) for n, t in texts.items()]
+        assert values(docs, "doc_id", "text", "n_chars") == [
+            (n, t, len(t)) for n, t in texts.items()
+        ]

@@ -18,7 +18,9 @@ from tests.llm import corpora
 def test_overflow_continues_clockwise_until_counts_are_level(spark):
     keys, ring = spark.range(203).toDF("doc_id"), HashRing(range(5), virtual_nodes=3)
     capacities, loads, expected = shard_capacities(203, 5, 0), Counter(), []
-    waiting = values(keys.select(F.xxhash64("doc_id", F.lit("priority")), "doc_id", F.xxhash64("doc_id")))
+    waiting = values(
+        keys.select(F.xxhash64("doc_id", F.lit("priority")), "doc_id", F.xxhash64("doc_id"))
+    )
     while waiting:
         with_room = {shard for shard in range(5) if loads[shard] < capacities[shard]}
         arriving, waiting = waiting, []

@@ -19,7 +19,9 @@ from tests.helpers import values
 from tests.llm import corpora
 from tests.llm.corpora import documents, mutated, prose
 
-REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20]), max_size=12).map(b"".join)
+REPETITIVE = st.lists(
+    st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20]), max_size=12
+).map(b"".join)
 
 
 @settings(deadline=None, database=None)
@@ -51,7 +53,9 @@ def test_each_window_is_in_one_run_and_its_content_decides_the_anchor(window):
         for start in range(first, first + count):
             covered.append((text, start))
             assert anchors.setdefault(texts[text][start : start + window], anchor) == anchor
-    assert covered == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    assert covered == [
+        (n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -70,13 +74,19 @@ def texts() -> dict:
 def test_spans_are_exact_however_anchors_are_salted(spark, texts, window, anchor_runs):
     masks = corpora.repeated_bytes(texts, window)
     spans = substring_dedup.repeated_spans(documents(spark, texts), window, anchor_runs)
-    assert values(spans) == [(n, *run.span()) for n in masks for run in re.finditer(b"\1+", masks[n])]
+    assert values(spans) == [
+        (n, *run.span()) for n in masks for run in re.finditer(b"\1+", masks[n])
+    ]
 
 
 def test_cut_keeps_exactly_the_other_bytes(spark, texts):
     cut = substring_dedup.cut_repeats(documents(spark, texts))
     assert values(cut, "doc_id", "n_bytes", "kept") == [
-        (n, len(mask), bytes(byte for byte, gone in zip((texts[n] or "").encode(), mask) if not gone))
+        (
+            n,
+            len(mask),
+            bytes(byte for byte, gone in zip((texts[n] or "").encode(), mask) if not gone),
+        )
         for n, mask in corpora.repeated_bytes(texts, 100).items()
     ]
 

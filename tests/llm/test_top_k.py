@@ -41,7 +41,12 @@ def test_bounds_spare_most_products_on_clustered_vectors():
 
 
 def test_blocks_give_the_global_ranking_and_odd_vectors_take_no_part(spark):
-    usable = dict(enumerate(clustered(300, 6).tolist())) | {300: [1, 2], 301: [3, 4], 302: [], 303: []}
+    usable = dict(enumerate(clustered(300, 6).tolist())) | {
+        300: [1, 2],
+        301: [3, 4],
+        302: [],
+        303: [],
+    }
     usable |= dict.fromkeys(range(400, 500), usable[0])
     odd = [(-1, None), (-2, [None] * 16), (-3, [2**40] * 16), (None, usable[0])]
     table = spark.createDataFrame([*usable.items()] * 2 + odd, "vec_id long, vector array<long>")

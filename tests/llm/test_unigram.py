@@ -46,7 +46,10 @@ def test_trie_finds_every_key_at_every_position(keys, data):
     trie, starts = DoubleArrayTrie({key: n for n, key in enumerate(keys)}), np.arange(len(data))
     found = trie.prefixes(np.frombuffer(data, np.uint8), starts, np.full(len(data), len(data)))
     assert sorted(zip(*found)) == sorted(
-        (at, at + len(key), n) for n, key in enumerate(keys) for at in starts if data.startswith(key, at)
+        (at, at + len(key), n)
+        for n, key in enumerate(keys)
+        for at in starts
+        if data.startswith(key, at)
     )
 
 
@@ -78,9 +81,16 @@ def test_ids_mean_the_same_to_the_sentencepiece_library(model, texts):
 
 
 def test_odd_texts_survive_the_round_trip(spark, model):
-    texts = [*corpora.ODD_TEXTS * 2, "▁ a▁b ", "<s><0x41>", corpora.prose(random.Random(13), 100_000)]
+    texts = [
+        *corpora.ODD_TEXTS * 2,
+        "▁ a▁b ",
+        "<s><0x41>",
+        corpora.prose(random.Random(13), 100_000),
+    ]
     for batch in (texts, [None], [""], []):
-        assert evaluate(spark, lambda t: unigram.decode(unigram.encode(t, model), model), batch) == batch
+        assert evaluate(
+            spark, lambda t: unigram.decode(unigram.encode(t, model), model), batch
+        ) == batch
 
 
 def test_odd_ids_decode_to_something_defined(model):
