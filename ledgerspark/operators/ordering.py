@@ -47,13 +47,16 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     Group columns must not be null.
     """
     piece = [*group, "_slice"]
-    ordered = _slice(rows, group, order).sortWithinPartitions(*group, *order)
-    placed = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))
-    pieces = placed.groupBy(*piece).agg(F.count("*").alias("size"), F.min("_place").alias("start"))
-    earlier = F.sum("size").over(_slices_so_far(group)) - F.col("size")
-    shifts = pieces.select(*piece, (earlier - F.col("start") + 1).alias("_shift"))
-    number = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, piece).select(*rows.columns, number.alias("row_no"))
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    placed = checkpoint(_slice(rows, group, order).withColumn("_place", place))
+    earlier = F.sum("count").over(_slices_so_far(group)) - F.col("count")
+    # Only the group that a slice starts in can need a shift, so there is at most one per slice.
+    shifts = placed.groupBy(*piece).count().select(
+        *piece, earlier.alias("_shift")
+    ).where("_shift > 0")
+    number = F.col("_place") + F.zeroifnull("_shift")
+    shifted = placed.join(F.broadcast(shifts), piece, "left")
+    return shifted.select(*rows.columns, number.alias("row_no"))
 
 
 def stretches(
