@@ -63,4 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _after_cutting(docs: DataFrame) -> DataFrame:
     """Drop the documents that have no word left, and bring the others' length up to date."""
-    return docs.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long"))
+    return docs.where(F.col("text").rlike(WORD)).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )

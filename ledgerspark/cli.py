@@ -1,6 +1,7 @@
 """The command line, for a scheduler to call.
 
-Secrets come from the environment, so that they appear in no process list or job definition.
+Secrets come from the environment, so that they appear in no process list or job definition. A
+master key there is a passphrase, or ``hex:`` and the 64 digits of the key itself.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from ledgerspark.functions.crypto import MasterKey
 from ledgerspark.plans import credentials, mart, sync, tenants
 from ledgerspark.plans.fetch import LiveSource, fetch_due_feeds
 from ledgerspark.queries.context import open_tables
-from ledgerspark.session import build_session
+from ledgerspark.session import build_session, checkpoint
 from ledgerspark.sinks import catalog, dashboard, extract
 from ledgerspark.sources.api import ApiClient
 from ledgerspark.sources.live import Fetcher
 from ledgerspark.sources.pages import RecordedSource
+from ledgerspark.sources.recording import RecordedService
+from ledgerspark.sources.service import Service, seal_grants
 from ledgerspark.sources.snapshot import OneTenant, Snapshot
-from ledgerspark.sources.warehouse import ConcurrentChangeError, Warehouse
+from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.cash_flow import CashFlowStream
 from ledgerspark.streaming.health import HealthStream
 from ledgerspark.streaming.pages import PageStream
@@ -55,6 +58,10 @@ REGISTRY_JOBS = {
     "purge": tenants.purge_tenants,
 }
 
+# The columns of a result by whose values its rows are counted.
+OUTCOME_COLUMNS = ("outcome", "mart", "status", "feeds_failed")
+SHOWN_ROWS = 20
+
 log = logging.getLogger(__name__)
 
 
@@ -68,6 +75,11 @@ def _setting(name: str) -> str:
     return os.environ[name]
 
 
+def _secret(name: str) -> str | bytes:
+    value = _setting(name)
+    return bytes.fromhex(value.removeprefix("hex:")) if value.startswith("hex:") else value
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -79,16 +91,23 @@ class Commands:
     def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
         self.spark = spark
         self.options = options
-        self.now = options.now or datetime.now(UTC)
+        self.now = self._clock()
         self.warehouse = Warehouse(spark, options.folder)
 
     def load(self) -> None:
         """Start a warehouse from an export."""
-        if self.warehouse.revision().number:
+        if self.warehouse.has(tables.REGISTRY):
             raise JobFailed(f"{self.warehouse.root} is a warehouse already")
         export = Snapshot(self.spark, self.options.export)
         seeded = Warehouse(self.spark, self.warehouse.root, export, self.options.buckets)
-        seeded.rewrite(tables.REGISTRY, *tables.TENANT_DATA)
+        seeded.rewrite(*tables.TENANT_DATA, *filter(export.has, [tables.TENANT_TOKENS]))
+        seeded.rewrite(tables.REGISTRY)
+
+    def rebucket(self) -> None:
+        """Lay out all tables anew, in a number of buckets that suits their present size."""
+        buckets = self.options.buckets or Warehouse.buckets_for(self.warehouse)
+        resized = Warehouse(self.spark, self.warehouse.root, buckets=buckets)
+        resized.rewrite(*filter(resized.has, tables.WAREHOUSE_TABLES))
 
     def sync(self) -> DataFrame:
         """Sync the due tenants, one tenant, or those of manual requests."""
@@ -106,6 +125,11 @@ class Commands:
         """Land the due tenants' feeds without loading them."""
         return fetch_due_feeds(self._live())
 
+    def renew_tokens(self) -> DataFrame:
+        """Renew the due tenants' expiring access tokens."""
+        due = sync.due_tenants(self.warehouse, self.now)
+        return self._vault().renew(due, self._service(), self.now)
+
     def refresh_mart(self) -> DataFrame:
         """Rebuild the mart from staging alone."""
         outcome = mart.refresh_mart(self.warehouse, loads=PROFILES[self.options.profile].loads)
@@ -120,24 +144,26 @@ class Commands:
     def store_tokens(self) -> DataFrame:
         """Store granted tokens, encrypted."""
         grants = self._input(self.options.grants, tables.TOKEN_GRANTS)
-        sealed = credentials.seal_grants(grants, self._key(MASTER_KEY))
-        return credentials.store_tokens(self.warehouse, sealed)
+        return self._vault().store(seal_grants(grants, self._key(MASTER_KEY)), self.now)
 
     def rotate_key(self) -> None:
         """Encrypt all stored secrets under a new master key."""
         old_key, new_key = self._key(MASTER_KEY), self._key(NEW_MASTER_KEY)
-        credentials.rotate_master_key(self.warehouse, old_key, new_key)
+        vault = self._vault()
+        vault.store_pending(self.now)
+        credentials.rotate_master_key(self.warehouse, old_key, new_key, vault.table)
 
     def stream(self) -> None:
         """Keep tables current from a landing folder."""
         options = self.options
-        job = STREAMS[options.job](self.warehouse, lambda: options.now or datetime.now(UTC))
+        job = STREAMS[options.job](self.warehouse, self._clock)
         job.start(options.landing, options.progress, options.every).awaitTermination()
 
     def publish(self) -> None:
         """Publish the mart and its views to the catalog."""
         current = {table: self.warehouse.read(table) for table in tables.MART_TABLES}
-        catalog.publish_mart(self.spark, current, self.options.to, self.options.database)
+        options, buckets = self.options, self.warehouse.bucket_count(tables.INSTALLMENTS)
+        catalog.publish_mart(self.spark, current, options.to, options.database, buckets=buckets)
 
     def export_ledger(self) -> None:
         """Write the whole ledger as CSV."""
@@ -162,19 +188,40 @@ class Commands:
         data = open_tables(self.spark, self.options.folder)
         if self.options.tenant is not None:
             data = OneTenant(data, self.options.tenant)
-        clock = {"now": self.now, "as_of": self.now.date()}
         wanted = inspect.signature(query).parameters
-        return query(self.spark, data, **{name: clock[name] for name in clock if name in wanted})
+        given = {
+            n: v for n in ("limit", "top", "kinds") if (v := vars(self.options)[n]) is not None
+        }
+        if unknown := given.keys() - wanted.keys():
+            raise JobFailed(f"{self.options.name} takes no {' or '.join(sorted(unknown))}")
+        if "master_key" in wanted and os.environ.get(MASTER_KEY):
+            given["master_key"] = _secret(MASTER_KEY)
+        clock = {"now": self.now, "as_of": self.now.date()}
+        return query(self.spark, data, **given, **{n: v for n, v in clock.items() if n in wanted})
+
+    def _clock(self) -> datetime:
+        return self.options.now or datetime.now(UTC)
 
     def _input(self, path: str, table: tables.Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(path, recursiveFileLookup=True)
 
     def _key(self, variable: str) -> MasterKey:
-        return MasterKey(self.spark, _setting(variable))
+        return MasterKey(self.spark, _secret(variable))
+
+    def _vault(self) -> credentials.Vault:
+        separate = self.warehouse.has(tables.TENANT_TOKENS)
+        return credentials.Vault(
+            self.warehouse, tables.TENANT_TOKENS if separate else tables.REGISTRY
+        )
+
+    def _service(self) -> Service:
+        key = self._key(MASTER_KEY)
+        if self.options.exchanges:
+            return RecordedService(self._input(self.options.exchanges, tables.API_EXCHANGES), key)
+        return Fetcher(ApiClient(*map(_setting, API_SETTINGS)), key)
 
     def _live(self) -> LiveSource:
-        fetcher = Fetcher(ApiClient(*map(_setting, API_SETTINGS)), self._key(MASTER_KEY))
-        return LiveSource(self.warehouse, fetcher, self.options.landing, self.now)
+        return LiveSource(self._vault(), self._service(), self.options.landing, self._clock)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -190,9 +237,12 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(Commands.load, "--export").add_argument("--buckets", type=int)
-    _add_sync_options(command(Commands.sync))
+    command(Commands.rebucket).add_argument("--buckets", type=int)
+    syncing = command(Commands.sync)
+    _add_sync_options(syncing)
+    for calling in (syncing, command(Commands.fetch, "--landing"), command(Commands.renew_tokens)):
+        calling.add_argument("--exchanges", help="answer requests from this recording of the API")
     command(Commands.refresh_mart).add_argument("--profile", choices=PROFILES, default="standard")
-    command(Commands.fetch, "--landing")
     command(Commands.registry, "--requests").add_argument("action", choices=REGISTRY_JOBS)
     command(Commands.store_tokens, "--grants")
     command(Commands.rotate_key)
@@ -208,6 +258,9 @@ def _parser() -> argparse.ArgumentParser:
     query, names = command(Commands.query), sorted(queries.by_name())
     query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     query.add_argument("--tenant", help="read only this tenant's rows")
+    query.add_argument("--limit", type=int, help="the length of each tenant's listing")
+    query.add_argument("--top", type=int, help="the length of each ranking")
+    query.add_argument("--type", dest="kinds", action="append", help="a category type to rank")
     return parser
 
 
@@ -228,24 +281,42 @@ def _add_sync_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--profile", choices=PROFILES, default="standard")
 
 
+def _report(result: DataFrame, options: argparse.Namespace) -> None:
+    """Write all rows or show the first, and then count all rows of a job by their outcomes."""
+    is_job = options.method is not Commands.query
+    outcomes = [name for name in OUTCOME_COLUMNS if is_job and name in result.columns]
+    if outcomes or not options.output:
+        result = checkpoint(result)
+    if options.output:
+        result.write.save(options.output, options.format, header=True, escape='"')
+    else:
+        result.show(SHOWN_ROWS, truncate=40)
+        print(f"{result.count()} rows in all; --output writes every one")
+    if outcomes:
+        for *values, count in result.groupBy(outcomes).count().orderBy(outcomes).toLocalIterator():
+            print(f"{count} with", ", ".join(f"{n}={v}" for n, v in zip(outcomes, values)))
+    if "token_failure" in result.columns:
+        _name_token_failures(result)
+
+
+def _name_token_failures(result: DataFrame) -> None:
+    failures, count = result.select(tables.TENANT, "token_failure").dropna().distinct(), 0
+    for count, (tenant, reason) in enumerate(failures.toLocalIterator(), 1):
+        log.error("tenant %s has no access token: %s", tenant, reason)
+    if count:
+        raise JobFailed(f"{count} tenants are left without an access token")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Exits with 1 if the job failed; tenants that failed are in its rows."""
+    """Run one command. Exits with 1 if the job failed, or ended with a tenant that has no token."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        result = options.method(Commands(spark, options))
-    except (
-        JobFailed,
-        ConcurrentChangeError,
-        credentials.KeyRotationError,
-        sync.UnknownTenantError,
-    ) as failure:
+        if (result := options.method(Commands(spark, options))) is not None:
+            _report(result, options)
+    except (JobFailed, credentials.KeyRotationError, sync.UnknownTenantError) as failure:
         log.error("%s", failure)
         return 1
-    if result is not None and options.output:
-        result.write.save(options.output, options.format, header=True, escape='"')
-    elif result is not None:
-        result.show(truncate=40)
     return 0

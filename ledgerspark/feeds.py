@@ -21,6 +21,10 @@ RUNNING = "running"
 SUCCESS = "success"
 ERROR = "error"
 
+# The request parameters that choose a page.
+PAGE_NUMBER = "pagina"
+PAGE_SIZE = "tamanho_pagina"
+
 DUE_DAYS_BACK = 1095
 DUE_DAYS_AHEAD = 730
 

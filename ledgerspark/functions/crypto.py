@@ -20,12 +20,15 @@ class MasterKey:
     only a column name.
     """
 
-    def __init__(self, spark: SparkSession, passphrase: str) -> None:
-        if not passphrase:
-            raise ValueError("the master key must not be empty")
-        key = hashlib.pbkdf2_hmac(
-            "sha256", passphrase.encode(), _DERIVATION_SALT, _DERIVATION_STEPS
-        )
+    def __init__(self, spark: SparkSession, secret: str | bytes) -> None:
+        """``secret`` is a passphrase to derive the key from, or the 32 bytes of the key itself."""
+        if not secret or (isinstance(secret, bytes) and len(secret) != 32):
+            raise ValueError("the master key is a passphrase that is not empty, or 32 bytes")
+        key = secret
+        if isinstance(secret, str):
+            key = hashlib.pbkdf2_hmac(
+                "sha256", secret.encode(), _DERIVATION_SALT, _DERIVATION_STEPS
+            )
         self._key = spark.sql("VALUES (:key) AS keys(master_key)", {"key": key})
 
     @classmethod
@@ -42,6 +45,10 @@ class MasterKey:
         """The text again; null if there is no ciphertext or this key does not open it."""
         return F.try_aes_decrypt(sealed, self._key.scalar(), F.lit("GCM")).cast("string")
 
+    def reseal(self, sealed: Column | str, old_key: MasterKey) -> Column:
+        """What ``old_key`` opens, even if it is empty, under this key; null if it does not."""
+        return F.aes_encrypt(old_key.decrypt(sealed), self._key.scalar(), F.lit("GCM"))
+
     def fingerprint(self, sealed: Column | str) -> Column:
-        """The SHA-256 digest of the secret, which shows that it opens without showing it."""
-        return F.sha2(self.decrypt(sealed), 256)
+        """The SHA-256 digest of a secret that is not empty, which shows that it opens."""
+        return F.sha2(F.nullif(self.decrypt(sealed), F.lit("")), 256)

@@ -1,14 +1,15 @@
 """Reading JSON documents.
 
 Documents are parsed into Spark's variant type. Unlike ``from_json`` and ``get_json_object`` it
-keeps numbers as decimals, so amounts of up to 38 digits stay exact.
+keeps numbers of up to 38 digits as decimals. A longer number is parsed as a marked string, which
+``field`` and ``json_text`` turn back into the number, so every value stays exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.session import built_once
@@ -19,9 +20,26 @@ FLAT_ID_MEMBERS = (*ID_MEMBERS, "identificador")
 LIST_MEMBERS = ("itens", "items", "data", "result", "content")
 
 _END_MARK = "end of document 5f0c"
-_MAY_HAVE_EXPONENT = r"[eE][-+]?[0-9]++[\s,}\]]"
-_STRING_NUMBER_OR_OTHER = r'(?s)"(?:[^"\\]++|\\.)*+"|[0-9][-+.0-9eE]*+|.'
-_SCIENTIFIC = r"\A(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([-+]?0*[0-9]{1,2})\z"
+_NUMBER_MARK = "long number 5f0c:"
+_MAY_NEED_RESPELLING = r"[0-9](?:[eE][-+]?[0-9]++(?![^\s,}\]])|[0-9.]{38})"
+_STRING_NUMBER_OR_OTHER = r'(?s)"(?:[^"\\]++|\\.)*+"|-?[0-9][-+.0-9eE]*+|[^-"0-9]++|.'
+_NUMBER = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([-+]?[0-9]++))?\z"
+_DECIMAL_DIGITS = 38
+# A number that would need more zeros than this is spelled with an exponent.
+_MOST_ZEROS = 400
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Have the session read the last of two equally named members.
+
+    Spark would otherwise refuse the whole document, and only a session setting can change that.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``; as a lambda's argument the value is computed once, however often read."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def parse_whole(text: Column) -> Column:
@@ -36,34 +54,77 @@ def parse_whole(text: Column) -> Column:
         return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
     wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    # Passing the parsed pair as a lambda argument lets it be read twice but parsed once.
-    return F.transform(F.array(F.try_parse_json(wrapped)), first_if_whole)[0]
+    return _let(F.try_parse_json(wrapped), first_if_whole)
 
 
 @built_once
 def plain_numbers(column: str) -> Column:
-    """The JSON text in a column with numbers such as ``1.5e3`` respelled as ``1500``.
+    """The JSON text in a column, respelled so that parsing it keeps every number's exact value.
 
-    Spark would read those as doubles, so text is respelled before it is hashed or written again.
+    Spark would read ``1.5e3``, or a number of over 38 digits, as a double. The first becomes
+    ``1500``, and the second a marked string that is the same for all spellings of the value.
     """
     tokens = F.regexp_extract_all(column, F.lit(_STRING_NUMBER_OR_OTHER), 0)
-    respelled = F.array_join(F.transform(tokens, _without_exponent), "")
-    return F.when(F.col(column).rlike(_MAY_HAVE_EXPONENT), respelled).otherwise(F.col(column))
+    respelled = F.array_join(F.transform(tokens, _respelled), "")
+    return F.when(F.col(column).rlike(_MAY_NEED_RESPELLING), respelled).otherwise(F.col(column))
+
+
+def _respelled(token: Column) -> Column:
+    sign, whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, n) for n in (1, 2, 3, 4))
+    significant = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(36,0)"))
+    number = F.struct(
+        sign.alias("sign"),
+        F.rtrim(significant, F.lit("0")).alias("digits"),
+        (shift + (F.length(significant) - F.length(fraction))).alias("point"),
+    )
+    spelled = F.coalesce(_let(number, _spelled), _marked(token))
+    return F.when(
+        token.rlike(_NUMBER) & token.rlike(_MAY_NEED_RESPELLING), spelled
+    ).otherwise(token)
+
+
+def _spelled(number: Column) -> Column:
+    """The one spelling of ``0.<digits>`` times ten to the power of ``point``."""
+    digits, point = number["digits"], number["point"].try_cast("int")
+    count = F.length(digits)
+    plain = F.concat(
+        number["sign"],
+        F.when(point >= count, F.rpad(digits, point, "0"))
+        .when(point > 0, F.overlay(digits, F.lit("."), point + 1, 0))
+        .otherwise(F.concat(F.lit("0."), F.lpad(digits, count - point, "0"))),
+    )
+    scientific = F.concat(
+        number["sign"], F.lit("0."), digits, F.lit("e"), number["point"].cast("string")
+    )
+    return (
+        F.when(count == 0, "0")
+        .when(
+            point.between(count - _DECIMAL_DIGITS, _DECIMAL_DIGITS) & (count <= _DECIMAL_DIGITS),
+            plain,
+        )
+        .when(point.between(-_MOST_ZEROS, count + _MOST_ZEROS), _marked(plain))
+        .otherwise(_marked(scientific))
+    )
+
+
+def _marked(number: Column) -> Column:
+    return F.concat(F.lit(f'"{_NUMBER_MARK}'), number, F.lit('"'))
 
 
-def _without_exponent(token: Column) -> Column:
-    whole, fraction, exponent = (F.regexp_extract(token, _SCIENTIFIC, part) for part in (1, 2, 3))
-    margin = 100
-    digits = F.concat(F.lit("0" * margin), whole, fraction, F.lit("0" * margin))
-    point = F.length(whole) + exponent.try_cast("int") + margin
-    shifted = F.concat_ws(".", F.left(digits, point), F.substr(digits, point + 1))
-    plain = F.regexp_replace(shifted, r"\A0*([0-9]+\.[0-9]+?)0*\z", "$1")
-    return F.when(token.rlike(_SCIENTIFIC), plain).otherwise(token)
+def parse_stored(column: str) -> Column:
+    """The parsed JSON text of a column, such as a staged payload; null if it is not JSON."""
+    return F.try_parse_json(plain_numbers(column))
+
+
+def json_text(document: Column | str) -> Column:
+    """The compact text of a parsed value, with its members in order."""
+    return F.regexp_replace(F.to_json(document), f'"{_NUMBER_MARK}([^"]*)"', "$1")
 
 
 def field(document: Column, path: str) -> Column:
     """A member such as ``cliente.nome`` or ``categorias[0].id`` as text; null if missing."""
-    return F.try_variant_get(document, f"$.{path}", "string")
+    return F.replace(F.try_variant_get(document, f"$.{path}", "string"), F.lit(_NUMBER_MARK))
 
 
 def members(document: Column) -> Column:
@@ -81,6 +142,11 @@ def content_hash(document: Column) -> Column:
     return F.sha2(F.to_json(document), 256)
 
 
+def stored_hash(payload: str = "payload", known: str = "hash_payload") -> Column:
+    """The content hash of a staged row, which is computed if it was imported without one."""
+    return F.coalesce(known, content_hash(parse_stored(payload)), F.sha2(payload, 256))
+
+
 def with_members(document: Column, **texts: Column) -> Column:
     """The object with the given string members set, replacing any it had under those names."""
     others = F.map_filter(members(document), lambda name, _: ~name.isin(*texts))

@@ -15,8 +15,7 @@ from ledgerspark.tables import MONEY
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
-# The last form is how Spark prints a JSON number that was written with an exponent.
-_AMOUNT = r"\A *[-+]?([0-9]+\.?[0-9]*|\.[0-9]+|[0-9]\.[0-9]+E-?[0-9]{1,3}) *\z"
+_AMOUNT = r"\A *[-+]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 _INTEGER = r"\A *[-+]?[0-9]+ *\z"
 _DAY = r"\A *((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]|\z)"
 

@@ -9,12 +9,9 @@ far". An open balance is then spread over the coming weeks, given how long it ha
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,16 +29,11 @@ from ledgerspark.operators.frames import lookup, named, union_all
 from ledgerspark.session import checkpoint
 from ledgerspark.tables import TENANT
 
-# The curve covers these delays in days. Earlier payments count on its first day, and an
-# installment that is still open at its end is not expected to be paid.
-EARLIEST_DELAY = -30
-LATEST_DELAY = 365
-
 HABITS = 6
 
 _SIDES = (RECEIVABLE, PAYABLE)
 _PARTY = (TENANT, "tipo", "counterparty")
-_DAYS = LATEST_DELAY - EARLIEST_DELAY + 2
+_CURVE = ("tipo", "habit")
 _ASSUMED_PUNCTUAL_PAYMENTS = 9
 
 
@@ -52,11 +44,6 @@ def _is_outstanding() -> Column:
     return F.col("data_pagamento").isNull() & ~closed & (open_balance() > 0)
 
 
-def _curve_day(delay: Column) -> Column:
-    """The place of a delay on a curve, where 0 is the day before any payment."""
-    return F.least(F.greatest(delay - EARLIEST_DELAY + 1, F.lit(0)), F.lit(_DAYS - 1))
-
-
 def _habit(seen: Column, late: Column) -> Column:
     """From 0 for always on time up to always late; a party without a record is in the middle."""
     return F.floor(HABITS * (or_zero(late) + 1) / (or_zero(seen) + 2)).alias("habit")
@@ -64,10 +51,14 @@ def _habit(seen: Column, late: Column) -> Column:
 
 @dataclass(frozen=True)
 class DelayModel:
-    """Each party's ``records`` of lateness, and the ``curves`` of each side and habit."""
+    """Each party's ``records`` of lateness, and the curves of each side and habit.
+
+    ``steps`` has a row for every delay that occurs, however long, with the logarithm of the share
+    of waiting installments that stayed unpaid on that ``day``.
+    """
 
     records: DataFrame
-    curves: DataFrame
+    steps: DataFrame
 
     @classmethod
     def fit(cls, installments: DataFrame, as_of: date) -> DelayModel:
@@ -75,8 +66,8 @@ class DelayModel:
         settled = F.col("data_pagamento") <= as_of
         waited = days_past_due(F.when(settled, F.col("data_pagamento")).otherwise(as_of))
         outcome = {
-            "day": _curve_day(waited),
-            "paid": (settled & (waited <= LATEST_DELAY)).eqNullSafe(True),
+            "day": waited,
+            "paid": settled.eqNullSafe(True),
             "is_late": (waited > 0).cast("int"),
             "is_known": (settled | (waited > 0)).eqNullSafe(True).cast("int"),
         }
@@ -90,50 +81,63 @@ class DelayModel:
         )
         # An installment must not shape the habit that it is filed under, or curves look too sure.
         habit = _habit(F.expr("seen - is_known"), F.expr("late - is_late"))
-        filed = lookup(waits, records, _PARTY).groupBy("tipo", habit, "day", "paid").sum("count")
-        return cls(records, _unpaid_curves(filed))
+        filed = lookup(waits, records, _PARTY).select("tipo", habit, "day", "paid", "count")
+        return cls(records, _curve_steps(filed))
 
     def expected_payments(self, outstanding: DataFrame, as_of: date, weeks: int) -> DataFrame:
         """The balances ``due`` per tenant, side and due date, and each week's ``expected`` part."""
         habit = _habit(F.col("seen"), F.col("late"))
-        balances = (
+        balances = checkpoint(
             lookup(outstanding.select("*", counterparty_key()), self.records, _PARTY)
-            .groupBy(TENANT, "tipo", habit, "data_vencimento")
+            .groupBy(TENANT, "tipo", habit, "data_vencimento", days_past_due(as_of).alias("waited"))
             .agg(total(open_balance()).alias("due"))
         )
+        situation = [*_CURVE, "waited"]
+        chances = self._weekly_chances(balances.select(*situation).distinct(), weeks)
+        return (
+            lookup(balances, chances, situation, "inner")
+            .select(*balances.columns, F.inline("chances"))
+            .withColumn("expected", (F.col("due") * F.col("chance")).cast("decimal(32,6)"))
+        )
 
-        def unpaid_after(week: Column | int) -> Column:
-            return F.get("unpaid", _curve_day(days_past_due(as_of) + 7 * week))
+    def _weekly_chances(self, situations: DataFrame, weeks: int) -> DataFrame:
+        """For each curve and number of days ``waited``, the chance of payment in each week ahead.
 
-        week = F.col("week_no")
-        chance = (unpaid_after(week - 1) - unpaid_after(week)) / unpaid_after(0)
+        The ends of those weeks are placed among the curve's steps, which are summed up to them.
+        Either has at most a few rows per day of the calendar, whatever the size of the ledger.
+        """
+        week = F.explode(F.sequence(F.lit(0), F.lit(weeks)))
+        ends = situations.withColumn("week_no", week).withColumn(
+            "day", F.expr("waited + 7 * week_no")
+        )
+        curve = or_zero(F.sum("log_stayed").over(Window.partitionBy(*_CURVE).orderBy("day")))
+        ahead = Window.partitionBy(*situations.columns).orderBy("week_no")
+        unpaid = F.exp(F.col("curve") - F.first("curve").over(ahead))
         return (
-            balances.join(F.broadcast(self.curves), ["tipo", "habit"])
-            .withColumn("week_no", _each_week(weeks))
-            .withColumn("expected", (F.col("due") * chance).cast("decimal(32,6)"))
-            .drop("unpaid")
+            union_all([self.steps, ends])
+            .withColumn("curve", curve)
+            .where(F.col("week_no").isNotNull())
+            .withColumn("unpaid", unpaid)
+            .withColumn("chance", F.lag("unpaid").over(ahead) - F.col("unpaid"))
+            .where(F.col("week_no") > 0)
+            .groupBy(*situations.columns)
+            .agg(F.collect_list(F.struct("week_no", "chance")).alias("chances"))
         )
 
 
-def _unpaid_curves(filed: DataFrame) -> DataFrame:
-    """One row per side and habit, with the share that is ``unpaid`` after each day.
-
-    ``filed`` has at most two rows per side, habit and day, whatever the size of the ledger.
-    """
-    kinds = list(itertools.product(_SIDES, range(HABITS)))
-    left, paid = np.zeros((2, len(kinds), _DAYS))
-    for side, habit, day, was_paid, count in filed.collect():
-        left[kinds.index((side, habit)), day] += count
-        paid[kinds.index((side, habit)), day] += count * was_paid
+def _curve_steps(filed: DataFrame) -> DataFrame:
+    """The Kaplan-Meier steps of installments that were ``paid``, or last seen, on some ``day``."""
     # Where the history is thin, a few payments on the due date make the forecast follow the books,
     # and one more installment waiting keeps the curve above zero.
-    for counts in (left, paid):
-        counts[:, 1 - EARLIEST_DELAY] += _ASSUMED_PUNCTUAL_PAYMENTS
-    waiting = left[:, ::-1].cumsum(axis=1)[:, ::-1] + 1
-    unpaid = (1 - paid / waiting).cumprod(axis=1)
-    sides, habits = zip(*kinds)
-    curves = pa.table({"tipo": sides, "habit": habits, "unpaid": unpaid.tolist()})
-    return filed.sparkSession.createDataFrame(curves)
+    assumed = filed.sparkSession.range(HABITS, numPartitions=1).select(
+        F.explode(F.lit(list(_SIDES))).alias("tipo"),
+        F.col("id").alias("habit"),
+        *named({"day": F.lit(0), "paid": F.lit(True), "count": F.lit(_ASSUMED_PUNCTUAL_PAYMENTS)}),
+    )
+    days = union_all([filed, assumed]).groupBy(*_CURVE, "day")
+    counts = days.agg(F.sum("count").alias("left"), F.expr("sum(IF(paid, count, 0)) AS paid"))
+    waiting = F.sum("left").over(Window.partitionBy(*_CURVE).orderBy(F.desc("day"))) + 1
+    return counts.select(*_CURVE, "day", F.log1p(-F.col("paid") / waiting).alias("log_stayed"))
 
 
 def _each_week(weeks: int) -> Column:
@@ -148,8 +152,8 @@ def cash_forecast(installments: DataFrame, as_of: date, weeks: int = 13) -> Data
     """Each week after ``as_of``, for every tenant with money outstanding.
 
     ``*_esperada`` is the forecast, and ``*_a_vencer`` what falls due in the week on paper. A
-    payment that is already booked for a later day is taken as certain. Undated installments cannot
-    be placed and are left out.
+    payment that is already booked for a later day is taken as certain. Open balances without a due
+    date cannot be placed in any week, so each row shows the tenant's total as ``*_sem_data``.
     """
     ledger = installments.where(F.col("tipo").isin(*_SIDES))
     dated = ledger.where(F.col("data_vencimento").isNotNull())
@@ -166,27 +170,41 @@ def cash_forecast(installments: DataFrame, as_of: date, weeks: int = 13) -> Data
         .withColumn("week_no", _each_week(weeks))
         .withColumn("expected", F.when(F.col("paid_in") == week, F.col("amount")))
     )
+    undated = (
+        ledger.where(F.col("data_vencimento").isNull() & _is_outstanding())
+        .groupBy(TENANT, "tipo")
+        .agg(total(open_balance()).alias("undated"))
+        .withColumn("week_no", _each_week(weeks))
+    )
     inflow, outflow = (total("expected", on_side(side)) for side in _SIDES)
     so_far = Window.partitionBy(TENANT).orderBy("week_no")
     return (
-        union_all([uncertain, booked])
+        union_all([uncertain, booked, undated])
         .groupBy(TENANT, week, F.date_add(F.lit(as_of), 7 * week - 6).alias("semana"))
         .agg(
             inflow.alias("entrada_esperada"),
             outflow.alias("saida_esperada"),
             total("due", on_side(RECEIVABLE)).alias("entrada_a_vencer"),
             total("due", on_side(PAYABLE)).alias("saida_a_vencer"),
+            total("undated", on_side(RECEIVABLE)).alias("entrada_sem_data"),
+            total("undated", on_side(PAYABLE)).alias("saida_sem_data"),
             as_total(inflow - outflow).alias("saldo"),
         )
         .withColumn("saldo_acumulado", as_total(F.sum("saldo").over(so_far)))
     )
 
 
-def backtest(installments: DataFrame, made_on: date, weeks: int = 13) -> DataFrame:
+def backtest(
+    installments: DataFrame, made_on: date, weeks: int = 13, issues: DataFrame | None = None
+) -> DataFrame:
     """The forecast of an earlier day, with the ``*_realizada`` amounts that followed.
 
     Payments after ``made_on`` are hidden from the forecast by opening their installments again.
+    Installments that ``issues`` shows to be issued after that day take no part at all.
     """
+    if issues is not None:
+        issued_later = issues.where(F.col("data_emissao") > made_on)
+        installments = installments.join(issued_later, [TENANT, "parcela_id"], "left_anti")
     paid_later = F.col("data_pagamento") > made_on
     hidden = ("data_pagamento", "valor_pago", "status")
     as_it_stood = installments.withColumns(

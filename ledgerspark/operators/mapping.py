@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import typed
-from ledgerspark.functions.documents import field
+from ledgerspark.functions.documents import accept_repeated_members, field, parse_stored
 from ledgerspark.operators.frames import compute_once, named
 from ledgerspark.session import built_once, checkpoint
 from ledgerspark.tables import RECORD_KEY, TENANT
@@ -110,10 +110,11 @@ class PayloadMapping:
 
         Each payload is parsed once, and each checked member is extracted and converted once.
         """
+        accept_repeated_members(staging.sparkSession)
         payload, columns, findings = self._expressions()
         parsed = (
             staging.where(F.col("endpoint").isin(*self.endpoints))
-            .withColumn("document", F.try_parse_json("payload"))
+            .withColumn("document", parse_stored("payload"))
             .withColumn("texts", F.struct(*named(payload.texts)))
         )
         read = compute_once(

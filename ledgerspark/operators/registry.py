@@ -52,11 +52,15 @@ def is_due(now: datetime) -> Column:
     return is_scheduled() & periods_have_passed("ultimo_sync_em", now)
 
 
+def token_lasts(now: datetime) -> Column:
+    """Whether the access token's expiry is far enough away for it to be used."""
+    return F.col("access_token_expira") > now + TOKEN_MARGIN
+
+
 def credential(now: datetime) -> Column:
     """Whether the access token is ``usable``, ``refreshable`` or ``unauthorized``."""
-    lasts = F.col("access_token_expira") > now + TOKEN_MARGIN
     return (
-        F.when(F.col("access_token_enc").isNotNull() & lasts, USABLE)
+        F.when(F.col("access_token_enc").isNotNull() & token_lasts(now), USABLE)
         .when(has_refresh_token(), REFRESHABLE)
         .otherwise(UNAUTHORIZED)
     )

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.documents import (
     ID_MEMBERS,
+    accept_repeated_members,
     content_hash,
+    json_text,
     parse_whole,
     plain_numbers,
     record_id,
+    stored_hash,
 )
 from ledgerspark.operators.frames import compute_once, lookup
 from ledgerspark.operators.merge import latest_per_key, pair_by_key
 from ledgerspark.operators.ordering import stretches
+from ledgerspark.operators.tenancy import KeySet
 from ledgerspark.session import checkpoint
-from ledgerspark.tables import FEED_RECORDS, POSITION, RECORD_KEY, TENANT
+from ledgerspark.tables import FEED_RECORDS, POSITION, RECORD_KEY, STAGING, TENANT
 
 _VERSION = (*RECORD_KEY, *POSITION, "payload", "hash_payload")
 
@@ -32,7 +36,7 @@ def identify_documents(records: DataFrame, id_members: Sequence[str] = ID_MEMBER
     keyed = records.withColumn("id_externo", record_id(F.col("document"), id_members))
     return (
         keyed.where(F.col("id_externo").isNotNull())
-        .withColumn("payload", F.to_json("document"))
+        .withColumn("payload", json_text("document"))
         .withColumn("hash_payload", content_hash(F.col("document")))
         .select(*_VERSION)
     )
@@ -40,6 +44,7 @@ def identify_documents(records: DataFrame, id_members: Sequence[str] = ID_MEMBER
 
 def identify_payloads(records: DataFrame, id_members: Sequence[str] = ID_MEMBERS) -> DataFrame:
     """The same for records given as ``payload`` text, which is kept as it was sent."""
+    accept_repeated_members(records.sparkSession)
     parsed = compute_once(records, document=parse_whole(plain_numbers("payload")))
     return (
         parsed.withColumn("id_externo", record_id(F.col("document"), id_members))
@@ -54,49 +59,45 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, RECORD_KEY, POSITION)
 
 
-def _stored_hash(prefix: str = "") -> Column:
-    """The content hash of a staged row, which is computed if it was imported without one."""
-    computed = content_hash(F.try_parse_json(plain_numbers(f"{prefix}payload")))
-    unparsable = F.sha2(f"{prefix}payload", 256)
-    return F.coalesce(f"{prefix}hash_payload", computed, unparsable)
-
-
 def with_hashes(staging: DataFrame) -> DataFrame:
     """Fill in the content hash of rows that were imported without one."""
-    return staging.withColumn("hash_payload", _stored_hash())
+    return staging.withColumn("hash_payload", stored_hash())
+
 
+def later_versions(stored: DataFrame, versions: DataFrame, *of_stored: Column) -> DataFrame:
+    """The last version of each key, unless the stored row is from at least as far on in the feed.
 
-def is_later() -> Column:
-    """Whether the ``new`` row of a pair is from further on in the feed than the ``old``, if any."""
-    old, new = (F.struct(*(f"{side}.{column}" for column in POSITION)) for side in ("old", "new"))
-    return F.col("new").isNotNull() & (new > old)
+    Of the stored rows, only the key, the position and the columns ``of_stored`` are shuffled.
+    """
+    position = F.struct(*POSITION)
+    known = stored.select(*RECORD_KEY, position.alias("stored_at"), *of_stored)
+    paired = latest_versions(versions).join(known, list(RECORD_KEY), "left")
+    return paired.where(F.nvl(position > F.col("stored_at"), F.lit(True))).drop("stored_at")
 
 
-def merge_staging(
-    stored: DataFrame, versions: DataFrame, now: datetime, track_position: bool = False
-) -> DataFrame:
-    """Merge versions into staging. Nothing is deleted, and merging again changes nothing.
+def staging_changes(stored: DataFrame, versions: DataFrame, track_position: bool) -> DataFrame:
+    """The versions that change staging, and whether each one's content is ``written``.
 
-    Only the last version of a key is compared with the stored row. It is written, with ``now`` as
-    its time, if the key is new or the content differs, unless the stored row is from further on
-    in the feed. A row with the same content keeps its text and time. With ``track_position`` it
-    still takes the new position, which a stream needs to turn away versions that land late.
+    Only the last version of a key is compared with the stored row. It is written if the key is new
+    or the content differs. A row with the same content keeps its text and time. With
+    ``track_position`` it still takes the new position, which a stream needs to turn away versions
+    that land late. A stored payload is looked at only if it was imported without a hash.
     """
-    pairs = pair_by_key(stored, latest_versions(versions), RECORD_KEY)
-    later = is_later()
-    old_hash = F.when(later, _stored_hash("old.")).otherwise(F.col("old.hash_payload"))
-    moved = "later" if track_position else "written"
-    return (
-        pairs.withColumns({"later": later, "old_hash": old_hash, "now": F.lit(now)})
-        .withColumn("written", later & ~F.col("new.hash_payload").eqNullSafe(F.col("old_hash")))
-        .selectExpr(
-            *RECORD_KEY,
-            "IF(written, new.payload, old.payload) AS payload",
-            "IF(written, new.hash_payload, old_hash) AS hash_payload",
-            "IF(written, now, old.sincronizado_em) AS sincronizado_em",
-            *(f"IF({moved}, new.{column}, old.{column}) AS {column}" for column in POSITION),
-        )
-    )
+    unhashed = F.when(F.col("hash_payload").isNull(), F.col("payload")).alias("unhashed")
+    later = later_versions(stored, versions, F.col("hash_payload").alias("known_hash"), unhashed)
+    same = F.col("hash_payload").eqNullSafe(stored_hash("unhashed", "known_hash"))
+    compared = compute_once(later, written=~same).where(F.col("written") | track_position)
+    payload = F.when(F.col("written"), F.col("payload"))
+    return compared.withColumn("payload", payload).select(*_VERSION, "written")
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, keys: KeySet, now: datetime) -> DataFrame:
+    """Staged rows after the ``staging_changes`` of some keys. Nothing is deleted."""
+    moves = changes.select(*RECORD_KEY, "written", F.struct(*POSITION).alias("moved"))
+    kept = keys.attach(stored, moves).where(~F.col("written").eqNullSafe(True))
+    moved = kept.withColumns({name: F.nvl(f"moved.{name}", name) for name in POSITION})
+    written = changes.where("written").withColumn("sincronizado_em", F.lit(now))
+    return STAGING.conform(moved).union(STAGING.conform(written))
 
 
 def detect_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:

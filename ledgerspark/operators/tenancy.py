@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,56 +12,87 @@ from ledgerspark.session import checkpoint
 from ledgerspark.tables import TENANT
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 48
+_BYTES_PER_ENTRY = 96
 
 
 class KeySet:
     """The distinct rows of ``keys`` without nulls, fixed at the moment the set is made.
 
     A job filters many large tables by the same set, so the set is checkpointed and measured once.
-    Within ``broadcast_limit`` bytes it is broadcast, and those tables are never shuffled by it.
+    Keys that are ``saved`` come from a checkpoint already, and are distinct and not null. Within
+    ``broadcast_limit`` bytes the set is broadcast, and those tables are never shuffled by it.
     Beyond that it is joined, and adaptive execution splits the partitions of hot keys.
     """
 
-    def __init__(self, keys: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> None:
-        self.keys = checkpoint(keys.dropna().distinct())
-        key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys.columns)))
-        self._count, size = self.keys.agg(F.count("*"), key_bytes).first()
-        self._broadcast = (size or 0) + self._count * _BYTES_PER_ENTRY <= broadcast_limit
+    def __init__(
+        self, keys: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES, saved: bool = False
+    ) -> None:
+        self.keys = keys if saved else checkpoint(keys.dropna().distinct())
+        self.columns = keys.columns
+        self._broadcast_limit = broadcast_limit
+        self._images: dict[str, frozenset] = {}
+
+    @cached_property
+    def _size(self) -> tuple[int, int]:
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.columns)))
+        count, size = self.keys.agg(F.count("*"), key_bytes).first()
+        return count, (size or 0) + count * _BYTES_PER_ENTRY
 
     def __len__(self) -> int:
-        return self._count
+        return self._size[0]
+
+    def image(self, sql: str) -> frozenset:
+        """The values that an expression of few values, such as a bucket, takes on these keys."""
+        if sql not in self._images:
+            self._images[sql] = frozenset(self.keys.agg(F.collect_set(F.expr(sql))).first()[0])
+        return self._images[sql]
 
     def keep(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows with one of these keys, under the same column names or under ``columns``."""
-        return self._join(rows, columns, "left_semi")
+        return self._filter(rows, list(columns or self.columns), "left_semi")
 
     def drop(self, rows: DataFrame, *columns: str) -> DataFrame:
         """All other rows."""
-        return self._join(rows, columns, "left_anti") if self else rows
+        return self._filter(rows, list(columns or self.columns), "left_anti") if self else rows
 
-    def _join(self, rows: DataFrame, columns: tuple[str, ...], how: str) -> DataFrame:
-        keys = self.keys.toDF(*columns) if columns else self.keys
-        if self._broadcast:
-            return rows.join(F.broadcast(keys), keys.columns, how)
-        return lookup(rows, keys, keys.columns, how)
+    def attach(self, rows: DataFrame, numbers: DataFrame) -> DataFrame:
+        """Left-join a table that has these keys and a few columns of fixed width."""
+        return self._join(rows, numbers, self.columns, "left")
+
+    def _filter(self, rows: DataFrame, on: list[str], how: str) -> DataFrame:
+        return self._join(rows, self.keys.toDF(*on), on, how)
+
+    def _join(self, rows: DataFrame, keyed: DataFrame, on: list[str], how: str) -> DataFrame:
+        if self._size[1] <= self._broadcast_limit:
+            return rows.join(F.broadcast(keyed), on, how)
+        return lookup(rows, keyed, on, how)
 
 
 class TenantSet(KeySet):
     """The tenants that some rows belong to."""
 
     def __init__(
-        self, rows: DataFrame, column: str = TENANT, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+        self,
+        rows: DataFrame,
+        column: str = TENANT,
+        broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+        saved: bool = False,
     ) -> None:
-        super().__init__(rows.select(F.col(column).alias(TENANT)), broadcast_limit)
-        self._broadcast_limit = broadcast_limit
+        super().__init__(rows.select(F.col(column).alias(TENANT)), broadcast_limit, saved)
 
     def without(self, rows: DataFrame) -> TenantSet:
         """These tenants, less those that have one of ``rows``."""
         rest = self.keys.join(rows.select(TENANT).distinct(), TENANT, "left_anti")
-        return TenantSet(rest, broadcast_limit=self._broadcast_limit)
+        return TenantSet(checkpoint(rest), broadcast_limit=self._broadcast_limit, saved=True)
 
 
 def rows_per_tenant(rows: DataFrame, name: str, column: str = TENANT) -> DataFrame:
     """One row per tenant, with its number of rows under ``name``."""
     return rows.groupBy(F.col(column).alias(TENANT)).agg(F.count("*").alias(name))
+
+
+def differing_tenants(one: DataFrame, other: DataFrame) -> TenantSet:
+    """The tenants whose rows are not the same in two tables, going by a sum of row hashes."""
+    digest = F.xxhash64(F.to_json(F.struct(*other.columns))).cast("decimal(20,0)")
+    signed = one.select(TENANT, digest.alias("digest")).union(other.select(TENANT, -digest))
+    return TenantSet(signed.groupBy(TENANT).agg(F.sum("digest").alias("gap")).where("gap != 0"))

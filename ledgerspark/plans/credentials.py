@@ -1,7 +1,9 @@
-"""Keeping tokens encrypted in the registry, and changing the master key."""
+"""Keeping tokens encrypted and fresh, and changing the master key."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -9,58 +11,132 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.crypto import MasterKey
+from ledgerspark.operators.registry import NO_TOKEN, USABLE, token_lasts
+from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import checkpoint
-from ledgerspark.sources.warehouse import Revision, Warehouse
-from ledgerspark.tables import REGISTRY, TENANT, Table
+from ledgerspark.sources.service import Service
+from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.tables import PENDING_GRANTS, REGISTRY, TENANT, Table
 
 DEFAULT_TOKEN_SECONDS = 3600
 
+RENEWED = "renewed"
+REFUSED = "refused"
+UNREADABLE = "unreadable"
+
+_TOKENS = ("access_token_enc", "refresh_token_enc")
+
 
 class KeyRotationError(RuntimeError):
     """Some secrets open with neither key. The stored table was left as it was."""
 
 
-def seal_grants(grants: DataFrame, key: MasterKey) -> DataFrame:
-    """Encrypt the tokens of grants. Do this first, so no plain token reaches a shuffle file."""
-    return grants.withColumns(
-        {
-            "access_token_enc": key.encrypt("access_token"),
-            "refresh_token_enc": key.encrypt("refresh_token"),
-        }
-    ).drop("access_token", "refresh_token")
+@dataclass(frozen=True)
+class Vault:
+    """The tenants' encrypted tokens: in the registry, or in a ``table`` of their own.
 
+    Their expiry is always in the registry.
+    """
 
-def store_tokens(warehouse: Warehouse, sealed_grants: DataFrame) -> DataFrame:
-    """Store each registered tenant's newest tokens.
+    warehouse: Warehouse
+    table: Table = REGISTRY
+
+    def tokens(self, tenants: TenantSet) -> DataFrame:
+        """The registered ones of the tenants, with their sealed tokens and registry columns."""
+
+        def rows_of(table: Table) -> DataFrame:
+            stored = self.warehouse.partitions(table, tenants).read()
+            return tenants.keep(stored.withColumnRenamed("id", TENANT))
+
+        if self.table is REGISTRY:
+            return rows_of(REGISTRY)
+        return rows_of(REGISTRY).drop(*_TOKENS).join(rows_of(self.table), TENANT, "left")
+
+    def store(self, sealed_grants: DataFrame, now: datetime) -> DataFrame:
+        """Store each registered tenant's newest tokens.
+
+        The last grant sets the access token and its expiry. The token service does not always send
+        a refresh token, so the last one that it did send is kept. Returns the tenants that had a
+        grant, and whether each got a ``new_refresh_token``.
+        """
+        self.store_pending(now)
+        return self._store(sealed_grants, now)
+
+    def renew(self, tenants: TenantSet, service: Service, now: datetime) -> DataFrame:
+        """Ask the token service once for each tenant whose access token is missing or expiring.
+
+        Returns each tenant's ``outcome``: ``usable`` or ``renewed``, or else ``no_token``,
+        ``unreadable`` or ``refused``. Those three come with a ``token_failure`` that gives the
+        reason and any answer of the service.
+
+        A refresh token may be good for one use. So the answers are saved before anything else
+        happens, and if storing them fails, the next job that uses the vault does it.
+        """
+        self.store_pending(now)
+        states = self.tokens(tenants).withColumn("outcome", _without_asking(service.key, now))
+        grants = service.grants(states.where("outcome IS NULL").select(TENANT, "refresh_token_enc"))
+        self.warehouse.replace(PENDING_GRANTS, grants.withColumn("granted_at", F.lit(now)))
+        answers = self.warehouse.read(PENDING_GRANTS)
+        self.store_pending(now)
+        asked = F.nvl2(answers["access_token_enc"], F.lit(RENEWED), F.lit(REFUSED))
+        outcome = F.nvl("outcome", asked)
+        failure = F.when(~outcome.isin(USABLE, RENEWED), F.concat_ws(": ", outcome, "answer"))
+        known = states.select(TENANT, "outcome").join(answers, TENANT, "left")
+        return checkpoint(
+            known.select(TENANT, outcome.alias("outcome"), failure.alias("token_failure"))
+        )
 
-    The last grant sets the access token and its expiry. The token service does not always send a
-    refresh token, so the last one that it did send is kept. Returns the tenants that had a grant,
-    and whether each got a ``new_refresh_token``.
-    """
-    order = F.struct("granted_at", "grant_id")
-    lifetime = F.coalesce("expires_in", F.lit(DEFAULT_TOKEN_SECONDS)).cast("bigint")
-    expiry = F.timestamp_micros(F.unix_micros("granted_at") + lifetime * 1_000_000)
-    refreshing = F.when(F.col("refresh_token_enc").isNotNull(), order)
-    newest = checkpoint(
-        sealed_grants.withColumn("expiry", expiry)
-        .groupBy(F.col(TENANT).alias("id"))
-        .agg(
-            F.max_by(F.struct("access_token_enc", "expiry"), order).alias("access"),
-            F.max_by("refresh_token_enc", refreshing).alias("refresh"),
+    def store_pending(self, now: datetime) -> None:
+        """Store the grants that were saved and are not stored yet, if there are any."""
+        pending = self.warehouse.partitions(PENDING_GRANTS)
+        if pending.folders():
+            grants = pending.read()
+            self._store(grants.where(F.col("access_token_enc").isNotNull()), now)
+            pending.replace(grants.limit(0))
+
+    def _store(self, grants: DataFrame, now: datetime) -> DataFrame:
+        order = F.struct("granted_at", "grant_id")
+        lifetime = F.coalesce("expires_in", F.lit(DEFAULT_TOKEN_SECONDS)).cast("bigint")
+        expiry = F.timestamp_micros(F.unix_micros("granted_at") + lifetime * 1_000_000)
+        refreshing = F.when(F.col("refresh_token_enc").isNotNull(), order)
+        newest = checkpoint(
+            grants.withColumn("expiry", expiry)
+            .groupBy(F.col(TENANT).alias("id"))
+            .agg(
+                F.max_by(F.struct("access_token_enc", "expiry"), order).alias("access"),
+                F.max_by("refresh_token_enc", refreshing).alias("refresh"),
+            )
+            .join(self.warehouse.read(REGISTRY), "id", "left_semi")
         )
-    )
-    change = warehouse.begin()
-    registry = change.read(REGISTRY)
-    updated = registry.join(newest, "id", "left").withColumns(
-        {
+        tokens = {
             "access_token_enc": F.nvl2("access", "access.access_token_enc", "access_token_enc"),
-            "access_token_expira": F.nvl2("access", "access.expiry", "access_token_expira"),
             "refresh_token_enc": F.coalesce("refresh", "refresh_token_enc"),
         }
-    )
-    change.replace(REGISTRY, updated).commit()
-    return newest.join(registry, "id", "left_semi").select(
-        "id", F.col("refresh").isNotNull().alias("new_refresh_token")
+        times = {
+            "access_token_expira": F.nvl2("access", "access.expiry", "access_token_expira"),
+            "atualizado_em": F.nvl2("access", F.lit(now), "atualizado_em"),
+        }
+        # Tokens go first: a new token with an old expiry is merely renewed again.
+        steps = [(self.table, "full", tokens), (REGISTRY, "left", times)]
+        if self.table is REGISTRY:
+            steps = [(REGISTRY, "left", tokens | times)]
+        if tenants := TenantSet(newest, "id", saved=True):
+            for table, how, columns in steps:
+                touched, key = self.warehouse.partitions(table, tenants), table.bucket_by
+                granted = touched.read().join(newest.withColumnRenamed("id", key), key, how)
+                touched.replace(granted.withColumns(columns))
+        return newest.select("id", F.col("refresh").isNotNull().alias("new_refresh_token"))
+
+
+def _without_asking(key: MasterKey, now: datetime) -> Column:
+    """A tenant's outcome as far as its stored tokens decide it; null if it needs the service."""
+    access, refresh = map(key.decrypt, _TOKENS)
+    lasts = token_lasts(now) & F.col("access_token_enc").isNotNull()
+    return (
+        F.when(lasts & access.isNull(), UNREADABLE)
+        .when(lasts & (access != ""), USABLE)
+        .when(F.col("refresh_token_enc").isNull() | (refresh == ""), NO_TOKEN)
+        .when(refresh.isNull(), UNREADABLE)
     )
 
 
@@ -69,20 +145,13 @@ def rotate_master_key(
 ) -> None:
     """Encrypt every ``*_enc`` column of a table again, under a new key.
 
-    The rotated files are read back, and replace the stored table only if the new key opens every
-    value in them. Values that are already under the new key stay, so the job can be repeated.
+    The rotated rows are saved and read back, and replace the stored table only if the new key opens
+    every value in them. Values that are already under the new key stay, so the job can be repeated.
     """
     secrets = [column for column in table.columns if column.endswith("_enc")]
-
-    def resealed(column: str) -> Column:
-        return F.coalesce(new_key.encrypt(old_key.decrypt(column)), column)
-
-    def check_all_open(written: Revision) -> None:
-        locked = (F.col(c).isNotNull() & new_key.decrypt(c).isNull() for c in secrets)
-        failures = warehouse.read_at(written, table).where(reduce(or_, locked)).count()
-        if failures:
-            raise KeyRotationError(f"{failures} rows of {table.name} open with neither key")
-
-    change = warehouse.begin()
-    change.replace(table, change.read(table).withColumns({c: resealed(c) for c in secrets}))
-    change.commit(verify=check_all_open)
+    resealed = {name: F.coalesce(new_key.reseal(name, old_key), name) for name in secrets}
+    rotated = checkpoint(warehouse.read(table).withColumns(resealed))
+    locked = (F.col(name).isNotNull() & new_key.decrypt(name).isNull() for name in secrets)
+    if failures := rotated.where(reduce(or_, locked)).count():
+        raise KeyRotationError(f"{failures} rows of {table.name} open with neither key")
+    warehouse.replace(table, rotated)

@@ -1,68 +1,60 @@
-"""The live API as the source of a sync."""
+"""The API as the source of a sync."""
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.feeds import FEEDS
-from ledgerspark.operators.frames import lookup
-from ledgerspark.operators.registry import UNAUTHORIZED, USABLE, credential, is_due
+from ledgerspark.feeds import ERROR, FEEDS
+from ledgerspark.operators.ordering import number_rows
+from ledgerspark.operators.registry import UNAUTHORIZED
 from ledgerspark.operators.tenancy import TenantSet
-from ledgerspark.plans.credentials import seal_grants, store_tokens
-from ledgerspark.session import checkpoint
-from ledgerspark.sources.live import Fetcher
-from ledgerspark.sources.pages import PagedReader
-from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import REGISTRY, TENANT
+from ledgerspark.plans.credentials import Vault
+from ledgerspark.plans.sync import due_tenants
+from ledgerspark.sources.pages import NOTHING_LANDED, PagedReader
+from ledgerspark.sources.service import Service
+from ledgerspark.tables import TENANT
 
 
-@dataclass(frozen=True)
 class LiveSource:
-    """One run against the API at ``now``, with its answers kept under ``landing``."""
-
-    warehouse: Warehouse
-    fetcher: Fetcher
-    landing: str
-    now: datetime
-
-    @property
-    def run_id(self) -> int:
-        """Microseconds since the epoch, so that a later run has a larger id."""
-        return round(self.now.timestamp() * 1_000_000)
-
-    def authorize(self, tenants: TenantSet) -> TenantSet:
-        """Refresh and store the tokens that need it; returns the tenants that now have one."""
-        stale = self._registered(tenants).where(~self._has_usable_token())
-        grants = self.fetcher.grants(stale.select(TENANT, "refresh_token_enc")).withColumns(
-            {"grant_id": F.lit(self.run_id), "granted_at": F.lit(self.now)}
-        )
-        # A refresh token may be good for one use, so the answers are saved before anything else.
-        store_tokens(self.warehouse, checkpoint(seal_grants(grants, self.fetcher.key)))
-        return TenantSet(self._registered(tenants).where(self._has_usable_token()))
+    """One run against the API, with its answers kept under ``landing``.
+
+    The run starts when the source is made. ``clock`` is read again whenever tokens are needed, so
+    those that expire during a long run are renewed.
+    """
+
+    def __init__(
+        self, vault: Vault, service: Service, landing: str, clock: Callable[[], datetime]
+    ) -> None:
+        self.vault, self.service, self.landing, self._clock = vault, service, landing, clock
+        self.started = clock()
+        # Microseconds since the epoch, so that a later run has a larger id.
+        self.run_id = round(self.started.timestamp() * 1_000_000)
+
+    def authorize(self, tenants: TenantSet) -> DataFrame:
+        return self.vault.renew(tenants, self.service, self.started).drop("outcome").dropna()
 
     def tries(self, tenants: TenantSet) -> DataFrame:
-        runs = self._runs(self._registered(tenants))
-        return self.fetcher.land_feeds(runs, self.now.date(), self._new_folder())
+        runs, as_of = self._in_this_run(tenants.keys), self.started.date()
+        return self.service.land_feeds(runs, self._fresh_tokens, as_of, self._new_folder())
 
     def child_tries(self, tenants: TenantSet, parents: DataFrame) -> DataFrame:
-        runs = lookup(parents, self._runs(self._registered(tenants)), [TENANT], "inner")
-        return self.fetcher.land_children(runs, self._new_folder())
-
-    def _registered(self, tenants: TenantSet) -> DataFrame:
-        return tenants.keep(self.warehouse.read(REGISTRY).withColumnRenamed("id", TENANT))
+        scans = number_rows(parents, [TENANT], ["evento_id"]).withColumnRenamed("row_no", "scan_no")
+        folder = self._new_folder()
+        return self.service.land_children(self._in_this_run(scans), self._fresh_tokens, folder)
 
-    def _has_usable_token(self) -> Column:
-        opens = self.fetcher.key.decrypt("access_token_enc").isNotNull()
-        return (credential(self.now) == USABLE) & opens
+    def _fresh_tokens(self, work: DataFrame) -> DataFrame:
+        tenants, now = TenantSet(work), self._clock()
+        if now > self.started:
+            self.vault.renew(tenants, self.service, now)
+        return self.vault.tokens(tenants).select(TENANT, "access_token_enc")
 
-    def _runs(self, registered: DataFrame) -> DataFrame:
-        run_id = F.lit(self.run_id).cast("bigint").alias("run_id")
-        return registered.select(TENANT, run_id, "access_token_enc")
+    def _in_this_run(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("run_id", F.lit(self.run_id).cast("bigint"))
 
     def _new_folder(self) -> str:
         return f"{self.landing}/run-{self.run_id}-{uuid.uuid4().hex[:12]}"
@@ -71,15 +63,25 @@ class LiveSource:
 def fetch_due_feeds(source: LiveSource) -> DataFrame:
     """Land the feeds of all due tenants without loading them, as for a ``PageStream`` to pick up.
 
-    Returns one row per due tenant and feed with what was read. A tenant whose token cannot be
-    refreshed has the status ``unauthorized``.
+    Returns one row per due tenant and feed with what was read. A tenant that is left without an
+    access token has the status ``unauthorized``, and the reason as its ``token_failure``.
     """
-    due = TenantSet(source.warehouse.read(REGISTRY).where(is_due(source.now)), "id")
-    tries = source.tries(source.authorize(due))
-    fetched = PagedReader(tries, source.fetcher.client.rules).feeds
+    due = due_tenants(source.vault.warehouse, source.started)
+    failures = source.authorize(due)
+    fetched = PagedReader(source.tries(due.without(failures)), source.service.rules).feeds
     wanted = due.keys.withColumn("endpoint", F.explode(F.lit(list(FEEDS))))
+    silent = F.col("status").isNull() & F.col("token_failure").isNull()
     return (
         wanted.join(fetched, [TENANT, "endpoint"], "left")
-        .select(TENANT, "endpoint", "run_id", "status", "pages_read", "registros", "mensagem_erro")
+        .join(failures, TENANT, "left")
+        .select(
+            TENANT,
+            "endpoint",
+            F.when(silent, ERROR).otherwise(F.col("status")).alias("status"),
+            "pages_read",
+            "registros",
+            F.when(silent, NOTHING_LANDED).otherwise(F.col("mensagem_erro")).alias("mensagem_erro"),
+            "token_failure",
+        )
         .fillna({"status": UNAUTHORIZED, "pages_read": 0, "registros": 0})
     )

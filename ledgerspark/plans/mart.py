@@ -1,11 +1,17 @@
-"""Refreshing the mart from staging, all or nothing for each tenant."""
+"""Refreshing the mart from staging, all or nothing for each tenant.
+
+``MART_SOURCES`` has a fingerprint of the staged records that each tenant's tables were built from.
+A refresh maps only the records of the tables whose fingerprint has changed, and writes the
+fingerprints last. So one that stops half way is made up for by the next.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import tables
@@ -13,12 +19,12 @@ from ledgerspark.feeds import ERROR, SUCCESS
 from ledgerspark.functions.money import total
 from ledgerspark.operators import mart_mappings as mappings
 from ledgerspark.operators.frames import union_all
-from ledgerspark.operators.mapping import PayloadMapping
+from ledgerspark.operators.mapping import MappedRecords, PayloadMapping
 from ledgerspark.operators.merge import upsert
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import checkpoint, in_parallel
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import PAYLOAD_REJECTS, STAGING, TENANT, Table
+from ledgerspark.tables import MART_SOURCES, PAYLOAD_REJECTS, POSITION, STAGING, TENANT, Table
 
 UNTOUCHED = "untouched"
 
@@ -27,19 +33,20 @@ UNTOUCHED = "untouched"
 class Load:
     """How one mart table is filled: upserted by key, or with each tenant's rows ``replaced``."""
 
+    name: str
     table: Table
     mapping: PayloadMapping
     replaced: bool = False
     on_insert: Mapping[str, object] = field(default_factory=dict)
 
 
-CATEGORY_UPSERT = Load(tables.CATEGORIES, mappings.CATEGORY, on_insert={"ativo": True})
-COST_CENTER_UPSERT = Load(tables.COST_CENTERS, mappings.COST_CENTER)
-ACCOUNT_UPSERT = Load(tables.ACCOUNTS, mappings.ACCOUNT)
-INSTALLMENT_REPLACE = Load(tables.INSTALLMENTS, mappings.INSTALLMENT, replaced=True)
-SALE_REPLACE = Load(tables.SALES, mappings.SALE, replaced=True)
-INSTALLMENT_UPSERT = Load(tables.INSTALLMENTS, mappings.INSTALLMENT)
-ACCRUAL_SALE_UPSERT = Load(tables.SALES, mappings.ACCRUAL_SALE)
+CATEGORY_UPSERT = Load("category", tables.CATEGORIES, mappings.CATEGORY, on_insert={"ativo": True})
+COST_CENTER_UPSERT = Load("cost center", tables.COST_CENTERS, mappings.COST_CENTER)
+ACCOUNT_UPSERT = Load("account", tables.ACCOUNTS, mappings.ACCOUNT)
+INSTALLMENT_REPLACE = Load("installment", tables.INSTALLMENTS, mappings.INSTALLMENT, replaced=True)
+SALE_REPLACE = Load("sale", tables.SALES, mappings.SALE, replaced=True)
+INSTALLMENT_UPSERT = Load("upserted installment", tables.INSTALLMENTS, mappings.INSTALLMENT)
+ACCRUAL_SALE_UPSERT = Load("accrual sale", tables.SALES, mappings.ACCRUAL_SALE)
 
 _DIMENSIONS = (CATEGORY_UPSERT, COST_CENTER_UPSERT, ACCOUNT_UPSERT)
 
@@ -51,11 +58,11 @@ INCREMENTAL_REFRESH = (*_DIMENSIONS, INSTALLMENT_UPSERT, ACCRUAL_SALE_UPSERT)
 
 # For flat payloads, where installments are children of the payables and receivables.
 FLAT_REFRESH = (
-    Load(tables.CATEGORIES, mappings.FLAT_CATEGORY),
+    Load("flat category", tables.CATEGORIES, mappings.FLAT_CATEGORY),
     COST_CENTER_UPSERT,
-    Load(tables.ACCOUNTS, mappings.FLAT_ACCOUNT),
-    Load(tables.INSTALLMENTS, mappings.FLAT_INSTALLMENT),
-    Load(tables.SALES, mappings.FLAT_SALE),
+    Load("flat account", tables.ACCOUNTS, mappings.FLAT_ACCOUNT),
+    Load("flat installment", tables.INSTALLMENTS, mappings.FLAT_INSTALLMENT),
+    Load("flat sale", tables.SALES, mappings.FLAT_SALE),
 )
 
 
@@ -83,35 +90,68 @@ def refresh_mart(
     """Refresh the mart of ``tenants``, by default of every tenant that has staged records.
 
     Staging is checked first. A tenant with any reject is held back: its rejects go to the
-    quarantine table and all its mart rows stay as they are. All tables are published together.
+    quarantine table and all its mart rows stay as they are.
     """
     if tenants is None:
         tenants = TenantSet(warehouse.read(STAGING))
-    change = warehouse.begin(tenants.keys)
-    staging = tenants.keep(change.read(STAGING))
-    mapping_jobs = (load.mapping.apply(staging).checkpointed for load in loads)
-    mapped = in_parallel(warehouse.spark, mapping_jobs)
-    rejects = checkpoint(union_all(records.rejects() for records in mapped))
-    change.replace(PAYLOAD_REJECTS, tenants.drop(change.read(PAYLOAD_REJECTS)).unionByName(rejects))
-
+    staging = warehouse.partitions(STAGING, tenants)
+    built = tenants.keep(warehouse.partitions(MART_SOURCES, tenants).read())
+    current = _fingerprints(tenants, staging.read(), loads)
+    stale = checkpoint(current.join(built, built.columns, "left_anti"))
+
+    def outdated_in(load: Load, rows: DataFrame) -> TenantSet:
+        return TenantSet(rows.where(F.col("table_name") == load.table.name), saved=True)
+
+    def mapped_records(load: Load) -> MappedRecords | None:
+        if outdated := outdated_in(load, stale):
+            staged = outdated.keep(staging.read(load.mapping.endpoints))
+            return load.mapping.apply(staged).checkpointed()
+
+    mapped = in_parallel(warehouse.spark, (partial(mapped_records, load) for load in loads))
+    work = [(load, records) for load, records in zip(loads, mapped) if records]
+    none = warehouse.read(PAYLOAD_REJECTS).limit(0)
+    rejects = checkpoint(union_all([none, *(records.rejects() for _, records in work)]))
     refreshed = tenants.without(rejects)
-    for load, records in zip(loads, mapped):
-        stored, incoming = change.read(load.table), refreshed.keep(records.rows())
-        if load.replaced:
-            rows = union_all([refreshed.drop(stored), incoming])
-        else:
-            rows = upsert(stored, incoming, load.table.key, load.on_insert)
-        change.replace(load.table, rows)
-    change.commit()
+    rebuilt = checkpoint(refreshed.keep(stale))
+    writes = [partial(warehouse.refresh, PAYLOAD_REJECTS, tenants, rejects)]
+    writes += (
+        partial(_write, warehouse, load, outdated_in(load, rebuilt), records.rows())
+        for load, records in work
+    )
+    in_parallel(warehouse.spark, writes)
+    warehouse.put(MART_SOURCES, rebuilt)
     return MartOutcome(tenants, refreshed)
 
 
 def upsert_table(warehouse: Warehouse, load: Load) -> None:
     """Upsert one mart table from all of staging, skipping bad records instead of their tenants."""
-    change = warehouse.begin()
-    incoming = load.mapping.apply(change.read(STAGING)).unambiguous().rows()
-    merged = upsert(change.read(load.table), incoming, load.table.key, load.on_insert)
-    change.replace(load.table, merged).commit()
+    if warehouse.has(MART_SOURCES):
+        others = warehouse.read(MART_SOURCES).where(F.col("table_name") != load.table.name)
+        warehouse.replace(MART_SOURCES, others)
+    staged = warehouse.partitions(STAGING).read(load.mapping.endpoints)
+    _write(warehouse, load, TenantSet(staged), load.mapping.apply(staged).unambiguous().rows())
+
+
+def _fingerprints(tenants: TenantSet, staging: DataFrame, loads: Sequence[Load]) -> DataFrame:
+    """The rows of ``MART_SOURCES`` that staging would give now. No payload is read for them."""
+    version = F.xxhash64("endpoint", "id_externo", "hash_payload", "sincronizado_em", *POSITION)
+
+    def fingerprint(load: Load) -> Column:
+        versions = F.bit_xor(F.when(F.col("endpoint").isin(*load.mapping.endpoints), version))
+        return F.xxhash64(F.lit(load.name), versions).alias(load.table.name)
+
+    by_tenant = union_all([tenants.keep(staging), tenants.keys]).groupBy(TENANT)
+    return by_tenant.agg(*map(fingerprint, loads)).unpivot(
+        TENANT, None, "table_name", "fingerprint"
+    )
+
+
+def _write(warehouse: Warehouse, load: Load, tenants: TenantSet, mapped: DataFrame) -> None:
+    rows = tenants.keep(mapped)
+    if not load.replaced:
+        stored = tenants.keep(warehouse.partitions(load.table, tenants).read())
+        rows = upsert(stored, rows, load.table.key, load.on_insert)
+    warehouse.refresh(load.table, tenants, rows)
 
 
 def mart_summary(read: Callable[[Table], DataFrame], statuses: DataFrame) -> DataFrame:

@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import or_zero
-from ledgerspark.operators.ordering import number_rows
+from ledgerspark.feeds import SUCCESS
 from ledgerspark.operators.tenancy import KeySet
-from ledgerspark.sources.warehouse import Change, Warehouse
+from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import FEED_KEY, RUN_LOG, TENANT
 
 
-def without_logged_runs(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """Drop the rows of runs that the log has. It is written with staging, so they are loaded."""
-    run = [TENANT, "run_id"]
-    return KeySet(rows.select(*run).distinct().join(log.select(*run).distinct(), run)).drop(rows)
-
-
-def append_entries(warehouse: Warehouse, change: Change, feeds: DataFrame, now: datetime) -> None:
-    """Add an entry to ``change`` for each feed outcome that is not logged yet.
-
-    Ids continue from the largest in the log and grow with the run.
-    """
-    logged = change.read(RUN_LOG).select(*FEED_KEY).dropna()
-    new = feeds.select(*FEED_KEY, "status", "registros", "mensagem_erro").join(
-        logged, list(FEED_KEY), "left_anti"
-    )
-    last_id = warehouse.read(RUN_LOG).agg(or_zero(F.max("id"))).scalar()
-    entries = number_rows(new, [], ["run_id", TENANT, "endpoint"]).withColumns(
-        {"id": last_id + F.col("row_no"), "iniciado_em": F.lit(now), "finalizado_em": F.lit(now)}
-    )
-    change.append(RUN_LOG, entries)
+class RunLog:
+    """The log of the runs that some rows belong to. Only their partitions are read."""
+
+    def __init__(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        self._warehouse = warehouse
+        self.runs = KeySet(rows.select(TENANT, "run_id"))
+        self._entries = self.runs.keep(warehouse.partitions(RUN_LOG, self.runs).read())
+
+    def successes(self) -> DataFrame:
+        """The feeds that are logged as successful. The log follows staging, so they are loaded."""
+        return self._entries.where(F.col("status") == SUCCESS).select(*FEED_KEY)
+
+    def record(self, feeds: DataFrame) -> None:
+        """Log the outcomes of feeds, as ``PagedReader.feeds`` has them.
+
+        A success stays for good. An error gives way to any other outcome, unless that only says
+        that pages are ``awaited``. An entry's id is a hash of its feed, so it needs no counter.
+        """
+        outcome = F.struct("status", "mensagem_erro")
+        logged = self._entries.select(*FEED_KEY, outcome.alias("logged"))
+        revised = (F.col("logged.status") != SUCCESS) & (F.col("logged") != outcome)
+        news = feeds.join(logged, list(FEED_KEY), "left").where(
+            F.col("logged").isNull() | (revised & ~F.col("awaited"))
+        )
+        entries = news.withColumn("id", F.shiftrightunsigned(F.xxhash64(*FEED_KEY), 1))
+        self._warehouse.put(RUN_LOG, entries, FEED_KEY)

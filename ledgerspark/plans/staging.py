@@ -8,29 +8,49 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.feeds import CHILD_FEED, SUCCESS, PagingRules
+from ledgerspark.feeds import CHILD_FEED, LEDGER_FEEDS, SUCCESS, PagingRules
 from ledgerspark.functions.documents import ID_MEMBERS
-from ledgerspark.operators.frames import union_all
+from ledgerspark.operators.frames import lookup, union_all
 from ledgerspark.operators.staging import (
+    apply_changes,
     identify_documents,
     identify_payloads,
-    merge_staging,
-    with_hashes,
+    staging_changes,
 )
-from ledgerspark.operators.tenancy import TenantSet
-from ledgerspark.plans import run_log
+from ledgerspark.operators.tenancy import KeySet, TenantSet
+from ledgerspark.plans.run_log import RunLog
 from ledgerspark.session import checkpoint
 from ledgerspark.sources.children import child_versions, parent_entries
 from ledgerspark.sources.pages import PagedReader, PageSource
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import POSITION, RUN_LOG, STAGING, TENANT
+from ledgerspark.tables import FEED_KEY, POSITION, RECORD_KEY, RUN_LOG, STAGING, TENANT
 
 
-def stage_records(warehouse: Warehouse, records: DataFrame, now: datetime) -> None:
+def stage_versions(
+    warehouse: Warehouse,
+    versions: DataFrame,
+    feeds: DataFrame,
+    now: datetime,
+    track_position: bool = False,
+) -> None:
+    """Merge versions, whose tenants and endpoints are among those of ``feeds``, into staging.
+
+    Only those feeds' stored rows are compared (see ``staging_changes``), and only the partitions
+    in which a row does change are written.
+    """
+    sent = KeySet(feeds.select(TENANT, "endpoint"))
+    known = sent.keep(warehouse.partitions(STAGING, sent).read())
+    changes = checkpoint(staging_changes(known, versions, track_position))
+    if changed := KeySet(changes.select(*RECORD_KEY), saved=True):
+        touched = warehouse.partitions(STAGING, changed)
+        touched.replace(apply_changes(touched.read(), changes, changed, now))
+
+
+def stage_records(
+    warehouse: Warehouse, records: DataFrame, now: datetime, track_position: bool = False
+) -> None:
     """Merge records that are already out of their pages, as in ``FEED_RECORDS``, into staging."""
-    change = warehouse.begin(records)
-    merged = merge_staging(with_hashes(change.read(STAGING)), identify_payloads(records), now)
-    change.replace(STAGING, merged).commit()
+    stage_versions(warehouse, identify_payloads(records), records, now, track_position)
 
 
 def stage_pages(
@@ -39,24 +59,20 @@ def stage_pages(
     now: datetime,
     rules: PagingRules = PagingRules(),
     id_members: Sequence[str] = ID_MEMBERS,
-    fill_hashes: bool = True,
 ) -> DataFrame:
-    """Merge the successful feeds among the tenants' tries into staging, and log every feed.
+    """Merge the successful feeds among the tries into staging, and then log every feed.
 
-    With ``fill_hashes``, all imported rows that are rewritten along the way get a content hash,
-    not only those that are sent again. Returns the outcomes of the feeds that were read.
+    Feeds that are logged as successful are skipped. All others are read again, so one whose pages
+    land late is still loaded. Returns the outcomes of the feeds that were read.
     """
-    change = warehouse.begin(tries)
-    fresh = run_log.without_logged_runs(tries, change.read(RUN_LOG))
-    reader = PagedReader(fresh, rules, id_members)
-    if reader.feeds.isEmpty():
-        return reader.feeds
+    log = RunLog(warehouse, tries)
+    loaded = checkpoint(log.successes())
+    reader = PagedReader(lookup(tries, loaded, FEED_KEY, "left_anti"), rules, id_members)
+    feeds = reader.feeds.join(loaded, list(FEED_KEY), "left_anti")
     versions = identify_documents(reader.feed_records(), id_members)
-    stored = with_hashes(change.read(STAGING)) if fill_hashes else change.read(STAGING)
-    change.replace(STAGING, merge_staging(stored, versions, now))
-    run_log.append_entries(warehouse, change, reader.feeds, now)
-    change.commit()
-    return reader.feeds
+    stage_versions(warehouse, versions, reader.feeds.where(F.col("status") == SUCCESS), now)
+    log.record(feeds)
+    return feeds
 
 
 def stage_children(
@@ -72,18 +88,23 @@ def stage_children(
     every version of a child that was read.
     """
     tenants = TenantSet(runs)
-    change = warehouse.begin(tenants.keys)
-    staging = change.read(STAGING)
-    parents = parent_entries(tenants.keep(staging))
-    children = checkpoint(child_versions(parents, source.child_tries(tenants, parents), rules))
-    change.replace(STAGING, merge_staging(staging, children, now))
-
-    entries = (
-        union_all([children.select(TENANT, *POSITION).distinct(), runs.select(TENANT, "run_id")])
-        .groupBy(TENANT, "run_id")
-        .agg(F.count("pos").alias("registros"))
+    entries = tenants.keep(warehouse.partitions(STAGING, tenants).read(LEDGER_FEEDS))
+    parents = parent_entries(entries)
+    tries = source.child_tries(tenants, parents)
+    children = checkpoint(child_versions(parents, tries, rules))
+    stage_versions(warehouse, children, children, now)
+
+    run = [TENANT, "run_id"]
+    sightings = children.select(TENANT, *POSITION).distinct()
+    feeds = (
+        union_all([sightings, tries.select(*run, "fetched_at"), runs.select(*run)])
+        .groupBy(*run)
+        .agg(
+            F.count("pos").alias("registros"),
+            F.nvl(F.min("fetched_at"), F.lit(now)).alias("iniciado_em"),
+            F.nvl(F.max("fetched_at"), F.lit(now)).alias("finalizado_em"),
+        )
         .withColumns({"endpoint": F.lit(CHILD_FEED), "status": F.lit(SUCCESS)})
     )
-    run_log.append_entries(warehouse, change, RUN_LOG.conform(entries), now)
-    change.commit()
+    RunLog(warehouse, feeds).record(RUN_LOG.conform(feeds).withColumn("awaited", F.lit(False)))
     return children

@@ -1,9 +1,9 @@
 """The sync: feeds into staging, staging into the mart, then the last-sync stamp.
 
-Each step is one change to the warehouse and covers all the given tenants. Failures travel as
-rows, so one tenant's broken feed or malformed record never affects another. The stamp comes last:
-a sync that stops half way leaves its tenants due, and the next one skips the runs that the log
-shows to be staged.
+Each step covers all the given tenants. Failures travel as rows, so one tenant's broken feed or
+malformed record never affects another. Staging is written before the log, the mart before its
+fingerprints, and the stamp last, and every write can be repeated. So a sync that stops at any point
+leaves its tenants due, and the next one does what is left.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerspark.feeds import ERROR, SUCCESS, PagingRules
 from ledgerspark.functions.documents import FLAT_ID_MEMBERS, ID_MEMBERS
 from ledgerspark.operators.frames import lookup
-from ledgerspark.operators.registry import ACCEPTED, decide_sync_requests, is_due, set_columns
+from ledgerspark.operators.registry import ACCEPTED, decide_sync_requests, is_due
 from ledgerspark.operators.tenancy import TenantSet, rows_per_tenant
 from ledgerspark.plans.mart import (
     FLAT_REFRESH,
@@ -32,9 +32,10 @@ from ledgerspark.plans.mart import (
     refresh_mart,
 )
 from ledgerspark.plans.staging import stage_children, stage_pages
+from ledgerspark.plans.tenants import edit_registry
 from ledgerspark.sources.pages import PageSource
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.tables import REGISTRY, STAGING, TENANT
+from ledgerspark.tables import REGISTRY, STAGING, TENANT, Table
 
 log = logging.getLogger(__name__)
 
@@ -70,11 +71,9 @@ INCREMENTAL = SyncProfile(INCREMENTAL_REFRESH)
 FLAT = SyncProfile(FLAT_REFRESH, FLAT_ID_MEMBERS, with_children=True)
 
 
-def stamp_last_sync(warehouse: Warehouse, tenants: TenantSet, now: datetime) -> None:
-    """Record in the registry that these tenants were synced at ``now``."""
-    change = warehouse.begin(tenants.keys)
-    change.replace(REGISTRY, set_columns(change.read(REGISTRY), tenants, ultimo_sync_em=now))
-    change.commit()
+def due_tenants(warehouse: Warehouse, now: datetime) -> TenantSet:
+    """The scheduled tenants whose own period has passed."""
+    return TenantSet(warehouse.read(REGISTRY).where(is_due(now)), "id")
 
 
 @dataclass(frozen=True)
@@ -83,17 +82,21 @@ class SyncResult:
 
     warehouse: Warehouse
     tenants: TenantSet
+    token_failures: DataFrame
     feeds: DataFrame
     mart: MartOutcome
     now: datetime
 
     def summary(self) -> DataFrame:
-        """One row per tenant: feed outcomes, staged rows, mart totals and its stamp."""
+        """One row per tenant: feed outcomes, staged rows, mart totals, stamp and token failure."""
+
+        def read(table: Table) -> DataFrame:
+            return self.warehouse.partitions(table, self.tenants).read()
+
         outcomes = self.feeds.groupBy(TENANT).agg(
             F.count_if(F.col("status") == SUCCESS).alias("feeds_ok"),
             F.count_if(F.col("status") == ERROR).alias("feeds_failed"),
         )
-        read = self.warehouse.begin(self.tenants.keys).read
         written = read(STAGING).where(
             (F.col("sincronizado_em") == self.now) & F.col("run_id").isNotNull()
         )
@@ -104,6 +107,7 @@ class SyncResult:
             .join(outcomes, TENANT, "left")
             .join(rows_per_tenant(written, "staged_written"), TENANT, "left")
             .join(stamps, TENANT, "left")
+            .join(self.token_failures, TENANT, "left")
             .fillna(0, ["feeds_ok", "feeds_failed", "staged_written"])
         )
 
@@ -112,7 +116,7 @@ class SyncResult:
 class Sync:
     """Syncs tenants of a warehouse from a source of pages.
 
-    If ``stop_after`` is not the last step, ``SyncStopped`` is raised once it is published.
+    If ``stop_after`` is not the last step, ``SyncStopped`` is raised once it is written.
     """
 
     warehouse: Warehouse
@@ -122,7 +126,7 @@ class Sync:
 
     def due_tenants(self, now: datetime) -> SyncResult:
         """The scheduled sync: every tenant whose own period has passed."""
-        return self.tenants(TenantSet(self.warehouse.read(REGISTRY).where(is_due(now)), "id"), now)
+        return self.tenants(due_tenants(self.warehouse, now), now)
 
     def one_tenant(self, tenant: str, now: datetime) -> SyncResult:
         """One registered tenant, whatever its activity, schedule and tokens."""
@@ -146,25 +150,26 @@ class Sync:
         Failed feeds do not keep a tenant due. A failed mart does, and so does a refused token,
         which leaves the tenant untouched.
         """
-        tenants = self.source.authorize(wanted)
+        token_failures = self.source.authorize(wanted)
+        tenants = wanted if token_failures.isEmpty() else wanted.without(token_failures)
         feeds = self._stage(self.source.tries(tenants), now)
         self._finished(Step.STAGING, tenants)
         mart = refresh_mart(self.warehouse, tenants, self.profile.loads)
         self._finished(Step.MART, mart.refreshed)
-        stamp_last_sync(self.warehouse, mart.refreshed, now)
+        edit_registry(self.warehouse, mart.refreshed, now, ultimo_sync_em=now)
         self._finished(Step.STAMPS, mart.refreshed)
         if left_out := len(wanted) - len(mart.refreshed):
             log.warning("%d tenants were held back or have no valid token", left_out)
-        return SyncResult(self.warehouse, wanted, feeds, mart, now)
+        return SyncResult(self.warehouse, wanted, token_failures, feeds, mart, now)
 
     def _stage(self, tries: DataFrame, now: datetime) -> DataFrame:
         rules, id_members = self.profile.rules, self.profile.id_members
-        feeds = stage_pages(self.warehouse, tries, now, rules, id_members, fill_hashes=False)
+        feeds = stage_pages(self.warehouse, tries, now, rules, id_members)
         if self.profile.with_children:
             stage_children(self.warehouse, tries, self.source, now, rules)
         return feeds
 
     def _finished(self, step: Step, tenants: TenantSet) -> None:
-        log.info("published %s of %d tenants", step, len(tenants))
+        log.info("wrote %s of %d tenants", step, len(tenants))
         if step == self.stop_after and step != Step.STAMPS:
             raise SyncStopped(f"stopped after {step}")

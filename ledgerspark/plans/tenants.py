@@ -1,12 +1,16 @@
 """Applying batches of requests to the tenant registry.
 
-Every job records the outcome of each request in ``REQUEST_OUTCOMES``, in the same change as the
-registry. Requests found there are skipped, so a batch that is delivered twice is applied once.
+Every job first records its decisions in ``REQUEST_OUTCOMES``, then carries them out, and then marks
+them as applied. Applied requests are skipped, and recorded ones keep their decision. So a batch
+takes effect once, whether it is delivered twice or its job stops half way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,80 +18,101 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import registry as rules
 from ledgerspark.operators.merge import latest_per_key, upsert
 from ledgerspark.operators.tenancy import TenantSet
-from ledgerspark.session import checkpoint
-from ledgerspark.sources.warehouse import Change, Warehouse
+from ledgerspark.session import checkpoint, in_parallel
+from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import (
     DERIVED_TENANT_DATA,
     REGISTRY,
     REQUEST_OUTCOMES,
     TENANT,
     TENANT_DATA,
+    Table,
 )
 
 
 def create_tenants(warehouse: Warehouse, requests: DataFrame, now: datetime) -> DataFrame:
     """Register new tenants. Returns the requests with their outcome and, as tenant, the new id."""
-    change = warehouse.begin()
-    registry = change.read(REGISTRY)
     created = F.col("outcome") == rules.CREATED
-    decided = rules.decide_creations(_undecided(warehouse, requests), registry)
-    # The checkpoint draws each random id once, so the registry and the caller see the same one.
-    decided = checkpoint(decided.withColumn(TENANT, F.when(created, F.expr("uuid()"))))
-    new_tenants = decided.where(created).select(
-        F.col(TENANT).alias("id"),
-        *rules.editable_fields(),
-        F.lit(True).alias("ativo"),
-        F.lit(now).alias("criado_em"),
-        F.lit(now).alias("atualizado_em"),
-    )
-    change.replace(REGISTRY, registry.unionByName(REGISTRY.conform(new_tenants)))
-    _commit(change, decided, now)
+
+    def decide(undecided: DataFrame, registry: DataFrame) -> DataFrame:
+        decided = rules.decide_creations(undecided, registry)
+        return decided.withColumn(TENANT, F.when(created, F.expr("uuid()")))
+
+    with _carrying_out(warehouse, requests, decide, now) as decided:
+        new_tenants = decided.where(created).select(
+            F.col(TENANT).alias("id"),
+            *rules.editable_fields(),
+            F.lit(True).alias("ativo"),
+            F.lit(now).alias("criado_em"),
+            F.lit(now).alias("atualizado_em"),
+        )
+        warehouse.put(REGISTRY, new_tenants.join(warehouse.read(REGISTRY), "id", "left_anti"))
     return decided
 
 
 def update_tenants(warehouse: Warehouse, requests: DataFrame, now: datetime) -> DataFrame:
     """Give each tenant the fields of its last accepted update. Returns the decided requests."""
-    change = warehouse.begin()
-    registry = change.read(REGISTRY)
-    decided = checkpoint(rules.decide_updates(_undecided(warehouse, requests), registry))
-    edits = latest_per_key(_accepted(decided), [TENANT], rules.REQUEST_ORDER).select(
-        F.col(TENANT).alias("id"), *rules.editable_fields(), F.lit(now).alias("atualizado_em")
-    )
-    change.replace(REGISTRY, upsert(registry, edits, REGISTRY.key))
-    _commit(change, decided, now)
+    with _carrying_out(warehouse, requests, rules.decide_updates, now) as decided:
+        edits = latest_per_key(_accepted(decided), [TENANT], rules.REQUEST_ORDER).select(
+            F.col(TENANT).alias("id"), *rules.editable_fields(), F.lit(now).alias("atualizado_em")
+        )
+        touched = warehouse.partitions(REGISTRY, TenantSet(_accepted(decided)))
+        stored = touched.read()
+        touched.replace(upsert(stored, edits.join(stored, "id", "left_semi"), REGISTRY.key))
     return decided
 
 
 def deactivate_tenants(warehouse: Warehouse, requests: DataFrame, now: datetime) -> DataFrame:
     """Stop tenants from syncing and keep their data. Returns the decided requests."""
-    change = warehouse.begin()
-    registry = change.read(REGISTRY)
-    decided = rules.decide_removals(_undecided(warehouse, requests), registry, "deactivate")
-    tenants = TenantSet(_accepted(decided))
-    change.replace(REGISTRY, rules.set_columns(registry, tenants, ativo=False, atualizado_em=now))
-    _commit(change, decided, now)
+    decide = partial(rules.decide_removals, action="deactivate")
+    with _carrying_out(warehouse, requests, decide, now) as decided:
+        edit_registry(warehouse, TenantSet(_accepted(decided)), now, ativo=False)
     return decided
 
 
 def purge_tenants(warehouse: Warehouse, requests: DataFrame, now: datetime) -> DataFrame:
-    """Remove tenants from the registry and from every table. Returns the decided requests."""
-    registry = warehouse.read(REGISTRY)
-    decided = rules.decide_removals(_undecided(warehouse, requests), registry, "purge")
-    tenants = TenantSet(_accepted(decided))
-    change = warehouse.begin(tenants.keys)
-    for table in (REGISTRY, *TENANT_DATA, *filter(warehouse.has, DERIVED_TENANT_DATA)):
-        change.replace(table, tenants.drop(change.read(table), table.bucket_by))
-    _commit(change, decided, now)
+    """Remove tenants from every table, and last from the registry. Returns the decided requests."""
+    decide = partial(rules.decide_removals, action="purge")
+    with _carrying_out(warehouse, requests, decide, now) as decided:
+        if tenants := TenantSet(_accepted(decided)):
+            data = filter(warehouse.has, (*TENANT_DATA, *DERIVED_TENANT_DATA))
+            in_parallel(warehouse.spark, (partial(_remove, warehouse, t, tenants) for t in data))
+            _remove(warehouse, REGISTRY, tenants)
     return decided
 
 
-def _undecided(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    return requests.join(warehouse.read(REQUEST_OUTCOMES), "request_id", "left_anti")
+def edit_registry(
+    warehouse: Warehouse, tenants: TenantSet, now: datetime, **values: object
+) -> None:
+    """Set the same values for some tenants, and note that they were updated at ``now``."""
+    if tenants:
+        touched = warehouse.partitions(REGISTRY, tenants)
+        touched.replace(rules.set_columns(touched.read(), tenants, atualizado_em=now, **values))
+
+
+def _remove(warehouse: Warehouse, table: Table, tenants: TenantSet) -> None:
+    touched = warehouse.partitions(table, tenants)
+    touched.replace(tenants.drop(touched.read(), table.bucket_by))
 
 
 def _accepted(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("outcome") == rules.ACCEPTED)
 
 
-def _commit(change: Change, decided: DataFrame, now: datetime) -> None:
-    change.append(REQUEST_OUTCOMES, decided.withColumn("decided_at", F.lit(now))).commit()
+@contextmanager
+def _carrying_out(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    decide: Callable[[DataFrame, DataFrame], DataFrame],
+    now: datetime,
+) -> Iterator[DataFrame]:
+    """Decide the requests that are not applied yet; they are once the block has ended."""
+    outcomes = warehouse.read(REQUEST_OUTCOMES)
+    waiting = requests.join(outcomes.where("applied_at IS NOT NULL"), "request_id", "left_anti")
+    recorded = outcomes.select("request_id", F.struct(TENANT, "outcome").alias("recorded"))
+    kept = {name: F.nvl2("recorded", f"recorded.{name}", name) for name in (TENANT, "outcome")}
+    fresh = decide(waiting, warehouse.read(REGISTRY)).join(recorded, "request_id", "left")
+    decided = checkpoint(fresh.withColumns(kept).drop("recorded"))
+    warehouse.put(REQUEST_OUTCOMES, decided)
+    yield decided
+    warehouse.put(REQUEST_OUTCOMES, decided.withColumn("applied_at", F.lit(now)))

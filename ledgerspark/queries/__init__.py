@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 _TOPICS = (
     "syncs",
+    "live",
     "ingestion",
     "mart",
     "registry",

@@ -27,7 +27,7 @@ def open_tables(spark: SparkSession, data: Data) -> Tables:
     if not isinstance(data, str | PathLike):
         return data
     warehouse = Warehouse(spark, data)
-    return warehouse if warehouse.revision().number else Snapshot(spark, data)
+    return warehouse if warehouse.table_names() else Snapshot(spark, data)
 
 
 def read(spark: SparkSession, data: Data, table: Table) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.models import cash_forecast as forecast
 from ledgerspark.models import categorizer, counterparties, late_payment
-from ledgerspark.queries.context import TODAY, Data, read, read_all
-from ledgerspark.tables import INSTALLMENTS, SALES
+from ledgerspark.queries.context import TODAY, Data, open_tables, read, read_all
+from ledgerspark.tables import INSTALLMENT_ISSUES, INSTALLMENTS, SALES
 
 
 def _month_start(as_of: date, months_back: int) -> date:
@@ -36,7 +36,9 @@ def cash_forecast(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataF
 
 def cash_forecast_backtest(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """The forecast as it would have been made 13 weeks ago, next to what was really paid."""
-    return forecast.backtest(read(spark, data, INSTALLMENTS), as_of - timedelta(weeks=13))
+    source = open_tables(spark, data)
+    issues = source.read(INSTALLMENT_ISSUES) if source.has(INSTALLMENT_ISSUES) else None
+    return forecast.backtest(source.read(INSTALLMENTS), as_of - timedelta(weeks=13), issues=issues)
 
 
 def counterparty_matching(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import as_total, total
 from ledgerspark.operators.frames import union_all
-from ledgerspark.queries.context import TODAY, Data, read_all
+from ledgerspark.queries.context import TODAY, Data, open_tables, read_all
 from ledgerspark.session import scratch_folder
-from ledgerspark.sinks import catalog, dashboard, extract
+from ledgerspark.sinks import catalog, dashboard, extract, views
+from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import (
     ACCOUNTS,
     CATEGORIES,
@@ -21,6 +22,7 @@ from ledgerspark.tables import (
     REGISTRY,
     SALES,
     TENANT,
+    Table,
 )
 
 _CONTROL_AMOUNTS = {
@@ -29,28 +31,68 @@ _CONTROL_AMOUNTS = {
     ACCOUNTS.name: "saldo_inicial",
     INSTALLMENTS.name: "valor_previsto",
     SALES.name: "valor_total",
-    catalog.CASH_FLOW_VIEW: "entrada_realizada",
-    catalog.AGING_VIEW: "saldo_aberto",
+    views.CASH_FLOW_VIEW: "entrada_realizada",
+    views.AGING_VIEW: "saldo_aberto",
 }
 
+# What each dashboard view says is planned, realized and open.
+_DASHBOARD_AMOUNTS = {
+    views.SUMMARY_VIEW: (
+        "total_a_receber - total_a_pagar",
+        "total_recebido - total_pago",
+        "receber_vencido - pagar_vencido",
+    ),
+    views.CASH_SERIES_VIEW: (
+        "entrada_prevista - saida_prevista",
+        "entrada_realizada - saida_realizada",
+        None,
+    ),
+    views.INCOME_VIEW: ("valor_previsto", "valor_realizado", None),
+    views.AGING_DETAIL_VIEW: ("valor_previsto", "valor_pago", "saldo_aberto"),
+    views.INSTALLMENT_VIEW: ("valor_previsto", "valor_pago", "saldo_aberto"),
+}
+
+
+def _publish(spark: SparkSession, data: Data, database: str, as_of: date, *tables: Table) -> None:
+    source, folder = open_tables(spark, data), scratch_folder(spark, "published")
+    mart = {table: source.read(table) for table in tables}
+    catalog.publish_mart(spark, mart, folder, database, as_of, Warehouse.buckets_for(source))
+
+
+def _control_totals(
+    spark: SparkSession, database: str, name: str, *amounts: str | None
+) -> DataFrame:
+    def summed(amount: str | None) -> Column:
+        return total(F.expr(amount)) if amount else as_total(F.lit(None))
+
+    by_tenant = spark.table(f"{database}.{name}").groupBy(F.lit(name), TENANT)
+    return by_tenant.agg(F.count("*"), *map(summed, amounts))
+
 
 def publish_mart(
     spark: SparkSession, data: Data, database: str = "mart_trial", as_of: date = TODAY
 ) -> DataFrame:
-    """Publish the mart and its views; returns control totals read through the new names."""
-    mart = dict(zip(MART_TABLES, read_all(spark, data, *MART_TABLES)))
-    catalog.publish_mart(spark, mart, scratch_folder(spark, "published"), database, as_of)
+    """Publish the mart; returns control totals of its tables and two standing views, by name."""
+    _publish(spark, data, database, as_of, *MART_TABLES)
+    columns = ("object_name", TENANT, "row_count", "amount")
     return union_all(
-        spark.table(f"{database}.{name}")
-        .groupBy(F.lit(name).alias("object_name"), TENANT)
-        .agg(
-            F.count("*").alias("row_count"),
-            (total(amount) if amount else as_total(F.lit(None))).alias("amount"),
-        )
+        _control_totals(spark, database, name, amount).toDF(*columns)
         for name, amount in _CONTROL_AMOUNTS.items()
     )
 
 
+def publish_dashboard_views(
+    spark: SparkSession, data: Data, database: str = "dashboard_trial", as_of: date = TODAY
+) -> DataFrame:
+    """Publish the five views that the dashboard reads; returns their control totals, by name."""
+    _publish(spark, data, database, as_of, INSTALLMENTS, CATEGORIES)
+    columns = ("view_name", TENANT, "row_count", "previsto", "realizado", "aberto")
+    return union_all(
+        _control_totals(spark, database, name, *amounts).toDF(*columns)
+        for name, amounts in _DASHBOARD_AMOUNTS.items()
+    )
+
+
 def export_dashboard(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
     """Write each active tenant's dashboard document; returns the entries in the files."""
     folder = scratch_folder(spark, "dashboards")

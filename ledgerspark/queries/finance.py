@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.functions.ledger import EXPENSE, REVENUE
 from ledgerspark.queries.context import TODAY, Data, read, read_all
 from ledgerspark.reports import aging, cash_flow, categories, income, installments, sales
+from ledgerspark.reports.installments import LISTING_LIMIT
 from ledgerspark.tables import (
     ACCOUNTS,
     CATEGORIES,
@@ -94,14 +97,16 @@ def installment_detail(spark: SparkSession, data: Data, as_of: date = TODAY) ->
     return installments.installment_detail(read(spark, data, INSTALLMENTS), as_of)
 
 
-def installments_recent(spark: SparkSession, data: Data, as_of: date = TODAY) -> DataFrame:
-    """The dashboard's listing: each tenant's 500 installments that are due last."""
-    return installments.installments_recent(read(spark, data, INSTALLMENTS), as_of)
+def installments_recent(
+    spark: SparkSession, data: Data, as_of: date = TODAY, limit: int = LISTING_LIMIT
+) -> DataFrame:
+    """The dashboard's listing: each tenant's ``limit`` installments that are due last."""
+    return installments.installments_recent(read(spark, data, INSTALLMENTS), as_of, limit)
 
 
-def installment_totals(spark: SparkSession, data: Data) -> DataFrame:
-    """Totals per ledger side, of all installments and of the listed ones."""
-    return installments.installment_totals(read(spark, data, INSTALLMENTS))
+def installment_totals(spark: SparkSession, data: Data, limit: int = LISTING_LIMIT) -> DataFrame:
+    """Totals per ledger side, of all installments and of the ``limit`` listed ones."""
+    return installments.installment_totals(read(spark, data, INSTALLMENTS), limit)
 
 
 def settlement_period(spark: SparkSession, data: Data) -> DataFrame:
@@ -129,9 +134,11 @@ def report_format(spark: SparkSession, data: Data) -> DataFrame:
     return income.format_income(income_monthly(spark, data))
 
 
-def category_ranking(spark: SparkSession, data: Data) -> DataFrame:
-    """Each tenant's top ten revenue and top ten expense categories."""
-    return income.category_ranking(*read_all(spark, data, INSTALLMENTS, CATEGORIES))
+def category_ranking(
+    spark: SparkSession, data: Data, kinds: Sequence[str] = (REVENUE, EXPENSE), top: int = 10
+) -> DataFrame:
+    """Each tenant's ``top`` categories of each of the ``kinds``, which may be in any case."""
+    return income.category_ranking(*read_all(spark, data, INSTALLMENTS, CATEGORIES), kinds, top)
 
 
 def income_statement(spark: SparkSession, data: Data) -> DataFrame:
@@ -154,14 +161,14 @@ def category_rollup(spark: SparkSession, data: Data) -> DataFrame:
     return categories.category_rollup(*read_all(spark, data, CATEGORIES, INSTALLMENTS))
 
 
-def sales_recent(spark: SparkSession, data: Data) -> DataFrame:
-    """The dashboard's listing: each tenant's last 500 sales."""
-    return sales.sales_recent(read(spark, data, SALES))
+def sales_recent(spark: SparkSession, data: Data, limit: int = LISTING_LIMIT) -> DataFrame:
+    """The dashboard's listing: each tenant's last ``limit`` sales."""
+    return sales.sales_recent(read(spark, data, SALES), limit)
 
 
-def sales_kpis(spark: SparkSession, data: Data) -> DataFrame:
-    """Each tenant's sales figures, of all sales and of the listed ones."""
-    return sales.sales_kpis(*read_all(spark, data, REGISTRY, SALES))
+def sales_kpis(spark: SparkSession, data: Data, limit: int = LISTING_LIMIT) -> DataFrame:
+    """Each tenant's sales figures, of all sales and of the ``limit`` listed ones."""
+    return sales.sales_kpis(*read_all(spark, data, REGISTRY, SALES), limit)
 
 
 def approx_customer_counts(spark: SparkSession, data: Data) -> DataFrame:

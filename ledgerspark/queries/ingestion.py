@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.feeds import CHILD_FEED, FEEDS, LEDGER_FEEDS, PagingRules
-from ledgerspark.functions.documents import field, record_id
+from ledgerspark.functions.documents import field, json_text, parse_stored, record_id
 from ledgerspark.operators import staging
 from ledgerspark.operators.merge import latest_per_key
-from ledgerspark.plans import run_log
+from ledgerspark.plans.run_log import RunLog
 from ledgerspark.plans.staging import stage_children, stage_pages, stage_records
 from ledgerspark.queries.context import NOW, TODAY, Data, largest_tenant, read, trial_warehouse
 from ledgerspark.session import scratch_folder
@@ -22,6 +22,7 @@ from ledgerspark.tables import (
     API_PAGES,
     FEED_KEY,
     FEED_RECORDS,
+    OTHER_ENDPOINTS,
     POSITION,
     RECORD_KEY,
     RUN_LOG,
@@ -60,7 +61,7 @@ def unwrap_envelope(spark: SparkSession, data: Data) -> DataFrame:
         "attempt",
         "pos",
         record_id(F.col("document")).alias("id_externo"),
-        F.to_json("document").alias("payload"),
+        json_text("document").alias("payload"),
     )
 
 
@@ -68,17 +69,14 @@ def feed_union(spark: SparkSession, data: Data, endpoints: Sequence[str] = FEEDS
     """The records of the successful feeds in one table, tagged with endpoint and position."""
     tries = read(spark, data, API_PAGES).where(F.col("endpoint").isin(*endpoints))
     records = PagedReader(latest_per_key(tries, API_PAGES.key, ["fetched_at"])).feed_records()
-    sent = {"landed_at": F.col("fetched_at"), "payload": F.to_json("document")}
+    sent = {"landed_at": F.col("fetched_at"), "payload": json_text("document")}
     return FEED_RECORDS.conform(records.withColumns(sent))
 
 
-def sync_log(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFrame:
+def sync_log(spark: SparkSession, data: Data) -> DataFrame:
     """Log the outcome of every recorded feed; returns the log."""
-    warehouse = trial_warehouse(spark, data, seeded=False)
-    change = warehouse.begin()
-    feeds = PagedReader(read(spark, data, API_PAGES)).feeds
-    run_log.append_entries(warehouse, change, feeds, now)
-    change.commit()
+    warehouse, tries = trial_warehouse(spark, data, seeded=False), read(spark, data, API_PAGES)
+    RunLog(warehouse, tries).record(PagedReader(tries).feeds)
     return warehouse.read(RUN_LOG).select(*FEED_KEY, "status", "registros", "mensagem_erro")
 
 
@@ -107,7 +105,8 @@ def scan_staging(
     warehouse.rewrite(STAGING)
     if tenant is None:
         tenant = largest_tenant(warehouse.read(STAGING))
-    own_rows = warehouse.read(STAGING, tenant)
+    bucket = warehouse.partitions(STAGING).of_tenant(tenant)
+    own_rows = STAGING.of_tenant(bucket.read([*endpoints, OTHER_ENDPOINTS]), tenant)
     return own_rows.where(F.col("endpoint").isin(*endpoints)).select(*_STAGED)
 
 
@@ -147,7 +146,7 @@ def expand_installments(spark: SparkSession, data: Data, now: datetime = NOW) ->
     """Stage the recorded children of staged payables and receivables; returns the last of each."""
     warehouse, tries = trial_warehouse(spark, data), read(spark, data, API_PAGES)
     children = stage_children(warehouse, tries, RecordedSource(tries), now)
-    document = F.parse_json("payload")
+    document = parse_stored("payload")
     return staging.latest_versions(children).select(
         TENANT,
         "id_externo",

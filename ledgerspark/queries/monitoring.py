@@ -21,9 +21,9 @@ from ledgerspark.tables import (
 )
 
 
-def sync_history(spark: SparkSession, data: Data) -> DataFrame:
-    """The last 20 log entries of each tenant."""
-    return runs.sync_history(read(spark, data, RUN_LOG))
+def sync_history(spark: SparkSession, data: Data, limit: int = 20) -> DataFrame:
+    """The last ``limit`` log entries of each tenant."""
+    return runs.sync_history(read(spark, data, RUN_LOG), limit)
 
 
 def sync_summary(spark: SparkSession, data: Data) -> DataFrame:

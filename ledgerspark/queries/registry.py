@@ -12,9 +12,11 @@ from ledgerspark.functions.money import or_zero
 from ledgerspark.operators.frames import union_all
 from ledgerspark.operators.registry import ACCEPTED, CREATED, decide_sync_requests
 from ledgerspark.operators.tenancy import rows_per_tenant
-from ledgerspark.plans import credentials, tenants
+from ledgerspark.plans import tenants
+from ledgerspark.plans.credentials import Vault
 from ledgerspark.queries.context import NOW, Data, read, read_all, trial_warehouse
 from ledgerspark.reports import tenants as reports
+from ledgerspark.sources.service import seal_grants
 from ledgerspark.tables import (
     INSTALLMENTS,
     REGISTRY,
@@ -110,15 +112,17 @@ def tenant_purge(spark: SparkSession, data: Data, now: datetime = NOW) -> DataFr
     )
 
 
-def store_tokens(spark: SparkSession, data: Data, master_key: str | None = None) -> DataFrame:
+def store_tokens(
+    spark: SparkSession, data: Data, master_key: str | bytes | None = None, now: datetime = NOW
+) -> DataFrame:
     """Store the granted tokens encrypted; returns digests of what the written registry decrypts to.
 
     Without a ``master_key`` the trial uses a random one.
     """
     key = MasterKey(spark, master_key) if master_key else MasterKey.random(spark)
     warehouse = trial_warehouse(spark, data)
-    sealed = credentials.seal_grants(read(spark, data, TOKEN_GRANTS), key)
-    granted = credentials.store_tokens(warehouse, sealed)
+    sealed = seal_grants(read(spark, data, TOKEN_GRANTS), key)
+    granted = Vault(warehouse).store(sealed, now)
     refresh = F.when(F.col("new_refresh_token"), key.fingerprint("refresh_token_enc"))
     return granted.join(warehouse.read(REGISTRY), "id").select(
         F.col("id").alias(TENANT),

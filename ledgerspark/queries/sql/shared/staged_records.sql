@@ -1,16 +1,26 @@
 -- Each staged record with its document and, in f, every top-level member under all typed readings.
 -- DuckDB would read decimal numbers as doubles, so they are quoted first, without trailing zeros.
-WITH documents AS (
+-- Those with an exponent are quoted behind a mark, and read as decimals later.
+WITH marked AS (
+    SELECT empresa_id, endpoint, id_externo,
+           replace(replace(replace(
+               regexp_replace(payload, '("(?:[^"\\]|\\.)*")|(-?[\d.]+[eE][-+]?\d+)',
+                              '\1' || chr(1) || '\2' || chr(2), 'g'),
+               chr(1) || chr(2), ''), chr(1), '"exponent:'), chr(2), '"') AS payload
+    FROM raw_eventos
+),
+documents AS (
     SELECT empresa_id, endpoint, id_externo,
            try_cast(replace(replace(
-               regexp_replace(payload,
-                              '("(?:[^"\\]|\\.)*"|-?[\d.]+[eE])|(-?\d+\.\d*[1-9])0*|(-?\d+)\.0+',
+               regexp_replace(payload, '("(?:[^"\\]|\\.)*")|(-?\d+\.\d*[1-9])0*|(-?\d+)\.0+',
                               '\1' || chr(1) || '\2\3' || chr(1), 'g'),
                chr(1) || chr(1), ''), chr(1), '"') AS JSON) AS doc
-    FROM raw_eventos
+    FROM marked
 ),
 texts AS (
-    SELECT *, nullif(trim(doc ->> ('$.' || member), ' '), '') AS word
+    SELECT *, nullif(trim(doc ->> ('$.' || member), ' '), '') AS spelled,
+           if(spelled LIKE 'exponent:%', try_cast(spelled[10:] AS DECIMAL(38, 20))::VARCHAR, spelled)
+               AS word
     FROM (SELECT *,
                  unnest(['considera_custo_dre', 'ativo', 'numero', 'saldo_inicial', 'saldoInicial',
                          'total', 'pago', 'nao_pago', 'valor', 'valorPago', 'valorTotal',

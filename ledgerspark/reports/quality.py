@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.feeds import CHILD_FEED, LEDGER_FEEDS
-from ledgerspark.functions.documents import field, json_type, members
+from ledgerspark.functions.documents import field, json_text, json_type, members, parse_stored
 from ledgerspark.functions.money import share, total
 from ledgerspark.operators.frames import lookup, union_all
 from ledgerspark.operators.mapping import shared_ids
@@ -31,7 +31,7 @@ def constraint_violations(
     staging: DataFrame, registry: DataFrame, requests: DataFrame
 ) -> DataFrame:
     """What would break a key, uniqueness or not-null rule if the pending data were loaded."""
-    parent = field(F.try_parse_json("payload"), "_evento_id")
+    parent = field(parse_stored("payload"), "_evento_id")
     parentless = staging.where(F.col("endpoint") == CHILD_FEED).where(parent.isNull())
     nameless = requests_to(requests, "create", "update").where(F.col("nome").isNull())
     tax_ids = (
@@ -112,8 +112,8 @@ def payload_field_profile(staging: DataFrame) -> DataFrame:
     listed = staging.select(
         TENANT,
         "endpoint",
-        F.explode(members(F.try_parse_json("payload"))).alias("member_name", "value"),
-    ).withColumn("text", F.to_json("value"))
+        F.explode(members(parse_stored("payload"))).alias("member_name", "value"),
+    ).withColumn("text", json_text("value"))
     member = ["endpoint", "member_name", "json_type"]
     profile = (
         listed.withColumn("json_type", json_type(F.col("text")))

@@ -23,8 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One tenant can dwarf the rest, so splitting its join partition is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Read the last of two equally named JSON members instead of refusing the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # JSON compresses so well that a small shuffle partition can still be seconds of parsing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One sync generates more classes than the default cache holds, and a stream repeats them all.

@@ -1,4 +1,4 @@
-"""Publishing the mart to the session's catalog, so that BI tools can query it in SQL."""
+"""Publishing the mart to the catalog, so that BI tools can query it in SQL."""
 
 from __future__ import annotations
 
@@ -9,18 +9,13 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerspark.functions import ledger
-from ledgerspark.reports.aging import aging_detail
-from ledgerspark.reports.cash_flow import cash_flow_series
-from ledgerspark.reports.income import income_by_month
-from ledgerspark.reports.installments import installment_detail, kpi_summary
 from ledgerspark.session import in_parallel
+from ledgerspark.sinks.views import INCOME_VIEW, income_view, ledger_views
 from ledgerspark.sources.files import Folder
-from ledgerspark.tables import INSTALLMENTS, MONEY_TOTAL, Table
-
-CASH_FLOW_VIEW = "vw_fluxo_caixa_diario"
-AGING_VIEW = "vw_aging_receber"
+from ledgerspark.sources.warehouse import DEFAULT_BUCKETS
+from ledgerspark.tables import CATEGORIES, INSTALLMENTS, TENANT, Table
 
 
 def publish_mart(
@@ -29,82 +24,69 @@ def publish_mart(
     folder: str,
     database: str = "mart",
     as_of: date | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Publish the mart tables under their own names, and the two standing views on them.
+    """Publish mart tables under their own names, and the views that they are enough for.
 
-    Each publication is written to a new place under ``folder`` before any name is pointed at it,
-    so the names always resolve and running queries finish on the old files. The aging view counts
-    from ``as_of``, or from the day on which it is queried.
+    The tables are bucketed and sorted by tenant, so a query for one tenant opens only the files of
+    one bucket. Each publication is written to a new place under ``folder`` before any name is
+    pointed at it, so running queries finish on the old files. The names always resolve, except for
+    a moment when the number of ``buckets`` changes.
     """
     if not re.fullmatch(r"\w+", database):
         raise ValueError(f"not a database name: {database!r}")
-    folder = Folder(spark, folder).qualified()
-    edition = f"{folder}/edition-{uuid.uuid4().hex}"
-    locations = {table: f"{edition}/{table.name}" for table in mart}
-    writes = (partial(t.conform(mart[t]).write.parquet, path) for t, path in locations.items())
-    in_parallel(spark, writes)
+    folder, edition = Folder(spark, folder).qualified(), uuid.uuid4().hex
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(folder)}")
-    for table, location in locations.items():
-        name = f"{database}.{table.name}"
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
-        else:
-            spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {_text(location)}")
-    installments = f"{database}.{INSTALLMENTS.name}"
-    views = {CASH_FLOW_VIEW: _cash_flow(installments), AGING_VIEW: _aging(installments, as_of)}
+    names = {table: f"{database}.{table.name}" for table in mart}
+    locations = {table: f"{folder}/edition-{edition}/{table.name}" for table in mart}
+
+    def write(table: Table) -> None:
+        _write_buckets(table, mart[table], buckets, f"{names[table]}_{edition}", locations[table])
+
+    in_parallel(spark, (partial(write, table) for table in mart))
+    for table in mart:
+        _point_at(spark, names[table], table, buckets, locations[table])
+
+    views = ledger_views(names[INSTALLMENTS], as_of) if INSTALLMENTS in mart else {}
+    if views and CATEGORIES in mart:
+        views[INCOME_VIEW] = income_view(names[INSTALLMENTS], names[CATEGORIES])
     for view, query in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {query}")
 
 
-def register_dashboard_views(
-    registry: DataFrame, installments: DataFrame, categories: DataFrame, as_of: date
-) -> None:
-    """Make the reports behind the dashboard available to SQL in this session."""
-    views = {
-        "vw_resumo_financeiro": kpi_summary(registry, installments, as_of),
-        "vw_fluxo_caixa": cash_flow_series(installments),
-        "vw_aging_detalhado": aging_detail(installments, as_of),
-        "vw_dre_categoria": income_by_month(installments, categories),
-        "vw_fato_parcela": installment_detail(installments, as_of),
-    }
-    for name, report in views.items():
-        report.createOrReplaceTempView(name)
+def _write_buckets(table: Table, rows: DataFrame, buckets: int, draft: str, location: str) -> None:
+    """Spark writes buckets only for a named table. An external one leaves its files behind."""
+    (
+        table.conform(rows)
+        .withColumn("_bucket", F.pmod(F.hash(TENANT), buckets))
+        .hint("rebalance", "_bucket")
+        .drop("_bucket")
+        .write.bucketBy(buckets, TENANT)
+        .sortBy(*table.key)
+        .saveAsTable(draft, "parquet", path=location)
+    )
+    rows.sparkSession.sql(f"DROP TABLE {draft}")
 
 
-def _text(value: str) -> str:
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def _point_at(spark: SparkSession, name: str, table: Table, buckets: int, location: str) -> None:
+    layout = f"INTO {buckets} BUCKETS"
+    if spark.catalog.tableExists(name):
+        if layout in spark.sql(f"SHOW CREATE TABLE {name}").first()[0]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
+            return
+        _forget(spark, name)
+    spark.sql(
+        f"CREATE TABLE {name} ({table.ddl}) USING parquet CLUSTERED BY ({TENANT}) "
+        f"SORTED BY ({', '.join(table.key)}) {layout} LOCATION {_text(location)}"
+    )
 
 
-def _cash_flow(installments: str) -> str:
-    paid, unpaid = "data_pagamento IS NOT NULL", "data_pagamento IS NULL"
-    inflow, outflow = (f"tipo = {_text(side)}" for side in (ledger.RECEIVABLE, ledger.PAYABLE))
-    return f"""
-        SELECT empresa_id,
-               coalesce(data_pagamento, data_vencimento) AS data_ref,
-               sum(if({paid} AND {inflow}, valor_pago, 0)) AS entrada_realizada,
-               sum(if({paid} AND {outflow}, valor_pago, 0)) AS saida_realizada,
-               sum(if({unpaid} AND {inflow}, valor_previsto, 0)) AS entrada_prevista,
-               sum(if({unpaid} AND {outflow}, valor_previsto, 0)) AS saida_prevista
-        FROM {installments}
-        GROUP BY ALL
-    """
+def _forget(spark: SparkSession, name: str) -> None:
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} was not published from here, and dropping it would delete data")
+    spark.sql(f"DROP TABLE {name}")
 
 
-def _aging(installments: str, as_of: date | None) -> str:
-    today = f"DATE {_text(as_of.isoformat())}" if as_of else "current_date()"
-    buckets = " ".join(
-        f"WHEN late <= {limit} THEN {_text(label)}"
-        for limit, label in zip(ledger.AGING_LIMITS, ledger.AGING_LABELS)
-    )
-    return f"""
-        SELECT empresa_id,
-               CASE {buckets}
-                    WHEN late IS NOT NULL THEN {_text(ledger.AGING_LABELS[-1])} END AS faixa,
-               count(*) AS qtd_parcelas,
-               CAST(sum(valor_previsto - coalesce(valor_pago, 0)) AS {MONEY_TOTAL}) AS saldo_aberto
-        FROM (SELECT *, datediff({today}, data_vencimento) AS late FROM {installments})
-        WHERE tipo = {_text(ledger.RECEIVABLE)}
-          AND status NOT IN ({", ".join(map(_text, ledger.CLOSED_STATUSES))})
-        GROUP BY ALL
-    """
+def _text(value: str) -> str:
+    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

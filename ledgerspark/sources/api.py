@@ -11,12 +11,14 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from email.utils import mktime_tz, parsedate_tz
 
-from ledgerspark.feeds import PagingRules
+from ledgerspark.feeds import PAGE_NUMBER, PAGE_SIZE, PagingRules
 from ledgerspark.functions.documents import LIST_MEMBERS
 
 FIRST_WAIT_SECONDS = 1
 LONGEST_WAIT_SECONDS = 10
+LONGEST_REQUESTED_WAIT_SECONDS = 300
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,20 @@ class Answer:
     http_status: int | None = None
     body: str | None = field(default=None, repr=False)
     erro: str | None = None
+    retry_after: str | None = None
 
     @property
     def is_transient(self) -> bool:
         return self.http_status is None or self.http_status == 429 or self.http_status >= 500
 
+    def requested_wait(self) -> float:
+        """The seconds that the server asked to be left alone for, as a number or up to a date."""
+        asked = (self.retry_after or "").strip()
+        if asked.isdecimal():
+            return int(asked)
+        until = parsedate_tz(asked)
+        return mktime_tz(until) - time.time() if until else 0
+
     def content(self) -> object:
         """The parsed body of a successful answer; ``None`` for anything else."""
         if self.http_status is None or self.http_status >= 400:
@@ -82,7 +93,10 @@ class HttpTransport:
             except urllib.error.HTTPError as refusal:
                 response = refusal
             with response:
-                return Answer(response.status, response.read().decode("utf-8-sig", "replace"))
+                body = response.read().decode("utf-8-sig", "replace")
+                return Answer(
+                    response.status, body, retry_after=response.headers.get("Retry-After")
+                )
         except (OSError, http.client.HTTPException) as failure:
             return Answer(erro=f"{type(failure).__name__}: {failure}")
         except ValueError:
@@ -102,15 +116,18 @@ class ApiClient:
     rules: PagingRules = PagingRules()
     sleep: Callable[[float], None] = time.sleep
 
-    def tries(self, request: Request) -> Iterator[tuple[int, Answer]]:
-        """Each try of a request with its number, waiting twice as long after each that fails."""
-        for attempt in range(1, self.rules.max_attempts + 1):
-            if attempt > 1:
-                self.sleep(min(FIRST_WAIT_SECONDS * 2 ** (attempt - 2), LONGEST_WAIT_SECONDS))
+    def tries(self, request: Request, first_attempt: int = 1) -> Iterator[tuple[int, Answer]]:
+        """Each try of a request with its number.
+
+        The wait doubles after each try that fails, and is at least what the server asks for.
+        """
+        for attempt in range(first_attempt, self.rules.max_attempts + 1):
             answer = self.transport(request)
             yield attempt, answer
-            if not answer.is_transient:
+            if not answer.is_transient or attempt == self.rules.max_attempts:
                 return
+            usual = min(FIRST_WAIT_SECONDS * 2 ** (attempt - 1), LONGEST_WAIT_SECONDS)
+            self.sleep(max(usual, min(answer.requested_wait(), LONGEST_REQUESTED_WAIT_SECONDS)))
 
     def get(self, token: str, path: str, parameters: Mapping[str, object] | None = None) -> Request:
         """The request for a path of the API."""
@@ -118,7 +135,7 @@ class ApiClient:
 
     def page(self, token: str, path: str, filters: Mapping[str, str], page_no: int) -> Request:
         """The request for one page of a listing."""
-        paging = {"pagina": page_no, "tamanho_pagina": self.rules.page_size}
+        paging = {PAGE_NUMBER: page_no, PAGE_SIZE: self.rules.page_size}
         return self.get(token, path, {**filters, **paging})
 
     def refresh(self, refresh_token: str) -> Answer:

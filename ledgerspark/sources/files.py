@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -30,34 +28,12 @@ class Folder:
         """The bytes in the named file or folder; 0 if it does not exist."""
         return self._files.getContentSummary(self._at(name)).getLength() if self.has(name) else 0
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, in order."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._at(pattern)) or []
-
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._at(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all; ``FileExistsError`` if it is there."""
-        draft = self._at(f".{name}.{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.has(name) or not self._files.rename(draft, self._at(name)):
-            failure = FileExistsError if self.has(name) else OSError
-            raise failure(f"cannot create {self.path}/{name}")
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, in order."""
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus(self._at(pattern)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in matches]
+
+    def make(self, name: str) -> None:
+        """Create the named folder unless it exists."""
+        self._files.mkdirs(self._at(name))

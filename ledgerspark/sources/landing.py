@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.feeds import LEDGER_FEEDS, due_window
-from ledgerspark.functions.documents import field, parse_whole, record_id
+from ledgerspark.functions.documents import field, parse_whole, plain_numbers, record_id
 from ledgerspark.functions.ledger import side_of_feed
 from ledgerspark.functions.typed import as_date
 from ledgerspark.operators.frames import compute_once
@@ -40,7 +40,7 @@ def ledger_window(
     first, last = due_window(as_of)
     document = F.col("document")
     parsed = records.where(F.col("endpoint").isin(*LEDGER_FEEDS)).withColumn(
-        "document", parse_whole(F.col("payload"))
+        "document", parse_whole(plain_numbers("payload"))
     )
     entries = compute_once(
         parsed,

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial
+from http import HTTPStatus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,28 +21,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerspark.feeds import CHILD_FEED, CHILD_PATH, SCANS
-from ledgerspark.functions import documents, typed
+from ledgerspark.feeds import CHILD_FEED, CHILD_PATH, SCANS, PagingRules
 from ledgerspark.functions.crypto import MasterKey
-from ledgerspark.operators.frames import union_all
-from ledgerspark.operators.ordering import number_rows
-from ledgerspark.sources.api import Answer, ApiClient
+from ledgerspark.operators.frames import lookup, union_all
+from ledgerspark.sources.api import ApiClient, Request
 from ledgerspark.sources.pages import planned_scans
-from ledgerspark.tables import API_PAGES, SCAN_KEY, TENANT
+from ledgerspark.sources.service import FreshTokens, land, read_grants, with_safe_errors
+from ledgerspark.tables import API_PAGES, PAGE_KEY, SCAN_KEY, TENANT
 
 _ROWS_PER_BATCH = 32
 _TASKS_PER_CORE = 2
+_ANSWER = "token string, http_status int, body string, erro string"
+_TRY = f"{API_PAGES.ddl}, token string, full boolean, last_page int, refused_attempt int"
+
+RequestOf = Callable[[dict, int], Request]
 
 
 @dataclass(frozen=True)
 class Fetcher:
-    """Fetches feeds, children and tokens for tenants given as rows.
+    """Fetches feeds, children and tokens for tenants given as rows; see ``service.Service``.
 
     A scan does not tell how long it is, and one tenant's may be very long. So scans advance in
     waves: first ``pages_per_task`` pages of each, and then, for those that have not ended, twice
     as many ranges side by side in every wave, up to ``max_parallel_ranges``. A range that starts
     past the end costs one request, and readers ignore its answer.
 
+    Every wave starts with fresh tokens. A range whose token runs out on the way is resumed once.
     ``filters`` maps an endpoint to request filters that override the standard ones.
     """
 
@@ -49,46 +54,60 @@ class Fetcher:
     key: MasterKey
     filters: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     pages_per_task: int = 50
-    max_parallel_ranges: int = 256
+    max_parallel_ranges: int = 8
+
+    @property
+    def rules(self) -> PagingRules:
+        return self.client.rules
 
     def grants(self, tenants: DataFrame) -> DataFrame:
-        """New plain tokens for rows of tenant and ``refresh_token_enc``; none if refused."""
         ask = partial(_refresh, self.client)
-        answers = self._fetch(tenants, "refresh_token_enc", ask, f"{TENANT} string, body string")
-        grant = F.try_parse_json("body")
-        return answers.select(
-            TENANT,
-            documents.field(grant, "access_token").alias("access_token"),
-            documents.field(grant, "refresh_token").alias("refresh_token"),
-            typed.as_integer(documents.field(grant, "expires_in")).alias("expires_in"),
-        )
+        answers = self._fetch(tenants, "refresh_token_enc", ask, f"{TENANT} string, {_ANSWER}")
+        return read_grants(answers, self.key, TENANT)
 
-    def land_feeds(self, runs: DataFrame, as_of: date, folder: str) -> DataFrame:
-        """Land and return all tries for rows of tenant, ``run_id`` and ``access_token_enc``."""
+    def land_feeds(
+        self, runs: DataFrame, tokens: FreshTokens, as_of: date, folder: str
+    ) -> DataFrame:
         listings = {
             (s.endpoint, s.scan_no): (s.path, s.parameters(as_of, self.filters.get(s.endpoint)))
             for s in SCANS
         }
-        walk = partial(_walk, self.client, listings, self.pages_per_task)
-        scans = unfinished = planned_scans(runs)
-        first_page, ranges, waves = self.client.rules.first_page, 1, []
+        request_of = partial(_page_request, self.client, listings)
+        unfinished = planned_scans(runs)
+        first_page, ranges, waves = self.rules.first_page, 1, []
         while not waves or not unfinished.isEmpty():
             pages = ranges * self.pages_per_task
             starts = F.lit(list(range(first_page, first_page + pages, self.pages_per_task)))
             work = unfinished.withColumn("page_no", F.explode(starts))
-            tries = self._fetch(work, "access_token_enc", walk, f"{API_PAGES.ddl}, full boolean")
-            waves.append(_land(tries, f"{folder}/from-page-{first_page}"))
+            work = work.withColumn("last_page", F.col("page_no") + self.pages_per_task - 1)
+            waves.append(self._land_wave(work, request_of, tokens, f"{folder}/from-{first_page}"))
             full_pages = waves[-1].groupBy(*SCAN_KEY).agg(F.count_if("full").alias("full"))
-            going_on = full_pages.where(F.col("full") == pages)
-            unfinished = scans.join(going_on, list(SCAN_KEY), "left_semi")
+            unfinished = full_pages.where(F.col("full") == pages).select(*SCAN_KEY)
             first_page, ranges = first_page + pages, min(2 * ranges, self.max_parallel_ranges)
         return API_PAGES.conform(union_all(waves))
 
-    def land_children(self, runs: DataFrame, folder: str) -> DataFrame:
-        """The same for rows that also have an ``evento_id``, each of which is one unpaged scan."""
-        scans = number_rows(runs, [TENANT], ["evento_id"]).withColumnRenamed("row_no", "scan_no")
-        ask = partial(_ask_for_children, self.client)
-        return _land(self._fetch(scans, "access_token_enc", ask, API_PAGES.ddl), folder)
+    def land_children(self, scans: DataFrame, tokens: FreshTokens, folder: str) -> DataFrame:
+        page_no = F.lit(self.rules.first_page)
+        place = {"endpoint": F.lit(CHILD_FEED), "page_no": page_no, "last_page": page_no}
+        request_of = partial(_children_request, self.client)
+        return API_PAGES.conform(
+            self._land_wave(scans.withColumns(place), request_of, tokens, folder)
+        )
+
+    def _land_wave(
+        self, ranges: DataFrame, request_of: RequestOf, tokens: FreshTokens, folder: str
+    ) -> DataFrame:
+        def walked(work: DataFrame, name: str, may_resume: bool) -> DataFrame:
+            walk = partial(_walk, self.client, request_of, may_resume)
+            ready = lookup(work, tokens(work), [TENANT], "inner")
+            tries = self._fetch(ready, "access_token_enc", walk, _TRY)
+            return land(with_safe_errors(tries).drop("token"), f"{folder}/{name}")
+
+        tries = walked(ranges.withColumn("attempt", F.lit(1)), "first", may_resume=True)
+        refused = tries.where(F.col("refused_attempt").isNotNull()).selectExpr(
+            *PAGE_KEY, "evento_id", "last_page", "refused_attempt AS attempt"
+        )
+        return tries if refused.isEmpty() else tries.union(walked(refused, "resumed", False))
 
     def _fetch(
         self, work: DataFrame, sealed: str, ask: Callable[[dict], Iterable[dict]], ddl: str
@@ -107,34 +126,32 @@ class Fetcher:
         return spread.withColumn("token", self.key.decrypt(sealed)).mapInArrow(run, ddl)
 
 
-def _land(tries: DataFrame, folder: str) -> DataFrame:
-    tries.write.parquet(folder)
-    return tries.sparkSession.read.schema(tries.schema).parquet(folder)
-
-
-def _try_row(scan: dict, attempt: int, answer: Answer, **more: object) -> dict:
-    return {**scan, **asdict(answer), "attempt": attempt, "fetched_at": datetime.now(UTC), **more}
-
+def _walk(client: ApiClient, request_of: RequestOf, may_resume: bool, work: dict) -> Iterator[dict]:
+    """The tries of a range of pages, up to the first page that is not full.
 
-def _walk(client: ApiClient, listings: Mapping, pages: int, scan: dict) -> Iterator[dict]:
-    """The tries of a range of pages, up to the first that is not full."""
-    path, filters = listings[scan["endpoint"], scan["scan_no"]]
-    for page_no in range(scan["page_no"], scan["page_no"] + pages):
-        for attempt, answer in client.tries(client.page(scan["token"], path, filters, page_no)):
+    If the range ``may_resume``, a try whose token is refused is numbered 0, which readers ignore,
+    and has its real number as ``refused_attempt``.
+    """
+    for page_no in range(work["page_no"], work["last_page"] + 1):
+        first_attempt = work["attempt"] if page_no == work["page_no"] else 1
+        for attempt, answer in client.tries(request_of(work, page_no), first_attempt):
             full = answer.record_count() >= client.rules.page_size
-            yield _try_row(scan, attempt, answer, page_no=page_no, full=full)
+            place = {"page_no": page_no, "attempt": attempt, "fetched_at": datetime.now(UTC)}
+            if may_resume and answer.http_status == HTTPStatus.UNAUTHORIZED:
+                place |= {"attempt": 0, "refused_attempt": attempt}
+            yield work | asdict(answer) | place | {"full": full}
         if not full:
             return
 
 
-def _ask_for_children(client: ApiClient, scan: dict) -> Iterator[dict]:
+def _page_request(client: ApiClient, listings: Mapping, scan: dict, page_no: int) -> Request:
+    return client.page(scan["token"], *listings[scan["endpoint"], scan["scan_no"]], page_no)
+
+
+def _children_request(client: ApiClient, scan: dict, page_no: int) -> Request:
     path = CHILD_PATH.format(evento_id=urllib.parse.quote(scan["evento_id"], safe=""))
-    for attempt, answer in client.tries(client.get(scan["token"], path)):
-        yield _try_row(scan, attempt, answer, endpoint=CHILD_FEED, page_no=client.rules.first_page)
+    return client.get(scan["token"], path)
 
 
 def _refresh(client: ApiClient, tenant: dict) -> Iterator[dict]:
-    if tenant["token"]:
-        answer = client.refresh(tenant["token"])
-        if isinstance(answer.content(), dict):
-            yield {**tenant, "body": answer.body}
+    yield tenant | asdict(client.refresh(tenant["token"]))

@@ -17,21 +17,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.feeds import CHILD_FEED, ERROR, SCANS, SUCCESS, PagingRules
-from ledgerspark.functions.documents import ID_MEMBERS, envelope_records, parse_whole, plain_numbers
+from ledgerspark.functions.documents import (
+    ID_MEMBERS,
+    accept_repeated_members,
+    envelope_records,
+    parse_whole,
+    plain_numbers,
+)
 from ledgerspark.functions.money import or_zero
 from ledgerspark.operators.frames import compute_once
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.session import checkpoint
 from ledgerspark.tables import API_PAGES, FEED_KEY, PAGE_KEY, SCAN_KEY, TENANT
 
+NOTHING_LANDED = "nothing has landed"
+
 _PAGES_PER_PART = 256
+_EXPLANATION_CHARACTERS = 500
 
 
 class PageSource(Protocol):
     """Where a sync gets its answers: ``RecordedSource`` or ``plans.fetch.LiveSource``."""
 
-    def authorize(self, tenants: TenantSet) -> TenantSet:
-        """Those of the tenants whose feeds can be read."""
+    def authorize(self, tenants: TenantSet) -> DataFrame:
+        """Get access for the tenants; returns those left without, and each ``token_failure``."""
 
     def tries(self, tenants: TenantSet) -> DataFrame:
         """Every try of every page of these tenants' feeds, in the layout of ``API_PAGES``."""
@@ -46,8 +55,8 @@ class RecordedSource:
 
     pages: DataFrame
 
-    def authorize(self, tenants: TenantSet) -> TenantSet:
-        return tenants
+    def authorize(self, tenants: TenantSet) -> DataFrame:
+        return tenants.keys.withColumn("token_failure", F.lit("")).limit(0)
 
     def tries(self, tenants: TenantSet) -> DataFrame:
         return tenants.keep(self.pages)
@@ -62,11 +71,19 @@ def planned_scans(runs: DataFrame) -> DataFrame:
     return runs.select("*", F.inline(F.array(*scans)))
 
 
+def reply(explanation: Column) -> Column:
+    """What came of a try, for a message: its status and the server's words, or else its error."""
+    status = F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))
+    words = F.nullif(F.left(explanation, F.lit(_EXPLANATION_CHARACTERS)), F.lit(""))
+    return F.coalesce(F.concat(status, F.lit(": "), words), status, "erro", F.lit("none"))
+
+
 def page_records(answers: DataFrame, known_whole: bool = False) -> DataFrame:
     """One row per record in each body, with its place ``pos`` from 1 and its parsed ``document``.
 
     ``known_whole`` skips the check that nothing follows the JSON, for bodies that have passed it.
     """
+    accept_repeated_members(answers.sparkSession)
     text = plain_numbers("body")
     parse = F.try_parse_json if known_whole else parse_whole
     parsed = answers.withColumn("_body", parse(text))
@@ -79,6 +96,7 @@ def count_records(tries: DataFrame, id_members: Sequence[str] = ID_MEMBERS) -> D
 
     Both are null unless the try was answered with JSON.
     """
+    accept_repeated_members(tries.sparkSession)
     body = F.when(F.col("http_status") < 400, F.col("body"))
     ids_only = f"struct<{', '.join(f'{member}: string' for member in id_members)}>"
     listed = tries.withColumn("_body", parse_whole(body)).withColumn(
@@ -117,8 +135,8 @@ class PagedReader:
         status, attempt = F.col("http_status"), F.col("attempt")
         counts = attempt.between(1, rules.max_attempts)
         transient = status.isNull() | (status == 429) | (status >= 500)
-        reply = F.coalesce(F.concat(F.lit("HTTP "), status.cast("string")), "erro", F.lit("none"))
-        outcome = F.struct(attempt, status, "records", "identified", reply.alias("reply"))
+        words = reply(F.when(status >= 400, F.col("body"))).alias("reply")
+        outcome = F.struct(attempt, status, "records", "identified", words, "fetched_at")
         tried = F.col("wanted") == F.col("page_no")
         # Each try also asks for the first page and the next, so that gaps show up as rows.
         wanted = F.array("page_no", F.try_add("page_no", F.lit(1)), F.lit(rules.first_page))
@@ -129,6 +147,7 @@ class PagedReader:
             .agg(
                 F.collect_set(F.when(tried & counts & transient, outcome)).alias("retried"),
                 F.min(F.when(tried & counts & ~transient, outcome)).alias("final"),
+                F.min("fetched_at").alias("first_seen"),
             )
         )
         return checkpoint(self._decide(grouped))
@@ -149,16 +168,20 @@ class PagedReader:
             .when(exhausted, F.format_string(f"no answer in {limit} tries, last: %s", last_reply))
             .otherwise(F.format_string("try %d is missing", needed))
         )
+        used = F.filter(F.array_append("retried", F.col("final")), lambda t: t["attempt"] <= needed)
         return grouped.withColumn(
             "needed", F.array_min(F.array_except(attempts, "retried.attempt"))
         ).select(
             *PAGE_KEY,
+            "first_seen",
             (needed - 1 + decided.cast("int")).alias("requests"),
             F.when(answered, needed).alias("attempt"),
             F.when(answered, F.col("final.records")).alias("records"),
             F.when(answered, F.col("final.identified")).alias("identified"),
             failure.alias("failure"),
             (~decided & ~exhausted).alias("awaited"),
+            F.array_min(used["fetched_at"]).alias("iniciado_em"),
+            F.array_max(used["fetched_at"]).alias("finalizado_em"),
         )
 
     def scans(self) -> DataFrame:
@@ -175,6 +198,7 @@ class PagedReader:
                 or_zero(F.sum("identified")).alias("identified"),
                 F.max("failure").alias("failure"),
                 F.bool_or("awaited").alias("awaited"),
+                *_time_span(),
             )
             .withColumn("status", _status(F.col("failure")))
         )
@@ -184,10 +208,12 @@ class PagedReader:
         """One row per feed of every run, six to a run whether they have tries or not.
 
         A feed ends at its first failed scan. ``registros`` counts the records with an id that
-        were read until then, and ``last_pages`` maps each scan that was read to its last page.
+        were read until then, and ``last_pages`` maps each scan that was read to its last page. A
+        feed lasts from its first try to its last; one without any takes the start of its run.
         """
+        runs = self.pages.groupBy(TENANT, "run_id").agg(F.min("first_seen").alias("run_start"))
         scans = (
-            planned_scans(self.pages.select(TENANT, "run_id").distinct())
+            planned_scans(runs)
             .join(self.scans(), list(SCAN_KEY), "left")
             .withColumn("failure", F.nvl2("status", "failure", F.lit("nothing has landed")))
             .fillna({"awaited": True, "last_page": self._rules.first_page})
@@ -195,20 +221,25 @@ class PagedReader:
         failed = F.col("failure").isNotNull()
         before = Window.partitionBy(*FEED_KEY).orderBy("scan_no")
         failures_before = F.count("failure").over(before.rowsBetween(Window.unboundedPreceding, -1))
-        message = F.format_string("scan %d, page %d: %s", "scan_no", "last_page", "failure")
+        message = F.format_string(
+            "%s, scan %d, page %d: %s", _path(), "scan_no", "last_page", "failure"
+        )
         last_pages = F.map_from_entries(F.collect_list(F.struct("scan_no", "last_page")))
         return checkpoint(
             scans.withColumn("failures_before", failures_before)
             .where(F.col("failures_before") == 0)
-            .groupBy(*FEED_KEY)
+            .groupBy(*FEED_KEY, "run_start")
             .agg(
                 or_zero(F.sum("pages_read")).alias("pages_read"),
                 or_zero(F.sum("identified")).alias("registros"),
                 F.max(F.when(failed, message)).alias("mensagem_erro"),
                 F.bool_or("awaited").alias("awaited"),
+                *_time_span(),
                 last_pages.alias("last_pages"),
             )
             .withColumn("status", _status(F.col("mensagem_erro")))
+            .withColumns({end: F.nvl(end, "run_start") for end in ("iniciado_em", "finalizado_em")})
+            .drop("run_start")
         )
 
     def feed_records(self) -> DataFrame:
@@ -230,9 +261,21 @@ class PagedReader:
     def records_of(self, pages: DataFrame) -> DataFrame:
         """The records in the answers to some rows of ``pages``; repeated tries repeat them."""
         answers = pages.where(F.col("records") > 0).select(*API_PAGES.key)
-        bodies = self._tries.join(answers, list(API_PAGES.key), "left_semi")
+        # There are as many answers as pages, and the shuffle also evens out the parsing.
+        bodies = self._tries.join(answers.hint("shuffle_hash"), list(API_PAGES.key), "left_semi")
         return page_records(bodies, known_whole=True)
 
 
+def _time_span() -> list[Column]:
+    return [
+        F.min("iniciado_em").alias("iniciado_em"),
+        F.max("finalizado_em").alias("finalizado_em"),
+    ]
+
+
+def _path() -> Column:
+    return F.coalesce(*(F.when(F.col("endpoint") == scan.endpoint, scan.path) for scan in SCANS))
+
+
 def _status(failure: Column) -> Column:
     return F.when(failure.isNull(), SUCCESS).otherwise(ERROR)

@@ -7,12 +7,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.functions.documents import accept_repeated_members
 from ledgerspark.sources.files import Folder
 from ledgerspark.tables import Table
 
-# Spark makes no input split smaller than this, however costly the rows are to process.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 class Tables(Protocol):
     """Somewhere that tables can be read from: a ``Snapshot`` or a warehouse."""
@@ -51,6 +49,7 @@ class Snapshot:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        accept_repeated_members(spark)
         self.spark = spark
         self._folder = Folder(spark, folder)
 
@@ -61,15 +60,6 @@ class Snapshot:
         return self._folder.size(f"{table.name}.parquet")
 
     def read(self, table: Table, tenant: str | None = None) -> DataFrame:
-        """The rows of the table, or those of one tenant.
-
-        JSON compresses so well that a table worth seconds of parsing can fit one input split.
-        A table too small to give every core a split is spread over the cores by its key.
-        """
+        """The rows of the table, or those of one tenant."""
         path = f"{self._folder.path}/{table.name}.parquet"
-        rows = table.of_tenant(self.spark.read.schema(table.ddl).parquet(path), tenant)
-        if table.holds_json:
-            cores = self.spark.sparkContext.defaultParallelism
-            if self.size(table) < cores * _SMALLEST_SPLIT_BYTES:
-                return rows.repartition(cores, *table.key)
-        return rows
+        return table.of_tenant(self.spark.read.schema(table.ddl).parquet(path), tenant)

@@ -1,82 +1,48 @@
-"""The tables that jobs change, kept as plain Parquet folders.
+"""The tables that jobs change, kept as plain partitioned Parquet.
 
-Rows are spread over buckets by the hash of their tenant::
+A row's partition is the hash bucket of its tenant, and in some tables also a section such as its
+endpoint. Every write is an ordinary Spark output in a new folder::
 
-    <root>/<table>/write=<revision>-<id>/bucket=<n>/part-*.parquet
-    <root>/_revisions/<number>.json        which writes make up each bucket
+    <root>/<table>/write=<number>-of-<buckets>/part=<partition>/    the whole table
+    <root>/<table>/write=<number>/part=<partition>/                 some partitions
 
-A job rewrites only the buckets of the tenants it touches, always into a new folder, and then adds
-one revision file for all the tables it changed. So readers see all of a change or none of it, a
-job that dies leaves nothing to repair, and a retried task still finds the files it was reading.
-Nothing is ever deleted; ``Warehouse.unused_folders`` lists what a retention job may remove.
+A reader takes each partition from the newest completed write that has it. Nothing is overwritten or
+deleted, so a running query or a retried task always finds its files.
+
+There are no transactions. A table must have one writer at a time, and a job that changes several
+tables writes them in an order that makes it safe to run again after a stop at any point.
 """
 
 from __future__ import annotations
 
-import json
 import math
-import uuid
 import zlib
-from collections.abc import Callable, Collection
-from contextlib import suppress
-from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.session import in_parallel
+from ledgerspark.functions.documents import accept_repeated_members
+from ledgerspark.operators.frames import union_all
+from ledgerspark.operators.tenancy import KeySet, TenantSet, differing_tenants
+from ledgerspark.session import checkpoint, in_parallel
 from ledgerspark.sources.files import Folder
 from ledgerspark.sources.snapshot import Tables
-from ledgerspark.tables import STAGING, TENANT, Table
+from ledgerspark.tables import REGISTRY, STAGING, TENANT, Table
 
 DEFAULT_BUCKETS = 64
-MAX_APPENDS_PER_BUCKET = 24
 
 _FEWEST_BUCKETS = 4
-
-# For each table and bucket, the writes that hold its rows.
-TableFolders = dict[str, dict[str, list[str]]]
-
-
-class ConcurrentChangeError(RuntimeError):
-    """Another job changed the same tables first. Nothing was published; run the job again."""
-
-
-@dataclass(frozen=True)
-class Revision:
-    """One state of the warehouse. ``changed_in`` has the last revision to change each table."""
-
-    number: int
-    buckets: int
-    tables: TableFolders
-    changed_in: dict[str, int]
-
-    def after(self, changed: TableFolders) -> Revision:
-        number = self.number + 1
-        changed_in = self.changed_in | dict.fromkeys(changed, number)
-        return Revision(number, self.buckets, self.tables | changed, changed_in)
-
-    def bucket_of(self, column: str) -> Column:
-        return F.crc32(F.col(column).cast("string").cast("binary")) % self.buckets
-
-    def bucket_of_value(self, value: str) -> str:
-        return str(zlib.crc32(value.encode()) % self.buckets)
-
-    def folders(self, table_name: str, buckets: Collection[str] | None = None) -> list[str]:
-        return [
-            f"{table_name}/write={write}/bucket={bucket}"
-            for bucket, writes in self.tables.get(table_name, {}).items()
-            if buckets is None or bucket in buckets
-            for write in writes
-        ]
+_WHOLE = "-of-"
 
 
 class Warehouse:
-    """A folder of tables, each with one writer at a time and any number of readers.
+    """A folder of tables. One that was never written is read from ``seed``, or else is empty.
 
-    A table that was never written is read from ``seed`` if that has it, and is empty otherwise.
-    The number of ``buckets`` is fixed by the first change; by default it follows the seed's size.
+    A table that is written whole gets the given number of ``buckets``. Without one it keeps the
+    number that it has, and a new table follows the seed's size or the registry.
     """
 
     def __init__(
@@ -86,11 +52,12 @@ class Warehouse:
         seed: Tables | None = None,
         buckets: int | None = None,
     ) -> None:
+        accept_repeated_members(spark)
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._seed = seed
-        self._first_buckets = buckets or (self.buckets_for(seed) if seed else DEFAULT_BUCKETS)
-        self._revisions = Folder(spark, f"{self.root}/_revisions")
+        self.folder = Folder(spark, root)
+        self.root = self.folder.path
+        self.seed = seed
+        self._buckets = buckets or (seed and self.buckets_for(seed))
 
     @staticmethod
     def buckets_for(source: Tables) -> int:
@@ -101,162 +68,176 @@ class Warehouse:
         """
         return max(math.isqrt(source.size(STAGING) // 2**17), _FEWEST_BUCKETS)
 
-    def revision(self) -> Revision:
-        """The current revision."""
-        name = self._revisions.last_name("*.json")
-        if name is None:
-            return Revision(0, self._first_buckets, {}, {})
-        return Revision(**json.loads(self._revisions.read_text(name)))
+    def table_names(self) -> list[str]:
+        """The tables that have been written."""
+        markers = self.folder.find(f"*/write=*{_WHOLE}*/_SUCCESS")
+        return sorted({marker.partition("/")[0] for marker in markers})
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written or comes with the seed."""
-        return table.name in self.revision().tables or bool(self._seed and self._seed.has(table))
+        return bool(self._current_writes(table.name) or self.seed and self.seed.has(table))
 
     def size(self, table: Table) -> int:
         """The size in bytes of what is written of the table."""
-        return sum(map(Folder(self.spark, self.root).size, self.revision().folders(table.name)))
+        return sum(map(self.folder.size, self.partitions(table).folders()))
 
     def read(self, table: Table, tenant: str | None = None) -> DataFrame:
         """The table as it is now. With ``tenant``, that tenant's rows, from its bucket alone."""
-        revision = self.revision()
-        by_tenant = tenant is not None and table.bucket_by in (TENANT, "id")
-        buckets = {revision.bucket_of_value(tenant)} if by_tenant else None
-        return table.of_tenant(self.read_at(revision, table, buckets), tenant)
-
-    def read_at(
-        self, revision: Revision, table: Table, buckets: Collection[str] | None = None
-    ) -> DataFrame:
-        """The table, or some of its buckets, as of a revision."""
-        folders = [f"{self.root}/{folder}" for folder in revision.folders(table.name, buckets)]
-        if folders:
-            reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", "true")
-            return reader.parquet(*folders)
-        if table.name not in revision.tables and self._seed and self._seed.has(table):
-            return self._seed.read(table)
-        return table.conform(self.spark.range(0).select()).limit(0)
-
-    def begin(self, tenants: DataFrame | None = None) -> Change:
-        """Start a change to the buckets of the tenants that some rows have, or to whole tables."""
-        return Change(self, self.revision(), tenants)
+        return table.of_tenant(self.partitions(table).of_tenant(tenant).read(), tenant)
+
+    def partitions(self, table: Table, keys: KeySet | None = None) -> Partitions:
+        """The partitions that rows with these keys fall in, or the whole table.
+
+        Keys that lack the column of the table's sections select all sections of their buckets. A
+        table that was never written has no partitions yet, and is taken whole.
+        """
+        whole = Partitions(self, table, self._current_writes(table.name))
+        if keys is None or not whole.writes:
+            return whole
+        return replace(whole, chosen=keys.image(_partition(table, whole.buckets, keys.columns)))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of one table."""
-        self.begin().replace(table, rows).commit()
+        """Make ``rows`` the whole content of a table."""
+        self.partitions(table).replace(rows)
 
     def rewrite(self, *tables: Table) -> None:
-        """Write tables out afresh as they are, which copies them from the seed or compacts them."""
-        change = self.begin()
-        for table in tables:
-            change.replace(table, change.read(table))
-        change.commit()
-
-    def publish(self, base: Revision, changed: TableFolders, used: Collection[str]) -> None:
-        """Add a revision with the ``changed`` tables, if the ``used`` ones are as in ``base``."""
-        while True:
-            latest = self.revision()
-            stale = [name for name in used if latest.changed_in.get(name, 0) > base.number]
-            if stale:
-                raise ConcurrentChangeError(f"another job has changed {', '.join(stale)}")
-            if latest.buckets != base.buckets:
-                raise ConcurrentChangeError("another job has chosen a different number of buckets")
-            revision = latest.after(changed)
-            with suppress(FileExistsError):
-                name = f"{revision.number:012}.json"
-                return self._revisions.create_text(name, json.dumps(asdict(revision)))
+        """Write tables out afresh, which copies them from the seed or gives them other buckets."""
+        in_parallel(self.spark, (partial(self.replace, t, self.read(t)) for t in tables))
+
+    def put(self, table: Table, rows: DataFrame, key: Collection[str] = ()) -> None:
+        """Add rows, in the place of any stored ones with the same key."""
+        if not self.has(table):
+            return self.replace(table, rows)
+        rows = checkpoint(table.conform(rows))
+        self.swap(table, KeySet(rows.select(*key or table.key), saved=True), rows)
+
+    def swap(self, table: Table, keys: KeySet, rows: DataFrame) -> None:
+        """Replace all stored rows that have one of the keys by ``rows``, which have them too."""
+        if keys:
+            touched = self.partitions(table, keys)
+            touched.replace(union_all([keys.drop(touched.read()), table.conform(rows)]))
+
+    def refresh(self, table: Table, tenants: TenantSet, rows: DataFrame) -> None:
+        """Like ``swap``, but a tenant whose rows come out as they were causes no rewrite."""
+        stored = self.partitions(table, tenants)
+        if stored.writes:
+            rows = checkpoint(table.conform(rows))
+            tenants = differing_tenants(tenants.keep(stored.read()), rows)
+            rows = tenants.keep(rows)
+        self.swap(table, tenants, rows)
 
     def unused_folders(self) -> list[str]:
-        """The bucket folders that the current revision does not read.
+        """The folders that later writes have superseded, for a retention job to remove.
 
-        They hold superseded rows, including those of purged tenants, and can be removed once no
-        job that started earlier is still running. A write that may yet be published is not listed.
+        They include the rows of purged tenants, and can go once no job that started earlier is
+        still running. Removing them also keeps the listing of a table short.
         """
-        revision = self.revision()
-        root = Folder(self.spark, self.root)
-        in_use = {folder for name in revision.tables for folder in revision.folders(name)}
-        on_disk = (
-            f"{name}/{write}/{bucket}"
-            for name in revision.tables
-            for write in root.names(f"{name}/write=*")
-            if int(write.removeprefix("write=").partition("-")[0]) <= revision.changed_in[name]
-            for bucket in root.names(f"{name}/{write}/bucket=*")
-        )
-        return [f"{self.root}/{folder}" for folder in on_disk if folder not in in_use]
+        unused = []
+        for name in self.table_names():
+            current = self._current_writes(name)
+            in_use = set(_newest_folders(self.folder, current).values())
+            needed = {current[0], *(folder.rpartition("/")[0] for folder in in_use)}
+            for write in self.folder.find(f"{name}/write=*"):
+                if write in needed:
+                    unused += sorted(set(self.folder.find(f"{write}/part=*")) - in_use)
+                elif write < current[-1]:
+                    unused.append(write)
+        return [f"{self.root}/{folder}" for folder in unused]
+
+    def bucket_count(self, table: Table) -> int:
+        """The number of buckets that the table gets when it is written whole."""
+        if self._buckets:
+            return self._buckets
+        writes = self._current_writes(table.name) or self._current_writes(REGISTRY.name)
+        return _buckets_of(writes) if writes else DEFAULT_BUCKETS
+
+    def _current_writes(self, table_name: str) -> list[str]:
+        """The newest completed write of the whole table, and the completed ones after it."""
+        markers = self.folder.find(f"{table_name}/write=*/_SUCCESS")
+        writes = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        wholes = [index for index, write in enumerate(writes) if _WHOLE in write]
+        return writes[wholes[-1] :] if wholes else []
 
 
-class Change:
-    """New content for several tables, published together by ``commit``."""
+@dataclass(frozen=True)
+class Partitions:
+    """The ``chosen`` partitions or buckets of a table, or all of it."""
+
+    warehouse: Warehouse
+    table: Table
+    writes: list[str]
+    chosen: frozenset[str] | None = None
+
+    @property
+    def buckets(self) -> int:
+        return _buckets_of(self.writes)
+
+    def of_tenant(self, tenant: str | None) -> Partitions:
+        """Only the bucket of a tenant, if the table is bucketed by tenant and one is given."""
+        if tenant is None or not self.writes or self.table.bucket_by not in (TENANT, "id"):
+            return self
+        return replace(self, chosen=frozenset({str(zlib.crc32(tenant.encode()) % self.buckets)}))
+
+    def folders(self, sections: Collection[str] | None = None) -> list[str]:
+        """Where these partitions are stored, or those of them in some sections."""
+        found = []
+        for name, folder in _newest_folders(self.warehouse.folder, self.writes).items():
+            bucket, _, section = name.partition("-")
+            is_chosen = self.chosen is None or name in self.chosen or bucket in self.chosen
+            if is_chosen and (sections is None or section in sections):
+                found.append(folder)
+        return found
+
+    def read(self, sections: Collection[str] | None = None) -> DataFrame:
+        """All rows in these partitions, whichever tenants they belong to."""
+        warehouse, table = self.warehouse, self.table
+        if folders := self.folders(sections):
+            reader = warehouse.spark.read.schema(table.ddl).option("recursiveFileLookup", "true")
+            return reader.parquet(*(f"{warehouse.root}/{folder}" for folder in folders))
+        if not self.writes and warehouse.seed and warehouse.seed.has(table):
+            return warehouse.seed.read(table)
+        return table.conform(warehouse.spark.range(0).select()).limit(0)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of everything that ``read`` returns."""
+        files, table = self.warehouse.folder, self.table
+        earlier = files.find(f"{table.name}/write=*")
+        number = int(earlier[-1].partition("=")[2].partition(_WHOLE)[0]) + 1 if earlier else 1
+        write = f"{table.name}/write={number:09}"
+        if self.chosen is None:
+            buckets = self.warehouse.bucket_count(table)
+            write += f"{_WHOLE}{buckets}"
+        else:
+            buckets = self.buckets
+            # Spark makes no folder for a partition that has lost all its rows.
+            for folder in self.folders():
+                files.make(f"{write}/{folder.rpartition('/')[2]}")
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        (
+            table.conform(rows)
+            .withColumn("part", F.expr(_partition(table, buckets, table.columns)))
+            .hint("rebalance", "part")
+            .withColumns(table.filled_in())
+            .sortWithinPartitions("part", *(table.sort_by or table.key))
+            .write.partitionBy("part")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(f"{files.path}/{write}", mode="append")
+        )
 
-    def __init__(self, warehouse: Warehouse, base: Revision, tenants: DataFrame | None) -> None:
-        self._warehouse = warehouse
-        self._base = base
-        self._tenants = tenants
-        self._write_id = f"{base.number + 1}-{uuid.uuid4().hex[:12]}"
-        self._used: set[str] = set()
-        self._rows: dict[Table, DataFrame] = {}
-        self._kept: dict[Table, dict[str, list[str]]] = {}
 
-    @cached_property
-    def _buckets(self) -> set[str]:
-        if self._tenants is None:
-            return {str(bucket) for bucket in range(self._base.buckets)}
-        touched = self._tenants.agg(F.collect_set(self._base.bucket_of(TENANT))).first()[0]
-        return {str(bucket) for bucket in touched}
+def _partition(table: Table, buckets: int, columns: Collection[str]) -> str:
+    """SQL for a row's partition, or only for its bucket if the columns do not tell its section."""
+    owner = table.bucket_by if table.bucket_by in columns else TENANT
+    bucket = f"string(crc32(binary(coalesce(string({owner}), ''))) % {buckets})"
+    if table.sections and table.sections.column in columns:
+        return f"concat_ws('-', {bucket}, string({table.sections.sql}))"
+    return bucket
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows that ``replace`` supersedes: the tenants' own and those that share a bucket.
 
-        A table that is still in the seed has no buckets yet, and is read and replaced whole.
-        """
-        self._used.add(table.name)
-        buckets = self._buckets if table.name in self._base.tables else None
-        return self._warehouse.read_at(self._base, table, buckets)
+def _buckets_of(writes: list[str]) -> int:
+    return int(writes[0].partition(_WHOLE)[2])
 
-    def replace(self, table: Table, rows: DataFrame) -> Change:
-        """Put ``rows`` in the place of everything that ``read`` returns."""
-        stored = self._base.tables.get(table.name, {})
-        self._rows[table] = rows
-        self._kept[table] = {
-            bucket: writes for bucket, writes in stored.items() if bucket not in self._buckets
-        }
-        return self
-
-    def append(self, table: Table, rows: DataFrame) -> Change:
-        """Add rows. Buckets made of many small appends are compacted along the way."""
-        stored = self._base.tables.get(table.name)
-        if stored is None or any(
-            len(writes) >= MAX_APPENDS_PER_BUCKET and bucket in self._buckets
-            for bucket, writes in stored.items()
-        ):
-            return self.replace(table, self.read(table).unionByName(table.conform(rows)))
-        self._rows[table] = rows
-        self._kept[table] = dict(stored)
-        return self
-
-    def commit(self, verify: Callable[[Revision], None] | None = None) -> None:
-        """Write all tables and publish them at once.
-
-        ``verify`` sees the written revision before anyone else, and stops it by raising.
-        """
-        writes = [partial(self._write, table) for table in self._rows]
-        written = in_parallel(self._warehouse.spark, writes)
-        changed = {table.name: buckets for table, buckets in zip(self._rows, written)}
-        if verify:
-            verify(self._base.after(changed))
-        self._warehouse.publish(self._base, changed, self._used | changed.keys())
-
-    def _write(self, table: Table) -> dict[str, list[str]]:
-        folder = f"{self._warehouse.root}/{table.name}/write={self._write_id}"
-        # Rebalancing gives a small bucket one file and splits a large one over many tasks.
-        (
-            table.conform(self._rows[table])
-            .withColumn("bucket", self._base.bucket_of(table.bucket_by))
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", *(table.sort_by or table.key))
-            .write.partitionBy("bucket")
-            .parquet(folder)
-        )
-        buckets = self._kept[table]
-        for name in Folder(self._warehouse.spark, folder).names("bucket=*"):
-            bucket = name.removeprefix("bucket=")
-            buckets[bucket] = [*buckets.get(bucket, []), self._write_id]
-        return buckets
+
+def _newest_folders(root: Folder, writes: list[str]) -> dict[str, str]:
+    folders = (folder for write in writes for folder in root.find(f"{write}/part=*"))
+    return {folder.rpartition("=")[2]: folder for folder in folders}

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.feeds import LEDGER_FEEDS
 from ledgerspark.functions import ledger
-from ledgerspark.functions.money import total
 from ledgerspark.operators.mart_mappings import INSTALLMENT
-from ledgerspark.operators.merge import pair_by_key
-from ledgerspark.operators.staging import identify_payloads, is_later, latest_versions
-from ledgerspark.session import checkpoint
+from ledgerspark.operators.staging import identify_payloads, later_versions
+from ledgerspark.operators.tenancy import TenantSet
+from ledgerspark.reports.cash_flow import flow_totals
 from ledgerspark.streaming.runner import StreamJob
-from ledgerspark.tables import CASH_ENTRIES, CASH_FLOW, FEED_RECORDS, POSITION, RECORD_KEY, TENANT
+from ledgerspark.tables import CASH_ENTRIES, CASH_FLOW, FEED_RECORDS, POSITION, TENANT
 
 
 class CashFlowStream(StreamJob):
     """Moves money between dates, and from planned to realized, as corrections arrive.
 
-    A streaming sum would count a corrected record twice. ``CASH_ENTRIES`` keeps what each record
-    last contributed, so a newer version takes that back from ``CASH_FLOW`` and adds its own. Both
-    tables change together, and a version that is not newer changes neither.
+    A streaming sum would count a corrected record twice. So ``CASH_ENTRIES`` keeps the dates and
+    amounts of each record's last version, and the tenants of a batch have their ``CASH_FLOW``
+    summed afresh from those. Either write can be repeated, and happens only where rows change.
     """
 
     landed_table = FEED_RECORDS
@@ -31,35 +30,16 @@ class CashFlowStream(StreamJob):
         return landed.where(F.col("endpoint").isin(*LEDGER_FEEDS))
 
     def apply(self, batch: DataFrame) -> None:
-        change = self.warehouse.begin(batch)
-        mapped = INSTALLMENT.apply(identify_payloads(batch), *POSITION).records
-        entries = mapped.withColumn("well_formed", F.col("findings").isNull())
-        arrived = latest_versions(CASH_ENTRIES.conform(entries))
-        pairs = checkpoint(pair_by_key(change.read(CASH_ENTRIES), arrived, RECORD_KEY))
-
-        current = F.when(is_later(), F.col("new")).otherwise(F.col("old")).alias("entry")
-        change.replace(CASH_ENTRIES, pairs.select(*RECORD_KEY, current).select("*", "entry.*"))
+        tenants = TenantSet(batch)
 
-        corrected = pairs.where(is_later())
-        cash_flow = (
-            change.read(CASH_FLOW)
-            .unionByName(_contributions(corrected, F.col("old"), -1))
-            .unionByName(_contributions(corrected, F.col("new"), +1))
-            .groupBy(TENANT, "data_ref")
-            .agg(
-                *(total(flow).alias(flow) for flow in ledger.FLOWS),
-                F.sum("qtd_parcelas").alias("qtd_parcelas"),
-            )
-        )
-        change.replace(CASH_FLOW, cash_flow.where(F.col("qtd_parcelas") > 0))
-        change.commit()
+        def stored_entries() -> DataFrame:
+            return tenants.keep(self.warehouse.partitions(CASH_ENTRIES, tenants).read())
 
+        mapped = INSTALLMENT.apply(identify_payloads(batch), *POSITION).records
+        arrived = CASH_ENTRIES.conform(mapped.withColumn("well_formed", F.col("findings").isNull()))
+        self.warehouse.put(CASH_ENTRIES, later_versions(stored_entries(), arrived))
 
-def _contributions(pairs: DataFrame, entry: Column, sign: int) -> DataFrame:
-    entries = pairs.select(TENANT, F.inline(F.array(entry))).where("well_formed")
-    return entries.select(
-        TENANT,
-        ledger.cash_date().alias("data_ref"),
-        *((amount * sign).alias(flow) for flow, amount in ledger.cash_flows().items()),
-        F.lit(sign).alias("qtd_parcelas"),
-    )
+        day = ledger.cash_date().alias("data_ref")
+        by_day = stored_entries().where("well_formed").groupBy(TENANT, day)
+        totals = by_day.agg(*flow_totals(), F.count("*").alias("qtd_parcelas"))
+        self.warehouse.refresh(CASH_FLOW, tenants, totals)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerspark.operators.merge import upsert
 from ledgerspark.reports.runs import hourly_health
 from ledgerspark.streaming.runner import StreamJob
 from ledgerspark.tables import RUN_LOG, SYNC_HEALTH
@@ -25,6 +24,4 @@ class HealthStream(StreamJob):
         return hourly_health(landed)
 
     def apply(self, batch: DataFrame) -> None:
-        change = self.warehouse.begin()
-        change.replace(SYNC_HEALTH, upsert(change.read(SYNC_HEALTH), batch, SYNC_HEALTH.key))
-        change.commit()
+        self.warehouse.put(SYNC_HEALTH, batch)

@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 
 from ledgerspark.feeds import FEEDS, PagingRules
 from ledgerspark.operators.frames import lookup
-from ledgerspark.operators.staging import identify_documents, merge_staging
+from ledgerspark.operators.staging import identify_documents
+from ledgerspark.operators.tenancy import KeySet
+from ledgerspark.plans.staging import stage_versions
 from ledgerspark.session import checkpoint
 from ledgerspark.sources.pages import PagedReader, count_records
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.runner import StreamJob, utc_now
-from ledgerspark.tables import API_PAGES, CLOSED_FEEDS, FEED_KEY, PENDING_PAGES, STAGING
+from ledgerspark.tables import API_PAGES, CLOSED_FEEDS, FEED_KEY, PENDING_PAGES
 
 
 class PageStream(StreamJob):
     """Holds the tries of unfinished feeds in ``PENDING_PAGES`` until the rest have landed.
 
     A feed is closed once no further try can change its outcome. A successful feed's records are
-    staged in the same change that lists it in ``CLOSED_FEEDS``, and tries of listed feeds are
-    ignored, so no feed is staged twice.
+    staged, then it is listed in ``CLOSED_FEEDS``, and only then are its pending tries let go. Tries
+    of listed feeds are ignored. A batch looks only at the feeds that it has pages of.
     """
 
     landed_table = API_PAGES
@@ -42,18 +44,20 @@ class PageStream(StreamJob):
         return landed.where(F.col("endpoint").isin(*FEEDS))
 
     def apply(self, batch: DataFrame) -> None:
-        change = self.warehouse.begin(batch)
-        closed_before = change.read(CLOSED_FEEDS).select(*FEED_KEY)
-        arrived = count_records(lookup(batch, closed_before, FEED_KEY, "left_anti"))
-        tries = checkpoint(change.read(PENDING_PAGES).unionByName(arrived))
+        warehouse, feeds = self.warehouse, KeySet(batch.select(*FEED_KEY))
+        closed_before, pending = (
+            feeds.keep(warehouse.partitions(table, feeds).read())
+            for table in (CLOSED_FEEDS, PENDING_PAGES)
+        )
+        held = pending.unionByName(count_records(batch))
+        still_open = lookup(held, closed_before.select(*FEED_KEY), FEED_KEY, "left_anti")
+        tries = checkpoint(still_open.dropDuplicates(list(API_PAGES.key)))
 
         reader = PagedReader(tries, self.rules)
         versions = checkpoint(identify_documents(reader.feed_records()))
         ids = versions.groupBy(*FEED_KEY).agg(F.count_distinct("id_externo").alias("distinct_ids"))
         closed = reader.feeds.where(~F.col("awaited"))
 
-        staging = merge_staging(change.read(STAGING), versions, self.clock(), track_position=True)
-        change.replace(STAGING, staging)
-        change.replace(PENDING_PAGES, lookup(tries, closed, FEED_KEY, "left_anti"))
-        change.append(CLOSED_FEEDS, closed.join(ids, list(FEED_KEY), "left").fillna(0))
-        change.commit()
+        stage_versions(warehouse, versions, versions, self.clock(), track_position=True)
+        warehouse.put(CLOSED_FEEDS, closed.join(ids, list(FEED_KEY), "left").fillna(0))
+        warehouse.swap(PENDING_PAGES, feeds, lookup(tries, closed, FEED_KEY, "left_anti"))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerspark.operators.staging import identify_payloads, merge_staging
 from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.plans.mart import refresh_mart
+from ledgerspark.plans.staging import stage_records
 from ledgerspark.streaming.runner import StreamJob
-from ledgerspark.tables import FEED_RECORDS, STAGING
+from ledgerspark.tables import FEED_RECORDS
 
 
 class StagingStream(StreamJob):
@@ -18,10 +18,7 @@ class StagingStream(StreamJob):
     arrival_column = "landed_at"
 
     def apply(self, batch: DataFrame) -> None:
-        change = self.warehouse.begin(batch)
-        versions = identify_payloads(batch)
-        merged = merge_staging(change.read(STAGING), versions, self.clock(), track_position=True)
-        change.replace(STAGING, merged).commit()
+        stage_records(self.warehouse, batch, self.clock(), track_position=True)
 
 
 class MartStream(StagingStream):

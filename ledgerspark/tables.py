@@ -6,12 +6,16 @@ other end use them. The README has a glossary.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.feeds import CHILD_FEED, FEEDS
+from ledgerspark.functions.documents import stored_hash
+
 TENANT = "empresa_id"
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
@@ -25,13 +29,29 @@ PAGE_KEY = (*SCAN_KEY, "page_no")
 POSITION = ("run_id", "scan_no", "page_no", "pos")
 
 
+class Sections(NamedTuple):
+    """How a table divides each bucket: by an expression over one column, with few values."""
+
+    column: str
+    sql: str
+
+
+OTHER_ENDPOINTS = "other"
+BY_ENDPOINT = Sections(
+    "endpoint", f"IF(endpoint IN {(*FEEDS, CHILD_FEED)}, endpoint, '{OTHER_ENDPOINTS}')"
+)
+# The id of a live run is its start in microseconds. A section is used again after five years.
+BY_WEEK_OF_RUN = Sections("run_id", "nvl(string(pmod(run_id DIV 604800000000, 256)), 'imported')")
+BY_RUN = Sections("run_id", "pmod(xxhash64(bigint(run_id)), 16)")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A stored table.
 
-    ``bucket_by`` is the column whose hash picks a row's warehouse folder, and ``sort_by`` the
-    order of rows inside a file if it is not the key. ``holds_json`` marks tables whose rows cost
-    far more to process than to read.
+    A warehouse partitions it by the hash of ``bucket_by`` and by its ``sections``, if it has any.
+    ``sort_by`` is the order of rows inside a file if it is not the key. ``filled_in`` gives the
+    columns that are completed whenever rows are written.
     """
 
     name: str
@@ -39,17 +59,19 @@ class Table:
     key: tuple[str, ...]
     bucket_by: str = TENANT
     sort_by: tuple[str, ...] = ()
-    holds_json: bool = False
+    sections: Sections | None = None
+    filled_in: Callable[[], dict[str, Column]] = dict
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     def of_tenant(self, rows: DataFrame, tenant: str | None) -> DataFrame:
-        """One tenant's rows of this table; all of them if no tenant is given."""
-        if tenant is None:
+        """One tenant's rows of this table; all of them if no tenant is given or it names none."""
+        owner = TENANT if TENANT in self.columns else "id"
+        if tenant is None or owner not in self.columns:
             return rows
-        return rows.where(F.col(TENANT if TENANT in self.columns else "id") == tenant)
+        return rows.where(F.col(owner) == tenant)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly this table's columns and types; missing columns become null."""
@@ -109,7 +131,7 @@ REQUEST_OUTCOMES = Table(
         "acao": "string",
         TENANT: "string",
         "outcome": "string",
-        "decided_at": "timestamp",
+        "applied_at": "timestamp",
     },
     key=("request_id",),
     bucket_by="request_id",
@@ -128,6 +150,42 @@ TOKEN_GRANTS = Table(
     key=("grant_id",),
 )
 
+TENANT_TOKENS = Table(
+    "tenant_tokens",
+    {TENANT: "string", "access_token_enc": "binary", "refresh_token_enc": "binary"},
+    key=(TENANT,),
+)
+
+# The token service's answers, from the moment they arrive until their tokens are stored.
+PENDING_GRANTS = Table(
+    "pending_grants",
+    {
+        **TENANT_TOKENS.columns,
+        "grant_id": "bigint",
+        "granted_at": "timestamp",
+        "expires_in": "int",
+        "answer": "string",
+    },
+    key=(TENANT,),
+)
+
+API_EXCHANGES = Table(
+    "api_exchanges",
+    {
+        "exchange_id": "bigint",
+        "sent_token": "string",
+        "path": "string",
+        "query": "string",
+        "attempt": "int",
+        "fetched_at": "timestamp",
+        "http_status": "int",
+        "body": "string",
+        "erro": "string",
+    },
+    key=("exchange_id",),
+    bucket_by="exchange_id",
+)
+
 RUN_LOG = Table(
     "sync_control",
     {
@@ -143,6 +201,7 @@ RUN_LOG = Table(
     },
     key=("id",),
     sort_by=(TENANT, "iniciado_em"),
+    sections=BY_WEEK_OF_RUN,
 )
 
 API_PAGES = Table(
@@ -161,7 +220,6 @@ API_PAGES = Table(
         "erro": "string",
     },
     key=(*PAGE_KEY, "attempt"),
-    holds_json=True,
 )
 
 FEED_RECORDS = Table(
@@ -177,7 +235,6 @@ FEED_RECORDS = Table(
         "payload": "string",
     },
     key=(*PAGE_KEY, "pos"),
-    holds_json=True,
 )
 
 STAGING = Table(
@@ -195,8 +252,8 @@ STAGING = Table(
         "pos": "int",
     },
     key=RECORD_KEY,
-    sort_by=("endpoint", TENANT, "id_externo"),
-    holds_json=True,
+    sections=BY_ENDPOINT,
+    filled_in=lambda: {"hash_payload": stored_hash()},
 )
 
 PAYLOAD_REJECTS = Table(
@@ -267,6 +324,12 @@ INSTALLMENTS = Table(
     key=(TENANT, "parcela_id"),
 )
 
+INSTALLMENT_ISSUES = Table(
+    "installment_issues",
+    {TENANT: "string", "parcela_id": "string", "data_emissao": "date"},
+    key=INSTALLMENTS.key,
+)
+
 SALES = Table(
     "fato_venda",
     {
@@ -291,6 +354,13 @@ SALES = Table(
 
 MART_TABLES = (CATEGORIES, COST_CENTERS, ACCOUNTS, INSTALLMENTS, SALES)
 
+# For each tenant and mart table, a fingerprint of the staged records that it was last built from.
+MART_SOURCES = Table(
+    "mart_sources",
+    {TENANT: "string", "table_name": "string", "fingerprint": "bigint"},
+    key=(TENANT, "table_name"),
+)
+
 # The tables whose every row should belong to a registered tenant.
 TENANT_DATA = (RUN_LOG, STAGING, *MART_TABLES)
 
@@ -298,7 +368,7 @@ PENDING_PAGES = Table(
     "pending_pages",
     {**API_PAGES.columns, "records": "int", "identified": "int"},
     key=API_PAGES.key,
-    holds_json=True,
+    sections=BY_RUN,
 )
 
 CLOSED_FEEDS = Table(
@@ -313,6 +383,7 @@ CLOSED_FEEDS = Table(
         "distinct_ids": "bigint",
     },
     key=FEED_KEY,
+    sections=BY_WEEK_OF_RUN,
 )
 
 CASH_ENTRIES = Table(
@@ -366,4 +437,15 @@ SYNC_HEALTH = Table(
 )
 
 # Tables that jobs derive from a tenant's data, and that must go when the tenant is purged.
-DERIVED_TENANT_DATA = (PAYLOAD_REJECTS, PENDING_PAGES, CLOSED_FEEDS, CASH_ENTRIES, CASH_FLOW)
+DERIVED_TENANT_DATA = (
+    PAYLOAD_REJECTS,
+    MART_SOURCES,
+    TENANT_TOKENS,
+    PENDING_GRANTS,
+    PENDING_PAGES,
+    CLOSED_FEEDS,
+    CASH_ENTRIES,
+    CASH_FLOW,
+)
+
+WAREHOUSE_TABLES = (REGISTRY, REQUEST_OUTCOMES, SYNC_HEALTH, *TENANT_DATA, *DERIVED_TENANT_DATA)

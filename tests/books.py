@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
+from threading import Lock
+from unittest.mock import patch
 
 from ledgerspark.feeds import SCANS
 from ledgerspark.queries.context import NOW
-from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.session import in_parallel
+from ledgerspark.sources.warehouse import Partitions, Warehouse
 from ledgerspark.tables import Table
 from tests.helpers import frame, values
 
@@ -47,12 +53,48 @@ def run(tenant_id: str, run_id: int = 1, **records: list) -> list[dict]:
 
 
 def fill(warehouse: Warehouse, content: dict[Table, list[dict]]) -> Warehouse:
-    change = warehouse.begin()
-    for table, records in content.items():
-        change.replace(table, frame(warehouse.spark, table, records))
-    change.commit()
+    spark = warehouse.spark
+    writes = [partial(warehouse.replace, t, frame(spark, t, rows)) for t, rows in content.items()]
+    in_parallel(spark, writes)
     return warehouse
 
 
 def state(warehouse: Warehouse, *tables: Table, tenant_id: str | None = None) -> dict:
     return {table.name: values(warehouse.read(table, tenant_id)) for table in tables}
+
+
+def written_by(job: Callable[[], object], warehouse: Warehouse) -> dict[str, list[str]]:
+    """The partitions of each table that a job writes."""
+    before = set(Path(warehouse.root).glob("*/write=*/part=*"))
+    job()
+    written = {}
+    for folder in sorted(set(Path(warehouse.root).glob("*/write=*/part=*")) - before):
+        written.setdefault(folder.parts[-3], []).append(folder.name.removeprefix("part="))
+    return written
+
+
+def run_with_stops(
+    job: Callable[[], object], after_stop: Callable[[], None] = lambda: None
+) -> list:
+    """Start a job until it ends, stopping it before it writes a second table for the first time.
+
+    Returns the tables in the order in which they were written.
+    """
+    write, lock, written = Partitions.replace, Lock(), []
+
+    def stopping_write(partitions: Partitions, rows) -> None:
+        with lock:
+            if partitions.table not in written:
+                if len(written) > before:
+                    raise InterruptedError
+                written.append(partitions.table)
+        write(partitions, rows)
+
+    with patch.object(Partitions, "replace", stopping_write):
+        while True:
+            before = len(written)
+            try:
+                job()
+                return written
+            except InterruptedError:
+                after_stop()

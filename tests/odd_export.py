@@ -48,8 +48,10 @@ DAYS_AWAY = [None, 0, 1, -1, -30, -31, -60, -61, -90, -91, 30, 31, 90, 91, -200,
 # JSON spellings of typed values: the well-formed ones, then the malformed ones.
 AMOUNT_SPELLINGS = (
     ["null", '""', "0", "100", "100.00", "1e2", '"100"', '" 7.5 "', '"1.005"', "-1.005", "10.004"]
-    + ["10.001", "1234567890123456.78", '".5"', '"+3."', "2.5E7", "0.001"],
-    ['"abc"', '"1.234,50"', '"1e2"', "true", '"9999999999999999.995"', '"NaN"', '"1 0"'],
+    + ["10.001", "1234567890123456.78", '".5"', '"+3."', "2.5E7", "0.001"]
+    + ["1.23456789012345678e15", "7." + "0" * 40 + "1"],
+    ['"abc"', '"1.234,50"', '"1e2"', "true", '"9999999999999999.995"', '"NaN"', '"1 0"']
+    + ['"1.5E3"'],
 )
 DATE_SPELLINGS = (
     ["null", '""', '"2024-03-31"', '"2024-03-30T23:30:00-03:00"', '" 2023-12-31 10:00"']
@@ -97,7 +99,9 @@ class _Maker(random.Random):
             members = {"id": "null", name: record if as_number else json.dumps(record), **members}
         members["peso"] = self.choice(["1500", "1500.0", "1.5e3", "15E+2", "150000e-2"])
         members["nota"] = self.choice(['"é/"', '"\\u00e9\\/"'])
+        members["chave"] = "3524031234567800019555001000000001100000001" + content.choice("56")
         spelled = [f'"{name}"{self.choice([":", " : "])}{value}' for name, value in members.items()]
+        spelled += ['"repetido": 1'] * self.choice([1, 2])
         return "{" + self.choice([",", ",\n "]).join(self.sample(spelled, len(spelled))) + "}"
 
     def members(self, endpoint: str, faulty: bool) -> dict[str, str]:

@@ -25,7 +25,7 @@ def test_load_sync_and_report(spark, odd_export, tmp_path, capsys):
     pages = f"{odd_export}/api_pages.parquet"
     assert run("sync", "--pages", pages, "--tenant", "stranger") == 1
     assert run("sync", "--pages", pages, "--tenant", "big") == 0
-    assert "success" in capsys.readouterr().out
+    assert "1 with mart=success" in capsys.readouterr().out
     assert values(Warehouse(spark, root).read(REGISTRY, "big"), "ultimo_sync_em") == [(NOW,)]
 
     assert run(
@@ -34,6 +34,14 @@ def test_load_sync_and_report(spark, odd_export, tmp_path, capsys):
     lines = [line for path in report.glob("*.json") for line in path.read_text().splitlines()]
     assert [json.loads(line)["empresa_id"] for line in lines] == ["big"]
 
+    assert run("query", "installments_recent", "--tenant", "t6", "--limit", 33) == 0
+    assert "33 rows in all" in capsys.readouterr().out
+    assert run("query", "category_ranking", "--tenant", "big", "--type", "receita", "--top", 1) == 0
+    assert "1 rows in all" in capsys.readouterr().out
+    assert run("query", "kpi_summary", "--limit", 1) == 1
+
+    assert run("rebucket", "--buckets", 2) == 0
+    assert len(Warehouse(spark, root).read(REGISTRY).inputFiles()) == 2
     assert run("unused-folders") == 0
     assert f"{root}/fato_parcela/" in capsys.readouterr().out
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -12,8 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import display, documents, text, typed
+from ledgerspark.operators.mart_mappings import SALE
+from ledgerspark.tables import STAGING
 from tests import brute_force as brute
-from tests.helpers import evaluate
+from tests.helpers import evaluate, frame, values
 
 
 def parsed():
@@ -21,7 +24,7 @@ def parsed():
 
 
 def compact(_):
-    return F.to_json(parsed())
+    return documents.json_text(parsed())
 
 
 def check(spark, expression, cases: dict) -> None:
@@ -44,8 +47,37 @@ def test_numbers_keep_every_digit_and_strings_are_left_alone(spark):
     check(spark, compact, cases)
 
 
-def test_last_of_two_equally_named_members_counts(spark):
-    check(spark, compact, {'{"a": 1, "a": 2}': '{"a":2}'})
+LONG = "35240312345678000195550010000000011000000015"
+
+
+def test_numbers_of_any_length_keep_their_value_and_hash_by_it(spark):
+    rng, spellings = random.Random(1), [LONG, f"{LONG[:-1]}6", f"{LONG}.00", f"0.{LONG}e44"]
+    for _ in range(400):
+        digits = rng.choice(["0", "1", "15", "1500", LONG[:37], LONG[:38], LONG[:39], LONG])
+        fraction = rng.choice(["", "", ".0", ".5", f".{'0' * 37}1", f".{'0' * 38}1"])
+        exponent = rng.choice(["", "e0", "E+2", "e-2", "e37", "e-38", "e-039", "e402", "e-999"])
+        spellings.append(rng.choice(["", "-"]) + digits + fraction + exponent)
+    exact = [Decimal(spelling) for spelling in spellings]
+    assert [Decimal(text) for text in evaluate(spark, compact, spellings)] == exact
+    hashes = evaluate(spark, lambda _: documents.content_hash(parsed()), spellings)
+    assert len(set(zip(hashes, exact))) == len(set(hashes)) == len(set(exact))
+
+
+def test_long_number_is_an_id_and_not_the_same_as_its_digits_in_a_string(spark):
+    both = [f'{{"id":{LONG}}}', f'{{"id":"{LONG}"}}']
+    assert evaluate(spark, compact, both) == both
+    assert evaluate(spark, lambda _: documents.record_id(parsed()), both) == [LONG, LONG]
+    assert len(set(evaluate(spark, lambda _: documents.content_hash(parsed()), both))) == 2
+
+
+def test_plain_session_reads_repeated_members_and_exponents_exactly(spark):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    totals = {"repeated": '1, "total": 5', "number": "1.23456789012345678e15", "text": '"1.5E3"'}
+    records = ({"id_externo": name, "payload": f'{{"total": {v}}}'} for name, v in totals.items())
+    mapped = SALE.apply(frame(plain, STAGING, records, endpoint="vendas"))
+    assert values(mapped.rows(), "valor_total") == [(5,), (Decimal("1234567890123456.78"),)]
+    assert values(mapped.rejects(), "id_externo", "raw_value") == [("text", "1.5E3")]
 
 
 def test_record_id(spark):

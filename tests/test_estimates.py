@@ -158,6 +158,17 @@ def test_forecast_moves_money_by_each_counterpartys_delay(spark):
     assert [week["saldo_acumulado"] for week in weeks] == [-41, -41, 1559, 1649]
 
 
+@pytest.mark.parametrize("delay", [-60, 400, 3000])
+def test_forecast_follows_a_habit_however_early_or_late_it_is(spark, delay):
+    due, wait = date(2010, 1, 1), timedelta(days=delay)
+    history = [{"data_vencimento": due, "data_pagamento": due + wait}] * 990
+    owed = {"data_vencimento": TODAY + timedelta(days=3) - wait, "valor_previsto": 1000}
+    facts = ledger(spark, [*history, owed, {"valor_previsto": 70}], pessoa_nome="Steady")
+    (week,) = rows(cash_forecast.cash_forecast(facts, TODAY, weeks=1))
+    assert week["entrada_esperada"] >= 990
+    assert (week["entrada_sem_data"], week["saida_sem_data"]) == (70, 0)
+
+
 def test_forecast_beats_due_dates_on_a_held_out_quarter(spark, sample):
     ordinary = read(spark, sample, INSTALLMENTS).where("valor_previsto < 1e6")
     weekly = cash_forecast.backtest(ordinary, date(2023, 12, 31)).groupBy("week_no").sum()
@@ -170,6 +181,18 @@ def test_forecast_beats_due_dates_on_a_held_out_quarter(spark, sample):
     assert errors["esperada"] < errors["a_vencer"]
 
 
+def test_most_tenants_get_a_smaller_squared_error_than_from_due_dates(spark, sample):
+    gain, weeks_with_payments = defaultdict(int), Counter()
+    for week in rows(estimates.cash_forecast_backtest(spark, sample)):
+        for flow in ("entrada", "saida"):
+            paper, forecast = (week[f"{flow}_{kind}"] for kind in ("a_vencer", "esperada"))
+            paid = week[f"{flow}_realizada"]
+            gain[week["empresa_id"]] += (paper - paid) ** 2 - (forecast - paid) ** 2
+            weeks_with_payments[week["empresa_id"]] += paid != 0
+    assert mean(saved > 0 for saved in gain.values() if saved) > 0.5
+    assert mean(gain[tenant] > 0 for tenant, n in weeks_with_payments.items() if n >= 10) > 0.7
+
+
 def test_spellings_are_grouped_by_each_rule_and_no_further(spark):
     groups = [
         ["Águia Têxtil S.A.", "ÁGUIA  TEXTIL SA ", "aguia textil"],

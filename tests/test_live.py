@@ -7,19 +7,21 @@ import json
 import urllib.error
 import urllib.request
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.feeds import PagingRules
 from ledgerspark.functions.crypto import MasterKey
+from ledgerspark.plans.credentials import Vault
 from ledgerspark.plans.fetch import LiveSource, fetch_due_feeds
-from ledgerspark.plans.sync import FLAT, Sync
+from ledgerspark.plans.sync import FLAT, Sync, due_tenants
 from ledgerspark.queries.context import NOW
 from ledgerspark.sources.api import Answer, ApiClient, HttpTransport, Request
 from ledgerspark.sources.live import Fetcher
 from ledgerspark.tables import INSTALLMENTS, REGISTRY, RUN_LOG
-from tests.books import LATER, tenant
+from tests.books import LATER, run_with_stops, tenant
 from tests.helpers import frame, rows, values
 
 API = "https://api.invalid"
@@ -68,6 +70,16 @@ def test_transient_failures_are_tried_again_after_growing_waits(statuses, tries,
     assert slept == waits
 
 
+@pytest.mark.parametrize(
+    ("asked", "wait"), [("30", 30), ("0", 1), ("soon", 1), ("Fri, 31 Dec 2999 23:59:59 GMT", 300)]
+)
+def test_server_may_ask_for_a_longer_wait(asked, wait):
+    answers, slept = iter([Answer(429, retry_after=asked), Answer(200)]), []
+    client = replace(CLIENT, transport=lambda _: next(answers), sleep=slept.append)
+    assert len(list(client.tries(client.get("token", "/x")))) == 2
+    assert slept == [wait]
+
+
 @pytest.mark.parametrize(
     ("body", "count"),
     [("[1, 2]", 2), ('{"data": [1], "itens": []}', 0), ('{"z": [1], "a": []}', 1), ("<html>", 0)],
@@ -77,7 +89,9 @@ def test_record_count(body, count):
 
 
 def test_http_transport_turns_failures_into_answers(monkeypatch):
-    refusal = urllib.error.HTTPError(API, 429, "slow down", {}, io.BytesIO("não".encode()))
+    refusal = urllib.error.HTTPError(
+        API, 429, "slow down", {"Retry-After": "7"}, io.BytesIO("não".encode())
+    )
     failures, outgoing = [refusal, TimeoutError("slow")], []
 
     def urlopen(request, timeout):
@@ -85,7 +99,8 @@ def test_http_transport_turns_failures_into_answers(monkeypatch):
         raise failures.pop(0)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert HttpTransport()(CLIENT.page("token", "/x", {"tipo": "A B"}, 3)) == Answer(429, "não")
+    answer = HttpTransport()(CLIENT.page("token", "/x", {"tipo": "A B"}, 3))
+    assert answer == Answer(429, "não", retry_after="7")
     assert CLIENT.refresh("r/1") == Answer(erro="TimeoutError: slow")
     assert [(r.full_url, r.data, r.get_header("Authorization")) for r in outgoing] == [
         (f"{API}/x?tipo=A+B&pagina=3&tamanho_pagina=100", None, "Bearer token"),
@@ -101,7 +116,12 @@ def test_http_transport_turns_failures_into_answers(monkeypatch):
 def source(spark, warehouse, tmp_path) -> LiveSource:
     key = MasterKey.random(spark)
     registered = [
-        tenant("usable", access_token_enc=b"stored", access_token_expira=LATER),
+        tenant(
+            "usable",
+            access_token_enc=b"stored",
+            access_token_expira=LATER,
+            refresh_token_enc=b"good",
+        ),
         tenant(
             "expired", access_token_enc=b"old", access_token_expira=NOW, refresh_token_enc=b"good"
         ),
@@ -115,7 +135,7 @@ def source(spark, warehouse, tmp_path) -> LiveSource:
     client = replace(CLIENT, transport=accounting_api, rules=RULES, sleep=lambda _: None)
     overrides = {"contas_receber": {"data_vencimento_de": "2024-01-01"}}
     fetcher = Fetcher(client, key, overrides, pages_per_task=3)
-    return LiveSource(warehouse, fetcher, str(tmp_path / "landing"), NOW)
+    return LiveSource(Vault(warehouse), fetcher, str(tmp_path / "landing"), lambda: NOW)
 
 
 def test_due_feeds_are_fetched_with_their_filters_and_landed(spark, source):
@@ -125,7 +145,8 @@ def test_due_feeds_are_fetched_with_their_filters_and_landed(spark, source):
         ("revoked", "unauthorized", 0),
         ("usable", "success", SALES),
     ]
-    failure = ("centros_custo", "scan 1, page 1: no answer in 3 tries, last: timed out")
+    message = "/centro-de-custo, scan 1, page 1: no answer in 3 tries, last: timed out"
+    failure = ("centros_custo", message)
     assert values(fetched.where("status = 'error'"), "endpoint", "mensagem_erro") == [failure] * 2
 
     landed = spark.read.parquet(source.landing, recursiveFileLookup=True)
@@ -142,12 +163,12 @@ def test_due_feeds_are_fetched_with_their_filters_and_landed(spark, source):
         ["/venda/busca"],
     ]
 
-    refreshed = source.warehouse.read(REGISTRY, "expired")
-    assert values(refreshed.select(source.fetcher.key.decrypt("refresh_token_enc"))) == [("next",)]
+    refreshed = source.vault.warehouse.read(REGISTRY, "expired")
+    assert values(refreshed.select(source.service.key.decrypt("refresh_token_enc"))) == [("next",)]
 
 
 def test_live_source_can_take_the_place_of_a_recording(source):
-    warehouse = source.warehouse
+    warehouse = source.vault.warehouse
     summary = Sync(warehouse, source, replace(FLAT, rules=RULES)).due_tenants(NOW).summary()
     assert values(
         summary, "empresa_id", "feeds_failed", "mart", "qtd_vendas", "ultimo_sync_em"
@@ -159,3 +180,34 @@ def test_live_source_can_take_the_place_of_a_recording(source):
     children = warehouse.read(INSTALLMENTS, "usable")
     assert values(children, "parcela_id", "evento_id", "tipo") == [("child", "a/1", "PAGAR")]
     assert warehouse.read(RUN_LOG, "usable").count() == 7
+    ((tenant_id, reason),) = values(summary.select("empresa_id", "token_failure").dropna())
+    assert tenant_id == "revoked"
+    assert reason.startswith(
+        'refused: HTTP 400: {"access_token": "[token]", "refresh_token": "[token]"'
+    )
+
+
+def test_token_that_expires_in_mid_scan_is_renewed_and_the_scan_goes_on(source):
+    def expiring(request: Request) -> Answer:
+        too_late = request.parameters.get("pagina", 0) > 1 and "stored" in request.authorization
+        return Answer(401) if too_late else accounting_api(request)
+
+    times = iter([NOW, NOW])
+    fetcher = replace(source.service, client=replace(source.service.client, transport=expiring))
+    slow = LiveSource(source.vault, fetcher, source.landing, lambda: next(times, LATER))
+    sales = fetch_due_feeds(slow).where("empresa_id = 'usable' AND endpoint = 'vendas'")
+    assert values(sales, "status", "registros") == [("success", SALES)]
+    renewed = source.vault.warehouse.read(REGISTRY, "usable")
+    assert values(renewed, "access_token_expira") == [(LATER + timedelta(seconds=600),)]
+
+
+def test_tokens_survive_a_failed_registry_write_and_are_not_asked_for_twice(source):
+    vault, services = source.vault, [source.service]
+    spent = replace(source.service, client=replace(CLIENT, transport=lambda _: Answer(400)))
+    due = due_tenants(vault.warehouse, NOW)
+    run_with_stops(lambda: vault.renew(due, services[-1], NOW), lambda: services.append(spent))
+    assert len(services) == 2
+    stored = vault.warehouse.read(REGISTRY, "expired")
+    assert values(
+        stored.select(spent.key.decrypt("refresh_token_enc"), "atualizado_em")
+    ) == [("next", NOW)]

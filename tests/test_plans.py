@@ -76,6 +76,10 @@ def test_listings_are_cut_before_the_shuffle(spark, odd_export, query):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_mapping_staged_records_needs_no_shuffle(spark, odd_export):
+    assert "Exchange" not in executed_plan(mart.fact_installment(spark, odd_export))
+
+
 def test_lookup_splits_a_hot_key_between_two_aggregations(skewed):
     sizes = skewed.groupBy("empresa_id").count()
     joined = lookup(skewed, sizes, ["empresa_id"])

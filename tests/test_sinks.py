@@ -11,10 +11,12 @@ from decimal import Decimal
 import pytest
 
 from ledgerspark.queries import exports
-from ledgerspark.queries.context import TODAY, read, read_all
-from ledgerspark.reports.aging import aging_receivables
-from ledgerspark.reports.cash_flow import cash_flow_daily
-from ledgerspark.sinks import catalog, dashboard, extract
+from ledgerspark.queries.context import TODAY, read_all
+from ledgerspark.reports.aging import aging_detail, aging_receivables
+from ledgerspark.reports.cash_flow import cash_flow_daily, cash_flow_series
+from ledgerspark.reports.income import income_by_month
+from ledgerspark.reports.installments import installment_detail, kpi_summary
+from ledgerspark.sinks import catalog, dashboard, extract, views
 from ledgerspark.sources import landing
 from ledgerspark.tables import CATEGORIES, FEED_RECORDS, INSTALLMENTS, REGISTRY
 from tests import brute_force as brute
@@ -23,26 +25,46 @@ from tests.helpers import assert_same_rows, frame, rows, values
 
 
 def test_views_equal_the_reports_and_follow_a_new_publication(spark, odd_export, tmp_path):
-    everything = read(spark, odd_export, INSTALLMENTS)
+    registry, everything, categories = read_all(
+        spark, odd_export, REGISTRY, INSTALLMENTS, CATEGORIES
+    )
     relative_folder = os.path.relpath(tmp_path / "the team's mart")
     for published in (everything, everything.where("empresa_id = 'big'")):
-        catalog.publish_mart(spark, {INSTALLMENTS: published}, relative_folder, "bi", TODAY)
+        mart = {INSTALLMENTS: published, CATEGORIES: categories}
+        catalog.publish_mart(spark, mart, relative_folder, "bi", TODAY, buckets=4)
         expected = {
             INSTALLMENTS.name: published,
-            catalog.CASH_FLOW_VIEW: cash_flow_daily(published),
-            catalog.AGING_VIEW: aging_receivables(published, TODAY),
+            views.CASH_FLOW_VIEW: cash_flow_daily(published),
+            views.AGING_VIEW: aging_receivables(published, TODAY),
+            views.SUMMARY_VIEW: kpi_summary(registry.limit(0), published, TODAY),
+            views.CASH_SERIES_VIEW: cash_flow_series(published),
+            views.AGING_DETAIL_VIEW: aging_detail(published, TODAY).drop("row_no"),
+            views.INCOME_VIEW: income_by_month(published, categories),
+            views.INSTALLMENT_VIEW: installment_detail(published, TODAY),
         }
+        another_session = spark.newSession()
         for name, report in expected.items():
-            assert spark.table(f"bi.{name}").dtypes == report.dtypes
-            assert_same_rows(rows(spark.table(f"bi.{name}")), rows(report))
+            assert another_session.table(f"bi.{name}").dtypes == report.dtypes
+            assert_same_rows(rows(another_session.table(f"bi.{name}")), rows(report))
+
+
+def test_query_for_one_tenant_opens_only_its_bucket(spark, odd_export, tmp_path):
+    (ledger,) = read_all(spark, odd_export, INSTALLMENTS)
+    for buckets in (4, 16):
+        catalog.publish_mart(spark, {INSTALLMENTS: ledger}, str(tmp_path), "pruned", TODAY, buckets)
+        own = spark.sql(f"SELECT * FROM pruned.{views.INSTALLMENT_VIEW} WHERE empresa_id = 't6'")
+        scan = own._jdf.queryExecution().executedPlan().collectLeaves().head()
+        opened = [file for split in scan.inputRDD().partitions() for file in split.files()]
+        assert len(opened) == 1 < len(own.inputFiles())
+        assert own.count() == ledger.where("empresa_id = 't6'").count()
 
 
 def test_dashboard_views_agree_with_each_other(spark, odd_export):
-    mart = read_all(spark, odd_export, REGISTRY, INSTALLMENTS, CATEGORIES)
-    catalog.register_dashboard_views(*mart, TODAY)
+    exports.publish_dashboard_views(spark, odd_export, "agreeing")
 
     def summed(measure, view):
-        return spark.sql(f"SELECT sum({measure}) FROM {view} WHERE empresa_id = 'big'").first()[0]
+        own = spark.table(f"agreeing.{view}").where("empresa_id = 'big'")
+        return own.selectExpr(f"sum({measure})").first()[0]
 
     overdue = "if(tipo = 'RECEBER' AND faixa <> 'A_Vencer', saldo_aberto, 0)"
     received = "if(tipo = 'RECEBER' AND situacao_calculada = 'LIQUIDADO', valor_pago, 0)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from ledgerspark.streaming.health import HealthStream
 from ledgerspark.streaming.pages import PageStream
 from ledgerspark.streaming.staging import MartStream, StagingStream
 from ledgerspark.tables import CASH_FLOW, CLOSED_FEEDS, INSTALLMENTS, PENDING_PAGES, STAGING
-from tests.books import EARLIER, fill, page, sent, staged
+from tests.books import EARLIER, fill, page, run_with_stops, sent, staged, written_by
 from tests.helpers import frame, values
 
 
@@ -113,3 +114,30 @@ def test_late_log_entry_is_counted_once(warehouse, deliver):
         (EARLIER, 2, 0.5),
         (NOW, 1, 0.0),
     ]
+
+
+def test_page_batch_may_stop_between_its_tables_and_leaves_other_runs_alone(spark, warehouse):
+    job = PageStream(warehouse, rules=PagingRules(page_size=1))
+    job.apply(
+        frame(spark, tables.API_PAGES, (page("T", "vendas", [{"id": n}], run_id=n) for n in (1, 2)))
+    )
+    last_page = frame(spark, tables.API_PAGES, [page("T", "vendas", [], run_id=2, page_no=2)])
+    stuck = set(warehouse.read(PENDING_PAGES).inputFiles())
+
+    assert run_with_stops(lambda: job.apply(last_page)) == [STAGING, CLOSED_FEEDS, PENDING_PAGES]
+    assert values(warehouse.read(STAGING), "id_externo") == [("2",)]
+    assert values(warehouse.read(CLOSED_FEEDS)) == [("T", 2, "vendas", "success", 2, 1, 1)]
+    assert values(warehouse.read(PENDING_PAGES), "run_id") == [(1,)]
+    assert set(warehouse.read(PENDING_PAGES).inputFiles()) < stuck
+
+
+def test_cash_flow_batch_may_stop_between_its_tables(spark, warehouse):
+    job = CashFlowStream(warehouse)
+    for run_id in (1, 2):
+        record = sent(
+            "T", "contas_pagar", run_id, id=1, total=7, data_vencimento=f"2024-03-0{run_id}"
+        )
+        apply = partial(job.apply, frame(spark, tables.FEED_RECORDS, [record]))
+        assert run_with_stops(apply) == [tables.CASH_ENTRIES, CASH_FLOW]
+        assert values(warehouse.read(CASH_FLOW)) == [("T", date(2024, 3, run_id), 0, 0, 0, 7, 1)]
+    assert written_by(apply, warehouse) == {}

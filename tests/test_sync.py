@@ -3,17 +3,34 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
 from ledgerspark import tables
 from ledgerspark.feeds import PagingRules
+from ledgerspark.plans.mart import INCREMENTAL_REFRESH, refresh_mart
+from ledgerspark.plans.run_log import RunLog
 from ledgerspark.plans.staging import stage_children, stage_pages, stage_records
 from ledgerspark.plans.sync import Step, Sync, SyncStopped, UnknownTenantError
 from ledgerspark.queries.context import NOW
+from ledgerspark.reports.runs import hourly_health
 from ledgerspark.sources.pages import PagedReader, RecordedSource
+from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import API_PAGES, FEED_RECORDS, INSTALLMENTS, REGISTRY, RUN_LOG, STAGING
-from tests.books import EARLIER, LATER, fill, page, run, sent, staged, state, tenant
+from tests.books import (
+    EARLIER,
+    LATER,
+    fill,
+    page,
+    run,
+    run_with_stops,
+    sent,
+    staged,
+    state,
+    tenant,
+    written_by,
+)
 from tests.helpers import frame, values
 
 EVERYTHING = (REGISTRY, *tables.TENANT_DATA)
@@ -25,6 +42,7 @@ def test_paging_rules_are_options_and_failures_say_why(spark):
     def tries(scan, page_no, *statuses, records=two):
         return [
             page(scan, "vendas", records, page_no=page_no, attempt=attempt, http_status=status)
+            | ({} if status == 200 else {"body": "not now"})
             for attempt, status in enumerate(statuses, 1)
         ]
 
@@ -39,10 +57,10 @@ def test_paging_rules_are_options_and_failures_say_why(spark):
     scans = PagedReader(frame(spark, API_PAGES, recorded * 2), rules).scans()
     assert values(scans, "empresa_id", "requests", "records_read", "awaited", "failure") == [
         ("ends", 3, 2, False, None),
-        ("exhausted", 2, 0, False, "no answer in 2 tries, last: HTTP 503"),
+        ("exhausted", 2, 0, False, "no answer in 2 tries, last: HTTP 503: not now"),
         ("gap", 1, 2, True, "try 1 is missing"),
         ("html", 1, 0, False, "the body is not JSON"),
-        ("refused", 1, 0, False, "HTTP 404"),
+        ("refused", 1, 0, False, "HTTP 404: not now"),
     ]
 
 
@@ -67,14 +85,13 @@ def test_only_changed_records_are_rewritten(spark, warehouse):
     ]
     assert warehouse.read(STAGING).where("hash_payload IS NULL").isEmpty()
 
-    once = state(warehouse, STAGING)
-    stage_records(warehouse, frame(spark, FEED_RECORDS, records), LATER)
-    assert state(warehouse, STAGING) == once
+    again = frame(spark, FEED_RECORDS, records)
+    assert written_by(lambda: stage_records(warehouse, again, LATER), warehouse) == {}
 
 
 def test_failed_feed_is_rolled_back_whole_and_logged_once(spark, warehouse):
     full = [{"id": number} for number in range(100)]
-    broken = page("T", "vendas", [], page_no=2, http_status=401)
+    broken = page("T", "vendas", [], page_no=2, http_status=401, body="token expired")
     tries = frame(spark, API_PAGES, [*run("T", vendas=full, centros_custo=[{"id": 1}, {}]), broken])
     imported = staged("T", "vendas", id=1, imported=True)
     fill(warehouse, {RUN_LOG: [{"id": 40, "empresa_id": "other"}], STAGING: [imported]})
@@ -87,15 +104,42 @@ def test_failed_feed_is_rolled_back_whole_and_logged_once(spark, warehouse):
         ("vendas", EARLIER),
     ]
     log = warehouse.read(RUN_LOG)
-    assert values(log, "id") == [(number,) for number in range(40, 47)]
+    assert len(set(values(log, "id"))) == log.count() == 7
     assert values(
         log.where("registros > 0"), "endpoint", "status", "registros", "mensagem_erro"
     ) == [
         ("centros_custo", "success", 1, None),
-        ("vendas", "error", 100, "scan 1, page 2: HTTP 401"),
+        ("vendas", "error", 100, "/venda/busca, scan 1, page 2: HTTP 401: token expired"),
     ]
 
 
+def test_feed_that_completes_after_a_first_load_is_staged_and_logged_once(spark, warehouse):
+    early = [page("T", "centros_custo", [{"id": 1}]), page("T", "categorias", [], http_status=404)]
+    late = [
+        page("T", "vendas", [], http_status=503),
+        page("T", "vendas", [{"id": 7}], attempt=2, fetched_at=NOW + timedelta(seconds=3)),
+        page("T", "vendas", [], attempt=3, fetched_at=LATER),
+    ]
+    for landed in (early, late):
+        stage_pages(warehouse, frame(spark, API_PAGES, landed), NOW)
+    assert values(warehouse.read(STAGING), "endpoint") == [("centros_custo",), ("vendas",)]
+    log = warehouse.read(RUN_LOG)
+    assert values(log.groupBy("status").count()) == [("error", 4), ("success", 2)]
+    assert log.where("mensagem_erro LIKE '%HTTP 404%'").count() == 1
+    assert values(hourly_health(log).where("endpoint = 'vendas'"), "slowest_micros") == [(3e6,)]
+
+    everything = frame(spark, API_PAGES, early + late)
+    assert written_by(lambda: stage_pages(warehouse, everything, LATER), warehouse) == {}
+
+
+def test_logging_a_run_reads_neither_other_weeks_nor_other_buckets(spark, warehouse):
+    week = 7 * 24 * 3600 * 10**6
+    runs = [{"empresa_id": t, "run_id": run_id} for t in "ab" for run_id in (None, 1, 3 * week)]
+    log = RunLog(fill(warehouse, {RUN_LOG: runs}), frame(spark, RUN_LOG, runs[-1:]))
+    assert len(warehouse.read(RUN_LOG).inputFiles()) == 6
+    assert len(log.successes().inputFiles()) == 1
+
+
 @pytest.fixture
 def job(spark, warehouse) -> Sync:
     """Three due tenants, one of them with a malformed amount, and one that is not due."""
@@ -154,6 +198,53 @@ def test_sync_resumes_after_each_step_and_isolates_tenants(job):
     assert state(warehouse, *EVERYTHING) == finished
 
 
+def test_sync_that_stops_between_any_two_tables_ends_like_one_that_did_not(spark, job, tmp_path):
+    outputs = (*EVERYTHING, tables.PAYLOAD_REJECTS)
+    smooth = replace(job, warehouse=Warehouse(spark, tmp_path / "smooth", job.warehouse))
+    smooth.due_tenants(NOW)
+    expected, unstamped = state(smooth.warehouse, *outputs), state(job.warehouse, REGISTRY)
+
+    def nobody_is_stamped():
+        assert state(job.warehouse, REGISTRY) == unstamped
+
+    order = run_with_stops(lambda: job.due_tenants(NOW), nobody_is_stamped)
+    assert order[:2] + order[-2:] == [STAGING, RUN_LOG, tables.MART_SOURCES, REGISTRY]
+    assert state(job.warehouse, *outputs) == expected
+
+
+def test_later_syncs_write_only_what_their_news_reach(spark, warehouse):
+    fill(warehouse, {REGISTRY: [tenant("a"), tenant("b")]})
+
+    def sync(run_id, **totals):
+        owed = [{"id": 1, "total": 1}]
+        runs = (
+            run(t, run_id, vendas=[{"id": 1, "total": totals[t]}], contas_pagar=owed) for t in "ab"
+        )
+        job = Sync(warehouse, RecordedSource(frame(spark, API_PAGES, sum(runs, []))))
+        written = written_by(lambda: job.due_tenants(NOW + timedelta(days=run_id)), warehouse)
+        assert len(written.pop(REGISTRY.name)) == len(written.pop(RUN_LOG.name)) == 2
+        return written
+
+    sync(1, a=5, b=5)
+    assert sync(2, a=5.0, b=5) == {}
+    assert sync(3, a=6, b=5) == {
+        "raw_eventos": ["3-vendas"],
+        "fato_venda": ["3"],
+        "mart_sources": ["3"],
+    }
+    assert values(warehouse.read(tables.SALES), "empresa_id", "valor_total") == [("a", 6), ("b", 5)]
+    stamps = values(warehouse.read(REGISTRY), "ultimo_sync_em", "atualizado_em")
+    assert stamps == [(NOW + timedelta(days=3),) * 2] * 2
+
+
+def test_mart_is_built_again_when_its_mapping_changes(warehouse):
+    fill(warehouse, {STAGING: [staged("T", "vendas", id=1, total=5, pago=2)]})
+    refresh_mart(warehouse)
+    assert values(warehouse.read(tables.SALES), "valor_pago") == [(None,)]
+    refresh_mart(warehouse, loads=INCREMENTAL_REFRESH)
+    assert values(warehouse.read(tables.SALES), "valor_pago") == [(2,)]
+
+
 def test_one_tenant_is_synced_whatever_its_schedule(job):
     with pytest.raises(UnknownTenantError):
         job.one_tenant("stranger", LATER)

@@ -1,17 +1,19 @@
-"""Changes are atomic, touch only the buckets they need and delete nothing."""
+"""Writes appear whole, touch only the partitions they need and delete nothing."""
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerspark.sources import warehouse as storage
+from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.sources.snapshot import Snapshot
-from ledgerspark.sources.warehouse import ConcurrentChangeError, Warehouse
+from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import ACCOUNTS, COST_CENTERS
+from tests.books import written_by
 from tests.helpers import frame, values
 
 # Each of these falls into its own one of four buckets.
@@ -48,9 +50,9 @@ def test_one_tenant_is_read_from_its_bucket_alone(filled):
 
 def test_change_rewrites_only_its_buckets_even_to_nothing(spark, filled):
     earlier = filled.read(COST_CENTERS)
-    change = filled.begin(centers(spark, ["a", "b"]))
-    assert values(change.read(COST_CENTERS), "empresa_id") == [("a",), ("b",)]
-    change.replace(COST_CENTERS, centers(spark, ["a"], "new")).commit()
+    touched = filled.partitions(COST_CENTERS, TenantSet(centers(spark, ["a", "b"])))
+    assert values(touched.read(), "empresa_id") == [("a",), ("b",)]
+    touched.replace(centers(spark, ["a"], "new"))
 
     assert names(filled) == [("a", "new"), ("d", "old"), ("e", "old")]
     assert len(set(earlier.inputFiles()) & set(filled.read(COST_CENTERS).inputFiles())) == 2
@@ -58,51 +60,47 @@ def test_change_rewrites_only_its_buckets_even_to_nothing(spark, filled):
     assert [Path(folder).is_dir() for folder in filled.unused_folders()] == [True, True]
 
 
-def test_write_that_is_not_yet_published_is_not_offered_for_removal(spark, filled):
-    offered = []
-    change = filled.begin().replace(COST_CENTERS, centers(spark, TENANTS, "new"))
-    change.commit(verify=lambda _: offered.extend(filled.unused_folders()))
-    assert offered == []
-    assert len(filled.unused_folders()) == 4
-
-
-def test_failed_write_publishes_no_table(spark, filled):
-    failing = filled.read(COST_CENTERS).withColumn("nome", F.raise_error("disk full"))
-    change = filled.begin().replace(COST_CENTERS, centers(spark, [])).replace(ACCOUNTS, failing)
+def test_write_that_did_not_complete_is_neither_read_nor_offered_while_it_may_yet(spark, filled):
+    failing = centers(spark, ["a"]).withColumn("nome", F.raise_error("disk full"))
     with pytest.raises(PySparkException, match="disk full"):
-        change.commit()
+        filled.swap(COST_CENTERS, TenantSet(centers(spark, ["a"])), failing)
     assert len(names(filled)) == 4
+    assert filled.unused_folders() == []
 
+    filled.put(COST_CENTERS, centers(spark, ["b"], "new"))
+    assert names(filled) == [("a", "old"), ("b", "new"), ("d", "old"), ("e", "old")]
+    assert f"{filled.root}/dim_centro_custo/write=000000002" in filled.unused_folders()
 
-def test_second_of_two_changes_to_the_same_rows_is_refused(spark, filled):
-    slower = filled.begin().replace(COST_CENTERS, centers(spark, ["a"], "slower"))
-    filled.replace(COST_CENTERS, centers(spark, ["a"], "faster"))
-    with pytest.raises(ConcurrentChangeError):
-        slower.commit()
-    assert names(filled) == [("a", "faster")]
+
+def test_table_is_the_same_without_its_unused_folders(spark, filled, tmp_path):
+    filled.put(COST_CENTERS, centers(spark, TENANTS, "second"))
+    filled.swap(COST_CENTERS, TenantSet(centers(spark, ["a", "b"])), centers(spark, ["b"], "third"))
+    unused = filled.unused_folders()
+    copy = shutil.copytree(
+        filled.root,
+        tmp_path / "copy",
+        ignore=lambda folder, entries: [name for name in entries if f"{folder}/{name}" in unused],
+    )
+    assert len(list(copy.rglob("*.parquet"))) == 3
+    assert names(Warehouse(spark, copy)) == [("b", "third"), ("d", "second"), ("e", "second")]
 
 
-def test_changes_to_different_tables_both_go_through(spark, filled):
-    slower = filled.begin().replace(ACCOUNTS, centers(spark, ["a"]))
-    filled.replace(COST_CENTERS, centers(spark, ["a"], "faster"))
-    slower.commit()
-    assert names(filled) == [("a", "faster")]
-    assert filled.read(ACCOUNTS).count() == 1
+def test_refresh_skips_the_tenants_whose_rows_are_the_same(spark, filled):
+    rows = centers(spark, ["a", "b"]).union(centers(spark, ["d"], None))
+    written = written_by(lambda: filled.refresh(COST_CENTERS, TenantSet(rows), rows), filled)
+    assert len(written[COST_CENTERS.name]) == 1
+    assert names(filled) == [("a", "old"), ("b", "old"), ("d", None), ("e", "old")]
 
 
-def test_appends_are_compacted(spark, filled, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_APPENDS_PER_BUCKET", 2)
-    files = []
-    for name in ("second", "third"):
-        filled.begin().append(COST_CENTERS, centers(spark, ["a"], name)).commit()
-        files.append(len(filled.read(COST_CENTERS, "a").inputFiles()))
-    assert files == [2, 1]
-    assert values(filled.read(COST_CENTERS, "a"), "nome") == [("old",), ("second",), ("third",)]
+def test_table_can_be_laid_out_anew(spark, filled):
+    Warehouse(spark, filled.root, buckets=2).rewrite(COST_CENTERS)
+    filled.put(COST_CENTERS, centers(spark, ["a"], "new"))
+    assert len(filled.read(COST_CENTERS).inputFiles()) == 2
+    assert values(filled.read(COST_CENTERS, "a"), "nome") == [("new",)]
 
 
 def test_first_change_takes_over_the_whole_seed(spark, tmp_path):
     centers(spark, TENANTS).write.parquet(str(tmp_path / "export" / "dim_centro_custo.parquet"))
     seeded = Warehouse(spark, tmp_path / "warehouse", Snapshot(spark, tmp_path / "export"))
-    added = centers(spark, ["a"], "new")
-    seeded.begin(added).append(COST_CENTERS, added).commit()
+    seeded.put(COST_CENTERS, centers(spark, ["f"], "new"))
     assert len(names(Warehouse(spark, seeded.root))) == 5
