@@ -78,9 +78,7 @@ def parse_arc(stream: io.BufferedIOBase) -> Iterator[dict]:
         # Writers disagree on whether the length of the description counts its last line feed.
         lost = len(block) < length or not (describes_file or stream.read(1) in b"\r\n")
         if lost:
-            yield place | fields | {
-                "error": f"the content does not have the declared {length} bytes"
-            }
+            yield place | fields | {"error": f"the content is not {length} bytes long"}
             stream.seek(start)
         else:
             head, payload = split_http(block)

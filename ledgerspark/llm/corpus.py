@@ -48,9 +48,8 @@ def edit_texts(
     """
     name = f"edits_{uuid.uuid4().hex}"
     joined = attach_edits(docs, edits, name)
-    edited = F.when(F.col(name).isNull(), F.col("text")).otherwise(
-        apply(F.col("text"), F.col(name))
-    )
+    text, own = F.col("text"), F.col(name)
+    edited = F.when(own.isNull(), text).otherwise(apply(text, own))
     return _with_columns_of(docs, joined.withColumn("text", edited))
 
 

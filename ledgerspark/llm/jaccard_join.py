@@ -143,9 +143,16 @@ def _join(classes: DataFrame, similarity: Fraction, region_weight: int) -> DataF
     regions = materialize(neighbourhoods(materialize(signatures)))
     placed = join_side(classes, regions, "id", "inner", 64 + 8 * F.size("regions"))
     members = enter_regions(placed, F.length("shingles") / 8)
-    members = split_regions(members, similarity, region_weight)
+    members, cores = split_regions(members, similarity, region_weight)
     compare = partial(_link_regions, similarity=similarity)
-    return compare_regions(members, compare, "id long, root long, links long")
+    compared = compare_regions(members, compare, "id long, root long, links long")
+    return compared.unionByName(_link_cores(cores.select("region", "id", "copies")))
+
+
+def _link_cores(cores: DataFrame) -> DataFrame:
+    """The same for the members of cores, each of which is linked to all the others."""
+    totals = cores.groupBy("region").agg(F.min("id").alias("root"), F.sum("copies").alias("size"))
+    return lookup(cores, totals, ["region"]).selectExpr("id", "root", "size - copies AS links")
 
 
 def _part_signatures(batch: pa.RecordBatch, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -169,9 +176,8 @@ def _part_signatures(batch: pa.RecordBatch, similarity: Fraction) -> tuple[np.nd
     parts = offsets_of(part_counts)[owners]
     parts += (shingles >> 32).view(np.int64) * part_counts[owners] >> 32
     numbers = ranges(0, part_counts)
-    hashes = scramble(
-        (numbers * 64 + np.repeat(size_classes, part_counts)).view(np.uint64) * GOLDEN
-    )
+    labels = numbers * 64 + np.repeat(size_classes, part_counts)
+    hashes = scramble(labels.view(np.uint64) * GOLDEN)
     np.add.at(hashes, parts, shingles)
 
     part_owners = np.repeat(np.arange(len(signers)), part_counts)

@@ -170,11 +170,9 @@ def _train_epoch(
     shuffled = examples.withColumn("draw", F.xxhash64("text", "label", F.lit(epoch)))
     shards = shuffled.withColumn("shard", bucket_of("draw", training.shards)).groupBy("shard")
     changes = shards.applyInArrow(one_pass, "cell long, change float")
-    mean = changes.groupBy("cell").agg(
-        (F.sum("change") / training.shards).alias("change")
-    ).toArrow()
+    summed = changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
     mixed = state.copy()
-    mixed.flat[mean["cell"].to_numpy()] += mean["change"].to_numpy()
+    mixed.flat[summed["cell"].to_numpy()] += summed["change"].to_numpy() / training.shards
     return mixed
 
 

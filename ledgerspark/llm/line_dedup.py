@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.arrays import GOLDEN, scramble, text_slices
 from ledgerspark.llm.corpus import WHITESPACE, edit_texts, let, one_row_per_id, texts_of
 from ledgerspark.llm.execution import column, join_side, materialize
-from ledgerspark.llm.overlap import as_fraction, similar_pairs
+from ledgerspark.llm.overlap import as_fraction, distances_to, similar_pairs, similar_to
 from ledgerspark.llm.regions import (
     REGION_WEIGHT,
+    against_pivots,
+    by_size,
     compare_regions,
-    crowded_regions,
     enter_regions,
     members_by_region,
     neighbourhoods,
@@ -31,6 +32,8 @@ from ledgerspark.llm.sieve import KEY_OF_ID, repeated_keys
 from ledgerspark.llm.union_find import UnionFind, components
 from ledgerspark.operators.frames import lookup
 
+_LINK = "a long, b long"
+
 
 @dataclass(frozen=True)
 class LineMatcher:
@@ -64,14 +67,20 @@ class LineMatcher:
             keys = scramble(keys * GOLDEN + row)
         return keys.ravel().view(np.int64), np.tile(lines["id"].to_numpy(), self.bands)
 
+    def shingle_sets(self, lines: pa.Array) -> list[np.ndarray]:
+        """The distinct shingles of each line."""
+        parts = (character_shingles(lines[part], self.width) for part in text_slices(lines))
+        return [shingles for part in parts for shingles in distinct(part).split()]
+
+    def match_central_pivot(self, lines: pa.Array, pivots: pa.Array) -> pa.Array:
+        """Whether each line matches the one of the pivots that is nearest to the others."""
+        drawn = self.shingle_sets(pivots)
+        centre = drawn[distances_to(drawn, drawn).sum(axis=1).argmin()]
+        return pa.array(similar_to(centre, self.shingle_sets(lines), as_fraction(self.threshold)))
+
     def verified_links(self, regions: pa.Table) -> pa.Table:
         """A spanning forest of the pairs of lines that do match within each region."""
-        texts, ids = column(regions, "text"), regions["id"].to_numpy()
-        sets = [
-            shingles
-            for part in text_slices(texts)
-            for shingles in distinct(character_shingles(texts[part], self.width)).split()
-        ]
+        sets, ids = self.shingle_sets(column(regions, "text")), regions["id"].to_numpy()
         trees, threshold = UnionFind(len(ids)), as_fraction(self.threshold)
         for members in members_by_region(regions, sets):
             for left, right in similar_pairs(members, threshold):
@@ -95,9 +104,8 @@ def duplicate_lines(
     links = _similar_lines(lines.select("id", "text"), places.count(), matcher, region_weight)
     roots = components(links).toDF("id", "root")
     place = F.struct("doc_id", "line_no").alias("place")
-    grouped = join_side(places, roots, "id", "left", 40).select(
-        F.nvl("root", "id").alias("id"), place
-    )
+    rooted = join_side(places, roots, "id", "left", 40)
+    grouped = rooted.select(F.nvl("root", "id").alias("id"), place)
     repeated = (
         grouped.groupBy("id")
         .agg(F.min("place").alias("kept"), F.count("*").alias("lines"))
@@ -136,9 +144,16 @@ def _similar_lines(
     regions = materialize(neighbourhoods(materialize(collisions)))
     candidates = join_side(lines, regions.select("id"), "id", "left_semi", 32).distinct()
     members = enter_regions(materialize(candidates.join(regions, "id")), F.length("text"))
-    crowded = materialize(crowded_regions(members, region_weight))
-    tiled = tile(join_side(members, crowded, "region", "left").fillna({"blocks": 1}))
-    return compare_regions(tiled, matcher.verified_links, "a long, b long")
+    members, crowded = by_size(members, region_weight)
+    if crowded is None:
+        return compare_regions(members, matcher.verified_links, _LINK)
+
+    # Lines that match the same pivot are connected through it, and need no other comparing.
+    families = against_pivots(crowded, "text", matcher.match_central_pivot, "in_core", "boolean")
+    cores = families.where("in_core").select("region", F.col("id").alias("a"))
+    stars = lookup(cores, cores.groupBy("region").agg(F.min("a").alias("b")), ["region"])
+    members = members.unionByName(tile(families, region_weight))
+    return compare_regions(members, matcher.verified_links, _LINK).union(stars.select("a", "b"))
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

@@ -76,6 +76,20 @@ class Incidence:
         return shared
 
 
+def distances_to(pivots: Sequence[np.ndarray], sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The Jaccard distance from each pivot, in rows, to each set."""
+    incidence, count = Incidence([*pivots, *sets]), len(pivots)
+    shared = incidence.intersections(slice(0, count))[:, count:]
+    return 1 - shared / (incidence.sizes[:count, None] + incidence.sizes[count:] - shared)
+
+
+def similar_to(centre: np.ndarray, sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
+    """Marks the sets whose similarity to one set reaches the threshold."""
+    incidence = Incidence([centre, *sets])
+    shared = incidence.intersections(slice(0, 1))[0]
+    return _reaches(shared, len(centre) + incidence.sizes, threshold)[1:]
+
+
 def similar_pairs(members: Sequence[Member], threshold: Fraction) -> Iterator[Pairs]:
     """The rows of each pair of members that reaches the threshold and shares no mark, in blocks."""
     compare = _compare_few if len(members) <= _FEW_MEMBERS else _compare_many

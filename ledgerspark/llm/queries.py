@@ -100,9 +100,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = language_id.identify("text", language_id.train(docs.where(~held_out)))
     identified = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
-    return identified.select("doc_id", "held_out", "found.*").withColumnRenamed(
-        "language", "lang_pred"
-    )
+    return identified.selectExpr("doc_id", "held_out", "found.language AS lang_pred", "found.score")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ another region does that.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -15,14 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.execution import bucket_count, bucket_of, total
+from ledgerspark.llm.arrays import differs_from_previous, runs, slices
+from ledgerspark.llm.execution import bucket_count, bucket_of, join_side, materialize, total
 from ledgerspark.llm.overlap import Member
 from ledgerspark.operators.frames import lookup
 
 # The weight that one task compares at a time. A member weighs about as much as it has shingles.
 REGION_WEIGHT = 2**21
+PIVOTS = 8
 _MEMBER_OVERHEAD = 128
 
+# Gives a value for each of some payloads of a region, from them and the payloads of its pivots.
+PivotMeasure = Callable[[pa.Array, pa.Array], pa.Array]
+
 
 def neighbourhoods(signatures: DataFrame) -> DataFrame:
     """Each ``id`` with its sorted ``regions``, such that ids with a common ``key`` share one.
@@ -46,23 +52,66 @@ def enter_regions(rows: DataFrame, size: Column) -> DataFrame:
     return entries.withColumns({"marks": marks, "weight": weight}).drop("regions", "earlier")
 
 
-def crowded_regions(members: DataFrame, capacity: int) -> DataFrame:
-    """The regions that outweigh ``capacity``, with the number of ``blocks`` that tile each."""
+def by_size(members: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the regions that fit a task, and those of the crowded ones if any are."""
     loads = members.groupBy("region").agg(F.sum("weight").alias("load"), F.count("*").alias("size"))
-    blocks = F.least(F.ceil(2 * F.col("load") / capacity), "size").alias("blocks")
-    return loads.where((F.col("load") > capacity) & (F.col("size") > 2)).select("region", blocks)
-
+    too_heavy = (F.col("load") > capacity) & (F.col("size") > 2)
+    crowded = materialize(loads.where(too_heavy).select("region"))
+    if not crowded.count():
+        return members, None
+    return tuple(join_side(members, crowded, "region", how) for how in ("left_anti", "left_semi"))
 
-def tile(members: DataFrame) -> DataFrame:
-    """Deal each region into its ``blocks``, and make a region of every block and pair of blocks.
 
-    This is the exact way for members that are all so alike that nothing tells them apart.
+def against_pivots(
+    members: DataFrame, payload: str, measure: PivotMeasure, name: str, kind: str
+) -> DataFrame:
+    """Draw a few members of each region as its pivots, and add a column that depends on them."""
+    draw = F.xxhash64("region", "id")
+    slots = members.groupBy("region", F.pmod(draw, PIVOTS))
+    drawn = slots.agg(F.min_by(payload, draw).alias("pivot"))
+    pivots = drawn.groupBy("region").agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
+    paired = lookup(members, pivots, ["region"], "inner").select(*members.columns, "pivots")
+    add = partial(_measured, payload=payload, measure=measure, name=name)
+    schema = members.withColumn(name, F.lit(None).cast(kind)).schema
+    return materialize(paired.mapInArrow(add, schema))
+
+
+def _measured(
+    batches: Iterator[pa.RecordBatch], payload: str, measure: PivotMeasure, name: str
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        regions = batch["region"].to_numpy()
+        order, members = np.argsort(regions), batch.drop_columns("pivots")
+        for start, length in zip(*runs(differs_from_previous(regions[order]))):
+            pivots = batch["pivots"][order[start]].values
+            rows = order[start : start + length]
+            for part in slices(batch["weight"].to_numpy()[rows], REGION_WEIGHT // 2):
+                some = members.take(rows[part])
+                yield some.append_column(name, measure(some[payload], pivots))
+
+
+def tile(members: DataFrame, capacity: int) -> DataFrame:
+    """Smaller regions for the pairs of a dense family, except those within its core.
+
+    The members that are ``in_core`` are known to belong together. They and the others are dealt
+    into blocks, and each block of the others meets every block once. So a family of close copies
+    costs in proportion to its size, and only its fringe is compared exhaustively.
     """
-    entries = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own, other = bucket_of("id", F.col("blocks")), F.col("other")
-    region = F.xxhash64("region", F.least(own, other), F.greatest(own, other))
-    marks = marked_unless(own == other, F.xxhash64(region, own))
-    return entries.withColumns({"region": region, "marks": marks}).drop("blocks", "other")
+
+    def blocks(chosen: Column) -> Column:
+        load = F.sum(F.when(chosen, F.col("weight")).otherwise(0))
+        return F.least(F.ceil(2 * load / capacity), F.count_if(chosen))
+
+    in_core, fringe, core = F.col("in_core"), F.col("fringe"), F.col("core")
+    counts = members.groupBy("region").agg(blocks(~in_core), blocks(in_core))
+    counted = lookup(members, counts.toDF("region", "fringe", "core"), ["region"]).where(fringe > 0)
+    met = F.sequence(F.lit(0), F.when(in_core, fringe).otherwise(fringe + core) - 1)
+    own = F.when(in_core, fringe + bucket_of("id", core)).otherwise(bucket_of("id", fringe))
+    entries = counted.withColumn("own", own).withColumn("other", F.explode(met))
+    region = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
+    marks = marked_unless(F.col("own") == F.col("other"), F.xxhash64(region, "own"))
+    tiles = entries.withColumns({"region": region, "marks": marks})
+    return tiles.select(*members.columns).drop("in_core")
 
 
 def marked_unless(at_home: Column, mark: Column) -> Column:

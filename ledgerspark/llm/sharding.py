@@ -95,9 +95,8 @@ def _queue(arrived: DataFrame, loads: list[int], per_shard: int) -> DataFrame:
     priority = F.xxhash64("key", F.lit("priority"))
     sliced = arrived.withColumn("slice", F.shiftright(priority, 64 - bits))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")
-    offsets = sliced.groupBy("shard", "slice").count().select(
-        "shard", "slice", before.alias("before")
-    )
+    sizes = sliced.groupBy("shard", "slice").count()
+    offsets = sizes.select("shard", "slice", before.alias("before"))
     rank = F.row_number().over(Window.partitionBy("shard", "slice").orderBy(priority, "key"))
     slot = _of_shard(loads) + F.col("before") + rank - 1
     return sliced.join(offsets, ["shard", "slice"]).select("key", "shard", slot.alias("slot"))

@@ -7,6 +7,9 @@ d(x, p) + 2r. So x meets all its partners if it also visits each later cell whos
 
 In a corpus most sets have next to nothing in common with any pivot, and would lie in every window.
 They get a last cell of their own, whose imaginary pivot is equally far from all sets.
+
+A crowded region that its pivots do not divide is one dense family. Any two sets within r/2 of its
+centre are within r of each other, so that core is linked without comparing its pairs.
 """
 
 from __future__ import annotations
@@ -14,19 +17,19 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.arrays import Ragged, differs_from_previous, runs
-from ledgerspark.llm.execution import materialize
-from ledgerspark.llm.overlap import Incidence, Member, Pairs, similar_pairs
-from ledgerspark.llm.regions import crowded_regions, marked_unless, tile
-from ledgerspark.operators.frames import lookup, union_all
+from ledgerspark.llm.arrays import Ragged
+from ledgerspark.llm.execution import join_side, materialize
+from ledgerspark.llm.overlap import Member, Pairs, distances_to, similar_pairs, similar_to
+from ledgerspark.llm.regions import PIVOTS, against_pivots, by_size, marked_unless, tile
+from ledgerspark.operators.frames import union_all
 
-PIVOTS = 8
 LEAF_MEMBERS = 32
 # A split is kept only if it leaves at most this share of a region's pairs to compare.
 _WORTHWHILE = 0.9
@@ -35,22 +38,26 @@ _ROUNDING = 1e-9
 _LOCAL_MARKS = -(2**62)
 
 
+class Split(NamedTuple):
+    """``members`` of regions that fit a task, and those of ``cores`` under their old region."""
+
+    members: DataFrame
+    cores: DataFrame
+
+
 def cells(
     sets: Sequence[np.ndarray], candidates: Sequence[np.ndarray], radius: float
 ) -> np.ndarray:
     """For each set, which cells it belongs to: the first is its home, the others it visits."""
-    incidence, drawn = Incidence([*candidates, *sets]), len(candidates)
-    shared = incidence.intersections(slice(0, drawn))
-    distances = 1 - shared / (incidence.sizes[:drawn, None] + incidence.sizes - shared)
-
+    distances = distances_to(candidates, [*candidates, *sets])
     remote = 0.99 - 2 * radius
     # Pivots that lie close together would only copy each other's cells.
     pivots: list[int] = []
-    for candidate in range(drawn):
+    for candidate in range(len(candidates)):
         if all(distances[candidate, pivots] > remote):
             pivots.append(candidate)
 
-    to_pivots = np.column_stack([distances[pivots, drawn:].T, np.full(len(sets), remote)])
+    to_pivots = np.vstack([distances[pivots, len(candidates) :], np.full(len(sets), remote)]).T
     # The distance to the imaginary pivot does not vary, which halves its window.
     windows = np.append(np.full(len(pivots), 2 * radius), radius) + _ROUNDING
     in_window = to_pivots - to_pivots.min(axis=1, keepdims=True) <= windows
@@ -79,20 +86,27 @@ def _visitor(member: Member, depth: int) -> Member:
     return member._replace(marks=(*member.marks, _LOCAL_MARKS + depth))
 
 
-def split_regions(members: DataFrame, threshold: Fraction, capacity: int) -> DataFrame:
-    """Split regions of members with ``shingles``, level by level, until each fits a task.
-
-    A region that its pivots do not divide is one dense family, and is tiled instead.
-    """
-    finished = []
-    while (crowded := materialize(crowded_regions(members, capacity))).count():
-        sized = lookup(members, crowded, ["region"])
-        finished.append(sized.where("blocks IS NULL").drop("blocks"))
-        placed = materialize(_place(sized.where("blocks IS NOT NULL"), float(1 - threshold)))
-        judged = lookup(placed, materialize(_divided(placed)), ["region"])
-        finished.append(tile(judged.where("NOT divided").drop("divided", "cells")))
-        members = materialize(_enter_cells(judged.where("divided").drop("divided", "blocks")))
-    return union_all([*finished, members])
+def split_regions(members: DataFrame, threshold: Fraction, capacity: int) -> Split:
+    """Split regions of members with ``shingles``, level by level, until each fits a task."""
+    place = partial(_cells_of, radius=float(1 - threshold))
+    finished, dense = [], []
+    while True:
+        fitting, crowded = by_size(members, capacity)
+        finished.append(fitting)
+        if crowded is None:
+            break
+        placed = against_pivots(crowded, "shingles", place, "cells", "array<long>")
+        judged = join_side(placed, materialize(_divided(placed)), "region", "inner")
+        dense.append(judged.where("NOT divided").drop("divided", "cells"))
+        members = materialize(_enter_cells(judged.where("divided").drop("divided")))
+    if not dense:
+        return Split(members, members.limit(0))
+
+    is_central = partial(_near_centre, threshold=threshold)
+    families = against_pivots(union_all(dense), "shingles", is_central, "in_core", "boolean")
+    # Some pairs of a member with a mark are counted elsewhere, so it must be compared one by one.
+    families = families.withColumn("in_core", F.col("in_core") & (F.size("marks") == 0))
+    return Split(union_all([*finished, tile(families, capacity)]), families.where("in_core"))
 
 
 def unpack_sets(packed: pa.Array) -> list[np.ndarray]:
@@ -101,28 +115,16 @@ def unpack_sets(packed: pa.Array) -> list[np.ndarray]:
     return Ragged(data.view(np.uint64), offsets // 8).split()
 
 
-def _place(members: DataFrame, radius: float) -> DataFrame:
-    """Draw pivots for each region, and add the ``cells`` of each member."""
-    draw = F.xxhash64("region", "id")
-    drawn = members.groupBy("region", F.pmod(draw, PIVOTS)).agg(
-        F.min_by("shingles", draw).alias("pivot")
-    )
-    pivots = drawn.groupBy("region").agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
-    schema = members.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    paired = lookup(members, pivots, ["region"], "inner").select(*members.columns, "pivots")
-    return paired.mapInArrow(partial(_add_cells, radius=radius), schema)
-
-
-def _add_cells(batches: Iterator[pa.RecordBatch], radius: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        regions = batch["region"].to_numpy()
-        order, members = np.argsort(regions), batch.drop_columns("pivots")
-        for start, length in zip(*runs(differs_from_previous(regions[order]))):
-            region = members.take(order[start : start + length])
-            pivots = unpack_sets(batch["pivots"][order[start]].values)
-            belongs = cells(unpack_sets(region["shingles"]), pivots, radius)
-            entered = Ragged.of_lengths(np.nonzero(belongs)[1].copy(), belongs.sum(axis=1))
-            yield region.append_column("cells", entered.to_lists())
+def _cells_of(packed: pa.Array, pivots: pa.Array, radius: float) -> pa.Array:
+    belongs = cells(unpack_sets(packed), unpack_sets(pivots), radius)
+    return Ragged.of_lengths(np.nonzero(belongs)[1].copy(), belongs.sum(axis=1)).to_lists()
+
+
+def _near_centre(packed: pa.Array, pivots: pa.Array, threshold: Fraction) -> pa.Array:
+    """The centre of a family is the set of the items that most of its pivots have."""
+    items, holders = np.unique(np.concatenate(unpack_sets(pivots)), return_counts=True)
+    centre = items[2 * holders > len(pivots)]
+    return pa.array(similar_to(centre, unpack_sets(packed), (1 + threshold) / 2))
 
 
 def _divided(placed: DataFrame) -> DataFrame:

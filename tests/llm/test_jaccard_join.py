@@ -81,14 +81,24 @@ def test_only_sets_near_a_border_visit_a_later_cell():
     assert [np.flatnonzero(row).tolist() for row in belongs] == [[0], [0, 1], [1], [2]]
 
 
-def test_crowded_region_is_divided_between_its_families(spark):
-    sets = [np.arange(100, dtype=np.uint64) + 1000 * (n % 5) + n // 5 for n in range(50)]
-    table = pa.table({"id": range(50), "shingles": [items.tobytes() for items in sets]})
+def split_one_region(spark, sets: list[np.ndarray]) -> voronoi.Split:
+    table = pa.table({"id": range(len(sets)), "shingles": [items.tobytes() for items in sets]})
     start = {"region": F.lit(0).cast("long"), "marks": F.array().cast("array<long>")}
     members = spark.createDataFrame(table).withColumns(start | {"weight": F.lit(100)})
-    regions = voronoi.split_regions(members, Fraction("0.85"), capacity=1000).groupBy("region")
-    shapes = regions.agg(F.count("*"), F.count_distinct(F.col("id") % 5)).drop("region")
-    assert values(shapes) == [(10, 1)] * 5
+    return voronoi.split_regions(members, Fraction("0.85"), capacity=1000)
+
+
+def test_crowded_region_is_divided_between_its_families(spark):
+    split = split_one_region(spark, [np.arange(100) + 1000 * (n % 5) + n // 5 for n in range(50)])
+    shapes = split.members.groupBy("region").agg(F.count("*"), F.count_distinct(F.col("id") % 5))
+    assert values(shapes.drop("region")) == [(10, 1)] * 5
+
+
+def test_large_family_of_close_copies_is_only_compared_with_its_fringe(spark):
+    copies = [np.append(np.arange(99), 1000 + n) for n in range(2000)]
+    split = split_one_region(spark, [*copies, np.arange(10, 110)])
+    assert split.cores.count() == len(copies)
+    assert split.members.count() < 1.25 * len(copies)
 
 
 def test_union_find_contracts_chains_and_stars_over_many_tasks(spark):
