@@ -10,7 +10,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ledgerspark.llm.arrays import GOLDEN, WORD_BYTES, ByteWords, Ragged, ranges, scramble
+from ledgerspark.llm.arrays import (
+    GOLDEN,
+    WORD_BYTES,
+    ByteWords,
+    Ragged,
+    differs_from_previous,
+    ranges,
+    scramble,
+)
 
 # Only periodic text has longer runs. Cutting them makes the number of runs a measure of work.
 MAX_RUN_WINDOWS = 128
@@ -48,8 +56,11 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def find_runs(texts: Ragged, window: int) -> Runs:
-    """The runs that hold every ``window``-byte string of each text exactly once."""
-    changes, anchors = _anchor_changes(texts.values, window)
+    """The runs that hold every ``window``-byte string of each text exactly once.
+
+    The anchor of a window that occurs twice has at least two runs.
+    """
+    changes, anchors = _run_starts(texts.values, window)
     starts = np.sort(np.concatenate([changes, texts.offsets[:-1]]))
     owners = np.searchsorted(texts.offsets[:-1], starts, "right") - 1
     stops = np.append(starts[1:], len(texts.values))
@@ -65,16 +76,21 @@ def find_runs(texts: Ragged, window: int) -> Runs:
     )
 
 
-def _anchor_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which the anchor differs from that of the window before, and the anchors."""
+def _run_starts(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions at which a run must start, and their anchors."""
     length = anchor_length(window)
-    positions, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], None
+    positions, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for start in range(0, len(data) - window + 1, _BLOCK_BYTES):
-        least, covered = string_hashes(data[start : start + _BLOCK_BYTES + window - 1], length), 1
+        hashes = string_hashes(data[start : start + _BLOCK_BYTES + window - 1], length)
+        least, covered = hashes, 1
         while step := min(covered, window - length + 1 - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        changed = np.flatnonzero(np.append(least[0] != previous, least[1:] != least[:-1]))
-        positions.append(start + changed)
-        anchors.append(least[changed])
-        previous = least[-1]
+        changed = differs_from_previous(least)
+        # If the anchor drops out of the window and yet stays the least, the text may repeat within
+        # the run. One cut there shows the anchor to be a repeated one.
+        dropped_out = np.append(False, hashes[: len(least) - 1] == least[:-1])
+        marks = np.flatnonzero(changed | dropped_out)
+        cuts = marks[changed[marks] | np.roll(changed[marks], 1)]
+        positions.append(start + cuts)
+        anchors.append(least[cuts])
     return np.concatenate(positions), np.concatenate(anchors)

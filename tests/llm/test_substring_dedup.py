@@ -66,6 +66,7 @@ def texts() -> dict:
     cases = [digits, f"<{digits[:99]}>", f"[{digits[150:250]}]", digits[10:70], digits[70:130]]
     cases += ["é" + passage + "é", "©" + passage + "è", long + long[5000:9000], long[200_000:]]
     cases += [f"{prose(rng, 9)} {passage} {prose(rng, 9)}" for _ in range(60)]
+    cases += [f"{prose(rng, 9)} {(f'<{n}>' * 60)[:n]} {prose(rng, 9)}" for n in range(98, 170)]
     cases += [mutated(rng, original, rng.randrange(8)) for _ in range(30)]
     return corpora.numbered([*cases, *corpora.ODD_TEXTS * 2], rng)
 
