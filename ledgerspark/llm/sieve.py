@@ -32,7 +32,7 @@ def repeated_keys(rows: DataFrame, emit: Emit, layout: np.dtype, expected: float
     """
     buckets = bucket_count(rows, expected, BUCKET_RECORDS)
     schema = pa.schema([(name, pa.from_numpy_dtype(layout[name])) for name in layout.names])
-    # A task that is run again must form the same batches, or it would deal other records.
+    # A task that is run again must deal the same records, so its batches and sorts are repeatable.
     blocks = rows.sortWithinPartitions(rows.columns[0]).mapInArrow(
         partial(_deal, emit=emit, layout=layout, buckets=buckets),
         "bucket long, proven boolean, records binary",
@@ -42,9 +42,9 @@ def repeated_keys(rows: DataFrame, emit: Emit, layout: np.dtype, expected: float
     )
 
 
-def _by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _by_key(records: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The records sorted by key without equal neighbours, and how many each key has."""
-    records = records.take(np.argsort(records["key"]))
+    records = records.take(np.argsort(records["key"], kind=kind))
     distinct = differs_from_previous(*(records[name] for name in records.dtype.names))
     records = records.compress(distinct)
     return records, runs(differs_from_previous(records["key"]))[1]
@@ -56,7 +56,7 @@ def _deal(
     for batch in filter(len, batches):
         emitted = (emit(batch[part]) for part in text_slices(batch["text"]))
         records = np.concatenate([np.rec.fromarrays(fields, layout) for fields in emitted])
-        records, counts = _by_key(np.asarray(records))
+        records, counts = _by_key(np.asarray(records), "stable")
         rank = ranges(0, counts)
         proven = rank >= 2
         target = (records["key"] % buckets + rank * proven) % buckets * 2 + proven
