@@ -133,7 +133,7 @@ def _shingle_sets(texts: DataFrame, width: int, similarity: Fraction) -> DataFra
 def _join(classes: DataFrame, similarity: Fraction, region_weight: int) -> DataFrame:
     """For each class and region: its number of links there, and a class that it reaches."""
     shingles = total(classes, F.length("shingles")) // 8
-    emit = partial(_part_signatures, similarity=similarity)
+    emit = partial(part_signatures, similarity=similarity)
     signatures = repeated_keys(
         classes.select("id", F.col("shingles").alias("text")),
         emit,
@@ -155,7 +155,7 @@ def _link_cores(cores: DataFrame) -> DataFrame:
     return lookup(cores, totals, ["region"]).selectExpr("id", "root", "size - copies AS links")
 
 
-def _part_signatures(batch: pa.RecordBatch, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+def part_signatures(batch: pa.RecordBatch, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of parts of each set, such that similar sets have one in common.
 
     A set of n shingles differs from a partner in at most ``n / similarity - n`` shingles, and so in

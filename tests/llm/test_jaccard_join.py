@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import voronoi
-from ledgerspark.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from ledgerspark.llm.jaccard_join import drop_near_duplicates, jaccard_components, part_signatures
 from ledgerspark.llm.overlap import Member
 from ledgerspark.llm.shingles import word_shingle_sets
 from ledgerspark.llm.sieve import KEY_OF_ID, repeated_keys
@@ -74,6 +74,19 @@ def test_recursion_finds_each_pair_exactly_once(threshold):
     assert found == corpora.jaccard_links(dict(enumerate(map(set, sets))), threshold)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(percent, 100) for percent in (20, 50, 80, 85, 99)])
+def test_sets_right_at_the_threshold_share_a_signature_at_every_size(threshold):
+    rng, sets = np.random.default_rng(0), []
+    for union in [*range(1, 70)] * 20 + [*range(70, 700)]:
+        items = rng.integers(2**64, size=union, dtype=np.uint64)
+        spare = int(union * (1 - threshold))
+        own = rng.choice([0, spare // 2, rng.integers(spare + 1)])
+        sets += [items[own:].tobytes(), items[: union - spare + own].tobytes()]
+    keys, ids = part_signatures(pa.record_batch({"id": range(len(sets)), "text": sets}), threshold)
+    ones, others = (set(zip(keys[ids % 2 == side], ids[ids % 2 == side] // 2)) for side in (0, 1))
+    assert len({pair for _, pair in ones & others}) == len(sets) // 2
+
+
 def test_only_sets_near_a_border_visit_a_later_cell():
     pivots = [np.arange(0, 100), np.arange(100, 200)]
     sets = [np.arange(5, 100), np.arange(45, 150), np.arange(50, 155), np.arange(500, 600)]
