@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import batched, chain
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ from ledgerspark.llm.arrays import Ragged, offsets_of
 
 # The bytes with which a Unicode white-space character, or a control character, starts in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -62,23 +62,28 @@ class TextEncoder:
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text as unsigned 32-bit numbers; a null has none."""
+        """The ids of each text; a null has none."""
         if not self._cuts_at_spaces:
-            strings = texts.fill_null("").to_pylist()
-            found = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            return Ragged.of_lists(pa.array([each.ids for each in found], pa.list_(pa.uint32())))
+            return self._encode_whole(texts.fill_null(""))
         data = Ragged.of_bytes(texts)
-        cuts = data.values == ord(" ")
-        cuts[:-1] &= self._opens_word[data.values[1:]]
-        cuts[data.offsets[1:][data.lengths > 0] - 1] = False
-        return encode_by_word(data, cuts, self._encode_words)
+        return encode_by_word(data, self._cuts(data), self._encode_words)
+
+    def _cuts(self, texts: Ragged) -> np.ndarray:
+        cuts = texts.values == ord(" ")
+        cuts[:-1] &= self._opens_word[texts.values[1:]]
+        cuts[texts.offsets[1:][texts.lengths > 0] - 1] = False
+        return cuts
+
+    def _encode_whole(self, texts: pa.Array) -> Ragged:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, np.int32) for text in texts.to_pylist()]
+        return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        def ids_of(some: tuple[str, ...]) -> list[int]:
-            (found,) = self._tokenizer.encode_batch_fast([some], True, add_special_tokens=False)
-            return found.ids
-
-        groups = batched(words.cast(pa.string()).to_pylist(), _WORDS_PER_CALL)
-        ids = np.fromiter(chain.from_iterable(map(ids_of, groups)), np.uint32)
-        ends = offsets_of(self._token_bytes[ids])
-        return Ragged(ids, np.searchsorted(ends, Ragged.of_bytes(words).offsets))
+        """Words that begin at a cut can follow any other, so many share one call."""
+        data = Ragged.of_bytes(words)
+        opens_call = np.append(~self._cuts(data)[data.offsets[:-1]], True)
+        opens_call[::_WORDS_PER_CALL] = True
+        joined = Ragged(data.values, data.offsets[opens_call]).to_binaries().cast(pa.string())
+        ids = self._encode_whole(joined).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), data.offsets))
