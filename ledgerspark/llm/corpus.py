@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.execution import join_side, materialize
+from ledgerspark.llm.execution import join_side, materialize, use_small_batches
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,6 +29,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of documents with unique ids; a null text becomes empty."""
+    use_small_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import Ragged, differs_from_previous, runs, text_slices
-from ledgerspark.llm.execution import bucket_of, column, materialize
+from ledgerspark.llm.execution import bucket_of, column, materialize, use_small_batches
 from ledgerspark.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
 
 UNDETERMINED = "und"
@@ -88,6 +88,7 @@ def train(labelled: DataFrame, training: Training = Training()) -> LanguageModel
 
     Copies of a text are sampled, and held back for calibration, together.
     """
+    use_small_batches(labelled.sparkSession)
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     examples = usable.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     sizes = dict(sorted(examples.groupBy("lang").count().collect()))

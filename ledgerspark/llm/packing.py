@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.arrays import Ragged, offsets_of, ranges, text_slices
 from ledgerspark.llm.corpus import one_row_per_id, texts_of
 from ledgerspark.llm.differencing import fit_windows
+from ledgerspark.llm.execution import BATCH_BYTES
 from ledgerspark.llm.tokenizing import TextEncoder
 
-# The text that is packed together: enough for thousands of sequences, so more would gain nothing.
-BATCH_BYTES = 2**24
 _PIECE = (
     "doc_id long, start long, length long, ids binary, doc_tokens long,"
     " sequence_id long, offset long"
@@ -84,7 +83,7 @@ def _pack_partition(
                 "doc_id": batch["doc_id"].take(doc),
                 "start": start,
                 "length": length,
-                "ids": Ragged.of_lengths(ids.astype("<u4", copy=False), length).to_binaries(),
+                "ids": Ragged.of_lengths(ids.astype("<i4", copy=False), length).to_binaries(),
                 "doc_tokens": sizes[doc],
                 "sequence_id": next_sequence + sequence,
                 "offset": offset,

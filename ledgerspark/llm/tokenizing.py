@@ -17,6 +17,7 @@ from ledgerspark.llm.arrays import Ragged, offsets_of
 # The bytes with which a Unicode white-space character, or a control character, starts in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _WORDS_PER_CALL = 128
+_REMEMBERED_BYTES = 2**22
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -24,18 +25,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def encode_by_word(texts: Ragged, cuts: np.ndarray, encode: Callable[[pa.Array], Ragged]) -> Ragged:
-    """The ids of texts, given a mask of the bytes before which the tokenizer always cuts.
+class WordMemo:
+    """Encodes texts word by word, asking ``encode`` once for each distinct word, as bytes.
 
-    ``encode`` sees each distinct word, as bytes, only once.
+    It remembers the first few hundred thousand words, among which are all the frequent ones.
     """
-    cuts = np.append(cuts, True)
-    cuts[texts.offsets] = True
-    bounds = np.flatnonzero(cuts)
-    words = Ragged(texts.values, bounds).to_binaries().dictionary_encode()
-    ids = encode(words.dictionary).to_lists().take(words.indices)
-    offsets = ids.offsets.to_numpy()[np.searchsorted(bounds, texts.offsets)]
-    return Ragged(ids.values.to_numpy(), offsets.astype(np.int64))
+
+    def __init__(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def encode(
+        self, texts: Ragged, cuts: np.ndarray, encode: Callable[[pa.Array], Ragged]
+    ) -> Ragged:
+        """The ids of texts, given a mask of the bytes before which the tokenizer always cuts."""
+        cuts = np.append(cuts, True)
+        cuts[texts.offsets] = True
+        bounds, known = np.flatnonzero(cuts), len(self._words)
+        words = Ragged(texts.values, bounds).to_binaries()
+        # A dictionary is in the order of first appearance, so the known words keep their numbers.
+        words = pa.concat_arrays([self._words, words]).dictionary_encode()
+        by_word = pa.concat_arrays([self._ids, encode(words.dictionary[known:]).to_lists()])
+        kept = np.searchsorted(Ragged.of_bytes(words.dictionary).offsets[1:], _REMEMBERED_BYTES)
+        self._words, self._ids = words.dictionary[:kept], by_word[:kept]
+
+        ids = by_word.take(words.indices[known:])
+        offsets = ids.offsets.to_numpy()[np.searchsorted(bounds, texts.offsets)]
+        # Arrow would hold on to the dictionary's large table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return Ragged(ids.values.to_numpy(), offsets.astype(np.int64))
 
 
 class TextEncoder:
@@ -60,13 +78,14 @@ class TextEncoder:
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
         sizes |= {number: len(token.content.encode()) for number, token in added.items()}
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+        self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; a null has none."""
         if not self._cuts_at_spaces:
             return self._encode_whole(texts.fill_null(""))
         data = Ragged.of_bytes(texts)
-        return encode_by_word(data, self._cuts(data), self._encode_words)
+        return self._memo.encode(data, self._cuts(data), self._encode_words)
 
     def _cuts(self, texts: Ragged) -> np.ndarray:
         cuts = texts.values == ord(" ")

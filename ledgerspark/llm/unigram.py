@@ -14,13 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgerspark.llm.arrays import Ragged, ranges, slices, text_slices
 from ledgerspark.llm.double_array import DoubleArrayTrie, Matches
-from ledgerspark.llm.tokenizing import encode_by_word
+from ledgerspark.llm.execution import BATCH_BYTES, use_small_batches
+from ledgerspark.llm.tokenizing import WordMemo
 
 # How SentencePiece writes a space in a piece and an unknown id in a text, and how much worse than
 # the worst piece it scores a character that has none.
@@ -29,7 +30,6 @@ UNKNOWN_SURFACE = " ⁇ "
 FALLBACK_PENALTY = 10.0
 
 _FALLBACK = -1
-_BATCH_BYTES = 2**22
 _LATTICE_BYTES = 2**17
 _DECODE_IDS = 2**20
 
@@ -82,10 +82,11 @@ class UnigramModel:
         self._scores = np.array([*scores, min(scores) - FALLBACK_PENALTY])
         self._surfaces = pa.array([*(piece.surface for piece in pieces), UNKNOWN_SURFACE.encode()])
         self._prefix = " " if dummy_prefix else ""
+        self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text: none for an empty one, and null for null."""
-        parts = [self._encode(texts[part]).to_lists() for part in text_slices(texts, _BATCH_BYTES)]
+        parts = [self._encode(texts[part]).to_lists() for part in text_slices(texts, BATCH_BYTES)]
         ids = pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
@@ -111,7 +112,7 @@ class UnigramModel:
         data = Ragged.of_bytes(pc.if_else(pc.equal(texts, ""), texts, prefixed))
         cuts = (data.values == ord(" ")) & (not self._pieces_span_words)
         cuts[1:] &= data.values[:-1] != ord(" ")
-        return encode_by_word(data, cuts, self._encode_words)
+        return self._memo.encode(data, cuts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         parts = (Ragged.of_bytes(words[part]) for part in text_slices(words, _LATTICE_BYTES))
@@ -199,6 +200,7 @@ def encode(text: Column | str, model: UnigramModel) -> Column:
     def encode_pieces(texts: pa.Array) -> pa.Array:
         return model.encode(texts)
 
+    use_small_batches(SparkSession.active())
     return encode_pieces(F.make_valid_utf8(text))
 
 

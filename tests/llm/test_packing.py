@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ledgerspark.llm import tokenizing
 from ledgerspark.llm.differencing import fit_windows, partition
 from ledgerspark.llm.packing import assemble_sequences, pack_documents
 from ledgerspark.llm.queries import BYTE_PAIR_TOKENIZER
@@ -48,15 +49,17 @@ def test_window_count_rises_only_if_capacity_is_exceeded():
 
 
 @pytest.mark.parametrize("name", [BYTE_PAIR_TOKENIZER, "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_ids_of_the_library(name):
+def test_encoding_word_by_word_gives_the_ids_of_the_library(name, monkeypatch):
     rng, path = random.Random(10), tokenizer_file(name)
     pieces = [*"    \n\t\r\x00\x1c\x85\xa0 　'sé1.<日🙂", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)]
     texts += corpora.ODD_TEXTS
-    found = TextEncoder(path.read_text("utf-8")).encode(pa.array(texts))
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5000)
+    encoder = TextEncoder(path.read_text("utf-8"))
     library = Tokenizer.from_file(str(path))
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert found.to_lists().to_pylist() == expected
+    for batch in (slice(50), slice(50), slice(2000), slice(1000, None)):
+        assert encoder.encode(pa.array(texts[batch])).to_lists().to_pylist() == expected[batch]
 
 
 def test_sequences_hold_every_id_once_with_little_padding(spark):
