@@ -141,9 +141,8 @@ def _fingerprints(tenants: TenantSet, staging: DataFrame, loads: Sequence[Load])
         return F.xxhash64(F.lit(load.name), versions).alias(load.table.name)
 
     by_tenant = union_all([tenants.keep(staging), tenants.keys]).groupBy(TENANT)
-    return by_tenant.agg(*map(fingerprint, loads)).unpivot(
-        TENANT, None, "table_name", "fingerprint"
-    )
+    wide = by_tenant.agg(*map(fingerprint, loads))
+    return wide.unpivot(TENANT, None, "table_name", "fingerprint")
 
 
 def _write(warehouse: Warehouse, load: Load, tenants: TenantSet, mapped: DataFrame) -> None:
