@@ -8,7 +8,7 @@ balanced for certain, while a new shard or new keys move few of the keys that we
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -60,43 +60,50 @@ def assign_shards(
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
     waiting = materialize(rows.select(F.col(key).alias("key")).dropna().distinct())
-    count = waiting.count()
-    capacities, loads = shard_capacities(count, shards, slack), [0] * shards
-    nowhere = {"shard": F.lit(0), "slot": F.lit(0).cast("long")}
-    placed = [waiting.limit(0).withColumns(nowhere)]
-    while count:
-        ring = HashRing((s for s in range(shards) if loads[s] < capacities[s]), virtual_nodes)
-        arrived = waiting.withColumn("shard", _owner(ring, F.xxhash64("key")))
-        queued = materialize(_queue(arrived, loads, count // shards))
-        admitted = F.col("slot") < _of_shard(capacities)
+    total = waiting.count()
+    capacities, loads = np.array(shard_capacities(total, shards, slack)), np.zeros(shards, np.int64)
+    admitted = F.col("slot") < F.lit(capacities)[F.col("shard")]
+    placed = [waiting.limit(0).withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})]
+    while count := total - int(loads.sum()):
+        if count < total:
+            waiting = waiting.coalesce(math.ceil(count / _SLICE_KEYS))
+        ring = HashRing(np.flatnonzero(loads < capacities), virtual_nodes)
+        queued, arrivals = _queue(waiting, ring, loads, count)
         placed.append(queued.where(admitted))
         waiting = queued.where(~admitted).select("key")
-        for shard, entered in placed[-1].groupBy("shard").count().collect():
-            loads[shard] += entered
-            count -= entered
+        loads = np.minimum(loads + arrivals, capacities)
     return union_all(placed).toDF(key, "shard", "slot")
 
 
-def _owner(ring: HashRing, position: Column) -> Column:
-    @F.arrow_udf("int")
-    def owner(positions: pa.Array) -> pa.Array:
-        return pa.array(ring.owners_of(positions.to_numpy()))
+def _queue(
+    keys: DataFrame, ring: HashRing, loads: np.ndarray, count: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The keys with their shard and a slot that counts on from its load; and how many each got.
 
-    return owner(position)
-
-
-def _of_shard(numbers: list[int]) -> Column:
-    return F.lit(np.array(numbers, np.int64))[F.col("shard")]
-
-
-def _queue(arrived: DataFrame, loads: list[int], per_shard: int) -> DataFrame:
-    """Number each shard's arrivals on from its load, in slices so that no task sorts a shard."""
-    bits = max(_LEAST_SLICE_BITS, (per_shard // _SLICE_KEYS).bit_length())
+    A shard's keys are ranked in slices, so that no task sorts them all. Only the sizes of the
+    slices are gathered, which is one number for about a hundred thousand keys.
+    """
+    bits = max(_LEAST_SLICE_BITS, (count // len(loads) // _SLICE_KEYS).bit_length())
     priority = F.xxhash64("key", F.lit("priority"))
-    sliced = arrived.withColumn("slice", F.shiftright(priority, 64 - bits))
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")
-    sizes = sliced.groupBy("shard", "slice").count()
-    offsets = sizes.select("shard", "slice", before.alias("before"))
-    rank = F.row_number().over(Window.partitionBy("shard", "slice").orderBy(priority, "key"))
-    slot = _of_shard(loads) + F.col("before") + rank - 1
-    return sliced.join(offsets, ["shard", "slice"]).select("key", "shard", slot.alias("slot"))
+    shard = _mapped(F.xxhash64("key"), ring.owners_of)
+    slice_no = F.shiftleft(shard, bits) + F.shiftright(priority, 64 - bits) + 2 ** (bits - 1)
+    sliced = keys.withColumn("slice", slice_no)
+
+    numbers, counts = (values.to_numpy() for values in sliced.groupBy("slice").count().toArrow())
+    sizes = np.bincount(numbers, counts, len(loads) << bits).astype(np.int64).reshape(-1, 1 << bits)
+    first_slots = loads[:, None] + sizes.cumsum(axis=1) - sizes
+    rank = F.row_number().over(Window.partitionBy("slice").orderBy(priority, "key"))
+    queued = sliced.withColumn("first", _mapped(F.col("slice"), first_slots.take)).select(
+        "key",
+        F.shiftright("slice", bits).cast("int").alias("shard"),
+        (F.col("first") + rank - 1).alias("slot"),
+    )
+    return materialize(queued), sizes.sum(axis=1)
+
+
+def _mapped(numbers: Column, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    @F.arrow_udf("long")
+    def mapped(values: pa.Array) -> pa.Array:
+        return pa.array(function(values.to_numpy()), pa.int64())
+
+    return mapped(numbers)
