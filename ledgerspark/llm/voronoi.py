@@ -101,12 +101,10 @@ def split_regions(members: DataFrame, threshold: Fraction, capacity: int) -> Spl
         members = materialize(_enter_cells(judged.where("divided").drop("divided")))
     if not dense:
         return Split(members, members.limit(0))
-
-    is_central = partial(_near_centre, threshold=threshold)
-    families = against_pivots(union_all(dense), "shingles", is_central, "in_core", "boolean")
-    # Some pairs of a member with a mark are counted elsewhere, so it must be compared one by one.
-    families = families.withColumn("in_core", F.col("in_core") & (F.size("marks") == 0))
-    return Split(union_all([*finished, tile(families, capacity)]), families.where("in_core"))
+    families = _with_cores(union_all(dense), threshold)
+    # The pairs of a core with marks are found in another region.
+    cores = families.where(F.col("in_core") & (F.size("marks") == 0))
+    return Split(union_all([*finished, tile(families, capacity)]), cores)
 
 
 def unpack_sets(packed: pa.Array) -> list[np.ndarray]:
@@ -120,6 +118,16 @@ def _cells_of(packed: pa.Array, pivots: pa.Array, radius: float) -> pa.Array:
     return Ragged.of_lengths(np.nonzero(belongs)[1].copy(), belongs.sum(axis=1)).to_lists()
 
 
+def _with_cores(families: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add ``in_core``: whether a member is near the centre and has the marks most common there."""
+    is_central = partial(_near_centre, threshold=threshold)
+    measured = against_pivots(families, "shingles", is_central, "in_core", "boolean")
+    kinds = measured.where("in_core").groupBy("region", "marks").count()
+    usual = kinds.groupBy("region").agg(F.max(F.struct("count", "marks"))["marks"].alias("usual"))
+    joined = join_side(measured, materialize(usual), "region", "left", 64 + 8 * F.size("usual"))
+    return joined.withColumn("in_core", F.expr("in_core AND marks = usual")).drop("usual")
+
+
 def _near_centre(packed: pa.Array, pivots: pa.Array, threshold: Fraction) -> pa.Array:
     """The centre of a family is the set of the items that most of its pivots have."""
     items, holders = np.unique(np.concatenate(unpack_sets(pivots)), return_counts=True)
