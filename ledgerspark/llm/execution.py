@@ -12,13 +12,11 @@ from ledgerspark.operators.frames import lookup
 from ledgerspark.session import checkpoint, settings
 
 BROADCAST_BYTES = 32 * 2**20
-# The most text that a task works on at a time, unless a single document is longer.
-BATCH_BYTES = 9 * 2**20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand rows to Python in batches below ``BATCH_BYTES``, unless it is told a size.
+    """Have Spark hand rows to Python in batches of 8 MB, unless it is told a size.
 
     Its own default is sized for narrow rows. With documents, the buffers on either side would take
     several hundred megabytes per core outside the heap.

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.arrays import Ragged, offsets_of, ranges, text_slices
 from ledgerspark.llm.corpus import one_row_per_id, texts_of
 from ledgerspark.llm.differencing import fit_windows
-from ledgerspark.llm.execution import BATCH_BYTES
-from ledgerspark.llm.tokenizing import TextEncoder
+from ledgerspark.llm.tokenizing import BATCH_BYTES, TextEncoder
 
 _PIECE = (
     "doc_id long, start long, length long, ids binary, doc_tokens long,"

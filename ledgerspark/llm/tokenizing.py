@@ -14,6 +14,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerspark.llm.arrays import Ragged, offsets_of
 
+# The most text to encode at a time, unless a single document is longer: half a batch from Spark.
+BATCH_BYTES = 4_400_000
+
 # The bytes with which a Unicode white-space character, or a control character, starts in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _WORDS_PER_CALL = 128

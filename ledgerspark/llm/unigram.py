@@ -20,8 +20,8 @@ from sentencepiece import SentencePieceProcessor
 
 from ledgerspark.llm.arrays import Ragged, ranges, slices, text_slices
 from ledgerspark.llm.double_array import DoubleArrayTrie, Matches
-from ledgerspark.llm.execution import BATCH_BYTES, use_small_batches
-from ledgerspark.llm.tokenizing import WordMemo
+from ledgerspark.llm.execution import use_small_batches
+from ledgerspark.llm.tokenizing import BATCH_BYTES, WordMemo
 
 # How SentencePiece writes a space in a piece and an unknown id in a text, and how much worse than
 # the worst piece it scores a character that has none.
