@@ -134,7 +134,7 @@ def test_each_stage_catches_its_planted_case_and_leaves_clean_documents_alone(sp
         25: before + texts[3][:350] + after,
     }
     docs = corpora.documents(spark, texts, lang=["xx"] * 26, source=[None] * 26)
-    docs = corpora.untidy(docs.selectExpr("*", "long(length(text)) AS n_chars"))
+    docs = corpora.untidy(docs.selectExpr("*", "bigint(length(text)) AS n_chars"))
     effects = [{21: None}, {22: None, 23: fresh}, {24: None}, {25: before + after}]
     for (_, stage), effect in zip(corpus_pipeline.STAGES, effects):
         texts = {n: text for n, text in (texts | effect).items() if text}
