@@ -16,7 +16,6 @@ from tests.helpers import rows
 from tests.odd_export import write_odd_export
 
 GENERATED = "generated"
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 class QueryResult(NamedTuple):
@@ -48,8 +47,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs spend more time in the optimizing compiler than it saves them.
-            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.executorEnv.PYTHONPATH": repository,

@@ -36,7 +36,7 @@ def test_load_sync_and_report(spark, odd_export, tmp_path, capsys):
 
     assert run("query", "installments_recent", "--tenant", "t6", "--limit", 33) == 0
     assert "33 rows in all" in capsys.readouterr().out
-    assert run("query", "category_ranking", "--tenant", "big", "--type", "receita", "--top", 1) == 0
+    assert run("query", "category_ranking", "--tenant", "t6", "--type", "receita", "--top", 1) == 0
     assert "1 rows in all" in capsys.readouterr().out
     assert run("query", "kpi_summary", "--limit", 1) == 1
 
