@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.frames import lookup
-from ledgerspark.session import checkpoint
+from ledgerspark.session import measured_checkpoint
 from ledgerspark.tables import TENANT
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -27,16 +28,24 @@ class KeySet:
     def __init__(
         self, keys: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES, saved: bool = False
     ) -> None:
-        self.keys = keys if saved else checkpoint(keys.dropna().distinct())
-        self.columns = keys.columns
+        self.keys, self.columns = keys, keys.columns
         self._broadcast_limit = broadcast_limit
         self._images: dict[str, frozenset] = {}
+        if not saved:
+            distinct = keys.dropna().distinct()
+            self.keys, self._size = measured_checkpoint(distinct, *_count_and_bytes(self.columns))
+
+    @staticmethod
+    def along_with(rows: DataFrame, key: Collection[str]) -> tuple[DataFrame, KeySet]:
+        """A checkpoint of rows with unique keys, and the set of those keys, in a single pass."""
+        saved, size = measured_checkpoint(rows, *_count_and_bytes(key))
+        keys = KeySet(saved.select(*key), saved=True)
+        keys._size = size
+        return saved, keys
 
     @cached_property
     def _size(self) -> tuple[int, int]:
-        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.columns)))
-        count, size = self.keys.agg(F.count("*"), key_bytes).first()
-        return count, (size or 0) + count * _BYTES_PER_ENTRY
+        return self.keys.agg(*_count_and_bytes(self.columns)).first()
 
     def __len__(self) -> int:
         return self._size[0]
@@ -83,7 +92,12 @@ class TenantSet(KeySet):
     def without(self, rows: DataFrame) -> TenantSet:
         """These tenants, less those that have one of ``rows``."""
         rest = self.keys.join(rows.select(TENANT).distinct(), TENANT, "left_anti")
-        return TenantSet(checkpoint(rest), broadcast_limit=self._broadcast_limit, saved=True)
+        return TenantSet(rest, broadcast_limit=self._broadcast_limit)
+
+
+def _count_and_bytes(key: Collection[str]) -> tuple[Column, Column]:
+    entry = F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_ENTRY
+    return F.count("*"), F.coalesce(F.sum(entry), F.lit(0))
 
 
 def rows_per_tenant(rows: DataFrame, name: str, column: str = TENANT) -> DataFrame:

@@ -40,8 +40,9 @@ def stage_versions(
     """
     sent = KeySet(feeds.select(TENANT, "endpoint"))
     known = sent.keep(warehouse.partitions(STAGING, sent).read())
-    changes = checkpoint(staging_changes(known, versions, track_position))
-    if changed := KeySet(changes.select(*RECORD_KEY), saved=True):
+    found = staging_changes(known, versions, track_position)
+    changes, changed = KeySet.along_with(found, RECORD_KEY)
+    if changed:
         touched = warehouse.partitions(STAGING, changed)
         touched.replace(apply_changes(touched.read(), changes, changed, now))
 

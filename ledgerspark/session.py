@@ -11,7 +11,7 @@ from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -29,6 +29,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One sync generates more classes than the default cache holds, and a stream repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader for each session, every start of a stream compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan to its listeners anew after each stage, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     # Lets Spark clean up the checkpoints that a long-running stream no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -74,6 +78,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """A ``checkpoint`` and some aggregates of its rows, which take no pass of their own."""
+    observation, names = Observation(), [f"aggregate_{n}" for n in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    saved = checkpoint(rows.observe(observation, *named))
+    return saved, tuple(map(observation.get.get, names))
+
+
 def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Remember a large column expression, which is slow to build, for the life of the context."""
 

@@ -108,8 +108,8 @@ class Warehouse:
         """Add rows, in the place of any stored ones with the same key."""
         if not self.has(table):
             return self.replace(table, rows)
-        rows = checkpoint(table.conform(rows))
-        self.swap(table, KeySet(rows.select(*key or table.key), saved=True), rows)
+        rows, keys = KeySet.along_with(table.conform(rows), key or table.key)
+        self.swap(table, keys, rows)
 
     def swap(self, table: Table, keys: KeySet, rows: DataFrame) -> None:
         """Replace all stored rows that have one of the keys by ``rows``, which have them too."""

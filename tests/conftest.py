@@ -51,8 +51,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.executorEnv.PYTHONPATH": repository,
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import hierarchy, ordering
 from ledgerspark.operators.merge import upsert
-from ledgerspark.operators.tenancy import TenantSet
+from ledgerspark.operators.tenancy import KeySet, TenantSet
 from ledgerspark.session import settings
 from ledgerspark.tables import COST_CENTERS
 from tests.helpers import assert_same_rows, frame, rows, values
@@ -103,6 +103,16 @@ def test_tenant_set_is_the_same_broadcast_or_not(spark, broadcast_limit):
     assert values(chosen.drop(table), "empresa_id") == [(None,), ("b",)]
 
 
+@pytest.mark.parametrize("condition, count", [("id < 40", 40), ("id * id < 0", 0), ("false", 0)])
+def test_key_sets_know_their_size_without_another_pass(spark, condition, count, monkeypatch):
+    numbers = spark.range(100).repartition(4).where(condition).withColumn("twice", F.col("id") * 2)
+    saved, along = KeySet.along_with(numbers, ["id"])
+    alone = KeySet(numbers.union(numbers).select("id"))
+    monkeypatch.setattr(type(saved), "agg", lambda *_: pytest.fail("the keys were read again"))
+    assert len(along) == len(alone) == count
+    assert values(saved) == [(number, 2 * number) for number in range(count)]
+
+
 def parent_maps() -> dict[str, dict]:
     chance = random.Random(3)
     return {
