@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.execution import join_side, materialize, use_small_batches
+from ledgerspark.llm.execution import SideTable, use_small_batches
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,7 +36,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not in ``rejected``."""
-    kept = join_side(docs, materialize(rejected.select("doc_id")), "doc_id", "left_anti", 32)
+    kept = SideTable(rejected.select("doc_id"), "doc_id", 32).join_to(docs, "left_anti")
     return _with_columns_of(docs, kept)
 
 
@@ -56,8 +56,8 @@ def edit_texts(
 
 def attach_edits(docs: DataFrame, edits: DataFrame, name: str) -> DataFrame:
     """The documents with their array of ``edits``, or null, in a column of the given name."""
-    side = materialize(edits.select("doc_id", F.col("edits").alias(name)))
-    return join_side(docs, side, "doc_id", "left", 64 + 32 * F.size(name).cast("long"))
+    named = edits.select("doc_id", F.col("edits").alias(name))
+    return SideTable(named, "doc_id", 64 + 32 * F.size(name).cast("long")).join_to(docs, "left")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.frames import lookup
-from ledgerspark.session import checkpoint, settings
+from ledgerspark.session import checkpoint, measured_checkpoint, settings
 
 BROADCAST_BYTES = 32 * 2**20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -27,12 +28,18 @@ def use_small_batches(spark: SparkSession) -> None:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and let Spark free the shuffle files that it took to compute them."""
-    eager_cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with settings(rows.sparkSession, eager_cleanup):
+    with settings(rows.sparkSession, _EAGER_CLEANUP):
         # A DataFrame reads the setting when it is made, hence the new projection.
         return checkpoint(rows.select("*"))
 
 
+def materialize_with_total(rows: DataFrame, amount: Column | int = 1) -> tuple[DataFrame, int]:
+    """``materialize`` and, in the same pass, sum an amount; by default that counts the rows."""
+    with settings(rows.sparkSession, _EAGER_CLEANUP):
+        saved, (summed,) = measured_checkpoint(rows, F.sum(F.lit(amount)))
+    return saved, summed or 0
+
+
 def total(rows: DataFrame, amount: Column | str) -> int:
     """The sum of a column; 0 without rows."""
     return rows.agg(F.sum(amount)).first()[0] or 0
@@ -48,19 +55,24 @@ def bucket_of(key: Column | str, buckets: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), buckets)
 
 
-def join_side(
-    rows: DataFrame, side: DataFrame, key: str, how: str, row_bytes: Column | int = 64
-) -> DataFrame:
-    """Join wide rows to a materialized table with one row per key.
+class SideTable:
+    """A table with one row per key, materialized and measured, that wide rows are joined to.
 
-    The table is measured. If it is small it is broadcast, so the wide rows stay where they are;
-    otherwise both are shuffled, in a way that lets Spark split a hot key.
+    If it is small it is broadcast, so the wide rows stay where they are; otherwise both are
+    shuffled, in a way that lets Spark split a hot key.
     """
-    if total(side, F.lit(row_bytes)) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(side), key, how)
-    packed = rows.select(key, F.struct("*").alias("_row"))
-    joined = lookup(packed, side, [key], how)
-    return joined.select("_row.*", *(name for name in joined.columns if name not in (key, "_row")))
+
+    def __init__(self, rows: DataFrame, key: str, row_bytes: Column | int = 64) -> None:
+        self.rows, self.size = materialize_with_total(rows, row_bytes)
+        self.key = key
+
+    def join_to(self, wide: DataFrame, how: str) -> DataFrame:
+        """``wide`` joined with this table on the right."""
+        if self.size <= BROADCAST_BYTES:
+            return wide.join(F.broadcast(self.rows), self.key, how)
+        packed = wide.select(self.key, F.struct("*").alias("_row"))
+        joined = lookup(packed, self.rows, [self.key], how)
+        return joined.select("_row.*", *joined.drop(self.key, "_row").columns)
 
 
 def column(table: pa.Table, name: str) -> pa.Array:

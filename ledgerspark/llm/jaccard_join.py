@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import GOLDEN, offsets_of, ranges, scramble, text_slices
 from ledgerspark.llm.corpus import one_row_per_id, texts_of, without
-from ledgerspark.llm.execution import column, join_side, materialize, total
+from ledgerspark.llm.execution import SideTable, column, materialize, materialize_with_total, total
 from ledgerspark.llm.overlap import as_fraction
 from ledgerspark.llm.regions import (
     REGION_WEIGHT,
@@ -57,16 +57,17 @@ def jaccard_components(
     """
     similarity = as_fraction(threshold)
     sets = materialize(_shingle_sets(texts_of(one_row_per_id(docs)), width, similarity))
-    classes = materialize(
+    classes, shingles = materialize_with_total(
         sets.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("id"),
             F.count("*").alias("copies"),
             F.first("shingles").alias("shingles"),
-        )
+        ),
+        F.length("shingles") / 8,
     )
-    found = materialize(_join(classes.drop("digest"), similarity, region_weight))
+    found = materialize(_join(classes.drop("digest"), int(shingles), similarity, region_weight))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     trees = found.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b"))
     outcomes = (
@@ -121,18 +122,17 @@ def _shingle_sets(texts: DataFrame, width: int, similarity: Fraction) -> DataFra
 
     expected = total(texts, F.octet_length("text")) / _BYTES_PER_WORD * share
     repeated = repeated_keys(texts, probes, KEY_OF_ID, expected)
-    shared = materialize(repeated.groupBy("id").count().toDF("doc_id", "shared"))
+    shared = SideTable(repeated.groupBy("id").count().toDF("doc_id", "shared"), "doc_id", 40)
     sets = (
-        join_side(texts, shared, "doc_id", "left", 40)
+        shared.join_to(texts, "left")
         .fillna({"shared": 0})
         .mapInArrow(linkable_sets, "doc_id long, n_shingles long, shingles binary")
     )
     return sets.withColumn("digest", F.when(F.length("shingles") > 0, F.unhex(F.md5("shingles"))))
 
 
-def _join(classes: DataFrame, similarity: Fraction, region_weight: int) -> DataFrame:
+def _join(classes: DataFrame, shingles: int, similarity: Fraction, region_weight: int) -> DataFrame:
     """For each class and region: its number of links there, and a class that it reaches."""
-    shingles = total(classes, F.length("shingles")) // 8
     emit = partial(part_signatures, similarity=similarity)
     signatures = repeated_keys(
         classes.select("id", F.col("shingles").alias("text")),
@@ -140,9 +140,8 @@ def _join(classes: DataFrame, similarity: Fraction, region_weight: int) -> DataF
         KEY_OF_ID,
         expected=shingles * (2 / similarity - 2),
     )
-    regions = materialize(neighbourhoods(materialize(signatures)))
-    placed = join_side(classes, regions, "id", "inner", 64 + 8 * F.size("regions"))
-    members = enter_regions(placed, F.length("shingles") / 8)
+    regions = SideTable(neighbourhoods(materialize(signatures)), "id", 64 + 8 * F.size("regions"))
+    members = enter_regions(regions.join_to(classes, "inner"), F.length("shingles") / 8)
     members, cores = split_regions(members, similarity, region_weight)
     compare = partial(_link_regions, similarity=similarity)
     compared = compare_regions(members, compare, "id long, root long, links long")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import GOLDEN, scramble, text_slices
 from ledgerspark.llm.corpus import WHITESPACE, edit_texts, let, one_row_per_id, texts_of
-from ledgerspark.llm.execution import column, join_side, materialize
+from ledgerspark.llm.execution import SideTable, column, materialize, materialize_with_total
 from ledgerspark.llm.overlap import as_fraction, distances_to, similar_pairs, similar_to
 from ledgerspark.llm.regions import (
     REGION_WEIGHT,
@@ -100,12 +100,11 @@ def duplicate_lines(
     ``region_weight`` bounds the characters in a task and does not affect the result.
     """
     lines = _lines(texts_of(one_row_per_id(docs)))
-    places = materialize(lines.drop("text"))
-    links = _similar_lines(lines.select("id", "text"), places.count(), matcher, region_weight)
-    roots = components(links).toDF("id", "root")
+    places, count = materialize_with_total(lines.drop("text"))
+    links = _similar_lines(lines.select("id", "text"), count, matcher, region_weight)
+    roots = SideTable(components(links).toDF("id", "root"), "id", 40)
     place = F.struct("doc_id", "line_no").alias("place")
-    rooted = join_side(places, roots, "id", "left", 40)
-    grouped = rooted.select(F.nvl("root", "id").alias("id"), place)
+    grouped = roots.join_to(places, "left").select(F.nvl("root", "id").alias("id"), place)
     repeated = (
         grouped.groupBy("id")
         .agg(F.min("place").alias("kept"), F.count("*").alias("lines"))
@@ -141,9 +140,9 @@ def _similar_lines(
     """Links between the ids of different lines that match."""
     lines = lines.withColumn("text", F.make_valid_utf8("text"))
     collisions = repeated_keys(lines, matcher.band_keys, KEY_OF_ID, count * matcher.bands)
-    regions = materialize(neighbourhoods(materialize(collisions)))
-    candidates = join_side(lines, regions.select("id"), "id", "left_semi", 32).distinct()
-    members = enter_regions(materialize(candidates.join(regions, "id")), F.length("text"))
+    regions = SideTable(neighbourhoods(materialize(collisions)), "id", 32)
+    candidates = regions.join_to(lines, "left_semi").distinct()
+    members = enter_regions(materialize(candidates.join(regions.rows, "id")), F.length("text"))
     members, crowded = by_size(members, region_weight)
     if crowded is None:
         return compare_regions(members, matcher.verified_links, _LINK)

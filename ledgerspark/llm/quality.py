@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import sketches
 from ledgerspark.llm.corpus import WORD, let, one_row_per_id, without
-from ledgerspark.llm.execution import join_side, materialize
+from ledgerspark.llm.execution import SideTable, materialize
 from ledgerspark.operators.frames import lookup
 
 REPEAT_WINDOW = 5
@@ -72,14 +72,12 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     limits = thresholds(measure_sketches(counts, rules), rules)
     by_measure = F.map_from_entries(F.collect_list(F.struct("measure", F.struct("low", "high"))))
     group = _null_safe_key("lang", "source")
-    per_group = materialize(limits.groupBy(group.alias("group")).agg(by_measure.alias("limits")))
-    joined = join_side(
-        counts.withColumn("group", group),
-        per_group,
+    per_group = SideTable(
+        limits.groupBy(group.alias("group")).agg(by_measure.alias("limits")),
         "group",
-        "left",
         F.octet_length("group") + 128 * len(rules.measures),
     )
+    joined = per_group.join_to(counts.withColumn("group", group), "left")
 
     def failure(measure: Measure) -> Column:
         limit = F.col("limits")[measure.name]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import differs_from_previous, runs, slices
-from ledgerspark.llm.execution import bucket_count, bucket_of, join_side, materialize, total
+from ledgerspark.llm.execution import SideTable, bucket_count, bucket_of, materialize, total
 from ledgerspark.llm.overlap import Member
 from ledgerspark.operators.frames import lookup
 
@@ -56,10 +56,10 @@ def by_size(members: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame | N
     """The members of the regions that fit a task, and those of the crowded ones if any are."""
     loads = members.groupBy("region").agg(F.sum("weight").alias("load"), F.count("*").alias("size"))
     too_heavy = (F.col("load") > capacity) & (F.col("size") > 2)
-    crowded = materialize(loads.where(too_heavy).select("region"))
-    if not crowded.count():
+    crowded = SideTable(loads.where(too_heavy).select("region"), "region")
+    if not crowded.size:
         return members, None
-    return tuple(join_side(members, crowded, "region", how) for how in ("left_anti", "left_semi"))
+    return crowded.join_to(members, "left_anti"), crowded.join_to(members, "left_semi")
 
 
 def against_pivots(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import scramble
-from ledgerspark.llm.execution import materialize
+from ledgerspark.llm.execution import materialize, materialize_with_total
 from ledgerspark.operators.frames import lookup
 
 TASK_LINKS = 1_000_000
@@ -43,11 +43,12 @@ def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     solved in the same way. Roots are drawn at random, so even a long chain shrinks by a constant
     factor at each level.
     """
-    return _solve(materialize(links.select("a", "b")), task_links, level=1)
+    return _solve(links.select("a", "b"), task_links, level=1)
 
 
 def _solve(links: DataFrame, task_links: int, level: int) -> DataFrame:
-    parts = max(1, math.ceil(links.count() / task_links))
+    links, count = materialize_with_total(links)
+    parts = max(1, math.ceil(count / task_links))
     seed = level if parts > 1 else None
     forests = materialize(
         links.withColumn("part", F.pmod(F.xxhash64("a", "b"), parts))
@@ -61,7 +62,7 @@ def _solve(links: DataFrame, task_links: int, level: int) -> DataFrame:
     ends = lookup(forests, trees.toDF("node", "a"), ["node"])
     ends = lookup(ends, trees.toDF("root", "b"), ["root"]).where("a != b")
     between = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    merged = _solve(materialize(between), task_links, level + 1).toDF("tree", "merged")
+    merged = _solve(between, task_links, level + 1).toDF("tree", "merged")
     labels = lookup(trees, merged, ["tree"]).select("node", F.nvl("merged", "tree").alias("label"))
     least = labels.groupBy("label").agg(F.min("node").alias("component"))
     return materialize(lookup(labels, least, ["label"]).select("node", "component"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import Ragged
-from ledgerspark.llm.execution import join_side, materialize
+from ledgerspark.llm.execution import SideTable, materialize
 from ledgerspark.llm.overlap import Member, Pairs, distances_to, similar_pairs, similar_to
 from ledgerspark.llm.regions import PIVOTS, against_pivots, by_size, marked_unless, tile
 from ledgerspark.operators.frames import union_all
@@ -96,7 +96,7 @@ def split_regions(members: DataFrame, threshold: Fraction, capacity: int) -> Spl
         if crowded is None:
             break
         placed = against_pivots(crowded, "shingles", place, "cells", "array<long>")
-        judged = join_side(placed, materialize(_divided(placed)), "region", "inner")
+        judged = SideTable(_divided(placed), "region").join_to(placed, "inner")
         dense.append(judged.where("NOT divided").drop("divided", "cells"))
         members = materialize(_enter_cells(judged.where("divided").drop("divided")))
     if not dense:
@@ -124,7 +124,7 @@ def _with_cores(families: DataFrame, threshold: Fraction) -> DataFrame:
     measured = against_pivots(families, "shingles", is_central, "in_core", "boolean")
     kinds = measured.where("in_core").groupBy("region", "marks").count()
     usual = kinds.groupBy("region").agg(F.max(F.struct("count", "marks"))["marks"].alias("usual"))
-    joined = join_side(measured, materialize(usual), "region", "left", 64 + 8 * F.size("usual"))
+    joined = SideTable(usual, "region", 64 + 8 * F.size("usual")).join_to(measured, "left")
     return joined.withColumn("in_core", F.expr("in_core AND marks = usual")).drop("usual")
 
 

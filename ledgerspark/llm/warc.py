@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.arc import FILE_DESCRIPTION
 from ledgerspark.llm.archive_files import read_records, split_http, write_records
-from ledgerspark.llm.execution import join_side, materialize
+from ledgerspark.llm.execution import SideTable, materialize
 from ledgerspark.operators.frames import lookup
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -65,13 +65,12 @@ def convert_arc(
     )
     copied = index.where("digest IS NOT NULL").groupBy("digest")
     originals = copied.agg(F.min("original").alias("original"), F.count("*").alias("copies"))
-    joined = join_side(
-        described.where("error IS NULL"),
-        materialize(originals.where("copies > 1").drop("copies")),
+    revisited = SideTable(
+        originals.where("copies > 1").drop("copies"),
         "digest",
-        "left",
         256 + F.octet_length("original.target_uri"),
     )
+    joined = revisited.join_to(described.where("error IS NULL"), "left")
     is_revisit = revisitable & (F.col("original.record_id") != F.col("record_id"))
     write_records(joined, _record(is_revisit), 2 * _NEWLINE, folder, compress)
     return index.where("error IS NOT NULL").select("archive", "offset", "error")
