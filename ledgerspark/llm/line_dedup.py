@@ -72,11 +72,14 @@ class LineMatcher:
         parts = (character_shingles(lines[part], self.width) for part in text_slices(lines))
         return [shingles for part in parts for shingles in distinct(part).split()]
 
-    def match_central_pivot(self, lines: pa.Array, pivots: pa.Array) -> pa.Array:
-        """Whether each line matches the one of the pivots that is nearest to the others."""
-        drawn = self.shingle_sets(pivots)
-        centre = drawn[distances_to(drawn, drawn).sum(axis=1).argmin()]
-        return pa.array(similar_to(centre, self.shingle_sets(lines), as_fraction(self.threshold)))
+    def reach_central_pivot(self, lines: pa.Array, pivots: pa.Array) -> pa.Array:
+        """Whether each line matches the most central pivot, or one that is connected to it."""
+        drawn, threshold = self.shingle_sets(pivots), as_fraction(self.threshold)
+        trees = UnionFind(len(drawn))
+        trees.union(*np.nonzero(similar_to(drawn, drawn, threshold)))
+        centre = trees.roots[distances_to(drawn, drawn).sum(axis=1).argmin()]
+        connected = [pivot for pivot, root in zip(drawn, trees.roots) if root == centre]
+        return pa.array(similar_to(connected, self.shingle_sets(lines), threshold).any(axis=0))
 
     def verified_links(self, regions: pa.Table) -> pa.Table:
         """A spanning forest of the pairs of lines that do match within each region."""
@@ -147,8 +150,8 @@ def _similar_lines(
     if crowded is None:
         return compare_regions(members, matcher.verified_links, _LINK)
 
-    # Lines that match the same pivot are connected through it, and need no other comparing.
-    families = against_pivots(crowded, "text", matcher.match_central_pivot, "in_core", "boolean")
+    # Lines that reach the same pivot are connected through it, and need no other comparing.
+    families = against_pivots(crowded, "text", matcher.reach_central_pivot, "in_core", "boolean")
     cores = families.where("in_core").select("region", F.col("id").alias("a"))
     stars = lookup(cores, cores.groupBy("region").agg(F.min("a").alias("b")), ["region"])
     members = members.unionByName(tile(families, region_weight))

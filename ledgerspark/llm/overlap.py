@@ -18,6 +18,7 @@ _BLOCK_CELLS = 2**20
 _COMMON_SHARE = 1 / 12
 
 Pairs = tuple[np.ndarray, np.ndarray]
+Sets = Sequence[np.ndarray]
 
 
 class Member(NamedTuple):
@@ -38,7 +39,7 @@ def as_fraction(threshold: float) -> Fraction:
 class Incidence:
     """Which sets hold which items, arranged for counting intersections."""
 
-    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+    def __init__(self, sets: Sets) -> None:
         self.sizes = np.array([len(items) for items in sets])
         items = np.concatenate(sets)
         order = np.argsort(items)
@@ -76,18 +77,15 @@ class Incidence:
         return shared
 
 
-def distances_to(pivots: Sequence[np.ndarray], sets: Sequence[np.ndarray]) -> np.ndarray:
+def distances_to(pivots: Sets, sets: Sets) -> np.ndarray:
     """The Jaccard distance from each pivot, in rows, to each set."""
-    incidence, count = Incidence([*pivots, *sets]), len(pivots)
-    shared = incidence.intersections(slice(0, count))[:, count:]
-    return 1 - shared / (incidence.sizes[:count, None] + incidence.sizes[count:] - shared)
+    shared, size_sums = _overlaps(pivots, sets)
+    return 1 - shared / (size_sums - shared)
 
 
-def similar_to(centre: np.ndarray, sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """Marks the sets whose similarity to one set reaches the threshold."""
-    incidence = Incidence([centre, *sets])
-    shared = incidence.intersections(slice(0, 1))[0]
-    return _reaches(shared, len(centre) + incidence.sizes, threshold)[1:]
+def similar_to(pivots: Sets, sets: Sets, threshold: Fraction) -> np.ndarray:
+    """For each pivot, in rows, marks the sets whose similarity to it reaches the threshold."""
+    return _reaches(*_overlaps(pivots, sets), threshold)
 
 
 def similar_pairs(members: Sequence[Member], threshold: Fraction) -> Iterator[Pairs]:
@@ -96,6 +94,13 @@ def similar_pairs(members: Sequence[Member], threshold: Fraction) -> Iterator[Pa
     return compare(members, threshold)
 
 
+def _overlaps(pivots: Sets, sets: Sets) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each pivot's intersection with each set, and the sum of their sizes."""
+    incidence, count = Incidence([*pivots, *sets]), len(pivots)
+    shared = incidence.intersections(slice(0, count))[:, count:]
+    return shared, incidence.sizes[:count, None] + incidence.sizes[count:]
+
+
 def _reaches(shared, size_sum, threshold: Fraction):
     return shared * (threshold.denominator + threshold.numerator) >= size_sum * threshold.numerator
 

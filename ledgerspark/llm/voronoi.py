@@ -132,7 +132,7 @@ def _near_centre(packed: pa.Array, pivots: pa.Array, threshold: Fraction) -> pa.
     """The centre of a family is the set of the items that most of its pivots have."""
     items, holders = np.unique(np.concatenate(unpack_sets(pivots)), return_counts=True)
     centre = items[2 * holders > len(pivots)]
-    return pa.array(similar_to(centre, unpack_sets(packed), (1 + threshold) / 2))
+    return pa.array(similar_to([centre], unpack_sets(packed), (1 + threshold) / 2)[0])
 
 
 def _divided(placed: DataFrame) -> DataFrame:

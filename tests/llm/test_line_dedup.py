@@ -81,3 +81,13 @@ def test_bands_propose_as_many_borderline_pairs_as_theory_says():
     assert matcher.recall(0.8) > 0.998
     assert agreeing.any(axis=0).mean() >= 0.995
     assert agreeing.mean() == pytest.approx(0.815**matcher.band_rows, abs=0.02)
+
+
+def test_core_takes_in_the_lines_of_connected_pivots_and_of_no_other():
+    rng = random.Random(5)
+    text, unrelated = prose(rng, 300), prose(rng, 150)
+    # Each of these lines matches only its neighbours.
+    chain = [text[start : start + 1000] for start in range(0, 560, 80)]
+    lines, pivots = pa.array([*chain, unrelated]), pa.array([*chain[2:5], unrelated])
+    in_core = LineMatcher().reach_central_pivot(lines, pivots).to_pylist()
+    assert in_core == [False, True, True, True, True, True, False, False]
