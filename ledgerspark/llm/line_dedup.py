@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.arrays import GOLDEN, scramble, text_slices
+from ledgerspark.llm.arrays import GOLDEN, differs_from_previous, scramble, text_slices
 from ledgerspark.llm.corpus import WHITESPACE, edit_texts, let, one_row_per_id, texts_of
 from ledgerspark.llm.execution import SideTable, column, materialize, materialize_with_total
 from ledgerspark.llm.overlap import as_fraction, distances_to, similar_pairs, similar_to
@@ -53,15 +53,20 @@ class LineMatcher:
         return 1 - (1 - similarity**self.band_rows) ** self.bands
 
     def band_keys(self, lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of each band of each line's signature, and the line's ``id``."""
+        """A hash of each band of each line's signature, and the line's ``id``.
+
+        Neighbours with the same id are copies, and are signed once.
+        """
+        lines = lines.filter(differs_from_previous(lines["id"].to_numpy()))
         shingles, offsets = character_shingles(lines["text"], self.width, np.uint32)
         shingles ^= shingles >> 15
         seeds = np.arange(1, self.bands * self.band_rows + 1, dtype=np.uint64)
         factors = (scramble(seeds) | 1).astype(np.uint32)
         signatures = np.empty((len(factors), len(lines)), np.uint32)
-        permuted = np.empty_like(shingles)
+        # An odd factor permutes the hashes. Doing so in place keeps them in the CPU's cache.
         for factor, minima in zip(factors, signatures):
-            np.minimum.reduceat(np.multiply(shingles, factor, permuted), offsets[:-1], out=minima)
+            shingles *= factor
+            np.minimum.reduceat(shingles, offsets[:-1], out=minima)
         keys = np.arange(self.bands, dtype=np.uint64)[:, None]
         for row in signatures.reshape(self.band_rows, self.bands, -1):
             keys = scramble(keys * GOLDEN + row)

@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerspark.llm.arrays import Ragged, differs_from_previous, ranges, runs, text_slices
+from ledgerspark.llm.arrays import GOLDEN, Ragged, differs_from_previous, ranges, runs, text_slices
 from ledgerspark.llm.execution import bucket_count, column
 
 BUCKET_RECORDS = 2**18
+_EMIT_BYTES = 2**17
 KEY_OF_ID = np.dtype([("key", "<i8"), ("id", "<i8")])
 
 Emit = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
@@ -42,38 +43,67 @@ def repeated_keys(rows: DataFrame, emit: Emit, layout: np.dtype, expected: float
     )
 
 
-def _by_key(records: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The records sorted by key without equal neighbours, and how many each key has."""
-    records = records.take(np.argsort(records["key"], kind=kind))
+def _distinct_runs(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records without equal neighbours, and the length of each run of one key."""
     distinct = differs_from_previous(*(records[name] for name in records.dtype.names))
-    records = records.compress(distinct)
+    records = records if distinct.all() else records.compress(distinct)
     return records, runs(differs_from_previous(records["key"]))[1]
 
 
+def _spread(keys: np.ndarray) -> np.ndarray:
+    """Numbers whose high bits are even, also for keys from a narrow range."""
+    return keys.view(np.uint64) * GOLDEN
+
+
+def _grouping_order(keys: np.ndarray) -> np.ndarray:
+    """A repeatable order that brings equal keys together, several times as fast as a stable sort.
+
+    Positions ride in the low bits of the sorted numbers. Two keys that agree in all other bits may
+    so interleave, which only makes their runs shorter.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    packed = _spread(keys) & ~low_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    return packed.view(np.int64)
+
+
 def _deal(
     batches: Iterator[pa.RecordBatch], emit: Emit, layout: np.dtype, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        emitted = (emit(batch[part]) for part in text_slices(batch["text"]))
-        records = np.concatenate([np.rec.fromarrays(fields, layout) for fields in emitted])
-        records, counts = _by_key(np.asarray(records), "stable")
+        emitted = (emit(batch[part]) for part in text_slices(batch["text"], _EMIT_BYTES))
+        records = np.asarray(np.rec.fromarrays(list(map(np.concatenate, zip(*emitted))), layout))
+        records, counts = _distinct_runs(records.take(_grouping_order(records["key"])))
         rank = ranges(0, counts)
         proven = rank >= 2
-        target = (records["key"] % buckets + rank * proven) % buckets * 2 + proven
-        order = np.argsort(target)
-        starts, lengths = runs(differs_from_previous(target[order]))
-        targets = target[order[starts]]
-        packed = Ragged.of_lengths(records.take(order), lengths).to_binaries()
-        yield pa.record_batch(
-            {"bucket": targets // 2, "proven": targets % 2 == 1, "records": packed}
-        )
+        home = ((_spread(records["key"]) >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+        yield _blocks(records.compress(~proven), home[~proven], proven=False)
+        away = (home[proven] + rank[proven]) % buckets
+        order = np.argsort(away)
+        yield _blocks(records.compress(proven).take(order), away[order], proven=True)
+
+
+def _blocks(records: np.ndarray, buckets: np.ndarray, proven: bool) -> pa.RecordBatch:
+    """One block for each run of records that go to the same bucket."""
+    starts, lengths = runs(differs_from_previous(buckets))
+    return pa.record_batch(
+        {
+            "bucket": buckets[starts],
+            "proven": np.full(len(starts), proven),
+            "records": Ragged.of_lengths(records, lengths).to_binaries(),
+        }
+    )
 
 
 def _sift(blocks: pa.Table, layout: np.dtype) -> pa.Table:
-    packed = Ragged.of_bytes(column(blocks, "records"))
-    records = packed.values.view(layout)
-    proven = np.repeat(blocks["proven"].to_numpy(), packed.lengths // layout.itemsize)
-    undecided, counts = _by_key(records.compress(~proven))
+    def records_of(chosen: np.ndarray) -> np.ndarray:
+        return Ragged.of_bytes(column(blocks.filter(chosen), "records")).values.view(layout)
+
+    proven = blocks["proven"].to_numpy()
+    undecided = records_of(~proven)
+    undecided, counts = _distinct_runs(undecided.take(np.argsort(undecided["key"])))
     shared = undecided.compress(np.repeat(counts > 1, counts))
-    repeated = np.concatenate([records.compress(proven), shared])
+    repeated = np.concatenate([records_of(proven), shared])
     return pa.table({name: np.ascontiguousarray(repeated[name]) for name in layout.names})
