@@ -50,6 +50,11 @@ class KeySet:
     def __len__(self) -> int:
         return self._size[0]
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether filtering a table by this set leaves its rows in the tasks that have them."""
+        return self._size[1] <= self._broadcast_limit
+
     def image(self, sql: str) -> frozenset:
         """The values that an expression of few values, such as a bucket, takes on these keys."""
         if sql not in self._images:
@@ -72,7 +77,7 @@ class KeySet:
         return self._join(rows, self.keys.toDF(*on), on, how)
 
     def _join(self, rows: DataFrame, keyed: DataFrame, on: list[str], how: str) -> DataFrame:
-        if self._size[1] <= self._broadcast_limit:
+        if self.is_broadcast:
             return rows.join(F.broadcast(keyed), on, how)
         return lookup(rows, keyed, on, how)
 

@@ -28,6 +28,11 @@ class Folder:
         """The bytes in the named file or folder; 0 if it does not exist."""
         return self._files.getContentSummary(self._at(name)).getLength() if self.has(name) else 0
 
+    def size_and_files(self, name: str) -> tuple[int, int]:
+        """The bytes and the number of files in the named folder."""
+        summary = self._files.getContentSummary(self._at(name))
+        return summary.getLength(), summary.getFileCount()
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in order."""
         depth = pattern.count("/") + 1

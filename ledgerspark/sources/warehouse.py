@@ -33,9 +33,16 @@ from ledgerspark.sources.snapshot import Tables
 from ledgerspark.tables import REGISTRY, STAGING, TENANT, Table
 
 DEFAULT_BUCKETS = 64
+# Ids and digests are hexadecimal text, which Snappy cannot shorten.
+COMPRESSION = "zstd"
 
 _FEWEST_BUCKETS = 4
 _WHOLE = "-of-"
+# The partition of a row that is in the task that will write it.
+_PLACED = "_placed"
+_SMALL_PARTITION_BYTES = 2**18
+_FULL_FILE_BYTES = 2**24
+_SPARE_FILES = 4
 
 
 class Warehouse:
@@ -114,8 +121,7 @@ class Warehouse:
     def swap(self, table: Table, keys: KeySet, rows: DataFrame) -> None:
         """Replace all stored rows that have one of the keys by ``rows``, which have them too."""
         if keys:
-            touched = self.partitions(table, keys)
-            touched.replace(union_all([keys.drop(touched.read()), table.conform(rows)]))
+            self.partitions(table, keys).swap(keys, rows)
 
     def refresh(self, table: Table, tenants: TenantSet, rows: DataFrame) -> None:
         """Like ``swap``, but a tenant whose rows come out as they were causes no rewrite."""
@@ -190,14 +196,54 @@ class Partitions:
 
     def read(self, sections: Collection[str] | None = None) -> DataFrame:
         """All rows in these partitions, whichever tenants they belong to."""
+        return self._read(self.folders(sections))
+
+    def _read(self, folders: list[str]) -> DataFrame:
         warehouse, table = self.warehouse, self.table
-        if folders := self.folders(sections):
+        if folders:
             reader = warehouse.spark.read.schema(table.ddl).option("recursiveFileLookup", "true")
             return reader.parquet(*(f"{warehouse.root}/{folder}" for folder in folders))
         if not self.writes and warehouse.seed and warehouse.seed.has(table):
             return warehouse.seed.read(table)
         return table.conform(warehouse.spark.range(0).select()).limit(0)
 
+    def swap(self, keys: KeySet, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the rows that have one of the keys."""
+        compact, others = self._by_layout(keys)
+        moving = union_all([keys.drop(self._read(others)), self.table.conform(rows)])
+        self._replace_beside(compact, keys, self._rebalanced(moving))
+
+    def _by_layout(self, keys: KeySet) -> tuple[list[str], list[str]]:
+        """The folders whose rows without these keys are copied with no shuffle, and the others.
+
+        The copied rows and the new ones go to different files. So a partition that is small, or
+        has too many files for its size, is shuffled whole, which brings its rows together again.
+        """
+        compact, others = [], []
+        for folder in self.folders():
+            size, files = self.warehouse.folder.size_and_files(folder)
+            few_files = files <= _SPARE_FILES + size // _FULL_FILE_BYTES
+            stays = keys.is_broadcast and few_files and size >= _SMALL_PARTITION_BYTES
+            (compact if stays else others).append(folder)
+        return compact, others
+
+    def _replace_beside(self, compact: list[str], keys: KeySet, placed: DataFrame) -> None:
+        if compact:
+            placed = placed.unionByName(self._labelled(keys.drop(self._read(compact))))
+        self.replace(placed)
+
+    @property
+    def _next_buckets(self) -> int:
+        return self.warehouse.bucket_count(self.table) if self.chosen is None else self.buckets
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        partition = _partition(self.table, self._next_buckets, self.table.columns)
+        return rows.withColumn(_PLACED, F.expr(partition))
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Gives a small partition one file and splits a large one over many tasks."""
+        return self._labelled(self.table.conform(rows)).hint("rebalance", _PLACED)
+
     def replace(self, rows: DataFrame) -> None:
         """Put ``rows`` in the place of everything that ``read`` returns."""
         files, table = self.warehouse.folder, self.table
@@ -205,23 +251,19 @@ class Partitions:
         number = int(earlier[-1].partition("=")[2].partition(_WHOLE)[0]) + 1 if earlier else 1
         write = f"{table.name}/write={number:09}"
         if self.chosen is None:
-            buckets = self.warehouse.bucket_count(table)
-            write += f"{_WHOLE}{buckets}"
+            write += f"{_WHOLE}{self._next_buckets}"
         else:
-            buckets = self.buckets
             # Spark makes no folder for a partition that has lost all its rows.
             for folder in self.folders():
                 files.make(f"{write}/{folder.rpartition('/')[2]}")
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        placed = rows if _PLACED in rows.columns else self._rebalanced(rows)
         (
-            table.conform(rows)
-            .withColumn("part", F.expr(_partition(table, buckets, table.columns)))
-            .hint("rebalance", "part")
+            placed.withColumnRenamed(_PLACED, "part")
             .withColumns(table.filled_in())
             .sortWithinPartitions("part", *(table.sort_by or table.key))
             .write.partitionBy("part")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{files.path}/{write}", mode="append")
+            .parquet(f"{files.path}/{write}", mode="append", compression=COMPRESSION)
         )
 
 

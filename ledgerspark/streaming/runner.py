@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.session import settings
-from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.sources.warehouse import COMPRESSION, Warehouse
 from ledgerspark.tables import Table
 
 
@@ -86,5 +86,6 @@ class StreamJob(ABC):
         cuts = recorded.select(arrival.alias("at")).approxQuantile("at", fractions, 0.01)
         landing, progress = f"{folder}/landing", f"{folder}/progress"
         for after, until in zip([float("-inf"), *cuts], [*cuts, float("inf")]):
-            recorded.where((arrival > after) & (arrival <= until)).write.parquet(landing, "append")
+            wave = recorded.where((arrival > after) & (arrival <= until))
+            wave.write.parquet(landing, "append", compression=COMPRESSION)
             self.catch_up(landing, progress)

@@ -15,7 +15,7 @@ from ledgerspark.queries.context import NOW
 from ledgerspark.session import in_parallel
 from ledgerspark.sources.warehouse import Partitions, Warehouse
 from ledgerspark.tables import Table
-from tests.helpers import frame, values
+from tests.helpers import frame, shuffled_rows, values
 
 EARLIER = NOW - timedelta(days=1)
 LATER = NOW + timedelta(days=1)
@@ -73,6 +73,19 @@ def written_by(job: Callable[[], object], warehouse: Warehouse) -> dict[str, lis
     return written
 
 
+def shuffled_to_write(job: Callable[[], object]) -> int:
+    """The rows that pass through shuffles on the way to the files that a job writes."""
+    write, counts = Partitions.replace, []
+
+    def counting_write(partitions: Partitions, rows) -> None:
+        counts.append(shuffled_rows(rows))
+        write(partitions, rows)
+
+    with patch.object(Partitions, "replace", counting_write):
+        job()
+    return sum(counts)
+
+
 def run_with_stops(
     job: Callable[[], object], after_stop: Callable[[], None] = lambda: None
 ) -> list:

@@ -76,3 +76,19 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan after running the query, as adaptive execution left it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(result: DataFrame, column: str = "") -> int:
+    """The rows that running the query writes to shuffles, or to those that carry a column."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        count = sum(below(children.apply(n)) for n in range(children.size()))
+        if node.nodeName() == "Exchange" and f"{column}#" in node.output().toString():
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        return count
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())

@@ -13,7 +13,7 @@ from ledgerspark.operators.tenancy import TenantSet
 from ledgerspark.sources.snapshot import Snapshot
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import ACCOUNTS, COST_CENTERS
-from tests.books import written_by
+from tests.books import shuffled_to_write, written_by
 from tests.helpers import frame, values
 
 # Each of these falls into its own one of four buckets.
@@ -104,3 +104,38 @@ def test_first_change_takes_over_the_whole_seed(spark, tmp_path):
     seeded = Warehouse(spark, tmp_path / "warehouse", Snapshot(spark, tmp_path / "export"))
     seeded.put(COST_CENTERS, centers(spark, ["f"], "new"))
     assert len(names(Warehouse(spark, seeded.root))) == 5
+
+
+@pytest.fixture
+def crowded(spark, tmp_path):
+    """One bucket, in which tenant ``a`` has ten rows and a larger tenant all the others."""
+    warehouse = Warehouse(spark, tmp_path / "crowded", buckets=1)
+    stored = spark.range(12_000).selectExpr(
+        "IF(id < 10, 'a', 'large') AS empresa_id", "id AS centro_id", "sha2(string(id), 256) nome"
+    )
+    warehouse.replace(COST_CENTERS, stored)
+    return warehouse
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_swap_copies_bucket_mates_without_a_shuffle_if_it_can_broadcast(spark, crowded, broadcast):
+    others = values(crowded.read(COST_CENTERS, "large"))
+    rows = centers(spark, ["a"], "new")
+    tenants = TenantSet(rows) if broadcast else TenantSet(rows, broadcast_limit=0)
+    shuffled = shuffled_to_write(lambda: crowded.swap(COST_CENTERS, tenants, rows))
+    assert shuffled == 1 if broadcast else shuffled > len(others)
+    assert values(crowded.read(COST_CENTERS, "a"), "nome") == [("new",)]
+    assert values(crowded.read(COST_CENTERS, "large")) == others
+
+
+def test_files_of_a_partition_do_not_pile_up(spark, crowded):
+    counts = []
+    for newcomer in "uvwxy":
+        crowded.put(COST_CENTERS, centers(spark, [newcomer]))
+        counts.append(len(crowded.read(COST_CENTERS).inputFiles()))
+    assert counts[0] == 2 and max(counts) <= 5 and counts[-1] <= 2
+    assert crowded.read(COST_CENTERS).count() == 12_005
+
+
+def test_digests_take_less_room_than_their_text(crowded):
+    assert crowded.size(COST_CENTERS) < 12_000 * 48
