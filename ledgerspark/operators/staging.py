@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.documents import (
@@ -21,9 +21,8 @@ from ledgerspark.functions.documents import (
 from ledgerspark.operators.frames import compute_once, lookup
 from ledgerspark.operators.merge import latest_per_key, pair_by_key
 from ledgerspark.operators.ordering import stretches
-from ledgerspark.operators.tenancy import KeySet
 from ledgerspark.session import checkpoint
-from ledgerspark.tables import FEED_RECORDS, POSITION, RECORD_KEY, STAGING, TENANT
+from ledgerspark.tables import FEED_RECORDS, POSITION, RECORD_KEY, TENANT
 
 _VERSION = (*RECORD_KEY, *POSITION, "payload", "hash_payload")
 
@@ -91,13 +90,20 @@ def staging_changes(stored: DataFrame, versions: DataFrame, track_position: bool
     return compared.withColumn("payload", payload).select(*_VERSION, "written")
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, keys: KeySet, now: datetime) -> DataFrame:
-    """Staged rows after the ``staging_changes`` of some keys. Nothing is deleted."""
-    moves = changes.select(*RECORD_KEY, "written", F.struct(*POSITION).alias("moved"))
-    kept = keys.attach(stored, moves).where(~F.col("written").eqNullSafe(True))
-    moved = kept.withColumns({name: F.nvl(f"moved.{name}", name) for name in POSITION})
-    written = changes.where("written").withColumn("sincronizado_em", F.lit(now))
-    return STAGING.conform(moved).union(STAGING.conform(written))
+def apply_changes(rows: DataFrame, same_key: WindowSpec, now: datetime) -> DataFrame:
+    """Staged rows after their ``staging_changes``. Nothing is deleted.
+
+    ``rows`` has both the changes and the stored rows, in which ``written`` is null. A key with a
+    null in it matches no other.
+    """
+    written = F.col("written")
+    is_change = written.isNotNull() & F.concat(*RECORD_KEY).isNotNull()
+    change = F.first(F.when(is_change, F.struct(written, *POSITION)), ignorenulls=True)
+    paired = rows.withColumn("change", change.over(same_key))
+    kept = paired.where(F.nvl(written, ~F.col("change.written").eqNullSafe(True)))
+    moved = {name: F.nvl(f"change.{name}", name) for name in POSITION}
+    staged_at = F.when(written, F.lit(now)).otherwise(F.col("sincronizado_em"))
+    return kept.withColumns({**moved, "sincronizado_em": staged_at}).drop("change")
 
 
 def detect_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:

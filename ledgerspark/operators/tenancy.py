@@ -69,14 +69,12 @@ class KeySet:
         """All other rows."""
         return self._filter(rows, list(columns or self.columns), "left_anti") if self else rows
 
-    def attach(self, rows: DataFrame, numbers: DataFrame) -> DataFrame:
-        """Left-join a table that has these keys and a few columns of fixed width."""
-        return self._join(rows, numbers, self.columns, "left")
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Like ``keep`` where that takes no shuffle, and otherwise all the rows."""
+        return self.keep(rows) if self.is_broadcast else rows
 
     def _filter(self, rows: DataFrame, on: list[str], how: str) -> DataFrame:
-        return self._join(rows, self.keys.toDF(*on), on, how)
-
-    def _join(self, rows: DataFrame, keyed: DataFrame, on: list[str], how: str) -> DataFrame:
+        keyed = self.keys.toDF(*on)
         if self.is_broadcast:
             return rows.join(F.broadcast(keyed), on, how)
         return lookup(rows, keyed, on, how)

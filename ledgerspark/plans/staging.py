@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +37,16 @@ def stage_versions(
     """Merge versions, whose tenants and endpoints are among those of ``feeds``, into staging.
 
     Only those feeds' stored rows are compared (see ``staging_changes``), and only the partitions
-    in which a row does change are written.
+    in which a row does change are written. Writing shuffles a stored row once at most.
     """
     sent = KeySet(feeds.select(TENANT, "endpoint"))
-    known = sent.keep(warehouse.partitions(STAGING, sent).read())
+    owners = sent if sent.is_broadcast else TenantSet(sent.keys)
+    known = owners.narrow(warehouse.partitions(STAGING, sent).read())
     found = staging_changes(known, versions, track_position)
     changes, changed = KeySet.along_with(found, RECORD_KEY)
     if changed:
         touched = warehouse.partitions(STAGING, changed)
-        touched.replace(apply_changes(touched.read(), changes, changed, now))
+        touched.merge(owners, changes, partial(apply_changes, now=now))
 
 
 def stage_records(

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.documents import accept_repeated_members
@@ -213,6 +213,27 @@ class Partitions:
         moving = union_all([keys.drop(self._read(others)), self.table.conform(rows)])
         self._replace_beside(compact, keys, self._rebalanced(moving))
 
+    def merge(
+        self,
+        owners: KeySet,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, WindowSpec], DataFrame],
+    ) -> None:
+        """Merge changes, which belong to ``owners``, in the shuffle that lays out the files.
+
+        ``combine`` gets stored rows and changes stacked, and a window over the rows of one key. It
+        returns the rows to keep, with all their columns. The shuffle is by ranges of keys, so a
+        large tenant is split over many tasks.
+        """
+        compact, others = self._by_layout(owners)
+        stored = self._read(others)
+        if compact:
+            stored = stored.unionByName(owners.keep(self._read(compact)))
+        key = (_PLACED, *self.table.key)
+        stacked = self._labelled(union_all([stored, changes])).repartitionByRange(*key)
+        merged = combine(stacked, Window.partitionBy(*key))
+        self._replace_beside(compact, owners, merged.select(*self.table.columns, _PLACED))
+
     def _by_layout(self, keys: KeySet) -> tuple[list[str], list[str]]:
         """The folders whose rows without these keys are copied with no shuffle, and the others.
 

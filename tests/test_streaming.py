@@ -10,13 +10,24 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerspark import tables
 from ledgerspark.feeds import PagingRules
+from ledgerspark.operators.tenancy import KeySet
 from ledgerspark.queries.context import NOW
+from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.cash_flow import CashFlowStream
 from ledgerspark.streaming.health import HealthStream
 from ledgerspark.streaming.pages import PageStream
 from ledgerspark.streaming.staging import MartStream, StagingStream
 from ledgerspark.tables import CASH_FLOW, CLOSED_FEEDS, INSTALLMENTS, PENDING_PAGES, STAGING
-from tests.books import EARLIER, fill, page, run_with_stops, sent, staged, written_by
+from tests.books import (
+    EARLIER,
+    fill,
+    page,
+    run_with_stops,
+    sent,
+    shuffled_to_write,
+    staged,
+    written_by,
+)
 from tests.helpers import frame, values
 
 
@@ -141,3 +152,30 @@ def test_cash_flow_batch_may_stop_between_its_tables(spark, warehouse):
         assert run_with_stops(apply) == [tables.CASH_ENTRIES, CASH_FLOW]
         assert values(warehouse.read(CASH_FLOW)) == [("T", date(2024, 3, run_id), 0, 0, 0, 7, 1)]
     assert written_by(apply, warehouse) == {}
+
+
+@pytest.mark.parametrize(("broadcast", "stored_rows_moved"), [(True, 3), (False, 12_003)])
+def test_batch_shuffles_a_staged_row_once_at_most(
+    spark, tmp_path, monkeypatch, broadcast, stored_rows_moved
+):
+    monkeypatch.setattr(KeySet, "is_broadcast", broadcast)
+    warehouse = Warehouse(spark, tmp_path, buckets=1)
+    own = frame(spark, STAGING, [staged("T", "vendas", id=name, v=1) for name in "abc"])
+    idle = spark.range(12_000).selectExpr(
+        "'idle' empresa_id", "'vendas' endpoint", "id id_externo", "to_json(struct(id)) payload"
+    )
+    warehouse.replace(STAGING, own.union(STAGING.conform(idle)))
+    before = values(warehouse.read(STAGING, "idle"))
+    news = [("a", 1.0), ("b", 2), ("d", 1)]
+    records = [sent("T", "vendas", 7, pos, id=name, v=v) for pos, (name, v) in enumerate(news)]
+    batch = frame(spark, tables.FEED_RECORDS, records)
+
+    job = StagingStream(warehouse, lambda: NOW)
+    assert shuffled_to_write(lambda: job.apply(batch)) == stored_rows_moved + len(news)
+    assert values(warehouse.read(STAGING, "T"), "payload", "pos", "sincronizado_em") == [
+        ('{"id": "a", "v": 1}', 0, EARLIER),
+        ('{"id": "b", "v": 2}', 1, NOW),
+        ('{"id": "c", "v": 1}', None, EARLIER),
+        ('{"id": "d", "v": 1}', 2, NOW),
+    ]
+    assert values(warehouse.read(STAGING, "idle")) == before
