@@ -109,7 +109,8 @@ def rows_per_tenant(rows: DataFrame, name: str, column: str = TENANT) -> DataFra
 
 
 def differing_tenants(one: DataFrame, other: DataFrame) -> TenantSet:
-    """The tenants whose rows are not the same in two tables, going by a sum of row hashes."""
-    digest = F.xxhash64(F.to_json(F.struct(*other.columns))).cast("decimal(20,0)")
+    """The tenants whose rows differ in two tables of one schema, going by a sum of row hashes."""
+    # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
+    digest = F.xxhash64(*other.columns, *map(F.isnull, other.columns)).cast("decimal(20,0)")
     signed = one.select(TENANT, digest.alias("digest")).union(other.select(TENANT, -digest))
     return TenantSet(signed.groupBy(TENANT).agg(F.sum("digest").alias("gap")).where("gap != 0"))

@@ -69,15 +69,28 @@ def stage_pages(
     land late is still loaded. Returns the outcomes of the feeds that were read.
     """
     log = RunLog(warehouse, tries)
-    loaded = checkpoint(log.successes())
-    reader = PagedReader(lookup(tries, loaded, FEED_KEY, "left_anti"), rules, id_members)
-    feeds = reader.feeds.join(loaded, list(FEED_KEY), "left_anti")
+    successes, loaded = KeySet.along_with(log.successes(), FEED_KEY)
+    reader = PagedReader(_still_to_read(tries, loaded), rules, id_members)
+    feeds = reader.feeds.join(successes, list(FEED_KEY), "left_anti")
     versions = identify_documents(reader.feed_records(), id_members)
     stage_versions(warehouse, versions, reader.feeds.where(F.col("status") == SUCCESS), now)
     log.record(feeds)
     return feeds
 
 
+def _still_to_read(tries: DataFrame, loaded: KeySet) -> DataFrame:
+    """The tries of the feeds that are not loaded.
+
+    After a restart nearly all feeds are loaded. If they are too many to broadcast, the others are
+    found from the keys alone, so that page bodies are not shuffled only to be thrown away.
+    """
+    if loaded.is_broadcast:
+        return loaded.drop(tries)
+    feed = F.to_json(F.struct(*FEED_KEY)).alias("_feed")
+    pending = KeySet(loaded.drop(tries.select(*FEED_KEY)).select(feed))
+    return pending.keep(tries.select("*", feed)).drop("_feed")
+
+
 def stage_children(
     warehouse: Warehouse,
     runs: DataFrame,

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from ledgerspark import tables
 from ledgerspark.feeds import PagingRules
+from ledgerspark.operators.tenancy import KeySet
 from ledgerspark.plans.mart import INCREMENTAL_REFRESH, refresh_mart
 from ledgerspark.plans.run_log import RunLog
 from ledgerspark.plans.staging import stage_children, stage_pages, stage_records
 from ledgerspark.plans.sync import Step, Sync, SyncStopped, UnknownTenantError
 from ledgerspark.queries.context import NOW
 from ledgerspark.reports.runs import hourly_health
+from ledgerspark.session import settings
 from ledgerspark.sources.pages import PagedReader, RecordedSource
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.tables import API_PAGES, FEED_RECORDS, INSTALLMENTS, REGISTRY, RUN_LOG, STAGING
@@ -31,7 +34,7 @@ from tests.books import (
     tenant,
     written_by,
 )
-from tests.helpers import frame, values
+from tests.helpers import frame, shuffled_rows, values
 
 EVERYTHING = (REGISTRY, *tables.TENANT_DATA)
 
@@ -132,6 +135,25 @@ def test_feed_that_completes_after_a_first_load_is_staged_and_logged_once(spark,
     assert written_by(lambda: stage_pages(warehouse, everything, LATER), warehouse) == {}
 
 
+@pytest.mark.parametrize("most_keys", [3, 100])
+def test_restart_skips_loaded_feeds_without_shuffling_their_pages(
+    spark, warehouse, monkeypatch, most_keys
+):
+    monkeypatch.setattr(KeySet, "is_broadcast", property(lambda keys: len(keys) <= most_keys))
+    recorded = run("T", vendas=[{"id": 1}], categorias=[{"id": 2}])
+    logged = [tried | {"status": "success"} for tried in recorded if tried["endpoint"] != "vendas"]
+    fill(warehouse, {RUN_LOG: logged})
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        patch("ledgerspark.plans.staging.PagedReader", wraps=PagedReader) as reader,
+    ):
+        stage_pages(warehouse, frame(spark, API_PAGES, recorded), NOW)
+        read_again = reader.call_args.args[0]
+        assert shuffled_rows(read_again, "body") == 0
+    assert values(read_again, "endpoint") == [("vendas",)]
+    assert values(warehouse.read(STAGING), "endpoint", "id_externo") == [("vendas", "1")]
+
+
 def test_logging_a_run_reads_neither_other_weeks_nor_other_buckets(spark, warehouse):
     week = 7 * 24 * 3600 * 10**6
     runs = [{"empresa_id": t, "run_id": run_id} for t in "ab" for run_id in (None, 1, 3 * week)]

@@ -92,6 +92,13 @@ def test_refresh_skips_the_tenants_whose_rows_are_the_same(spark, filled):
     assert names(filled) == [("a", "old"), ("b", "old"), ("d", None), ("e", "old")]
 
 
+def test_refresh_notices_a_value_that_moves_to_the_next_column(spark, warehouse):
+    for column in ("nome", "tipo"):
+        rows = frame(spark, ACCOUNTS, [{"empresa_id": "a", "conta_id": "1", column: "cash"}])
+        warehouse.refresh(ACCOUNTS, TenantSet(rows), rows)
+    assert values(warehouse.read(ACCOUNTS), "nome", "tipo") == [(None, "cash")]
+
+
 def test_table_can_be_laid_out_anew(spark, filled):
     Warehouse(spark, filled.root, buckets=2).rewrite(COST_CENTERS)
     filled.put(COST_CENTERS, centers(spark, ["a"], "new"))
